@@ -1,0 +1,25 @@
+"""The input streams, with repeated deliveries removed.
+
+A copy may come any time later, so no watermark applies and every id stays in the state. On a cluster, keep that
+state on disk with the RocksDB state store, as ``build_session`` does.
+"""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from ratewright.functions.ratings import is_usable
+from ratewright.sources.tables import stream_table
+
+
+def all_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every event of the rating feed, once."""
+    return stream_table(spark, data_dir, "rating_feed").dropDuplicates(["event_id"])
+
+
+def usable_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The events with both ids and a rating on the scale, once each."""
+    return stream_table(spark, data_dir, "rating_feed").where(is_usable()).dropDuplicates(["event_id"])
+
+
+def requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every prediction request, once."""
+    return stream_table(spark, data_dir, "score_requests").drop("requested_at").dropDuplicates(["request_id"])
