@@ -73,7 +73,7 @@ class EffectModel:
         origin = rows if origin is None else origin
         if self.features is not None:
             rows = lookup(rows, _new_columns(self.features, rows, "item_id"), "item_id", origin=origin)
-        return _join_terms(rows, self.terms, known_only, origin)
+        return _expanded(_join_terms(rows, self.terms, known_only, origin), ["genre"])
 
     def prediction(self, variant: int = 0, n_effects: int | None = None) -> str:
         """SQL over :meth:`join_effects` for mu plus the first ``n_effects`` effects. Unseen values add 0."""
@@ -108,6 +108,8 @@ def fit_variants(
 
     The four effects take three passes: one for the items, one for the users and one for all that follow.
     """
+    if not keys or len(set(keys)) < len(keys):
+        raise ValueError(f"a model needs one or more distinct keys: {keys}")
     if features is not None and keys[0] != "item_id":
         described = _expanded(lookup(ratings, features, "item_id"), ["genre"])
         return replace(fit_variants(described, keys, penalties), features=features)

@@ -8,16 +8,18 @@ CURVE_POINTS = 80
 CONFIDENCE = 0.95
 
 
-def _smoother(x: np.ndarray, at: np.ndarray) -> np.ndarray:
-    """The matrix that turns the values at ``x`` into the local quadratic fits at ``at``."""
-    offsets = x[None, :] - at[:, None]
+def _coefficients(x: np.ndarray, at: float) -> np.ndarray:
+    """What the value at each ``x`` contributes to the local quadratic fit at one place."""
     nearest = int(SPAN * len(x)) - 1
-    offsets /= np.partition(np.abs(offsets), nearest, axis=1)[:, [nearest]]
-    weights = np.clip(1 - np.abs(offsets) ** 3, 0, None) ** 3
-    moments = np.stack([(weights * offsets**power).sum(axis=1) for power in range(5)], axis=1)
-    normal = moments[:, np.add.outer(np.arange(3), np.arange(3))]
-    constant, linear, square = np.linalg.inv(normal)[:, 0, :].T[:, :, None]
-    return weights * (constant + offsets * (linear + offsets * square))
+    offsets = (x - at) / np.partition(np.abs(x - at), nearest)[nearest]
+    root_weights = np.clip(1 - np.abs(offsets) ** 3, 0, None) ** 1.5
+    # Normal equations would lose most digits in a gap between the points, such as a mistyped year leaves.
+    orthogonal, triangular = np.linalg.qr(np.vander(offsets, 3) * root_weights[:, None])
+    return root_weights * orthogonal[:, -1] / triangular[-1, -1]
+
+
+def _smoother(x: np.ndarray, places: np.ndarray) -> np.ndarray:
+    return np.array([_coefficients(x, at) for at in places])
 
 
 def student_limit(coverage: float, freedom: float) -> float:

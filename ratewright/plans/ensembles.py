@@ -25,6 +25,7 @@ from ratewright.models.proximity import nearest_neighbours
 from ratewright.models.tuning import mark_best
 from ratewright.operators.joins import union_labelled
 from ratewright.operators.splits import KnownKeys
+from ratewright.plans._shared import read_test
 from ratewright.session import concurrently
 from ratewright.sources.scratch import materialize
 from ratewright.sources.store import Store
@@ -32,7 +33,7 @@ from ratewright.sources.tables import literal_table, read_ratings, read_table
 
 
 def _test_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_ratings(spark, data_dir, "probe_ratings").drop("rated_at")
+    return read_test(spark, data_dir).drop("rated_at")
 
 
 def forest_fit(spark: SparkSession, data_dir: str, *, seed: int = 1, output: str | None = None) -> DataFrame:

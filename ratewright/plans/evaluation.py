@@ -16,7 +16,7 @@ from ratewright.operators.ranking import first_rows
 from ratewright.operators.sampling import stratified_draw
 from ratewright.operators.sketches import QUANTILE_ACCURACY
 from ratewright.operators.splits import TEST_SHARE, hold_out
-from ratewright.plans.fitting import four_effect_model, read_features
+from ratewright.plans._shared import four_effect_model, read_features, read_test, read_validation
 from ratewright.sources.scratch import materialize
 from ratewright.sources.store import Store
 from ratewright.sources.tables import read_ratings, read_table
@@ -31,7 +31,7 @@ def final_holdout_rmse(
     spark: SparkSession, data_dir: str, *, penalty: float = PENALTY, output: str | None = None
 ) -> DataFrame:
     """Fit the final four-effect model on the history, and store its one score on the validation ratings."""
-    score = _final_score(four_effect_model(spark, data_dir, penalty), read_ratings(spark, data_dir, "audit_ratings"))
+    score = _final_score(four_effect_model(spark, data_dir, penalty), read_validation(spark, data_dir))
     return Store(spark, output).publish("final_score", score)
 
 
@@ -60,7 +60,7 @@ def yearly_backtest(spark: SparkSession, data_dir: str, *, penalty: float = PENA
 def rmse_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:
     """Break the final model's validation error down by genre, beside the error of the mean alone."""
     model = four_effect_model(spark, data_dir, PENALTY)
-    predicted = model.predict(read_ratings(spark, data_dir, "audit_ratings"))
+    predicted = model.predict(read_validation(spark, data_dir))
     return predicted.groupBy("genre").agg(
         F.count("*").alias("scored_rows"),
         rmse().alias("rmse"),
@@ -76,7 +76,7 @@ def rmse_by_support(spark: SparkSession, data_dir: str, *, penalty: float = PENA
         return F.expr(f"bigint(rpad('1', length(string({count})), '0'))")
 
     model = fit_variants(read_ratings(spark, data_dir), ITEM_AND_USER, [0.0, penalty])
-    scored = model.join_effects(read_ratings(spark, data_dir, "probe_ratings"), known_only=True)
+    scored = model.join_effects(read_test(spark, data_dir), known_only=True)
     supports = (power_of_ten_below(f"{side}_id_rows").alias(f"{side}_support") for side in ("item", "user"))
     return scored.groupBy(*supports).agg(
         F.count("*").alias("scored_rows"),
@@ -87,7 +87,7 @@ def rmse_by_support(spark: SparkSession, data_dir: str, *, penalty: float = PENA
 
 def largest_errors(spark: SparkSession, data_dir: str, *, count: int = 100) -> DataFrame:
     """List the validation ratings that the final model predicts worst, averaging over a rating's genres."""
-    predicted = four_effect_model(spark, data_dir, PENALTY).predict(read_ratings(spark, data_dir, "audit_ratings"))
+    predicted = four_effect_model(spark, data_dir, PENALTY).predict(read_validation(spark, data_dir))
     per_rating = predicted.groupBy("rating_id", "user_id", "item_id", "rating")
     per_rating = per_rating.agg(F.avg("prediction").alias("prediction"))
     # Rounding lets errors tie that differ only by the order of their sums.
@@ -97,7 +97,7 @@ def largest_errors(spark: SparkSession, data_dir: str, *, count: int = 100) -> D
 
 def approx_error_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the typical and the worst-case validation error of the item and user model per release decade."""
-    validation = read_ratings(spark, data_dir, "audit_ratings")
+    validation = read_validation(spark, data_dir)
     predicted = fit_effects(read_ratings(spark, data_dir)).predict(validation)
     decade = (release_year() - release_year() % 10).alias("decade")
     decades = read_table(spark, data_dir, "movies").select("item_id", decade)
@@ -110,4 +110,4 @@ def approx_error_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def rmse_confidence_interval(spark: SparkSession, data_dir: str, *, seed: int = 1) -> DataFrame:
     """Tell how certain the validation error of the item and user model is, by a 95% bootstrap interval."""
     model = fit_effects(read_ratings(spark, data_dir))
-    return bootstrap_rmse(model.predict(read_ratings(spark, data_dir, "audit_ratings")), "rating_id", seed)
+    return bootstrap_rmse(model.predict(read_validation(spark, data_dir)), "rating_id", seed)

@@ -11,20 +11,11 @@ from ratewright.models.joint import fit_jointly
 from ratewright.models.saved import MODEL_LABEL, TERM_NAMES, effect_listing, load_model, refresh_model, save_model
 from ratewright.operators.features import item_features
 from ratewright.operators.joins import union_labelled
+from ratewright.plans._shared import read_features
 from ratewright.sources.store import Store
 from ratewright.sources.tables import read_ratings, read_table
 
 
-def read_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The release year and the genres of every catalogue item."""
-    return item_features(read_table(spark, data_dir, "movies"))
-
-
-def four_effect_model(spark: SparkSession, data_dir: str, *penalties: Penalty) -> EffectModel:
-    """The item, user, genre and year effects of the history, in one variant for each penalty."""
-    return fit_variants(read_ratings(spark, data_dir), FOUR_EFFECTS, penalties, read_features(spark, data_dir))
-
-
 def _id_effects(model: EffectModel, *names: str) -> DataFrame:
     """The item and the user effects in one table, with a column of the given name for each variant."""
     tables = {

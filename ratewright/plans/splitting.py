@@ -9,6 +9,7 @@ from ratewright.operators.joins import lookup, union_labelled
 from ratewright.operators.ranking import with_position
 from ratewright.operators.sampling import rating_bands, sample_rows, stratified_draw
 from ratewright.operators.splits import TEST_SHARE, VALIDATION_SHARE, KnownKeys, hold_out, train_test_split
+from ratewright.plans._shared import read_validation
 from ratewright.sources.store import Store
 from ratewright.sources.tables import literal_table, read_ratings, read_table
 
@@ -56,7 +57,7 @@ def holdout_with_return(
 
 def return_cold_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Make a separately supplied validation set scorable, by moving its rows with an unseen key to ``dev``."""
-    history, audit = read_ratings(spark, data_dir), read_ratings(spark, data_dir, "audit_ratings")
+    history, audit = read_ratings(spark, data_dir), read_validation(spark, data_dir)
     return union_labelled(
         "source",
         ratings=history.withColumn("split", F.lit("dev")),

@@ -10,7 +10,7 @@ from ratewright.operators.joins import union_all
 from ratewright.sources.keyed import KeyedTable
 from ratewright.sources.store import Commit, Store
 from ratewright.sources.tables import read_table
-from ratewright.streaming.feeds import usable_events
+from ratewright.streaming._feeds import usable_events
 from ratewright.streaming.sinks import cached, catch_up, upsert_rows
 
 
@@ -31,8 +31,8 @@ def stream_item_effects(
     Any new rating moves the overall mean and with it all effects, so each batch publishes the whole table.
     """
 
-    def write(commit: Commit, totals: DataFrame) -> None:
-        with cached(totals):
+    def write(commit: Commit, batch: DataFrame) -> None:
+        with cached(batch) as totals:
             mu = sql_double(totals.selectExpr("sum(total) / sum(n_ratings)").first()[0])
             effect = f"(total - n_ratings * {mu}) / (n_ratings + {sql_double(penalty)}) AS effect"
             commit.write("item_effects", totals.selectExpr("item_id", "n_ratings", "total / n_ratings AS mean_rating", effect))

@@ -9,7 +9,7 @@ from ratewright.sources.archives import RATINGS_MEMBER, member_lines, member_rep
 from ratewright.sources.store import Commit, Store
 from ratewright.sources.tables import read_table, stream_table
 from ratewright.sources.text import RATING_COLUMNS, parse_rating_lines
-from ratewright.streaming.feeds import all_events
+from ratewright.streaming._feeds import all_events
 from ratewright.streaming.sinks import cached, catch_up
 
 
@@ -22,8 +22,8 @@ def stream_ingest_feed(spark: SparkSession, data_dir: str, *, output: str | None
     return union_all(store.appended("feed_ratings"), store.appended("feed_quarantine"))
 
 
-def _write_events(commit: Commit, events: DataFrame) -> None:
-    with cached(events):
+def _write_events(commit: Commit, batch: DataFrame) -> None:
+    with cached(batch) as events:
         commit.write("feed_ratings", events.where("status = 'ok'"))
         commit.write("feed_quarantine", events.where("status != 'ok'"))
 
@@ -36,8 +36,8 @@ def stream_archive_ingest(spark: SparkSession, data_dir: str, *, output: str | N
     return store.appended("archive_manifest")
 
 
-def _write_archives(commit: Commit, unpacked: DataFrame) -> None:
-    with cached(unpacked):
+def _write_archives(commit: Commit, batch: DataFrame) -> None:
+    with cached(batch) as unpacked:
         good = parse_rating_lines(member_lines(unpacked)).where("reason IS NULL")
         ratings = commit.write("archive_ratings", good.select("archive_id", "line_no", *RATING_COLUMNS))
         loaded = ratings.groupBy("archive_id").agg(F.expr("count(*) AS loaded"), F.expr("avg(rating) AS mean_rating"))

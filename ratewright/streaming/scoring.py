@@ -12,7 +12,7 @@ from ratewright.operators.features import item_features
 from ratewright.operators.splits import KnownKeys
 from ratewright.sources.store import Store
 from ratewright.sources.tables import read_ratings, read_table
-from ratewright.streaming.feeds import requests, usable_events
+from ratewright.streaming._feeds import requests, usable_events
 from ratewright.streaming.sinks import append_rows, upsert_rows
 
 

@@ -43,13 +43,14 @@ def catch_up(
 
 
 @contextmanager
-def cached(batch: DataFrame) -> Iterator[None]:
-    """Compute a micro-batch only once while several tables are written from it."""
-    batch.persist()
+def cached(batch: DataFrame) -> Iterator[DataFrame]:
+    """The micro-batch, computed only once while several tables are written from it."""
+    # Spark 4.1 fails to reuse a cached batch that has a sort order. Coalescing moves no row but forgets the order.
+    kept = batch.coalesce(max(batch.rdd.getNumPartitions(), 1)).persist()
     try:
-        yield
+        yield kept
     finally:
-        batch.unpersist()
+        kept.unpersist()
 
 
 def append_rows(stream: DataFrame, store: Store, name: str) -> DataFrame:
