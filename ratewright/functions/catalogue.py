@@ -4,24 +4,21 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A title ends in its year as "(1995)" or "/1995/"; the genres are joined by "|".
-YEAR_ENDING = r"\A[(/][0-9]{4}[)/]\z"
-YEAR_ENDING_LENGTH = 6
+YEAR_ENDING = "[(/][0-9]{4}[)/]"
 GENRE_SEPARATOR = r"\|"
 
-
-def _ends_in_year() -> Column:
-    return F.substring("title", -YEAR_ENDING_LENGTH, YEAR_ENDING_LENGTH).rlike(YEAR_ENDING)
+# The ending is six characters long, so matching the last six anchors it, and costs the same for any title.
+_ENDS_IN_YEAR = f"right(title, 6) RLIKE '{YEAR_ENDING}'"
 
 
 def release_year() -> Column:
     """The year at the very end of the title, or null."""
-    return F.when(_ends_in_year(), F.substring("title", -5, 4).cast("int"))
+    return F.expr(f"if({_ENDS_IN_YEAR}, int(substring(title, -5, 4)), NULL)")
 
 
 def title_without_year() -> Column:
     """The title without its year. A space before the year stays."""
-    shortened = F.left("title", F.length("title") - YEAR_ENDING_LENGTH)
-    return F.when(_ends_in_year(), shortened).otherwise(F.col("title"))
+    return F.expr(f"if({_ENDS_IN_YEAR}, left(title, length(title) - 6), title)")
 
 
 def genre_list() -> Column:

@@ -5,8 +5,7 @@ Reruns, row order and partitioning therefore never change a draw, and a retried
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 # A double holds this many bits of a hash exactly.
 _FRACTION_BITS = 52
@@ -14,22 +13,21 @@ _FRACTION_BITS = 52
 
 @dataclass(frozen=True)
 class Draw:
-    """Rows are drawn by ascending ``fraction``, which is uniform on [0, 1), and then by ``tie_break``."""
+    """SQL expressions: rows are drawn by ascending ``fraction``, uniform on [0, 1), and then by ``tie_break``."""
 
-    fraction: Column
-    tie_break: tuple[Column, ...]
+    fraction: str
+    tie_break: tuple[str, ...]
 
 
-def digest(seed: int, *ids: str) -> Column:
-    """The hexadecimal MD5 digest of ``seed:id``, with several ids joined by ``|``."""
-    return F.md5(F.concat(F.lit(f"{seed}:"), F.concat_ws("|", *ids)))
+def digest(seed: int, *ids: str) -> str:
+    """SQL for the hexadecimal MD5 digest of ``seed:id``, with several ids joined by ``|``."""
+    return f"md5(concat('{seed:d}:', concat_ws('|', {', '.join(ids)})))"
 
 
 def portable_draw(seed: int, *ids: str) -> Draw:
     """The order of :func:`digest`, which any engine with MD5 can reproduce."""
-    text = digest(seed, *ids)
-    leading_bits = F.conv(F.substring(text, 1, _FRACTION_BITS // 4), 16, 10).cast("bigint")
-    return Draw(leading_bits / 2.0**_FRACTION_BITS, (text, *map(F.col, ids)))
+    leading_bits = f"bigint(conv(left({digest(seed, *ids)}, {_FRACTION_BITS // 4}), 16, 10))"
+    return Draw(f"{leading_bits} / {2**_FRACTION_BITS}D", (digest(seed, *ids), *ids))
 
 
 def fast_draw(seed: int, purpose: str, *ids: str) -> Draw:
@@ -37,8 +35,8 @@ def fast_draw(seed: int, purpose: str, *ids: str) -> Draw:
 
     Draws for different purposes are independent, even with the same seed.
     """
-    leading_bits = F.shiftrightunsigned(F.xxhash64(F.lit(f"{seed}:{purpose}"), *ids), 64 - _FRACTION_BITS)
-    return Draw(leading_bits / 2.0**_FRACTION_BITS, tuple(map(F.col, ids)))
+    hashed = ", ".join([f"xxhash64('{seed:d}:{purpose}')", *ids])
+    return Draw(f"shiftrightunsigned(xxhash64({hashed}), {64 - _FRACTION_BITS}) / {2**_FRACTION_BITS}D", ids)
 
 
 def id_columns(rows: DataFrame) -> list[str]:

@@ -20,5 +20,5 @@ def vector(expressions: Iterable[str]) -> Column:
 
 
 def pick(values: Iterable[float | None], index: str) -> Column:
-    """The value at the position, counted from 0, that column ``index`` holds."""
-    return vector(map(sql_double, values))[F.col(index)]
+    """The value at the position, counted from 0, that the SQL expression ``index`` gives."""
+    return F.expr(f"get(array({', '.join(map(sql_double, values))}), {index})")

@@ -1,18 +1,19 @@
 """Refitting the four effects again and again, each to what the other three leave, and tracing the error.
 
-Genre and year belong to the item. A sweep therefore reads the ratings only twice, to fit the user effects and
-to total what they leave per item. The other three effects and both errors follow from those totals.
+Genre and year belong to the item. A sweep therefore reads the ratings only twice: to fit the user effects, and
+to total what those leave per item. The other three effects and both errors follow from these totals.
 """
 
 import math
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratewright.functions.vectors import sql_double
-from ratewright.models.effects import PENALTY
-from ratewright.operators.features import explode_genres
+from ratewright.models.effects import PENALTY, fit_effects
 from ratewright.operators.joins import lookup, union_labelled
+from ratewright.operators.sizing import measured
 from ratewright.sources.scratch import materialize, materialize_with_totals
 
 _PARTS = ("train", "test")
@@ -22,102 +23,82 @@ def learning_curve(
     train: DataFrame, test: DataFrame, features: DataFrame, sweeps: int, penalty: float = PENALTY
 ) -> list[tuple[float | None, float | None]]:
     """The training and the test RMSE after each sweep over item, user, genre and year, starting from 0."""
-    totals = train.groupBy("item_id").agg(F.expr("count(*) AS train_n"), F.expr("sum(rating) AS total"))
-    items, overall = materialize_with_totals(
-        totals.join(features, "item_id", "left"),
-        mu=F.expr("sum(total * coalesce(n_genres, 1)) / sum(train_n * coalesce(n_genres, 1))"),
-    )
-    if overall["mu"] is None:
+    start = fit_effects(train, ["item_id"], penalty, features)
+    if start.mu is None:
         return [(None, None)] * sweeps
+    [first] = start.terms
+    items = first.seen().selectExpr(
+        "item_id",
+        "release_year",
+        "genre_list",
+        "coalesce(n_genres, 1) AS copies",
+        "0D AS year_effect",
+        f"{first.effects[0]} AS item_effect",
+        f"{first.effects[0]} AS item_side",
+    )
 
-    mu, shrinkage = sql_double(overall["mu"]), sql_double(penalty)
-    both = union_labelled("part", train=train, test=test)
-    items = items.withColumn("train_sum", F.expr(f"total - train_n * {mu}"))
-    cells, curve = None, []
+    steps = _Steps(train, union_labelled("part", train=train, test=test), sql_double(start.mu), sql_double(penalty))
+    curve = []
     for _ in range(sweeps):
-        item_effects = materialize(_refit_items(items, cells, shrinkage))
-        user_effects = materialize(_refit_users(train, item_effects, mu, shrinkage))
-        items = materialize(_totals_per_item(both, user_effects, mu).join(item_effects, "item_id"))
-        cells, errors = materialize_with_totals(
-            _refit_cells(items, cells, shrinkage), **{part: _mean_squared_error(part) for part in _PARTS}
+        users = materialize(steps.refit_users(items))
+        described = items.select("item_id", "release_year", "genre_list", "item_effect", "year_effect")
+        totals = materialize(steps.totals_per_item(users).join(described, "item_id"))
+        items, errors = materialize_with_totals(
+            steps.refit_items(totals),
+            **{part: F.expr(f"sum({part}_squares) / sum({part}_n)") for part in _PARTS},
         )
         curve.append(tuple(None if errors[part] is None else math.sqrt(max(errors[part], 0)) for part in _PARTS))
     return curve
 
 
-def _with_cell_effects(rows: DataFrame, cells: DataFrame | None) -> DataFrame:
-    """Add the current effects of each row's ``cell``, which is its genre and year."""
-    if cells is None:
-        return rows.selectExpr("*", "0D AS genre_effect", "0D AS year_effect")
-    return lookup(rows, cells.select("cell", "genre_effect", "year_effect"), "cell")
-
-
-def _per_cell(items: DataFrame) -> DataFrame:
-    return explode_genres(items).selectExpr("*", "struct(genre, release_year) AS cell")
-
-
-def _refit_items(items: DataFrame, cells: DataFrame | None, shrinkage: str) -> DataFrame:
-    """Each item's new effect, and ``item_side``: its item, genre and year effects, averaged over its genres."""
-    left = "train_sum - train_n * (genre_effect + year_effect)"
-    effect = f"sum({left}) / (sum(train_n) + {shrinkage})"
-    return (
-        _with_cell_effects(_per_cell(items.selectExpr("*", "genre_list AS genres")), cells)
-        .groupBy("item_id", "release_year", F.expr("genres AS genre_list"))
-        .agg(
+@dataclass(frozen=True)
+class _Steps:
+    """The steps of a sweep. ``mu`` and ``penalty`` are SQL."""
+
+    train: DataFrame
+    train_and_test: DataFrame
+    mu: str
+    penalty: str
+
+    def refit_users(self, items: DataFrame) -> DataFrame:
+        """``item_side`` is the sum of an item's own, genre and year effects, averaged over its genres."""
+        rows = lookup(self.train, items.select("item_id", "copies", "item_side"), "item_id", "inner")
+        effect = f"sum(copies * (rating - {self.mu} - item_side)) / (sum(copies) + {self.penalty})"
+        return rows.groupBy("user_id").agg(F.expr(f"{effect} AS user_effect"))
+
+    def totals_per_item(self, users: DataFrame) -> DataFrame:
+        """For both parts, the count, sum and sum of squares of rating - mu - user effect."""
+        left = (f"if(part = '{part}', rating - {self.mu} - user_effect, NULL) AS {part}" for part in _PARTS)
+        rows = lookup(self.train_and_test, users, "user_id", "inner").selectExpr("item_id", *left)
+        totals = ("count({0}) AS {0}_n", "sum({0}) AS {0}_sum", "sum({0} * {0}) AS {0}_squares")
+        return rows.groupBy("item_id").agg(*(F.expr(total.format(part)) for part in _PARTS for total in totals))
+
+    def refit_cells(self, per_genre: DataFrame) -> DataFrame:
+        """The new genre effect and then the new year effect of each ``cell``, which is a genre and a year."""
+        cells = per_genre.groupBy("cell").agg(
+            F.expr("sum(train_n) AS n"),
+            F.expr("sum(train_sum - train_n * item_effect) AS total"),
+            F.expr("max(year_effect) AS year_effect"),
+        )
+        # A window holds one row per year, or one per genre, whatever the number of ratings.
+        for key, effect, other in [("genre", "genre_effect", "year_effect"), ("release_year", "year_effect", "genre_effect")]:
+            same_key = Window.partitionBy(f"cell.{key}")
+            left = F.expr(f"sum(total - n * {other})").over(same_key)
+            cells = cells.withColumn(effect, left / (F.sum("n").over(same_key) + F.expr(self.penalty)))
+        return cells.select("cell", "genre_effect", "year_effect")
+
+    def refit_items(self, totals: DataFrame) -> DataFrame:
+        """Finish a sweep with genre and year, note each item's squared errors, and begin the next with the items."""
+        per_genre = totals.selectExpr("*", "explode_outer(genre_list) AS genre")
+        per_genre = per_genre.selectExpr("*", "struct(genre, release_year) AS cell")
+        rows = lookup(per_genre.drop("year_effect"), measured(self.refit_cells(per_genre)), "cell", "inner")
+        rows = rows.selectExpr("*", "genre_effect + year_effect AS shared", "item_effect + shared AS taken")
+        effect = f"sum(train_sum - train_n * shared) / (sum(train_n) + {self.penalty})"
+        errors = ("sum({0}_n) AS {0}_n", "sum({0}_squares - 2 * taken * {0}_sum + {0}_n * taken * taken) AS {0}_squares")
+        return rows.groupBy("item_id", "release_year", "genre_list").agg(
             F.expr("count(*) AS copies"),
+            F.expr("max(year_effect) AS year_effect"),
             F.expr(f"{effect} AS item_effect"),
-            F.expr(f"{effect} + avg(genre_effect + year_effect) AS item_side"),
+            F.expr(f"{effect} + avg(shared) AS item_side"),
+            *(F.expr(error.format(part)) for part in _PARTS for error in errors),
         )
-    )
-
-
-def _refit_users(train: DataFrame, item_effects: DataFrame, mu: str, shrinkage: str) -> DataFrame:
-    rows = lookup(train, item_effects.select("item_id", "copies", "item_side"), "item_id", "inner")
-    effect = f"sum(copies * (rating - {mu} - item_side)) / (sum(copies) + {shrinkage}) AS user_effect"
-    return rows.groupBy("user_id").agg(F.expr(effect))
-
-
-def _totals_per_item(both: DataFrame, user_effects: DataFrame, mu: str) -> DataFrame:
-    """For each item and part: the count, sum and sum of squares of rating - mu - user effect."""
-    rows = lookup(both, user_effects, "user_id", "inner").selectExpr(
-        "item_id", *(f"if(part = '{part}', rating - {mu} - user_effect, NULL) AS {part}" for part in _PARTS)
-    )
-    totals = (
-        F.expr(total)
-        for part in _PARTS
-        for total in (
-            f"count({part}) AS {part}_n",
-            f"sum({part}) AS {part}_sum",
-            f"sum({part} * {part}) AS {part}_squares",
-        )
-    )
-    return rows.groupBy("item_id").agg(*totals)
-
-
-def _squares_less(part: str, effect: str) -> str:
-    """SQL for a part's sum of squares after ``effect`` is taken from each of its residuals."""
-    return f"{part}_squares - 2 * ({effect}) * {part}_sum + {part}_n * pow({effect}, 2)"
-
-
-def _refit_cells(items: DataFrame, cells: DataFrame | None, shrinkage: str) -> DataFrame:
-    """The totals of each genre and year after the item effects, with the new genre and year effects."""
-    totals = (
-        F.expr(total)
-        for part in _PARTS
-        for total in (
-            f"sum({part}_n) AS {part}_n",
-            f"sum({part}_sum - {part}_n * item_effect) AS {part}_sum",
-            f"sum({_squares_less(part, 'item_effect')}) AS {part}_squares",
-        )
-    )
-    rows = _with_cell_effects(_per_cell(items).groupBy("cell").agg(*totals), cells)
-    # A window holds one row per year, or one per genre, whatever the number of ratings.
-    for effect, key, other in (("genre_effect", "genre", "year_effect"), ("year_effect", "release_year", "genre_effect")):
-        same_key = Window.partitionBy(f"cell.{key}")
-        left = F.expr(f"sum(train_sum - train_n * {other})").over(same_key)
-        rows = rows.withColumn(effect, left / (F.sum("train_n").over(same_key) + F.expr(shrinkage)))
-    return rows
-
-
-def _mean_squared_error(part: str) -> Column:
-    return F.expr(f"sum({_squares_less(part, 'genre_effect + year_effect')}) / sum({part}_n)")

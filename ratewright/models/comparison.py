@@ -1,5 +1,6 @@
 """The eight models of the study, side by side."""
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,7 @@ from ratewright.models.effects import FOUR_EFFECTS, PENALTY, EffectModel, fit_va
 from ratewright.models.evaluation import errors, ladder_predictions, variant_errors, variant_predictions
 from ratewright.models.forest import ID_FEATURES, ForestSettings, bin_ratings, grow_forest
 from ratewright.models.tuning import PENALTY_GRID
+from ratewright.operators.joins import side_by_side
 from ratewright.operators.sampling import sample_rows
 from ratewright.operators.splits import train_test_split
 from ratewright.session import concurrently
@@ -31,6 +33,7 @@ MODEL_LABELS = (
     "Random Forest Test",
 )
 FOREST_SAMPLE_ROWS = 10_000
+_SAMPLE_PARTS = ("train", "test", "dropped")
 
 
 class Score(NamedTuple):
@@ -90,27 +93,31 @@ def study_effects(
 
 
 def study_forest(
-    rows: DataFrame, row_ids: list[str], commit: Commit, seed: int, sample_size: int = FOREST_SAMPLE_ROWS
+    commit: Commit,
+    rows: DataFrame,
+    row_ids: Sequence[str],
+    n_ratings: int,
+    seed: int,
+    sample_size: int = FOREST_SAMPLE_ROWS,
 ) -> ForestStudy:
-    """Sample the rows, split the sample, and fit and score a forest on the two ids.
+    """Sample the per-genre rows of ``n_ratings`` ratings, split the sample, and score a forest on the two ids.
 
     ``row_ids`` identify a row. The sample is written as ``forest_sample``, with its split and test predictions.
     """
     narrow = rows.select(*row_ids, *ID_FEATURES, "rating")
-    sample = materialize(sample_rows(narrow, sample_size, fast_draw(seed, "sample", *row_ids)).hint("rebalance"))
+    sample = sample_rows(narrow, sample_size, fast_draw(seed, "sample", *row_ids), population=n_ratings)
     sample = materialize(train_test_split(sample, fast_draw(seed, "sample test", *row_ids)))
 
     settings = ForestSettings(seed=seed)
     binned = bin_ratings(sample.where("split = 'train'"), ID_FEATURES, settings)
     forest = grow_forest(binned, settings)
     predicted = forest.predict(sample).withColumn("prediction", F.expr("if(split = 'test', prediction, NULL)"))
-    test = commit.write("forest_sample", predicted).groupBy("split")
-    parts = {
-        split: figures for split, *figures in test.agg(F.count("*"), rmse(sql_double(binned.mean_rating)), rmse()).collect()
-    }
-    sizes = [parts.get(split, [0])[0] for split in ("train", "test", "dropped")]
-    _, baseline_rmse, forest_rmse = parts.get("test", (0, None, None))
-    return ForestStudy(sum(sizes), *sizes, baseline_rmse, forest_rmse, *forest.importances().values())
+    stored = commit.write("forest_sample", predicted)
+
+    sizes = stored.selectExpr("count(*) AS n", *(f"count_if(split = '{part}') AS {part}" for part in _SAMPLE_PARTS))
+    test = stored.where("split = 'test'")
+    test_errors = test.agg(rmse(sql_double(binned.mean_rating)).alias("baseline"), rmse().alias("forest"))
+    return ForestStudy(*side_by_side(sizes, test_errors).first(), *forest.importances().values())
 
 
 def results_table(spark: SparkSession, scores: list[Score]) -> DataFrame:

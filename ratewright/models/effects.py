@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from ratewright.functions.vectors import sql_double, vector
 from ratewright.operators.features import explode_genres
-from ratewright.operators.joins import lookup, measured
+from ratewright.operators.joins import lookup
+from ratewright.operators.sizing import measured
 from ratewright.sources.scratch import materialize, materialize_with_totals
 
 ITEM_AND_USER = ("item_id", "user_id")

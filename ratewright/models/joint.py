@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from ratewright.functions.vectors import sql_double
 from ratewright.models.effects import ITEM_AND_USER, PENALTY, EffectModel, Term, fit_effects
-from ratewright.operators.joins import lookup, measured
+from ratewright.operators.joins import lookup
+from ratewright.operators.sizing import measured
 from ratewright.sources.scratch import materialize, materialize_with_totals
 
 

@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from ratewright.functions.catalogue import genre_list, release_year, title_without_year
 from ratewright.operators.joins import lookup
+from ratewright.operators.sizing import fits_broadcast
+from ratewright.sources.scratch import materialize
 
 
 def parse_catalogue(rows: DataFrame) -> DataFrame:
@@ -36,7 +38,13 @@ def model_rows(ratings: DataFrame, movies: DataFrame, origin: DataFrame | None =
     return explode_genres(lookup(ratings, parse_catalogue(movies), "item_id", origin=origin))
 
 
-def genre_rows(ratings: DataFrame, movies: DataFrame, origin: DataFrame | None = None) -> DataFrame:
-    """One row per rating and genre, for work that needs neither the title nor the year."""
+def genre_rows(
+    ratings: DataFrame, movies: DataFrame, origin: DataFrame | None = None, reused: bool = False
+) -> DataFrame:
+    """One row per rating and genre, for work that needs neither the title nor the year.
+
+    With ``reused``, a join that has to shuffle the ratings is run once and stored, still unexpanded.
+    """
     genres = movies.select("item_id", genre_list().alias("genre_list"))
-    return explode_genres(lookup(ratings, genres, "item_id", origin=origin))
+    joined = lookup(ratings, genres, "item_id", origin=origin)
+    return explode_genres(materialize(joined) if reused and not fits_broadcast(genres) else joined)

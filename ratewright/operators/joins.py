@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratewright.functions.draws import id_columns
-from ratewright.sources.scratch import materialize
+from ratewright.operators.sizing import fits_broadcast, fits_hash_join, measured, shuffle_partitions
 
 # Hot keys are looked for in this share of the rows. The sample only steers where rows go, never which.
 HOT_KEY_SAMPLE = 0.02
@@ -17,22 +17,6 @@ PIECES_PER_PARTITION = 8
 MOST_HOT_KEYS = 1000
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the table's size, derived from its files, is within the session's broadcast threshold."""
-    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(size)) <= threshold
-
-
-def measured(table: DataFrame) -> DataFrame:
-    """The table with a size that :func:`lookup` can trust.
-
-    Spark takes an aggregate or a join to be at least as large as its input. Unless even that is small, the
-    table is written out, which shows its real size.
-    """
-    return table if fits_broadcast(table) else materialize(table)
-
-
 @lru_cache(maxsize=64)
 def hot_keys(rows: DataFrame, key: str) -> dict[int, int]:
     """The keys that would overload a shuffle partition: their hashes, and into how many pieces to cut them."""
@@ -40,7 +24,7 @@ def hot_keys(rows: DataFrame, key: str) -> dict[int, int]:
     busiest = sample.rollup("hash").count().orderBy(F.desc("count")).take(MOST_HOT_KEYS + 1)
     counts = {row["hash"]: row["count"] for row in busiest}
     total = counts.pop(None, 0)
-    all_pieces = PIECES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    all_pieces = PIECES_PER_PARTITION * shuffle_partitions(rows)
     pieces = {key_hash: math.ceil(all_pieces * count / total) for key_hash, count in counts.items()}
     return {key_hash: count for key_hash, count in pieces.items() if count > 1}
 
@@ -58,15 +42,18 @@ def lookup(
     how: str = "left",
     *,
     null_safe: bool = False,
+    unique: bool = True,
     origin: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``rows`` with ``table`` on ``key`` without sending all rows of a hot key to one task.
 
     A table within the broadcast threshold is broadcast. Otherwise both sides are shuffled, with the rows of
-    each hot key salted over several partitions and the table's rows for that key copied to each.
+    each hot key salted over several partitions and the table's rows for that key copied to each. The shuffled
+    table is hashed where that fits, which spares the rows a sort.
 
     :param how: ``left``, ``inner``, ``left_semi`` or ``left_anti``.
     :param null_safe: let a null key match a null key.
+    :param unique: false if the table may have many rows for a key, and so may be skewed itself.
     :param origin: where to look for hot keys in place of ``rows``: the start of a chain of joins, so that
         looking doesn't run the chain, or for a stream the part of it that has already landed.
     """
@@ -75,6 +62,8 @@ def lookup(
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), F.expr(same_key), how).drop("_key")
 
+    if unique and fits_hash_join(table):
+        table = table.hint("shuffle_hash")
     searched = origin if origin is not None and key in origin.columns else rows
     hot = {} if searched.isStreaming else hot_keys(searched, key)
     if not hot:
@@ -90,13 +79,14 @@ def lookup(
 def rows_missing_from(rows: DataFrame, other: DataFrame) -> DataFrame:
     """The rows that no row of ``other`` equals in all shared columns. Null equals null; repeats stay.
 
-    ``other`` is first cut down to the values that ``rows`` holds, so a small batch is checked against a long
-    history without shuffling that history.
+    ``other`` is first cut down by the hashes of ``rows``. Those are small enough to broadcast for a sizeable batch,
+    which is then checked against a long history without shuffling that history.
     """
-    shared = F.struct(*(name for name in rows.columns if name in other.columns)).alias("_shared")
-    offered = measured(rows.select(shared).distinct())
-    held = lookup(other.select("*", shared), offered, "_shared", "left_semi").select("_shared").distinct()
-    return lookup(rows.select("*", shared), measured(held), "_shared", "left_anti").drop("_shared")
+    shared = f"struct({', '.join(name for name in rows.columns if name in other.columns)})"
+    hashes = measured(rows.selectExpr(f"xxhash64({shared}) AS _hash").distinct())
+    similar = lookup(other.selectExpr("*", f"xxhash64({shared}) AS _hash"), hashes, "_hash", "left_semi")
+    held = measured(similar.selectExpr(f"{shared} AS _shared").distinct())
+    return lookup(rows.selectExpr("*", f"{shared} AS _shared"), held, "_shared", "left_anti").drop("_shared")
 
 
 def union_all(*tables: DataFrame) -> DataFrame:

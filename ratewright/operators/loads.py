@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratewright.operators.joins import lookup, measured, union_all
+from ratewright.operators.joins import lookup, union_all
 from ratewright.operators.ranking import with_position
+from ratewright.operators.sizing import measured
 from ratewright.session import concurrently
 from ratewright.sources.archives import MOVIES_MEMBER, RATINGS_MEMBER, member_lines, member_reports, unpack
 from ratewright.sources.scratch import materialize
@@ -30,7 +31,7 @@ def load_archives(commit: Commit, archives: DataFrame) -> DataFrame:
         places = ["archive_id AS movie_archive_id", "line_no AS movie_line_no"]
         movies = commit.write("movies", movie_lines.where("item_id IS NOT NULL").selectExpr(*MOVIE_COLUMNS, *places))
         ratings = rating_lines.where("reason IS NULL").select("archive_id", "line_no", *RATING_COLUMNS)
-        return commit.write("joined_ratings", lookup(ratings, movies, "item_id"))
+        return commit.write("joined_ratings", lookup(ratings, movies, "item_id", unique=False))
 
     def write_quarantine() -> DataFrame:
         columns = ["archive_id", "member", "line_no", "line"]
@@ -48,12 +49,10 @@ def load_archives(commit: Commit, archives: DataFrame) -> DataFrame:
 
 def bad_rating_lines(lines: DataFrame) -> DataFrame:
     """The lines that can't be loaded, with their ``reason`` and their ``line_no`` within their file."""
-    # Good lines are needed only to be counted, so their text stays behind.
-    judged = parse_rating_lines(lines).selectExpr(
-        "line_id", "file_name", "if(reason IS NULL, NULL, line) AS line", "reason"
-    )
-    numbered = with_position(judged, ["line_id"], by=["file_name"], name="line_no")
-    return numbered.where("reason IS NOT NULL").select("line_id", "file_name", "line_no", "line", "reason")
+    bad = parse_rating_lines(lines).where("reason IS NOT NULL").select("line_id", "line", "reason")
+    # All lines have to be counted, but their text need not travel for that.
+    numbered = with_position(lines.select("line_id", "file_name"), ["line_id"], by=["file_name"], name="line_no")
+    return lookup(numbered, measured(bad), "line_id", "inner", origin=lines)
 
 
 def load_new_files(store: Store, lines: DataFrame) -> DataFrame:

@@ -18,7 +18,8 @@ _OUTCOME = "CASE WHEN NOT is_change THEN 'kept' WHEN was_stored THEN 'updated' E
 def _winners(rows: DataFrame, key: list[str], precedence: list[str]) -> DataFrame:
     """Each key's row that is highest by ``precedence``, null lowest, and whether any row was an original."""
     payload = [name for name in rows.columns if name not in (*key, *precedence, "was_stored")]
-    winners = rows.groupBy(*key).agg(
+    # Spark sorts to find the maximum of a struct. A leading hash lets that sort settle nearly all pairs by one word.
+    winners = rows.groupBy(F.xxhash64(*key), *key).agg(
         F.max(F.struct(*precedence, *payload)).alias("winner"), F.bool_or("was_stored").alias("was_stored")
     )
     return winners.select(*key, "winner.*", "was_stored")

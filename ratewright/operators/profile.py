@@ -1,5 +1,6 @@
 """Describing a table's columns, and checking ratings against what the models assume."""
 
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -9,6 +10,7 @@ from pyspark.sql.types import NumericType, StructField, TimestampNTZType
 from ratewright.functions.ratings import is_missing, on_scale
 from ratewright.functions.times import epoch_seconds
 from ratewright.operators.quantiles import find_ranks, quantile_ranks
+from ratewright.session import concurrently
 from ratewright.sources.tables import literal_table
 
 QUARTILES = (0.25, 0.5, 0.75)
@@ -48,17 +50,24 @@ def profile_columns(rows: DataFrame, attributes: DataFrame | None = None) -> Dat
     ``attributes`` adds text columns without joining them to every row. It holds their values, and in
     ``n_ratings`` the number of rows that have them.
     """
-    summaries = _summarize(rows)
+    tasks = [partial(_summarize, rows)]
     if attributes is not None:
-        fields = attributes.drop("n_ratings").schema
-        missing = (F.zeroifnull(F.sum(F.when(is_missing(field), F.col("n_ratings")))) for field in fields)
-        n_rows, *counts = attributes.agg(F.zeroifnull(F.sum("n_ratings")), *missing).first()
-        for field, n_missing in zip(fields, counts, strict=True):
-            summaries[field.name] = _Summary(field.dataType.simpleString(), n_rows, n_missing)
-    listed = [(name, pos, *summary) for pos, (name, summary) in enumerate(summaries.items(), 1)]
+        tasks.append(partial(_summarize_attributes, attributes))
+    summaries = [summary for part in concurrently(rows.sparkSession, *tasks) for summary in part.items()]
+    listed = [(name, pos, *summary) for pos, (name, summary) in enumerate(summaries, 1)]
     return literal_table(rows.sparkSession, listed, _SUMMARY_SCHEMA)
 
 
+def _summarize_attributes(attributes: DataFrame) -> dict[str, _Summary]:
+    fields = attributes.drop("n_ratings").schema
+    counts = [F.col("n_ratings"), *(F.when(is_missing(field), F.col("n_ratings")) for field in fields)]
+    n_rows, *missing = (total or 0 for total in attributes.agg(*map(F.sum, counts)).first())
+    return {
+        field.name: _Summary(field.dataType.simpleString(), n_rows, n_missing)
+        for field, n_missing in zip(fields, missing, strict=True)
+    }
+
+
 def _summarize(rows: DataFrame) -> dict[str, _Summary]:
     numbers = numeric_values(rows)
     n_rows, missing, moments = rows.agg(

@@ -9,22 +9,23 @@ import bisect
 import itertools
 import math
 import sys
-from collections import defaultdict
 from collections.abc import Callable, Iterable, Mapping
-from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratewright.functions.vectors import sql_double
-from ratewright.operators.joins import lookup, measured, union_all
+from ratewright.operators.joins import lookup, union_all
+from ratewright.operators.sizing import measured
 from ratewright.sources.scratch import materialize_with_totals
 
-CELLS = 1024
+CELLS = 4096
+# A span with at most this many values is settled at once, by counting each of its distinct values.
+SMALL_SPAN = 4 * CELLS
 
 
-@dataclass(frozen=True, order=True)
-class Span:
+class Span(NamedTuple):
     """A run of consecutive sorted values: the smallest, the largest and how many there are."""
 
     low: float
@@ -84,24 +85,22 @@ def find_ranks(
     :param windows: for each series, where the wanted values are expected. A wrong guess only costs a pass.
     :param ranks: gives the wanted ranks from the number and the size of a series.
     """
-    whole = _count_cells(values, [(f"series = {series}", *window) for series, window in windows.items()])
-    found = dict(zip(windows, map(Distribution, whole), strict=True))
-    while unsettled := sorted(
-        {
-            (series, span)
-            for series, distribution in found.items()
-            for rank in ranks(series, distribution.size)
-            if (span := distribution.unsettled(rank))
-        }
-    ):
-        parts = [(f"series = {series} AND {_within(span)}", span.low, span.high) for series, span in unsettled]
+    parts = [(f"series = {series}", _cell(*map(sql_double, window))) for series, window in windows.items()]
+    found = dict(zip(windows, map(Distribution, _count_cells(values, parts)), strict=True))
+    while True:
+        searches = ((series, each.unsettled(rank)) for series, each in found.items() for rank in ranks(series, each.size))
+        unsettled = sorted({(series, span) for series, span in searches if span})
+        if not unsettled:
+            return found
+        parts = [_division_of(series, span) for series, span in unsettled]
         for (series, span), pieces in zip(unsettled, _count_cells(values, parts), strict=True):
-            found[series] = Distribution({*found[series].spans} - {span} | {*pieces})
-    return found
+            found[series] = Distribution([*(kept for kept in found[series].spans if kept != span), *pieces])
 
 
-def _within(span: Span) -> str:
-    return f"value >= {sql_double(span.low)} AND value <= {sql_double(span.high)}"
+def _division_of(series: int, span: Span) -> tuple[str, str]:
+    low, high = sql_double(span.low), sql_double(span.high)
+    cell = "value" if span.size <= SMALL_SPAN else _cell(low, high)
+    return f"series = {series} AND value >= {low} AND value <= {high}", cell
 
 
 def _cell(low: str, high: str) -> str:
@@ -117,20 +116,21 @@ def _span_columns() -> list[Column]:
     return [F.expr("min(value) AS low"), F.expr("max(value) AS high"), F.expr("count(*) AS size")]
 
 
-def _count_cells(values: DataFrame, parts: list[tuple[str, float, float]]) -> list[list[Span]]:
-    """One pass that divides each part (a condition and two limits) into at most ``CELLS + 3`` spans."""
+def _count_cells(values: DataFrame, parts: list[tuple[str, str]]) -> list[list[Span]]:
+    """One pass that divides each part, given as SQL for its condition and its cells, into spans."""
+    spans = [[] for _ in parts]
     if not parts:
-        return []
-    which, cells = [], []
-    for number, (condition, low, high) in enumerate(parts):
-        which.append(f"WHEN {condition} THEN {number}")
-        cells.append(f"WHEN {number} THEN {_cell(sql_double(low), sql_double(high))}")
-    located = values.selectExpr("value", f"CASE {' '.join(which)} END AS part")
-    counts = located.groupBy("part", F.expr(f"CASE part {' '.join(cells)} END AS cell")).agg(*_span_columns())
-    spans = defaultdict(list)
-    for part, _, *span in counts.collect():
-        spans[part].append(Span(*span))
-    return [spans[number] for number in range(len(parts))]
+        return spans
+    which = " ".join(f"WHEN {condition} THEN {number}" for number, (condition, _) in enumerate(parts))
+    cells = " ".join(f"WHEN {number} THEN {cell}" for number, (_, cell) in enumerate(parts))
+    located = values.selectExpr("value", f"CASE {which} END AS part")
+    counts = located.groupBy("part", F.expr(f"CASE part {cells} END AS cell")).agg(*_span_columns()).drop("cell")
+    for part, low, high, size in zip(*counts.toArrow().drop_null().to_pydict().values(), strict=True):
+        if size == 2 and low < high:
+            spans[part] += [Span(low, low, 1), Span(high, high, 1)]
+        else:
+            spans[part].append(Span(low, high, size))
+    return spans
 
 
 def median_by_key(rows: DataFrame, key: str, value: str, window: tuple[float, float]) -> DataFrame:

@@ -1,13 +1,17 @@
 """Positions and ranks that don't need all rows, or all rows of a group, in one task."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ratewright.operators.joins import lookup, measured
+from ratewright.operators.joins import lookup
+from ratewright.operators.sizing import measured, shuffle_partitions
 from ratewright.sources.scratch import materialize
 
+RANGES_PER_PARTITION = 8
+
 
 def with_position(
     rows: DataFrame, order: Sequence[str | Column], by: Sequence[str] = (), name: str = "pos"
@@ -33,6 +37,19 @@ def with_position(
     return shifted.select(*rows.columns, F.expr("_index + _shift").alias(name))
 
 
+def with_position_by_digest(rows: DataFrame, digest: str, tie_break: str, name: str = "pos") -> DataFrame:
+    """Like :func:`with_position` in the order of a hexadecimal digest, without writing the rows out.
+
+    Digests are uniform, so their leading digits give ranges of equal size: a few for each shuffle partition.
+    """
+    digits = math.ceil(math.log(RANGES_PER_PARTITION * shuffle_partitions(rows), 16))
+    ranged = rows.withColumn("_range", F.substring(digest, 1, digits))
+    sizes = ranged.groupBy("_range").agg(F.count("*").alias("size"))
+    shifts = sizes.selectExpr("_range", "sum(size) OVER (ORDER BY _range) - size AS _shift")
+    placed = ranged.withColumn("_index", F.row_number().over(Window.partitionBy("_range").orderBy(digest, tie_break)))
+    return placed.join(shifts, "_range").select(*rows.columns, F.expr("_index + _shift").alias(name))
+
+
 def top_with_ties(rows: DataFrame, measure: str, k: int, by: Sequence[str] = ()) -> DataFrame:
     """The rows of each group that fewer than ``k`` others beat, with their ``place``.
 

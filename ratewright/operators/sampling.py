@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from ratewright.functions.draws import Draw
 from ratewright.functions.ratings import RATING_SCALE
-from ratewright.functions.vectors import sql_double
+from ratewright.functions.vectors import pick, sql_double
 from ratewright.operators.quantiles import find_ranks, quantile_ranks
+from ratewright.sources.scratch import materialize_with_totals
 
 # The quantiles of the rating between which the bands lie.
 BAND_QUANTILES = (0.0, 0.25, 0.5, 0.75, 1.0)
@@ -60,15 +61,27 @@ def stratified_draw(rows: DataFrame, share: Fraction, draw: Draw) -> DataFrame:
     number = " + ".join(["1", *(f"int(rating > {sql_double(band.upper)})" for band in bands[:-1])])
     banded = rows.withColumn("band", F.expr(number))
     quotas = {band.number: (band.quota(share), band.size) for band in bands}
-    return banded.withColumn("drawn", _is_drawn(banded, F.col("band"), quotas, draw))
+    return banded.withColumn("drawn", _is_drawn(banded, "band", quotas, draw))
 
 
-def sample_rows(rows: DataFrame, size: int, draw: Draw) -> DataFrame:
-    """Exactly ``size`` rows without replacement, or all if there are fewer."""
+def sample_rows(rows: DataFrame, size: int, draw: Draw, population: int | None = None) -> DataFrame:
+    """Exactly ``size`` rows without replacement, or all if there are fewer.
+
+    One pass sets aside the rows with a low enough draw to have a chance. ``population`` spares a pass for counting;
+    it is only used to choose that limit, and is best a little below the number of rows.
+    """
     if size < 0:
         raise ValueError(f"size must not be negative: {size}")
-    total = rows.count()
-    return rows if total <= size else rows.where(_is_drawn(rows, F.lit(0), {0: (size, total)}, draw))
+    population = rows.count() if population is None else population
+    limit = (math.sqrt(size) + _SEARCH_WIDTH) ** 2 / max(population, 1)
+    while True:
+        candidates = rows.where(f"{draw.fraction} < {sql_double(limit)}").hint("rebalance")
+        candidates, found = materialize_with_totals(candidates, rows=F.count("*"))
+        if found["rows"] > size:
+            return candidates.where(_is_drawn(candidates, "1", {1: (size, found["rows"])}, draw))
+        if limit >= 1:
+            return candidates
+        limit *= 2
 
 
 def _expected_window(quota: int, size: int) -> tuple[float, float]:
@@ -78,20 +91,19 @@ def _expected_window(quota: int, size: int) -> tuple[float, float]:
     return mean - margin, mean + margin
 
 
-def _is_drawn(rows: DataFrame, stratum: Column, quotas: Mapping[int, tuple[int, int]], draw: Draw) -> Column:
-    """True for the first rows of each stratum. ``quotas`` tells how many to take, and out of how many."""
+def _is_drawn(rows: DataFrame, stratum: str, quotas: Mapping[int, tuple[int, int]], draw: Draw) -> Column:
+    """True for the first rows of each stratum, numbered from 1. ``quotas`` tells how many, and out of how many."""
     windows = {number: _expected_window(quota, size) for number, (quota, size) in quotas.items() if quota}
-    values = rows.select(stratum.alias("series"), draw.fraction.alias("value"))
-    drawn = F.lit(False)
-    for number, fractions in find_ranks(values, windows, lambda number, _: [quotas[number][0] - 1]).items():
-        quota = quotas[number][0]
-        last = fractions.value_at(quota - 1)
-        taken = draw.fraction <= last
-        if surplus := fractions.count_up_to(last) - quota:
+    values = rows.selectExpr(f"{stratum} AS series", f"{draw.fraction} AS value")
+    found = find_ranks(values, windows, lambda number, _: [quotas[number][0] - 1])
+    cuts = {number: fractions.value_at(quotas[number][0] - 1) for number, fractions in found.items()}
+    drawn = F.expr(draw.fraction) <= pick([-1.0, *(cuts.get(number, -1.0) for number in quotas)], stratum)
+
+    for number, cut in cuts.items():
+        if surplus := found[number].count_up_to(cut) - quotas[number][0]:
             # Rows with the same fraction straddle the cut, so the tie break has to place it.
-            order = F.struct(draw.fraction, *draw.tie_break)
-            tied = rows.where((stratum == number) & (draw.fraction == last)).select(order.alias("order"))
-            last_row = tied.orderBy(F.desc("order")).offset(surplus).first()["order"]
-            taken = order <= F.struct(*map(F.lit, last_row)).cast(tied.schema["order"].dataType)
-        drawn = F.when(stratum == number, taken).otherwise(drawn)
+            tied = F.expr(f"{stratum} = {number} AND {draw.fraction} = {sql_double(cut)}")
+            order = F.expr(f"struct({', '.join(draw.tie_break)})")
+            [last_drawn] = rows.where(tied).orderBy(order.desc()).select(order).offset(surplus).first()
+            drawn &= ~tied | (order <= F.struct(*map(F.lit, last_drawn)).cast(rows.select(order).schema[0].dataType))
     return drawn

@@ -5,46 +5,61 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ratewright.functions.vectors import vector
 from ratewright.operators.profile import QUARTILES, numeric_values
 from ratewright.operators.ranking import first_rows
 from ratewright.sources.tables import literal_table
 
 # 2^14 registers give distinct counts a standard error of 0.8%.
 HLL_REGISTER_BITS = 14
-# A quantile's rank is off by at most one part in this many.
-QUANTILE_ACCURACY = 4000
+# With this size, a quantile's rank is off by less than 0.02% of the values in 99 cases out of 100.
+KLL_SIZE = 16_384
 # With this many counters, a key's count is off by at most 0.04% of all rows.
 TRACKED_KEYS = 10_000
-# The sketches of the input splits are merged in this many groups first, so that no task merges them all.
+# The sketches of the input splits are merged in this many groups first, so that no task has to merge them all.
 MERGE_GROUPS = 256
 
 
+def _in_parts(rows: DataFrame, by: Sequence[str], *aggregates: str) -> DataFrame:
+    return rows.groupBy(*by, F.spark_partition_id() % MERGE_GROUPS).agg(*map(F.expr, aggregates))
+
+
+def _quantile_sketch(value: str) -> str:
+    return f"kll_sketch_agg_double({value}, {KLL_SIZE})"
+
+
+def _quantile(sketches: str, probability: float) -> str:
+    return f"kll_sketch_get_quantile_double(kll_merge_agg_double({sketches}), {probability}D)"
+
+
 def estimate_distinct(rows: DataFrame, by: Sequence[str], counted: Mapping[str, str]) -> DataFrame:
     """Per group, the approximate number of distinct values of each column in ``counted``, under its key."""
-    estimates = (
-        F.hll_sketch_estimate(F.hll_sketch_agg(column, HLL_REGISTER_BITS)).alias(name)
-        for name, column in counted.items()
-    )
-    return rows.groupBy(*by).agg(*estimates)
+    sketches = (f"hll_sketch_agg({column}, {HLL_REGISTER_BITS}) AS {name}" for name, column in counted.items())
+    estimates = (F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in counted)
+    return _in_parts(rows, by, *sketches).groupBy(*by).agg(*estimates)
+
+
+def estimate_quantiles(rows: DataFrame, by: Sequence[str], value: str, wanted: Mapping[str, float]) -> DataFrame:
+    """Per group, the exact ``n_rows`` and the approximate quantiles of a value that is never missing."""
+    parts = _in_parts(rows, by, "count(*) AS n", f"{_quantile_sketch(value)} AS sketch")
+    quantiles = (F.expr(f"{_quantile('sketch', probability)} AS {name}") for name, probability in wanted.items())
+    return parts.groupBy(*by).agg(F.sum("n").alias("n_rows"), *quantiles)
 
 
 def estimate_profile(rows: DataFrame) -> DataFrame:
     """One row per numeric column: its exact count, extremes and mean, and its approximate quartiles."""
-    summaries = []
-    for name, value in numeric_values(rows).items():
-        quartiles = F.percentile_approx(value, QUARTILES, QUANTILE_ACCURACY)
-        figures = {
-            "column_name": F.lit(name),
-            "n_values": F.count(value),
-            "min_value": F.min(value),
-            "q1": quartiles[0],
-            "median": quartiles[1],
-            "q3": quartiles[2],
-            "max_value": F.max(value),
-            "mean": F.avg(value),
-        }
-        summaries.append(F.struct(*(figure.alias(label) for label, figure in figures.items())))
-    return rows.agg(F.array(*summaries).alias("summaries")).select(F.inline("summaries"))
+    numbers = rows.select(*(value.alias(name) for name, value in numeric_values(rows).items()))
+    parts, summaries = [], []
+    for name in numbers.columns:
+        totals = f"count({name}) AS n, min({name}) AS low, max({name}) AS high, sum({name}) AS total"
+        parts.append(f"struct({totals}, {_quantile_sketch(name)} AS sketch) AS {name}")
+        q1, median, q3 = (f"if(sum({name}.n) > 0, {_quantile(f'{name}.sketch', each)}, NULL)" for each in QUARTILES)
+        summaries.append(f"""struct(
+            '{name}' AS column_name, coalesce(sum({name}.n), 0) AS n_values, min({name}.low) AS min_value,
+            {q1} AS q1, {median} AS median, {q3} AS q3,
+            max({name}.high) AS max_value, sum({name}.total) / sum({name}.n) AS mean
+        )""")
+    return _in_parts(numbers, [], *parts).agg(vector(summaries).alias("summaries")).select(F.inline("summaries"))
 
 
 def estimate_heavy_keys(rows: DataFrame, key: str, k: int) -> DataFrame:
@@ -53,10 +68,8 @@ def estimate_heavy_keys(rows: DataFrame, key: str, k: int) -> DataFrame:
     A frequent-items sketch finds them without shuffling any key. It reports only keys that stand out from its
     error, so where fewer than ``k`` do, all keys are counted exactly instead.
     """
-    sketches = rows.groupBy(F.spark_partition_id() % MERGE_GROUPS).agg(
-        F.expr(f"approx_top_k_accumulate({key}, {TRACKED_KEYS}) AS sketch")
-    )
-    merged = sketches.selectExpr(f"approx_top_k_combine(sketch, {TRACKED_KEYS}) AS sketch")
+    parts = _in_parts(rows, [], f"approx_top_k_accumulate({key}, {TRACKED_KEYS}) AS sketch")
+    merged = parts.selectExpr(f"approx_top_k_combine(sketch, {TRACKED_KEYS}) AS sketch")
     found = [] if rows.isEmpty() else merged.selectExpr(f"inline(approx_top_k_estimate(sketch, {k}))").collect()
     if len(found) == k:
         counts = literal_table(rows.sparkSession, found, "key_id bigint, est_rows bigint")

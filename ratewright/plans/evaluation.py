@@ -14,7 +14,8 @@ from ratewright.operators.features import explode_genres
 from ratewright.operators.joins import lookup
 from ratewright.operators.ranking import first_rows
 from ratewright.operators.sampling import stratified_draw
-from ratewright.operators.sketches import QUANTILE_ACCURACY
+from ratewright.operators.sizing import spread
+from ratewright.operators.sketches import estimate_quantiles
 from ratewright.operators.splits import TEST_SHARE, hold_out
 from ratewright.plans._shared import four_effect_model, read_features, read_test, read_validation
 from ratewright.sources.scratch import materialize
@@ -42,7 +43,7 @@ def reproducible_holdout_rmse(
 
     A tenth of the ratings is held out, the rest is expanded per genre, and four fifths of that are trained on.
     """
-    ratings = read_ratings(spark, data_dir).drop("rated_at")
+    ratings = spread(read_ratings(spark, data_dir).drop("rated_at"), reused=True)
     split = hold_out(ratings, portable_draw(holdout_seed, "rating_id")).drop("band", "drawn")
     features = read_features(spark, data_dir).drop("n_genres")
     rows = explode_genres(materialize(lookup(split, features, "item_id", origin=ratings)))
@@ -101,10 +102,9 @@ def approx_error_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     predicted = fit_effects(read_ratings(spark, data_dir)).predict(validation)
     decade = (release_year() - release_year() % 10).alias("decade")
     decades = read_table(spark, data_dir, "movies").select("item_id", decade)
-    quantiles = F.percentile_approx(F.expr("abs(rating - prediction)"), [0.5, 0.9, 0.99], QUANTILE_ACCURACY)
-    named = (quantiles[place].alias(name) for place, name in enumerate(["p50", "p90", "p99"]))
-    groups = lookup(predicted, decades, "item_id", origin=validation).groupBy("decade")
-    return groups.agg(F.count("*").alias("scored_rows"), *named)
+    rows = lookup(predicted, decades, "item_id", origin=validation)
+    quantiles = estimate_quantiles(rows, ["decade"], "abs(rating - prediction)", {"p50": 0.5, "p90": 0.9, "p99": 0.99})
+    return quantiles.withColumnRenamed("n_rows", "scored_rows")
 
 
 def rmse_confidence_interval(spark: SparkSession, data_dir: str, *, seed: int = 1) -> DataFrame:

@@ -6,13 +6,7 @@ from pyspark.sql import functions as F
 from ratewright.functions.catalogue import genre_list, release_year
 from ratewright.functions.ratings import RATING_SCALE, on_scale
 from ratewright.models.effects import PENALTY, fit_effects
-from ratewright.operators.charts import (
-    activity_histogram,
-    item_totals,
-    most_rated_genres,
-    yearly_means,
-    yearly_trend,
-)
+from ratewright.operators.charts import activity_histogram, item_totals, most_rated_genres, yearly_means, yearly_trend
 from ratewright.operators.features import explode_genres, parse_catalogue
 from ratewright.operators.loess import smooth
 from ratewright.operators.quantiles import median_by_key

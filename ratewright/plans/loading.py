@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ratewright.operators.loads import bad_rating_lines, load_archives, load_new_files
 from ratewright.operators.merges import CurrentCatalogue, CurrentRatings
+from ratewright.operators.sizing import spread
 from ratewright.sources.archives import MOVIES_MEMBER, RATINGS_MEMBER, member_lines, member_reports, unpack
 from ratewright.sources.store import Store
 from ratewright.sources.tables import read_table
@@ -42,7 +43,7 @@ def load_rating_files(spark: SparkSession, data_dir: str, *, output: str | None
 def merge_rating_feed(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Merge the live feed into the stored table of each user's current rating of each item."""
     current = CurrentRatings(Store(spark, output))
-    current.start_from(read_table(spark, data_dir, "ratings"))
+    current.start_from(spread(read_table(spark, data_dir, "ratings")))
     current.merge(read_table(spark, data_dir, "rating_feed"))
     return current.read()
 

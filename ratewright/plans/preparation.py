@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ratewright.operators.features import model_rows, parse_catalogue
 from ratewright.operators.joins import lookup, rows_missing_from
 from ratewright.operators.ranking import first_rows
+from ratewright.operators.sizing import spread
 from ratewright.operators.splits import KnownKeys
 from ratewright.sources.store import Store
 from ratewright.sources.tables import read_ratings, read_table
@@ -26,7 +27,7 @@ def extract_release_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_model_rows(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Store the model input: one row per rating on the scale and genre, with title and year apart."""
-    rows = model_rows(read_ratings(spark, data_dir), read_table(spark, data_dir, "movies"))
+    rows = model_rows(spread(read_ratings(spark, data_dir)), read_table(spark, data_dir, "movies"))
     return Store(spark, output).publish("model_rows", rows.select("rating_id", "genre_pos", *_MODEL_COLUMNS))
 
 

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from ratewright.functions.draws import digest, fast_draw, portable_draw
 from ratewright.operators.features import genre_rows
 from ratewright.operators.joins import lookup, union_labelled
-from ratewright.operators.ranking import with_position
+from ratewright.operators.ranking import with_position_by_digest
 from ratewright.operators.sampling import rating_bands, sample_rows, stratified_draw
+from ratewright.operators.sizing import spread
 from ratewright.operators.splits import TEST_SHARE, VALIDATION_SHARE, KnownKeys, hold_out, train_test_split
 from ratewright.plans._shared import read_validation
 from ratewright.sources.store import Store
@@ -18,8 +19,8 @@ _SPLIT_COLUMNS = ("rating_id", "genre_pos", "user_id", "item_id", "rating", "gen
 
 def seeded_order(spark: SparkSession, data_dir: str, *, seed: int = 1) -> DataFrame:
     """Shuffle all ratings into an order that any engine can reproduce from the seed and the MD5 ``draw``."""
-    draws = read_table(spark, data_dir, "ratings").select("rating_id", digest(seed, "rating_id").alias("draw"))
-    return with_position(draws, ["draw", "rating_id"])
+    draws = read_table(spark, data_dir, "ratings").selectExpr("rating_id", f"{digest(seed, 'rating_id')} AS draw")
+    return with_position_by_digest(draws, "draw", "rating_id")
 
 
 def sample_n(spark: SparkSession, data_dir: str, *, size: int = 10_000, seed: int = 3) -> DataFrame:
@@ -40,15 +41,16 @@ def rating_strata(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stratified_split(spark: SparkSession, data_dir: str, *, seed: int = 1) -> DataFrame:
     """Mark exactly a fifth of each rating band ``test`` and the rest ``train``, reproducibly in any engine."""
-    rows = stratified_draw(read_ratings(spark, data_dir), TEST_SHARE, portable_draw(seed, "rating_id"))
-    return rows.selectExpr("rating_id", "user_id", "item_id", "rating", "band", "if(drawn, 'test', 'train') AS split")
+    ratings = spread(read_ratings(spark, data_dir).drop("rated_at"), reused=True)
+    rows = stratified_draw(ratings, TEST_SHARE, portable_draw(seed, "rating_id"))
+    return rows.selectExpr(*ratings.columns, "band", "if(drawn, 'test', 'train') AS split")
 
 
 def holdout_with_return(
     spark: SparkSession, data_dir: str, *, seed: int = 1, output: str | None = None
 ) -> DataFrame:
     """Store a stratified tenth as ``validation`` and the rest as ``dev``, where unscorable rows go back to."""
-    ratings = read_ratings(spark, data_dir)
+    ratings = spread(read_ratings(spark, data_dir), reused=True)
     split = hold_out(ratings, fast_draw(seed, "validation", "rating_id"))
     joined = lookup(split, read_table(spark, data_dir, "movies"), "item_id", origin=ratings)
     joined = joined.select(*ratings.columns, "title", "genres", "band", "drawn", "split")
@@ -71,10 +73,9 @@ def split_with_drop(spark: SparkSession, data_dir: str, *, seed: int = 1, output
     Copies of one rating may fall into both train and test. :func:`split_before_explode` avoids that.
     """
     movies = read_table(spark, data_dir, "movies")
-    history, audit = (
-        genre_rows(read_ratings(spark, data_dir, name), movies).withColumn("source", F.lit(name))
-        for name in ("ratings", "audit_ratings")
-    )
+    ratings = spread(read_ratings(spark, data_dir).drop("rated_at"), reused=True)
+    history = genre_rows(ratings, movies, reused=True).withColumn("source", F.lit("ratings"))
+    audit = genre_rows(read_validation(spark, data_dir), movies).withColumn("source", F.lit("audit_ratings"))
     split = train_test_split(history, fast_draw(seed, "test", "rating_id", "genre_pos"), validation=audit)
     return Store(spark, output).publish("split", split.select("source", *_SPLIT_COLUMNS), partition_by="split")
 

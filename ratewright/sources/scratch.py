@@ -45,7 +45,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def materialize_with_totals(rows: DataFrame, **totals: Column) -> tuple[DataFrame, dict]:
+def materialize_with_totals(rows: DataFrame, /, **totals: Column) -> tuple[DataFrame, dict]:
     """Like :func:`materialize`, and evaluate the named aggregates over all rows in the same pass."""
     observation = Observation()
     table = materialize(rows.observe(observation, *(total.alias(name) for name, total in totals.items())))

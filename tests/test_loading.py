@@ -8,7 +8,6 @@ from collections import defaultdict
 from datetime import datetime, timedelta
 
 import pyarrow.parquet as pq
-import pytest
 
 from ratewright.operators.loads import load_new_files
 from ratewright.operators.merges import CurrentCatalogue, CurrentRatings

@@ -55,11 +55,17 @@ def test_continuous_ratings_get_exact_quotas(spark):
 
 @pytest.mark.parametrize("size", [0, 1, 25, 37, 100, 500])
 def test_the_tie_break_places_a_cut_among_equal_fractions(spark, size):
-    coarse = Draw(F.expr("id % 4 / 4"), (F.expr("string(id)"), F.col("id")))
+    coarse = Draw("id % 4 / 4", ("string(id)", "id"))
     expected = sorted(range(100), key=lambda number: (number % 4, str(number)))[:size]
     assert_same_rows(sample_rows(spark.range(100), size, coarse), [(number,) for number in expected])
 
 
+@pytest.mark.parametrize("population", [0, 1000, 50_000])
+def test_a_wrong_guess_of_the_population_changes_no_sample(spark, population):
+    rows, draw = spark.range(3000), fast_draw(1, "test", "id")
+    assert_same_rows(sample_rows(rows, 40, draw, population), rows.orderBy(F.expr(draw.fraction)).limit(40))
+
+
 def test_a_sample_smaller_than_the_table_matches_the_sql(spark, medium_dir):
     assert_matches_sql(splitting.sample_n(spark, medium_dir), medium_dir, splitting_sql.SAMPLE_N_SQL)
 
