@@ -37,20 +37,30 @@ def _options(job: Callable) -> dict[str, inspect.Parameter]:
     return {name: each for name, each in parameters.items() if each.kind is each.KEYWORD_ONLY}
 
 
+def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
+    """A flag for a parameter of a plain type, an optional one, or a sequence of one."""
+    value_type, *_ = typing.get_args(parameter.annotation) or [parameter.annotation]
+    command.add_argument(
+        f"--{parameter.name.replace('_', '-')}",
+        type=value_type,
+        nargs="+" if typing.get_origin(parameter.annotation) is Sequence else None,
+        default=parameter.default,
+        help="default: %(default)s",
+    )
+
+
 def _parser(jobs: dict[str, Callable]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="ratewright", description="Run a job and show the start of its result.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
     for name, job in sorted(jobs.items()):
         description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.splitlines()[0].replace("%", "%%"), description=description)
+        summary = description.splitlines()[0].replace("%", "%%")
+        command = commands.add_parser(name, help=summary, description=description)
         command.add_argument("data_dir", help="the folder of the input tables")
         command.add_argument("--output", help="the folder in which to keep the job's tables")
         for option, parameter in _options(job).items():
             if option != "output":
-                value_type, *_ = typing.get_args(parameter.annotation) or [parameter.annotation]
-                count = "+" if typing.get_origin(parameter.annotation) is Sequence else None
-                flag = f"--{option.replace('_', '-')}"
-                command.add_argument(flag, type=value_type, nargs=count, default=parameter.default, help="default: %(default)s")
+                _add_option(command, parameter)
     return parser
 
 

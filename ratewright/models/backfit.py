@@ -4,16 +4,17 @@ Genre and year belong to the item. A sweep therefore reads the ratings only twic
 to total what those leave per item. The other three effects and both errors follow from these totals.
 """
 
-import math
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ratewright.functions.draws import id_columns
 from ratewright.functions.vectors import sql_double
 from ratewright.models.effects import PENALTY, fit_effects
-from ratewright.operators.joins import lookup, union_labelled
+from ratewright.operators.joins import RepeatedLookups, lookup
 from ratewright.operators.sizing import measured
+from ratewright.operators.unions import union_labelled
 from ratewright.sources.scratch import materialize, materialize_with_totals
 
 _PARTS = ("train", "test")
@@ -37,41 +38,46 @@ def learning_curve(
         f"{first.effects[0]} AS item_side",
     )
 
-    steps = _Steps(train, union_labelled("part", train=train, test=test), sql_double(start.mu), sql_double(penalty))
+    rows = union_labelled("part", train=train, test=test).select("part", *id_columns(train), "rating")
     curve = []
-    for _ in range(sweeps):
-        users = materialize(steps.refit_users(items))
-        described = items.select("item_id", "release_year", "genre_list", "item_effect", "year_effect")
-        totals = materialize(steps.totals_per_item(users).join(described, "item_id"))
-        items, errors = materialize_with_totals(
-            steps.refit_items(totals),
-            **{part: F.expr(f"sum({part}_squares) / sum({part}_n)") for part in _PARTS},
-        )
-        curve.append(tuple(None if errors[part] is None else math.sqrt(max(errors[part], 0)) for part in _PARTS))
+    with RepeatedLookups(rows) as lookups:
+        steps = _Steps(lookups, sql_double(start.mu), sql_double(penalty))
+        for _ in range(sweeps):
+            items, errors = steps.sweep(items)
+            curve.append(errors)
     return curve
 
 
 @dataclass(frozen=True)
 class _Steps:
-    """The steps of a sweep. ``mu`` and ``penalty`` are SQL."""
+    """The steps of a sweep over the ratings of both parts. ``mu`` and ``penalty`` are SQL."""
 
-    train: DataFrame
-    train_and_test: DataFrame
+    ratings: RepeatedLookups
     mu: str
     penalty: str
 
+    def sweep(self, items: DataFrame) -> tuple[DataFrame, tuple[float | None, float | None]]:
+        """From this sweep's item effects, the next sweep's and both errors at the end of this one."""
+        users = materialize(self.refit_users(items))
+        described = items.select("item_id", "release_year", "genre_list", "item_effect", "year_effect")
+        totals = materialize(self.totals_per_item(users).join(described, "item_id"))
+        # A sum of squares that is truly 0 can come out just below it.
+        rmses = {part: F.expr(f"sqrt(abs(sum({part}_squares)) / sum({part}_n))") for part in _PARTS}
+        items, errors = materialize_with_totals(self.refit_items(totals), **rmses)
+        return items, (errors["train"], errors["test"])
+
     def refit_users(self, items: DataFrame) -> DataFrame:
         """``item_side`` is the sum of an item's own, genre and year effects, averaged over its genres."""
-        rows = lookup(self.train, items.select("item_id", "copies", "item_side"), "item_id", "inner")
+        rows = self.ratings.join(items.select("item_id", "copies", "item_side"), "item_id").where("part = 'train'")
         effect = f"sum(copies * (rating - {self.mu} - item_side)) / (sum(copies) + {self.penalty})"
         return rows.groupBy("user_id").agg(F.expr(f"{effect} AS user_effect"))
 
     def totals_per_item(self, users: DataFrame) -> DataFrame:
         """For both parts, the count, sum and sum of squares of rating - mu - user effect."""
-        left = (f"if(part = '{part}', rating - {self.mu} - user_effect, NULL) AS {part}" for part in _PARTS)
-        rows = lookup(self.train_and_test, users, "user_id", "inner").selectExpr("item_id", *left)
-        totals = ("count({0}) AS {0}_n", "sum({0}) AS {0}_sum", "sum({0} * {0}) AS {0}_squares")
-        return rows.groupBy("item_id").agg(*(F.expr(total.format(part)) for part in _PARTS for total in totals))
+        left = _for_both_parts(f"if(part = '{{part}}', rating - {self.mu} - user_effect, NULL) AS {{part}}")
+        rows = self.ratings.join(users, "user_id").select("item_id", *left)
+        totals = ("count({part}) AS {part}_n", "sum({part}) AS {part}_sum", "sum({part} * {part}) AS {part}_squares")
+        return rows.groupBy("item_id").agg(*_for_both_parts(*totals))
 
     def refit_cells(self, per_genre: DataFrame) -> DataFrame:
         """The new genre effect and then the new year effect of each ``cell``, which is a genre and a year."""
@@ -80,11 +86,14 @@ class _Steps:
             F.expr("sum(train_sum - train_n * item_effect) AS total"),
             F.expr("max(year_effect) AS year_effect"),
         )
-        # A window holds one row per year, or one per genre, whatever the number of ratings.
-        for key, effect, other in [("genre", "genre_effect", "year_effect"), ("release_year", "year_effect", "genre_effect")]:
-            same_key = Window.partitionBy(f"cell.{key}")
-            left = F.expr(f"sum(total - n * {other})").over(same_key)
-            cells = cells.withColumn(effect, left / (F.sum("n").over(same_key) + F.expr(self.penalty)))
+
+        def refitted(key: str, other_effect: str) -> Column:
+            # A window holds one row per year, or one per genre, whatever the number of ratings.
+            same_key = f"OVER (PARTITION BY cell.{key})"
+            return F.expr(f"sum(total - n * {other_effect}) {same_key} / (sum(n) {same_key} + {self.penalty})")
+
+        cells = cells.withColumn("genre_effect", refitted("genre", "year_effect"))
+        cells = cells.withColumn("year_effect", refitted("release_year", "genre_effect"))
         return cells.select("cell", "genre_effect", "year_effect")
 
     def refit_items(self, totals: DataFrame) -> DataFrame:
@@ -94,11 +103,15 @@ class _Steps:
         rows = lookup(per_genre.drop("year_effect"), measured(self.refit_cells(per_genre)), "cell", "inner")
         rows = rows.selectExpr("*", "genre_effect + year_effect AS shared", "item_effect + shared AS taken")
         effect = f"sum(train_sum - train_n * shared) / (sum(train_n) + {self.penalty})"
-        errors = ("sum({0}_n) AS {0}_n", "sum({0}_squares - 2 * taken * {0}_sum + {0}_n * taken * taken) AS {0}_squares")
+        squares = "sum({part}_squares - 2 * taken * {part}_sum + {part}_n * taken * taken) AS {part}_squares"
         return rows.groupBy("item_id", "release_year", "genre_list").agg(
             F.expr("count(*) AS copies"),
             F.expr("max(year_effect) AS year_effect"),
             F.expr(f"{effect} AS item_effect"),
             F.expr(f"{effect} + avg(shared) AS item_side"),
-            *(F.expr(error.format(part)) for part in _PARTS for error in errors),
+            *_for_both_parts("sum({part}_n) AS {part}_n", squares),
         )
+
+
+def _for_both_parts(*templates: str) -> list[Column]:
+    return [F.expr(template.format(part=part)) for part in _PARTS for template in templates]

@@ -13,9 +13,9 @@ from ratewright.models.effects import FOUR_EFFECTS, PENALTY, EffectModel, fit_va
 from ratewright.models.evaluation import errors, ladder_predictions, variant_errors, variant_predictions
 from ratewright.models.forest import ID_FEATURES, ForestSettings, bin_ratings, grow_forest
 from ratewright.models.tuning import PENALTY_GRID
-from ratewright.operators.joins import side_by_side
 from ratewright.operators.sampling import sample_rows
 from ratewright.operators.splits import train_test_split
+from ratewright.operators.unions import side_by_side
 from ratewright.session import concurrently
 from ratewright.sources.scratch import materialize
 from ratewright.sources.store import Commit

@@ -1,22 +1,22 @@
-"""The additive effect model: a rating is predicted as the overall mean plus one effect for each key.
+"""The additive effect model: a rating is predicted as the overall mean, mu, plus one effect for each key.
 
 The effects are fitted once each, in the order of the keys, to what the earlier ones leave unexplained::
 
     effect(value) = sum(rating - mu - earlier effects) / (rows with that value + penalty)
 
-A penalty of 0 gives plain means; a larger one pulls the effects of rarely rated values towards 0. With item
-features, a rating counts once for each genre of its item. It carries that as a weight, and is expanded only
-after the last large join, so no shuffle ever moves the copies.
+A penalty of 0 gives plain means; a larger one pulls the effects of rarely rated values towards 0. A model can
+have several variants, which differ in their penalties and share every pass over the ratings.
 """
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
+from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratewright.functions.vectors import sql_double, vector
-from ratewright.operators.features import explode_genres
+from ratewright.functions.vectors import sql_double
+from ratewright.models.terms import ID_KEYS, Residuals, Term, copies, expanded, join_terms
 from ratewright.operators.joins import lookup
 from ratewright.operators.sizing import measured
 from ratewright.sources.scratch import materialize, materialize_with_totals
@@ -29,26 +29,9 @@ PENALTY = 3.75
 type Penalty = float | Mapping[str, float]
 
 
-@dataclass(frozen=True)
-class Term:
-    """The effects of one key.
-
-    ``table`` has a row for each value of the key, with its training rows counted in ``<key>_rows``.
-    ``effects`` holds, for each variant of the model, SQL that gives the effect from the table's columns.
-    """
-
-    key: str
-    table: DataFrame
-    effects: tuple[str, ...]
-
-    def seen(self) -> DataFrame:
-        """The table's rows for the values that occur in training."""
-        return self.table.where(f"{self.key}_rows IS NOT NULL")
-
-
 @dataclass(frozen=True)
 class EffectModel:
-    """A fitted model, in one variant for each entry of ``penalties``. ``mu`` is ``None`` without training."""
+    """A fitted model, in one variant for each entry of ``penalties``. ``mu`` is ``None`` without training rows."""
 
     mu: float | None
     n_rows: int
@@ -59,22 +42,23 @@ class EffectModel:
 
     def term(self, key: str) -> Term:
         """The term of one key."""
-        return next(term for term in self.terms if term.key == key)
+        return {term.key: term for term in self.terms}[key]
 
-    def variant(self, index: int) -> "EffectModel":
+    def variant(self, index: int) -> Self:
         """The model that a separate fit with this variant's penalties would give."""
         terms = tuple(replace(term, effects=(term.effects[index],)) for term in self.terms)
         return replace(self, terms=terms, penalties=(self.penalties[index],))
 
     def join_effects(self, rows: DataFrame, known_only: bool, origin: DataFrame | None = None) -> DataFrame:
-        """Add the columns of all terms to ``rows``, which are expanded per genre if the model has genres.
+        """Add the columns of all terms to rows shaped like the training rows, expanded per genre if those were.
 
-        With ``known_only``, rows whose user or item does not occur in training are left out.
+        With ``known_only``, rows whose user or item does not occur in training are left out. ``origin`` is as for
+        :func:`~ratewright.operators.joins.lookup`.
         """
         origin = rows if origin is None else origin
         if self.features is not None:
-            rows = lookup(rows, _new_columns(self.features, rows, "item_id"), "item_id", origin=origin)
-        return _expanded(_join_terms(rows, self.terms, known_only, origin), ["genre"])
+            rows = lookup(rows, self.features, "item_id", origin=origin)
+        return expanded(join_terms(rows, self.terms, known_only, origin))
 
     def prediction(self, variant: int = 0, n_effects: int | None = None) -> str:
         """SQL over :meth:`join_effects` for mu plus the first ``n_effects`` effects. Unseen values add 0."""
@@ -94,10 +78,11 @@ def fit_effects(
 ) -> EffectModel:
     """Fit one effect for each of ``keys``, in that order.
 
-    :param ratings: usable rows: ``rating`` and the ids among the keys are never missing.
+    :param ratings: rows in which neither ``rating`` nor an id is missing. In other keys, null is a value.
     :param keys: columns of ``ratings`` or of ``features``; ``genre`` stands for each entry of ``genre_list``.
     :param penalty: one for all keys, or one for each. An infinite penalty switches an effect off.
-    :param features: one row per ``item_id``, such as ``item_features`` gives.
+    :param features: one row per ``item_id``, such as ``item_features`` gives. With its genres, a rating counts
+        once for each genre of its item.
     """
     return fit_variants(ratings, keys, [penalty], features)
 
@@ -112,17 +97,14 @@ def fit_variants(
     if not keys or len(set(keys)) < len(keys):
         raise ValueError(f"a model needs one or more distinct keys: {keys}")
     if features is not None and keys[0] != "item_id":
-        described = _expanded(lookup(ratings, features, "item_id"), ["genre"])
+        described = expanded(lookup(ratings, features, "item_id"))
         return replace(fit_variants(described, keys, penalties), features=features)
 
-    model = _fit_first_term(ratings, keys[0], tuple(_per_key(each, keys) for each in penalties), features)
+    model = _fit_first_term(ratings, keys[0], tuple(_per_key(penalty, keys) for penalty in penalties), features)
     remaining = list(keys[1:])
-    while set(remaining) & set(ITEM_AND_USER):
-        term = _Residuals.of(ratings, model).less(model.terms).term(remaining.pop(0), model.penalties)
-        model = replace(model, terms=(*model.terms, replace(term, table=materialize(term.table))))
-    if remaining:
-        model = replace(model, terms=(*model.terms, *_fit_feature_terms(model, ratings, remaining)))
-    return model
+    while ID_KEYS.intersection(remaining):
+        model = _add_term(model, ratings, remaining.pop(0))
+    return _add_last_terms(model, ratings, remaining) if remaining else model
 
 
 def _per_key(penalty: Penalty, keys: Sequence[str]) -> dict[str, float]:
@@ -132,71 +114,6 @@ def _per_key(penalty: Penalty, keys: Sequence[str]) -> dict[str, float]:
     return penalties
 
 
-def _copies(rows: DataFrame) -> str:
-    """SQL for how many times a row counts: once for each genre, as long as it has not been expanded."""
-    return "coalesce(n_genres, 1)" if "genre_list" in rows.columns else "1"
-
-
-def _expanded(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return explode_genres(rows) if "genre" in keys and "genre_list" in rows.columns else rows
-
-
-def _new_columns(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
-    repeated = set(table.columns) & set(rows.columns) - {key}
-    return table.drop(*repeated) if repeated else table
-
-
-def _join_terms(rows: DataFrame, terms: Sequence[Term], known_only: bool, origin: DataFrame) -> DataFrame:
-    for term in terms:
-        rows = _expanded(rows, [term.key])
-        is_id = term.key in ITEM_AND_USER
-        table, how = (term.seen(), "inner") if is_id and known_only else (term.table, "left")
-        table = _new_columns(table, rows, term.key)
-        rows = lookup(rows, table, term.key, how, null_safe=not is_id, origin=origin)
-    return rows
-
-
-@dataclass(frozen=True)
-class _Residuals:
-    """Rows that each stand for ``weight`` ratings, with SQL for their mean residual in every variant."""
-
-    rows: DataFrame
-    weight: str
-    means: tuple[str, ...]
-    origin: DataFrame
-
-    @staticmethod
-    def of(ratings: DataFrame, model: EffectModel) -> "_Residuals":
-        return _Residuals(ratings, "1", (f"rating - {sql_double(model.mu)}",) * len(model.penalties), ratings)
-
-    def less(self, terms: Sequence[Term]) -> "_Residuals":
-        means = (
-            " - ".join([mean, *(term.effects[variant] for term in terms)])
-            for variant, mean in enumerate(self.means)
-        )
-        return replace(self, rows=_join_terms(self.rows, terms, True, self.origin), means=tuple(means))
-
-    def rolled_up(self, keys: Sequence[str]) -> "_Residuals":
-        rows, means = self._means_by(keys, [0.0] * len(self.means), "n", "residuals")
-        return replace(self, rows=rows, weight="n", means=means)
-
-    def term(self, key: str, penalties: Sequence[Mapping[str, float]]) -> Term:
-        shrinkage = [penalty[key] for penalty in penalties]
-        return Term(key, *self._means_by([key], shrinkage, f"{key}_rows", f"{key}_effects"))
-
-    def _means_by(
-        self, keys: Sequence[str], penalties: Sequence[float], count_name: str, means_name: str
-    ) -> tuple[DataFrame, tuple[str, ...]]:
-        rows = _expanded(self.rows, keys)
-        rows = rows.selectExpr("*", f"{self.weight} * {_copies(rows)} AS weight")
-        means = vector(
-            f"sum(weight * ({mean})) / (sum(weight) + {sql_double(penalty)})"
-            for mean, penalty in zip(self.means, penalties, strict=True)
-        )
-        table = rows.groupBy(*keys).agg(F.expr(f"sum(weight) AS {count_name}"), means.alias(means_name))
-        return table, tuple(f"get({means_name}, {variant})" for variant in range(len(penalties)))
-
-
 def _fit_first_term(
     ratings: DataFrame, key: str, penalties: tuple[dict[str, float], ...], features: DataFrame | None
 ) -> EffectModel:
@@ -205,30 +122,35 @@ def _fit_first_term(
     if features is not None:
         # Unrated items stay, so that one join brings a row both its item's features and its item's effect.
         totals = totals.join(features, "item_id", "full")
-    copies, n, total = _copies(totals), f"{key}_rows", f"{key}_total"
-    totals = totals.selectExpr("* EXCEPT (n, total)", f"n * {copies} AS {n}", f"total * {copies} AS {total}")
-    table, overall = materialize_with_totals(totals, n=F.sum(n), total=F.sum(total))
-    mu = overall["total"] / overall["n"] if overall["n"] else None
-    residual = f"({total} - {n} * {sql_double(mu)})"
+    weight, n, total = copies(totals), f"{key}_rows", f"{key}_total"
+    totals = totals.selectExpr("* EXCEPT (n, total)", f"n * {weight} AS {n}", f"total * {weight} AS {total}")
+    table, overall = materialize_with_totals(totals, n=F.sum(n), mu=F.expr(f"sum({total}) / sum({n})"))
+
+    residual = f"({total} - {n} * {sql_double(overall['mu'])})"
     effects = tuple(f"({residual} / ({n} + {sql_double(penalty[key])}))" for penalty in penalties)
-    return EffectModel(mu, overall["n"] or 0, (Term(key, table, effects),), penalties)
+    return EffectModel(overall["mu"], overall["n"] or 0, (Term(key, table, effects),), penalties)
+
+
+def _add_term(model: EffectModel, ratings: DataFrame, key: str) -> EffectModel:
+    """Fit the next term in one pass over the ratings."""
+    residuals = Residuals.around(ratings, model.mu, len(model.penalties)).less(model.terms)
+    term = residuals.fit(key, [penalty[key] for penalty in model.penalties])
+    return replace(model, terms=(*model.terms, replace(term, table=materialize(term.table))))
 
 
-def _fit_feature_terms(model: EffectModel, ratings: DataFrame, keys: Sequence[str]) -> list[Term]:
-    """Fit the terms after the last id from the mean residual of each combination of their values.
+def _add_last_terms(model: EffectModel, ratings: DataFrame, keys: Sequence[str]) -> EffectModel:
+    """Fit all terms after the last id in one pass, from the mean residual of each combination of their values.
 
     Only the user effects have to meet single ratings. The other effects are subtracted once per item.
     """
     user_terms = [term for term in model.terms if term.key == "user_id"]
     item_terms = [term for term in model.terms if term.key != "user_id"]
     item_columns = [key for key in (*(term.key for term in item_terms), *keys) if key in ratings.columns]
-    per_item = _Residuals.of(ratings, model).less(user_terms).rolled_up(item_columns)
-    cells = per_item.less(item_terms).rolled_up(keys)
-    stored = materialize(cells.rows)
-    cells = replace(cells, rows=stored, origin=stored)
+    per_item = Residuals.around(ratings, model.mu, len(model.penalties)).less(user_terms).rolled_up(item_columns)
+    cells = per_item.less(item_terms).rolled_up(keys).stored()
 
-    terms: list[Term] = []
+    added: list[Term] = []
     for key in keys:
-        term = cells.less(terms).term(key, model.penalties)
-        terms.append(replace(term, table=measured(term.table)))
-    return terms
+        term = cells.less(added).fit(key, [penalty[key] for penalty in model.penalties])
+        added.append(replace(term, table=measured(term.table)))
+    return replace(model, terms=(*model.terms, *added))

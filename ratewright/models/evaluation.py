@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ratewright.functions.vectors import vector
 from ratewright.models.effects import EffectModel
-from ratewright.operators.joins import side_by_side
+from ratewright.operators.unions import side_by_side
 from ratewright.sources.scratch import materialize
 
 BOOTSTRAP_BUCKETS = 2048

@@ -1,12 +1,19 @@
-"""Item and user effects fitted together, so that neither is favoured by coming first."""
+"""Item and user effects fitted together, so that neither is favoured by coming first.
 
-from pyspark.sql import DataFrame
+The user effects follow from the item effects in closed form, which leaves a linear system in the latter. It is
+solved by conjugate gradients, preconditioned by the row counts. A step reads the ratings twice, as refitting the
+two in turn would, but doesn't stall when one user and one item share a large part of the rows.
+"""
+
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratewright.functions.vectors import sql_double
-from ratewright.models.effects import ITEM_AND_USER, PENALTY, EffectModel, Term, fit_effects
-from ratewright.operators.joins import lookup
-from ratewright.operators.sizing import measured
+from ratewright.models.effects import PENALTY, EffectModel, fit_effects
+from ratewright.models.terms import Term
+from ratewright.operators.joins import RepeatedLookups
 from ratewright.sources.scratch import materialize, materialize_with_totals
 
 
@@ -15,55 +22,77 @@ def fit_jointly(
 ) -> EffectModel:
     """The effects that minimise the squared error plus ``penalty`` times the squared effects, with mu fixed.
 
-    The user effects follow from the item effects in closed form, which leaves a linear system in the latter.
-    It is solved by conjugate gradients, preconditioned by the row counts. A step reads the ratings twice, as
-    refitting the two in turn would, but doesn't stall when one user and item share a large part of the rows.
-
     The fit ends when no effect is further than ``tolerance`` from its best value given all the others.
     """
-    start = fit_effects(ratings, ITEM_AND_USER, penalty)
-    item_term, user_term = start.terms
-    centred = f"rating - {sql_double(start.mu)}"
-
-    def shrunken_mean(key: str, value: str, other: DataFrame) -> DataFrame:
-        rows = lookup(ratings, other, "item_id" if key == "user_id" else "user_id", "inner")
-        mean = f"sum({value}) / (count(*) + {sql_double(penalty)}) AS {key}_mean"
-        return rows.groupBy(key).agg(F.expr(f"count(*) AS {key}_rows"), F.expr(mean))
-
-    def inner_product(left: str, right: str):
-        return F.expr(f"sum(({left}) * ({right}) * (item_id_rows + {sql_double(penalty)}))")
-
-    def gap_sizes(gap: str) -> dict:
-        return {"largest": F.expr(f"max(abs({gap}))"), "squared": inner_product(gap, gap)}
-
-    # An item's gap is how far its effect would move if it were refitted to the current user effects.
-    refitted = shrunken_mean("item_id", f"{centred} - {user_term.effects[0]}", user_term.table)
-    items = refitted.join(item_term.table.selectExpr("item_id", f"{item_term.effects[0]} AS effect"), "item_id")
-    items = items.selectExpr("item_id", "item_id_rows", "effect", "item_id_mean - effect AS gap")
-    items, gaps = materialize_with_totals(items.withColumn("direction", F.col("gap")), **gap_sizes("gap"))
-
-    steps = 0
-    while (gaps["largest"] or 0.0) > tolerance:
-        if (steps := steps + 1) > most_steps:
-            raise RuntimeError(f"effects are still {gaps['largest']:g} off after {most_steps} steps")
-        echo = materialize(shrunken_mean("user_id", "direction", items.select("item_id", "direction")))
-        returned = shrunken_mean("item_id", "user_id_mean", echo).drop("item_id_rows")
-        items, totals = materialize_with_totals(
-            returned.join(items, "item_id").withColumn("closing", F.expr("direction - item_id_mean")),
-            curvature=inner_product("direction", "closing"),
-        )
-        length = sql_double(gaps["squared"] / totals["curvature"])
-        gap, before = f"gap - {length} * closing", gaps
-        gaps = items.agg(*(size.alias(name) for name, size in gap_sizes(gap).items())).first()
-        items = items.selectExpr(
-            "item_id",
-            "item_id_rows",
-            f"effect + {length} * direction AS effect",
-            f"{gap} AS gap",
-            f"{gap} + {sql_double(gaps['squared'] / before['squared'])} * direction AS direction",
-        )
-
-    items = items.selectExpr("item_id", "item_id_rows", "effect AS item_id_mean")
-    users = measured(shrunken_mean("user_id", f"{centred} - item_id_mean", items))
+    start = fit_effects(ratings, ["item_id"], penalty)
+    with RepeatedLookups(ratings) as lookups:
+        solver = _Solver(lookups, f"rating - {sql_double(start.mu)}", sql_double(penalty))
+        state, steps = solver.begin(start.term("item_id")), 0
+        while state.largest_gap > tolerance:
+            if steps == most_steps:
+                raise RuntimeError(f"effects are still {state.largest_gap:g} off after {steps} steps")
+            state, steps = solver.step(state), steps + 1
+        users = solver.user_means(state.items, "effect", f"{solver.centred} - effect")
+
+    items = state.items.selectExpr("item_id", "item_id_rows", "effect AS item_id_mean")
     terms = (Term("item_id", items, ("item_id_mean",)), Term("user_id", users, ("user_id_mean",)))
-    return EffectModel(start.mu, start.n_rows, terms, start.penalties)
+    return EffectModel(start.mu, start.n_rows, terms, ({"item_id": penalty, "user_id": penalty},))
+
+
+@dataclass(frozen=True)
+class _State:
+    """Each item's ``effect``, its search ``direction``, and its ``gap``: how far a refit would move the effect."""
+
+    items: DataFrame
+    largest_gap: float
+    squared_gaps: float
+
+
+@dataclass(frozen=True)
+class _Solver:
+    """The steps of the fit. ``centred``, which is the rating less mu, and ``penalty`` are SQL."""
+
+    ratings: RepeatedLookups
+    centred: str
+    penalty: str
+
+    def begin(self, first_guess: Term) -> _State:
+        items = first_guess.table.selectExpr("item_id", "item_id_rows", f"{first_guess.effects[0]} AS effect")
+        users = self.user_means(items, "effect", f"{self.centred} - effect")
+        refitted = self._with_item_means(items, users, f"{self.centred} - user_id_mean")
+        items = refitted.selectExpr(*items.columns, "item_id_mean - effect AS gap", "gap AS direction")
+        items, sizes = materialize_with_totals(items, **self._gap_sizes())
+        return _State(items, **sizes)
+
+    def step(self, state: _State) -> _State:
+        # Moving the items along the direction closes their gaps by that much, less what the users take back.
+        users = self.user_means(state.items, "direction", "direction")
+        items = self._with_item_means(state.items, users, "user_id_mean")
+        closing = "(direction - item_id_mean)"
+        items, totals = materialize_with_totals(items, curvature=self._inner_product("direction", closing))
+
+        length = sql_double(state.squared_gaps / totals["curvature"])
+        moved = {"effect": F.expr(f"effect + {length} * direction"), "gap": F.expr(f"gap - {length} * {closing}")}
+        items = items.withColumns(moved).drop("item_id_mean")
+        largest_gap, squared_gaps = items.agg(*self._gap_sizes().values()).first()
+        direction = F.expr(f"gap + {sql_double(squared_gaps / state.squared_gaps)} * direction")
+        return _State(items.withColumn("direction", direction), largest_gap, squared_gaps)
+
+    def user_means(self, items: DataFrame, column: str, value: str) -> DataFrame:
+        """Each user's shrunken mean of ``value``, which may use one column of ``items``."""
+        rows = self.ratings.join(items.select("item_id", column), "item_id")
+        means = rows.groupBy("user_id").agg(F.expr("count(*) AS user_id_rows"), self._mean("user_id", value))
+        return materialize(means)
+
+    def _with_item_means(self, items: DataFrame, users: DataFrame, value: str) -> DataFrame:
+        rows = self.ratings.join(users.select("user_id", "user_id_mean"), "user_id")
+        return rows.groupBy("item_id").agg(self._mean("item_id", value)).join(items, "item_id")
+
+    def _mean(self, key: str, value: str) -> Column:
+        return F.expr(f"sum({value}) / (count(*) + {self.penalty}) AS {key}_mean")
+
+    def _inner_product(self, left: str, right: str) -> Column:
+        return F.expr(f"sum({left} * {right} * (item_id_rows + {self.penalty}))")
+
+    def _gap_sizes(self) -> dict[str, Column]:
+        return {"largest_gap": F.expr("coalesce(max(abs(gap)), 0D)"), "squared_gaps": self._inner_product("gap", "gap")}

@@ -7,8 +7,9 @@ The forest's bins limit the number of distinct leaf lists, and so of loners, how
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ratewright.operators.joins import lookup, union_all
+from ratewright.operators.joins import lookup
 from ratewright.operators.sizing import measured
+from ratewright.operators.unions import union_all
 from ratewright.sources.scratch import materialize
 
 

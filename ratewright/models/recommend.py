@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratewright.models.effects import EffectModel
-from ratewright.operators.joins import lookup, union_all
+from ratewright.operators.joins import lookup
 from ratewright.operators.ranking import first_rows, with_position
 from ratewright.operators.sizing import measured
+from ratewright.operators.unions import union_all
 
 # Scores that agree in this many decimals tie, so that the order of a sum can't decide a place.
 TIE_DECIMALS = 12

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ratewright.functions.vectors import pick
 from ratewright.models.effects import fit_variants
 from ratewright.models.evaluation import variant_errors
-from ratewright.operators.joins import union_all
+from ratewright.operators.unions import union_all
 from ratewright.session import concurrently
 from ratewright.sources.scratch import materialize
 

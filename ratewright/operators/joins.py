@@ -1,39 +1,13 @@
 """Joins of a large, skewed table with a table that has one row, or a few, for each key."""
 
-import math
-from functools import lru_cache, reduce
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratewright.functions.draws import id_columns
+from ratewright.operators.salting import Salting, plan_salting
 from ratewright.operators.sizing import fits_broadcast, fits_hash_join, measured, shuffle_partitions
 
-# Hot keys are looked for in this share of the rows. The sample only steers where rows go, never which.
-HOT_KEY_SAMPLE = 0.02
-# A hot key is cut into pieces, of which about this many fill an average shuffle partition.
-PIECES_PER_PARTITION = 8
-# Any further key holds under a thousandth of the rows and is left to adaptive execution's skew handling.
-MOST_HOT_KEYS = 1000
-
-
-@lru_cache(maxsize=64)
-def hot_keys(rows: DataFrame, key: str) -> dict[int, int]:
-    """The keys that would overload a shuffle partition: their hashes, and into how many pieces to cut them."""
-    sample = rows.select(F.xxhash64(key).alias("hash")).sample(HOT_KEY_SAMPLE, seed=0)
-    busiest = sample.rollup("hash").count().orderBy(F.desc("count")).take(MOST_HOT_KEYS + 1)
-    counts = {row["hash"]: row["count"] for row in busiest}
-    total = counts.pop(None, 0)
-    all_pieces = PIECES_PER_PARTITION * shuffle_partitions(rows)
-    pieces = {key_hash: math.ceil(all_pieces * count / total) for key_hash, count in counts.items()}
-    return {key_hash: count for key_hash, count in pieces.items() if count > 1}
-
-
-def _pieces(hot: dict[int, int], key: str) -> str:
-    hashes = ", ".join(f"{key_hash}L" for key_hash in hot)
-    entries = ", ".join(f"{key_hash}L, {count}" for key_hash, count in hot.items())
-    return f"if(xxhash64({key}) IN ({hashes}), map({entries})[xxhash64({key})], 1)"
-
 
 def lookup(
     rows: DataFrame,
@@ -47,33 +21,58 @@ def lookup(
 ) -> DataFrame:
     """Join ``rows`` with ``table`` on ``key`` without sending all rows of a hot key to one task.
 
-    A table within the broadcast threshold is broadcast. Otherwise both sides are shuffled, with the rows of
-    each hot key salted over several partitions and the table's rows for that key copied to each. The shuffled
-    table is hashed where that fits, which spares the rows a sort.
+    A table within the broadcast threshold is broadcast. Otherwise both sides are shuffled, with the rows of each
+    hot key salted over several partitions and the table's rows for that key copied to each. The shuffled table is
+    hashed where that fits, which spares the rows a sort.
 
     :param how: ``left``, ``inner``, ``left_semi`` or ``left_anti``.
     :param null_safe: let a null key match a null key.
-    :param unique: false if the table may have many rows for a key, and so may be skewed itself.
-    :param origin: where to look for hot keys in place of ``rows``: the start of a chain of joins, so that
-        looking doesn't run the chain, or for a stream the part of it that has already landed.
+    :param unique: false if the table may have many rows for a key, and so must not be hashed.
+    :param origin: where to look for hot keys in place of ``rows``: the start of a chain of joins, so that looking
+        doesn't run the chain, or for a stream the part of it that has already landed.
     """
-    table = table.withColumnRenamed(key, "_key")
-    same_key = f"{key} <=> _key" if null_safe else f"{key} = _key"
     if fits_broadcast(table):
-        return rows.join(F.broadcast(table), F.expr(same_key), how).drop("_key")
-
-    if unique and fits_hash_join(table):
-        table = table.hint("shuffle_hash")
+        return _join(rows, F.broadcast(table), key, how, null_safe)
+    hashed = unique and fits_hash_join(table)
     searched = origin if origin is not None and key in origin.columns else rows
-    hot = {} if searched.isStreaming else hot_keys(searched, key)
-    if not hot:
-        return rows.join(table, F.expr(same_key), how).drop("_key")
-    row_hash = f"xxhash64({', '.join([key, *id_columns(rows)])})"
-    salted = rows.selectExpr("*", f"int(pmod({row_hash}, {_pieces(hot, key)})) AS _salt")
-    # Equal values of different types hash differently.
-    table_key = f"CAST(_key AS {rows.schema[key].dataType.simpleString()})"
-    copied = table.selectExpr("*", f"explode(sequence(0, {_pieces(hot, table_key)} - 1)) AS _copy")
-    return salted.join(copied, F.expr(f"{same_key} AND _salt = _copy"), how).drop("_key", "_salt", "_copy")
+    if not searched.isStreaming and (salting := plan_salting(searched, key)).pieces:
+        rows, table = salting.salt(rows), salting.copy(table)
+    return _join(rows, table.hint("shuffle_hash") if hashed else table, key, how, null_safe)
+
+
+class RepeatedLookups(AbstractContextManager):
+    """Inner lookups for the same rows over and over, as an iterative fit makes them.
+
+    Where the tables are too large to broadcast, the rows are shuffled by each key only once and stay cached in
+    that layout until the ``with`` block ends. From then on only the tables are shuffled.
+    """
+
+    def __init__(self, rows: DataFrame):
+        self._rows = rows
+        self._by_key: dict[str, tuple[Salting, DataFrame]] = {}
+
+    def join(self, table: DataFrame, key: str) -> DataFrame:
+        """The rows whose key the table has, with its columns."""
+        if fits_broadcast(table):
+            return lookup(self._rows, table, key, "inner")
+        if key not in self._by_key:
+            salting = plan_salting(self._rows, key)
+            salted = salting.salt(self._rows)
+            self._by_key[key] = salting, salted.repartition(shuffle_partitions(salted), key, "_salt").persist()
+        salting, rows = self._by_key[key]
+        copied = salting.copy(table)
+        return _join(rows, copied.hint("shuffle_hash") if fits_hash_join(table) else copied, key, "inner")
+
+    def __exit__(self, *error) -> None:
+        for _, rows in self._by_key.values():
+            rows.unpersist()
+
+
+def _join(rows: DataFrame, table: DataFrame, key: str, how: str, null_safe: bool = False) -> DataFrame:
+    condition = f"{key} <=> _key" if null_safe else f"{key} = _key"
+    if "_salt" in rows.columns:
+        condition += " AND _salt = _copy"
+    return rows.join(table.withColumnRenamed(key, "_key"), F.expr(condition), how).drop("_key", "_salt", "_copy")
 
 
 def rows_missing_from(rows: DataFrame, other: DataFrame) -> DataFrame:
@@ -86,20 +85,6 @@ def rows_missing_from(rows: DataFrame, other: DataFrame) -> DataFrame:
     hashes = measured(rows.selectExpr(f"xxhash64({shared}) AS _hash").distinct())
     similar = lookup(other.selectExpr("*", f"xxhash64({shared}) AS _hash"), hashes, "_hash", "left_semi")
     held = measured(similar.selectExpr(f"{shared} AS _shared").distinct())
-    return lookup(rows.selectExpr("*", f"{shared} AS _shared"), held, "_shared", "left_anti").drop("_shared")
-
-
-def union_all(*tables: DataFrame) -> DataFrame:
-    """The rows of all tables, repeats included. A column that a table lacks is null in its rows."""
-    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables)
-
-
-def union_labelled(label: str, **tables: DataFrame) -> DataFrame:
-    """The rows of all tables, with the name of each row's table in a first column called ``label``."""
-    return union_all(*(table.select(F.lit(name).alias(label), "*") for name, table in tables.items()))
-
-
-def side_by_side(*single_rows: DataFrame) -> DataFrame:
-    """One row with the columns of several one-row tables."""
-    stacked = union_all(*single_rows)
-    return stacked.agg(*(F.max(name).alias(name) for name in stacked.columns))
+    # Exact copies have the same ids, so the input split is all that a salt can tell them apart by.
+    keyed = rows.selectExpr("*", f"{shared} AS _shared", "bigint(spark_partition_id()) AS _split")
+    return lookup(keyed, held, "_shared", "left_anti").select(*rows.columns)

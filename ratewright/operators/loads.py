@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratewright.operators.joins import lookup, union_all
+from ratewright.operators.joins import lookup
 from ratewright.operators.ranking import with_position
 from ratewright.operators.sizing import measured
+from ratewright.operators.unions import union_all
 from ratewright.session import concurrently
 from ratewright.sources.archives import MOVIES_MEMBER, RATINGS_MEMBER, member_lines, member_reports, unpack
 from ratewright.sources.scratch import materialize

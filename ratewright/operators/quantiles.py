@@ -16,8 +16,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratewright.functions.vectors import sql_double
-from ratewright.operators.joins import lookup, union_all
+from ratewright.operators.joins import lookup
 from ratewright.operators.sizing import measured
+from ratewright.operators.unions import union_all
 from ratewright.sources.scratch import materialize_with_totals
 
 CELLS = 4096
@@ -87,9 +88,9 @@ def find_ranks(
     """
     parts = [(f"series = {series}", _cell(*map(sql_double, window))) for series, window in windows.items()]
     found = dict(zip(windows, map(Distribution, _count_cells(values, parts)), strict=True))
+    wanted = [(series, rank) for series in windows for rank in ranks(series, found[series].size)]
     while True:
-        searches = ((series, each.unsettled(rank)) for series, each in found.items() for rank in ranks(series, each.size))
-        unsettled = sorted({(series, span) for series, span in searches if span})
+        unsettled = sorted({(series, span) for series, rank in wanted if (span := found[series].unsettled(rank))})
         if not unsettled:
             return found
         parts = [_division_of(series, span) for series, span in unsettled]

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from ratewright.operators.charts import activity_histogram, most_rated_genres, yearly_means, yearly_trend
 from ratewright.operators.features import parse_catalogue
-from ratewright.operators.joins import union_all, union_labelled
 from ratewright.operators.profile import missing_check, profile_columns
+from ratewright.operators.unions import union_all, union_labelled
 from ratewright.session import concurrently
 from ratewright.sources.store import Commit
 from ratewright.sources.text import RATING_COLUMNS

@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratewright.functions.draws import Draw
-from ratewright.operators.joins import lookup, union_all
+from ratewright.operators.joins import lookup
 from ratewright.operators.sampling import stratified_draw
 from ratewright.operators.sizing import measured
+from ratewright.operators.unions import union_all
 from ratewright.session import concurrently
 
 VALIDATION_SHARE = Fraction(1, 10)

@@ -23,8 +23,8 @@ from ratewright.models.forest import (
 )
 from ratewright.models.proximity import nearest_neighbours
 from ratewright.models.tuning import mark_best
-from ratewright.operators.joins import union_labelled
 from ratewright.operators.splits import KnownKeys
+from ratewright.operators.unions import union_labelled
 from ratewright.plans._shared import read_test
 from ratewright.session import concurrently
 from ratewright.sources.scratch import materialize
@@ -47,7 +47,8 @@ def forest_predict_rmse(spark: SparkSession, data_dir: str, *, depths: Sequence[
     """Compare the test errors of forests of several depths with that of the mean alone."""
     train, settings = read_ratings(spark, data_dir), ForestSettings()
     binned = bin_ratings(train, ID_FEATURES, settings)
-    forests = concurrently(spark, *(partial(grow_forest, binned, replace(settings, max_depth=depth)) for depth in depths))
+    growing = (partial(grow_forest, binned, replace(settings, max_depth=depth)) for depth in depths)
+    forests = concurrently(spark, *growing)
 
     scored = KnownKeys.of(train).keep(_test_ratings(spark, data_dir))
     for depth, forest in zip(depths, forests, strict=True):

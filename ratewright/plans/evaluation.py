@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from ratewright.functions.catalogue import release_year
 from ratewright.functions.draws import portable_draw
 from ratewright.functions.metrics import rmse
+from ratewright.functions.ratings import RATING_SCALE
 from ratewright.functions.vectors import sql_double
 from ratewright.models.backtest import backtest_by_year
 from ratewright.models.effects import FOUR_EFFECTS, ITEM_AND_USER, PENALTY, EffectModel, fit_effects, fit_variants
@@ -45,14 +46,28 @@ def reproducible_holdout_rmse(
     """
     ratings = spread(read_ratings(spark, data_dir).drop("rated_at"), reused=True)
     split = hold_out(ratings, portable_draw(holdout_seed, "rating_id")).drop("band", "drawn")
-    features = read_features(spark, data_dir).drop("n_genres")
-    rows = explode_genres(materialize(lookup(split, features, "item_id", origin=ratings)))
+    rows = explode_genres(materialize(lookup(split, read_features(spark, data_dir), "item_id", origin=ratings)))
 
     dev = stratified_draw(rows.where("split = 'dev'"), TEST_SHARE, portable_draw(split_seed, "rating_id", "genre_pos"))
     train = materialize(dev.where("NOT drawn").select("rating_id", "rating", *FOUR_EFFECTS))
     return _final_score(fit_effects(train, FOUR_EFFECTS), rows.where("split = 'validation'"))
 
 
+def split_leakage(spark: SparkSession, data_dir: str, *, seed: int = 2) -> DataFrame:
+    """Show how much a split of the per-genre rows flatters the test error.
+
+    A test row has ``leaked`` if another genre's copy of the same rating was trained on. Only the other rows tell
+    how the model does on new ratings.
+    """
+    ratings = spread(read_ratings(spark, data_dir).drop("rated_at"))
+    rows = explode_genres(materialize(lookup(ratings, read_features(spark, data_dir), "item_id")))
+    rows = stratified_draw(rows, TEST_SHARE, portable_draw(seed, "rating_id", "genre_pos"))
+    leaked = "NOT bool_and(drawn) OVER (PARTITION BY rating_id) AS leaked"
+    rows = materialize(rows.selectExpr("rating_id", "rating", *FOUR_EFFECTS, "drawn", leaked))
+    predicted = fit_effects(rows.where("NOT drawn"), FOUR_EFFECTS).predict(rows.where("drawn"))
+    return predicted.groupBy("leaked").agg(F.count("*").alias("scored_rows"), rmse().alias("rmse"))
+
+
 def yearly_backtest(spark: SparkSession, data_dir: str, *, penalty: float = PENALTY) -> DataFrame:
     """Score the item and user model on each year after training it on all years before."""
     return backtest_by_year(read_ratings(spark, data_dir), penalty)
@@ -86,6 +101,22 @@ def rmse_by_support(spark: SparkSession, data_dir: str, *, penalty: float = PENA
     )
 
 
+def prediction_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare the final model's predictions, by nearest half star, with the validation ratings they were made for.
+
+    ``clamped_rmse`` is the error if predictions beyond the scale were moved onto it.
+    """
+    predicted = four_effect_model(spark, data_dir, PENALTY).predict(read_validation(spark, data_dir))
+    lowest, highest = map(sql_double, RATING_SCALE)
+    return predicted.groupBy(F.expr("floor(2 * prediction + 0.5D) / 2 AS stars")).agg(
+        F.count("*").alias("scored_rows"),
+        F.avg("prediction").alias("mean_prediction"),
+        F.avg("rating").alias("mean_rating"),
+        rmse().alias("rmse"),
+        rmse(f"least(greatest(prediction, {lowest}), {highest})").alias("clamped_rmse"),
+    )
+
+
 def largest_errors(spark: SparkSession, data_dir: str, *, count: int = 100) -> DataFrame:
     """List the validation ratings that the final model predicts worst, averaging over a rating's genres."""
     predicted = four_effect_model(spark, data_dir, PENALTY).predict(read_validation(spark, data_dir))

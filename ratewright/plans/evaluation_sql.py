@@ -35,6 +35,15 @@ train AS (SELECT * FROM {drawn("dev", "'2:' || rating_id || '|' || genre_pos", 5
 {_FINAL_SCORE}
 """
 
+SPLIT_LEAKAGE_SQL = f"""
+WITH expanded AS {per_genre(on_scale("ratings"))},
+split AS {drawn("expanded", "'2:' || rating_id || '|' || genre_pos", 5)},
+train AS (SELECT * FROM split WHERE NOT drawn),
+test AS (SELECT *, rating_id IN (SELECT rating_id FROM train) AS leaked FROM split WHERE drawn),
+{predicted(with_variants("train"), with_variants("test"), ALL_TERMS)}
+SELECT leaked, count(*) AS scored_rows, {rmse()} AS rmse FROM scored GROUP BY leaked
+"""
+
 _PAST = "(SELECT dated.* REPLACE (years.v AS v) FROM dated JOIN years ON dated.v < years.v)"
 
 YEARLY_BACKTEST_SQL = f"""
@@ -65,6 +74,15 @@ FROM scored
 GROUP BY item_support, user_support
 """
 
+PREDICTION_CALIBRATION_SQL = f"""
+WITH {_VALIDATED}
+SELECT floor(2 * prediction + 0.5) / 2 AS stars, count(*) AS scored_rows,
+       avg(prediction) AS mean_prediction, avg(rating) AS mean_rating,
+       {rmse()} AS rmse, {rmse("least(greatest(prediction, 0), 5)")} AS clamped_rmse
+FROM scored
+GROUP BY stars
+"""
+
 LARGEST_ERRORS_SQL = f"""
 WITH {_VALIDATED},
 per_rating AS (SELECT rating_id, user_id, item_id, rating, avg(prediction) AS prediction FROM scored GROUP BY ALL)

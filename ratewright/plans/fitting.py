@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from ratewright.functions.times import epoch_seconds
 from ratewright.models.effects import FOUR_EFFECTS, ITEM_AND_USER, PENALTY, EffectModel, fit_effects, fit_variants
 from ratewright.models.joint import fit_jointly
-from ratewright.models.saved import MODEL_LABEL, TERM_NAMES, effect_listing, load_model, refresh_model, save_model
-from ratewright.operators.joins import union_labelled
+from ratewright.models.saved import MODEL_LABEL, effect_listing, load_model, refresh_model, save_model
+from ratewright.models.terms import term_name
+from ratewright.operators.unions import union_labelled
 from ratewright.plans._shared import read_features
 from ratewright.sources.store import Store
 from ratewright.sources.tables import read_ratings, read_table
@@ -18,7 +19,7 @@ from ratewright.sources.tables import read_ratings, read_table
 def _id_effects(model: EffectModel, *names: str) -> DataFrame:
     """The item and the user effects in one table, with a column of the given name for each variant."""
     tables = {
-        TERM_NAMES[term.key]: term.table.selectExpr(
+        term_name(term.key): term.table.selectExpr(
             f"{term.key} AS key_id",
             f"{term.key}_rows AS n_rows",
             *(f"{effect} AS {name}" for effect, name in zip(term.effects, names, strict=True)),
@@ -50,7 +51,7 @@ def effect_shrinkage(spark: SparkSession, data_dir: str, *, penalty: float = PEN
 
 def backfit_effects(spark: SparkSession, data_dir: str, *, penalty: float = PENALTY) -> DataFrame:
     """Fit the item and user effects jointly, to convergence, so that their order no longer matters."""
-    return _id_effects(fit_jointly(read_ratings(spark, data_dir), penalty), "effect")
+    return _id_effects(fit_jointly(read_ratings(spark, data_dir).drop("rated_at"), penalty), "effect")
 
 
 def refresh_effects(

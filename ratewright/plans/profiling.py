@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from ratewright.functions.ratings import is_missing
 from ratewright.operators.charts import item_totals
 from ratewright.operators.features import genre_rows
-from ratewright.operators.joins import lookup, side_by_side, union_labelled
+from ratewright.operators.joins import lookup
 from ratewright.operators.profile import check_ratings, missing_check, profile_columns
 from ratewright.operators.sketches import estimate_distinct, estimate_heavy_keys, estimate_profile
 from ratewright.operators.splits import KnownKeys
+from ratewright.operators.unions import side_by_side, union_labelled
 from ratewright.session import concurrently
 from ratewright.sources.store import Store
 from ratewright.sources.tables import read_ratings, read_table

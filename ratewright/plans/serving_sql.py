@@ -28,3 +28,12 @@ SELECT user_id, row_number() OVER (PARTITION BY user_id ORDER BY pos)::INTEGER A
 FROM candidates ANTI JOIN {on_scale("ratings")} USING (user_id, item_id)
 QUALIFY place <= 10
 """
+
+RECOMMENDATION_HIT_RATE_SQL = f"""
+SELECT place, count(*) AS n_recommended, count(rating) AS n_rated, count(*) FILTER (rating >= 4) AS n_liked,
+       avg(rating) AS mean_rating
+FROM ({RECOMMEND_TOP_ITEMS_SQL})
+LEFT JOIN (SELECT user_id, item_id, avg(rating) AS rating FROM {on_scale("audit_ratings")} GROUP BY ALL)
+    USING (user_id, item_id)
+GROUP BY place
+"""

@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from ratewright.functions.draws import digest, fast_draw, portable_draw
 from ratewright.operators.features import genre_rows
-from ratewright.operators.joins import lookup, union_labelled
+from ratewright.operators.joins import lookup
 from ratewright.operators.ranking import with_position_by_digest
 from ratewright.operators.sampling import rating_bands, sample_rows, stratified_draw
 from ratewright.operators.sizing import spread
 from ratewright.operators.splits import TEST_SHARE, VALIDATION_SHARE, KnownKeys, hold_out, train_test_split
+from ratewright.operators.unions import union_labelled
 from ratewright.plans._shared import read_validation
 from ratewright.sources.store import Store
 from ratewright.sources.tables import literal_table, read_ratings, read_table

@@ -9,20 +9,20 @@ from pyspark.sql.types import StructType
 
 from ratewright.functions.ratings import on_scale
 
-_RATING = "user_id bigint, item_id bigint, rating double, rated_at timestamp_ntz"
-_MOVIE = "item_id bigint, title string, genres string"
-_LINE = "line_id bigint, file_name string, line string"
+RATING_SCHEMA = "user_id bigint, item_id bigint, rating double, rated_at timestamp_ntz"
+MOVIE_SCHEMA = "item_id bigint, title string, genres string"
+LINE_SCHEMA = "line_id bigint, file_name string, line string"
 
 SCHEMAS = {
-    "ratings": f"rating_id bigint, {_RATING}",
-    "probe_ratings": f"rating_id bigint, {_RATING}",
-    "audit_ratings": f"rating_id bigint, {_RATING}",
-    "movies": _MOVIE,
-    "rating_feed": f"event_id bigint, {_RATING}, received_at timestamp_ntz",
-    "movie_updates": f"update_id bigint, {_MOVIE}, withdrawn boolean, changed_at timestamp_ntz",
+    "ratings": f"rating_id bigint, {RATING_SCHEMA}",
+    "probe_ratings": f"rating_id bigint, {RATING_SCHEMA}",
+    "audit_ratings": f"rating_id bigint, {RATING_SCHEMA}",
+    "movies": MOVIE_SCHEMA,
+    "rating_feed": f"event_id bigint, {RATING_SCHEMA}, received_at timestamp_ntz",
+    "movie_updates": f"update_id bigint, {MOVIE_SCHEMA}, withdrawn boolean, changed_at timestamp_ntz",
     "score_requests": "request_id bigint, user_id bigint, item_id bigint, requested_at timestamp_ntz",
-    "rating_lines": _LINE,
-    "movie_lines": _LINE,
+    "rating_lines": LINE_SCHEMA,
+    "movie_lines": LINE_SCHEMA,
     "rating_archives": "archive_id bigint, file_name string, content binary",
 }
 

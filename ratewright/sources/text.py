@@ -5,9 +5,11 @@ Quotes are ordinary characters and bad lines are told apart by their fault, whic
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ratewright.functions.lines import FIELD_SEPARATOR, parse_id, parse_rating, parse_time
 from ratewright.functions.ratings import on_scale
+from ratewright.sources.tables import MOVIE_SCHEMA, RATING_SCHEMA
 
 RATING_COLUMNS = ("user_id", "item_id", "rating", "rated_at")
 MOVIE_COLUMNS = ("item_id", "title", "genres")
@@ -24,12 +26,12 @@ def read_lines(spark: SparkSession, path: str, line_end: str | None = None) -> D
 def read_rating_files(spark: SparkSession, path: str, line_end: str | None = None) -> DataFrame:
     """One typed row for each line with four fields. Unreadable values are null; off-scale ratings stay."""
     typed = _with_rating_fields(read_lines(spark, path, line_end), signed=True)
-    return typed.where("has_four_fields").select(*RATING_COLUMNS)
+    return typed.where("has_four_fields").to(StructType.fromDDL(RATING_SCHEMA))
 
 
 def read_movie_files(spark: SparkSession, path: str, line_end: str | None = None) -> DataFrame:
     """One typed row for each line, as :func:`parse_movie_lines` reads it."""
-    return parse_movie_lines(read_lines(spark, path, line_end)).select(*MOVIE_COLUMNS)
+    return parse_movie_lines(read_lines(spark, path, line_end)).to(StructType.fromDDL(MOVIE_SCHEMA))
 
 
 def parse_rating_lines(lines: DataFrame) -> DataFrame:

@@ -1,12 +1,14 @@
 """Streaming jobs that keep totals of the live rating feed current in stored tables."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratewright.functions.vectors import sql_double
 from ratewright.models.effects import PENALTY
 from ratewright.operators.features import genre_rows
-from ratewright.operators.joins import union_all
+from ratewright.operators.unions import union_all
 from ratewright.sources.keyed import KeyedTable
 from ratewright.sources.store import Commit, Store
 from ratewright.sources.tables import read_table
@@ -30,44 +32,44 @@ def stream_item_effects(
 
     Any new rating moves the overall mean and with it all effects, so each batch publishes the whole table.
     """
-
-    def write(commit: Commit, batch: DataFrame) -> None:
-        with cached(batch) as totals:
-            mu = sql_double(totals.selectExpr("sum(total) / sum(n_ratings)").first()[0])
-            effect = f"(total - n_ratings * {mu}) / (n_ratings + {sql_double(penalty)}) AS effect"
-            commit.write("item_effects", totals.selectExpr("item_id", "n_ratings", "total / n_ratings AS mean_rating", effect))
-
-    store = Store(spark, output)
     per_item = usable_events(spark, data_dir).groupBy("item_id")
-    totals = per_item.agg(F.expr("count(*) AS n_ratings"), F.expr("sum(rating) AS total"))
-    catch_up(totals, store, "item_effects", "complete", write)
+    means = per_item.agg(F.expr("count(*) AS n_ratings"), F.expr("avg(rating) AS mean_rating"))
+    store = Store(spark, output)
+    catch_up(means, store, "item_effects", "complete", partial(_write_effects, penalty))
     return store.latest("item_effects")
 
 
+def _write_effects(penalty: float, commit: Commit, batch: DataFrame) -> None:
+    with cached(batch) as means:
+        [mu] = means.selectExpr("sum(n_ratings * mean_rating) / sum(n_ratings)").first()
+        effect = F.expr(f"n_ratings * (mean_rating - {sql_double(mu)}) / (n_ratings + {sql_double(penalty)})")
+        commit.write("item_effects", means.withColumn("effect", effect))
+
+
 def stream_current_item_means(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
-    """Keep each item's mean of its users' latest ratings current: a changed rating replaces the earlier one.
+    """Keep each item's mean of its users' latest ratings current: a changed rating replaces the earlier one."""
+    per_pair = usable_events(spark, data_dir).groupBy("user_id", "item_id")
+    latest_rating = F.expr("max(struct(rated_at, event_id, rating)).rating AS rating")
+    latest = per_pair.agg(latest_rating, F.expr("count(*) AS n_events"))
 
-    The stream tracks the latest rating of each user and item. An item's totals are then corrected by the
-    difference between the new and the stored state of its changed pairs, and are never summed up afresh.
-    """
     store = Store(spark, output)
     pairs = KeyedTable(store, "latest_ratings", ["user_id", "item_id"])
     items = KeyedTable(store, "current_item_means", ["item_id"])
+    catch_up(latest, store, "current_item_means", "update", partial(_write_current_means, pairs, items))
+    return items.read().select("item_id", "n_users", "mean_rating", "n_replaced")
 
-    def contribution(rows: DataFrame, sign: int) -> DataFrame:
-        amounts = {"n_users": "1L", "total": "rating", "n_replaced": "n_events - 1"}
-        return rows.selectExpr("item_id", *(f"{sign} * ({amount}) AS {name}" for name, amount in amounts.items()))
 
-    def write(commit: Commit, batch: DataFrame) -> None:
-        changed = pairs.upsert(commit, batch)
-        parts = [contribution(changed, 1)]
-        if pairs.exists():
-            parts += [contribution(pairs.matching(changed), -1), items.matching(changed)]
-        sums = (F.sum(name).alias(name) for name in ("n_users", "total", "n_replaced"))
-        totals = union_all(*parts).groupBy("item_id").agg(*sums)
-        items.upsert(commit, totals.withColumn("mean_rating", F.expr("total / n_users")))
+def _write_current_means(pairs: KeyedTable, items: KeyedTable, commit: Commit, batch: DataFrame) -> None:
+    """Correct each item's totals by what its changed pairs add now, less what they added before."""
 
-    per_pair = usable_events(spark, data_dir).groupBy("user_id", "item_id")
-    latest = per_pair.agg(F.expr("max(struct(rated_at, event_id, rating)).rating AS rating"), F.expr("count(*) AS n_events"))
-    catch_up(latest, store, "current_item_means", "update", write)
-    return items.read().select("item_id", "n_users", "mean_rating", "n_replaced")
+    def contribution(rows: DataFrame, sign: str) -> DataFrame:
+        amounts = [f"{sign}1L AS n_users", f"{sign}rating AS total", f"{sign}(n_events - 1) AS n_replaced"]
+        return rows.selectExpr("item_id", *amounts)
+
+    changed = pairs.upsert(commit, batch)
+    parts = [contribution(changed, "+")]
+    if pairs.exists():
+        parts += [contribution(pairs.matching(changed), "-"), items.matching(changed)]
+    sums = (F.sum(name).alias(name) for name in ("n_users", "total", "n_replaced"))
+    totals = union_all(*parts).groupBy("item_id").agg(*sums)
+    items.upsert(commit, totals.withColumn("mean_rating", F.expr("total / n_users")))

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratewright.functions.ratings import rating_status
-from ratewright.operators.joins import lookup, union_all
+from ratewright.operators.joins import lookup
+from ratewright.operators.unions import union_all
 from ratewright.sources.archives import RATINGS_MEMBER, member_lines, member_reports, unpack
 from ratewright.sources.store import Commit, Store
 from ratewright.sources.tables import read_table, stream_table

@@ -75,3 +75,10 @@ def no_coalescing(spark):
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     yield
     spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
+@pytest.fixture(params=["broadcast", "shuffle"])
+def either_join(request) -> None:
+    """Run a test once with broadcast joins and once without."""
+    if request.param == "shuffle":
+        request.getfixturevalue("no_broadcasts")

@@ -23,6 +23,8 @@ _ARROW_TYPES = {
 }
 
 HOT_USER = 2**40
+# This time does not exist in the tests' time zone, where clocks went forward that night.
+START = datetime(2018, 3, 11, 2, 30)
 TITLES = [
     "Alpha (1995)",
     "Beta (Alt) (2001)",
@@ -88,63 +90,72 @@ def zipped(members: dict[str, bytes], method: int = zipfile.ZIP_DEFLATED) -> byt
 
 
 def odd_tables() -> dict[str, list[tuple]]:
-    """All ten tables, with a user and an item that each hold a third of the ratings."""
+    """All ten tables, with a user and an item that each hold about a third of the ratings."""
     chance = random.Random(7)
-    start = datetime(2018, 3, 11, 2, 30)
-
-    def rating(users: int, items: int) -> tuple:
-        user = HOT_USER if chance.random() < 1 / 3 else chance.randrange(-2, users)
-        item = 1 if chance.random() < 1 / 3 else chance.randrange(items)
-        stars = min(5.0, (item % 5 + user % 3 + chance.randrange(5)) / 2)
-        if chance.random() < 0.15:
-            stars = chance.choice([None, math.nan, -1.0, 5.5, 0.0, 3.3, 3.301, 3.302])
-        when = None if chance.random() < 0.1 else start + timedelta(days=200 * chance.randrange(8))
-        return user, item, stars, when
-
-    def without_some_ids(row: tuple) -> tuple:
-        return tuple(None if place < 2 and chance.random() < 0.05 else value for place, value in enumerate(row))
-
-    def redelivered(rows: list[tuple]) -> list[tuple]:
-        return rows + chance.choices(rows, k=len(rows) // 5)
-
-    def arrival() -> datetime:
-        return datetime(2025, 1, 1) + timedelta(hours=chance.randrange(96))
-
     titles = [*TITLES, *(f"Film ({1950 + 3 * number})" for number in range(20))]
     movies = [(item, title, GENRES[item % len(GENRES)]) for item, title in enumerate(titles)] + [(99, "Unrated", "Q")]
-    ratings = [(3 * number - 20, *rating(40, 40)) for number in range(600)]
-    ratings += [(5000 + number, 100 + number, 100 + number % 2, 4.0, start) for number in range(80)]
-    feed = [without_some_ids(rating(45, 45)) for _ in range(200)] + [row[1:] for row in ratings[:60]]
-    changes = [start, start + timedelta(days=1)]
-
-    rating_lines = [f"{chance.randrange(30)}::{chance.randrange(40)}::{chance.randrange(11) / 2:g}::{n}" for n in range(500)]
-    rating_lines += [*BAD_RATING_LINES, " 007 :: 8 :: 05.0 :: 9999999999 ", "1::2::3::4", "1::2::3::4"]
-    chance.shuffle(rating_lines)
-    movie_lines = [f"{item}::{(title or '').strip('\n')}::{genres or ''}" for item, title, genres in movies]
-    movie_lines += ["", "item::title::genres", "1::Twice (1990)::X", "2::Short", " 3 ", "4::a::b::c", movie_lines[5]]
-
+    ratings = [(3 * number - 20, *_rating(chance, ids=40)) for number in range(600)]
+    ratings += [(5000 + number, 100 + number, 100 + number % 2, 4.0, START) for number in range(80)]
+    feed = [_with_missing_ids(chance, _rating(chance)) for _ in range(200)] + [row[1:] for row in ratings[:60]]
+    wanted = [_with_missing_ids(chance, _rating(chance))[:2] for _ in range(80)] + [(1, 99)]
+    rating_lines, movie_lines = _rating_lines(chance), _movie_lines(movies)
+    filed = [(chance.choice(["a.dat", "A.dat", "b c.dat"]), line) for line in rating_lines] + [("all bad.dat", "")]
+    archives = _archives(rating_lines, movie_lines)
     return {
         "ratings": ratings,
-        "probe_ratings": [(number, *rating(45, 45)) for number in range(150)],
-        "audit_ratings": [(number, *rating(45, 45)) for number in range(150)] + [(900, 1, 99, 3.0, None)],
+        "probe_ratings": [(number, *_rating(chance)) for number in range(150)],
+        "audit_ratings": [(number, *_rating(chance)) for number in range(150)] + [(900, 1, 99, 3.0, None)],
         "movies": movies,
-        "rating_feed": redelivered([(number, *row, arrival()) for number, row in enumerate(feed)]),
-        "movie_updates": redelivered(
-            [
-                (number, chance.randrange(20, 50), chance.choice(TITLES), chance.choice(GENRES), number % 4 == 0, chance.choice(changes))
-                for number in range(50)
-            ]
-        ),
-        "score_requests": redelivered(
-            [(number, *without_some_ids(rating(45, 45))[:2], arrival()) for number in range(80)] + [(80, 1, 99, start)]
-        ),
-        "rating_lines": [(7 * n, chance.choice(["a.dat", "A.dat", "b c.dat"]), line) for n, line in enumerate(rating_lines)]
-        + [(-1, "all bad.dat", "")],
+        "rating_feed": _delivered(chance, [(*row, _arrival(chance)) for row in feed]),
+        "movie_updates": _delivered(chance, [_update(chance) for _ in range(50)]),
+        "score_requests": _delivered(chance, [(*pair, _arrival(chance)) for pair in wanted]),
+        "rating_lines": [(7 * number, *row) for number, row in enumerate(filed)],
         "movie_lines": [(number, "movies.dat", line) for number, line in enumerate(movie_lines)],
-        "rating_archives": [(n, f"{n}.zip", content) for n, content in enumerate(_archives(rating_lines, movie_lines))],
+        "rating_archives": [(number, f"{number}.zip", content) for number, content in enumerate(archives)],
     }
 
 
+def _rating(chance: random.Random, ids: int = 45) -> tuple:
+    user = HOT_USER if chance.random() < 0.38 else chance.randrange(-2, ids)
+    item = 1 if chance.random() < 0.38 else chance.randrange(ids)
+    stars = (item % 5 + user % 3 + chance.randrange(5)) / 2
+    if chance.random() < 0.15:
+        stars = chance.choice([None, math.nan, -1.0, 5.5, 0.0, 3.3, 3.3001, 3.3002])
+    when = None if chance.random() < 0.1 else START + timedelta(days=200 * chance.randrange(8))
+    return user, item, stars, when
+
+
+def _with_missing_ids(chance: random.Random, rating: tuple) -> tuple:
+    return *(None if chance.random() < 0.05 else key for key in rating[:2]), *rating[2:]
+
+
+def _arrival(chance: random.Random) -> datetime:
+    return datetime(2025, 1, 1) + timedelta(hours=chance.randrange(96))
+
+
+def _delivered(chance: random.Random, rows: list[tuple]) -> list[tuple]:
+    """The rows with ids, and a fifth as many again delivered twice."""
+    numbered = [(number, *row) for number, row in enumerate(rows)]
+    return numbered + chance.choices(numbered, k=len(rows) // 5)
+
+
+def _update(chance: random.Random) -> tuple:
+    changed_at = START + timedelta(days=chance.randrange(2))
+    return chance.randrange(20, 50), chance.choice(TITLES), chance.choice(GENRES), chance.random() < 0.25, changed_at
+
+
+def _rating_lines(chance: random.Random) -> list[str]:
+    lines = [f"{chance.randrange(30)}::{chance.randrange(40)}::{chance.randrange(11) / 2:g}::{n}" for n in range(500)]
+    lines += [*BAD_RATING_LINES, " 007 :: 8 :: 05.0 :: 9999999999 ", "1::2::3::4", "1::2::3::4"]
+    chance.shuffle(lines)
+    return lines
+
+
+def _movie_lines(movies: list[tuple]) -> list[str]:
+    lines = [f"{item}::{title or ''}::{genres or ''}".replace("\n", "") for item, title, genres in movies]
+    return [*lines, "", "item::title::genres", "1::Twice (1990)::X", "2::Short", " 3 ", "4::a::b::c", lines[5]]
+
+
 def _archives(rating_lines: list[str], movie_lines: list[str]) -> list[bytes | None]:
     def export(part: int, line_end: str, last: str) -> bytes:
         ratings, movies = ((line_end.join(lines[part::3]) + last).encode() for lines in (rating_lines, movie_lines))

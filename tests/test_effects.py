@@ -113,22 +113,28 @@ def test_the_refined_penalty_beats_a_fine_search(spark, request, tables):
     assert rmse <= min(map(error, rivals)) + 1e-11
 
 
-@pytest.mark.parametrize(("tables", "sweeps"), [("small_dir", 10), ("odd_dir", 3)])
-def test_the_learning_curve_matches_brute_force(spark, request, tables, sweeps):
-    data_dir = request.getfixturevalue(tables)
+def assert_learning_curve(spark, data_dir: str, sweeps: int) -> None:
     train, test = genre_frame(data_dir), genre_frame(data_dir, "probe_ratings")
     model = Effects(train, FOUR_EFFECTS, PENALTY)
     expected = [(number + 1, model.sweep().rmse(train), model.rmse(test)) for number in range(sweeps)]
     assert_same_rows(tuning.backfit_learning_curve(spark, data_dir, sweeps=sweeps), expected)
 
 
+def test_the_learning_curve_matches_brute_force(spark, small_dir):
+    assert_learning_curve(spark, small_dir, sweeps=10)
+
+
+def test_the_learning_curve_of_odd_rows_matches_brute_force(spark, odd_dir, either_join):
+    assert_learning_curve(spark, odd_dir, sweeps=3)
+
+
 def test_without_ratings_there_is_nothing_to_tune(spark, empty_dir):
     assert_same_rows(tuning.refine_lambda(spark, empty_dir), [(None, None)])
     assert_same_rows(tuning.backfit_learning_curve(spark, empty_dir), [(n, None, None) for n in range(1, 11)])
     assert fitting.backfit_effects(spark, empty_dir).isEmpty()
 
 
-def test_joint_effects_converge_though_one_pair_holds_a_third_of_the_rows(spark, small_dir, tmp_path):
+def test_joint_effects_converge_though_one_pair_holds_a_third_of_the_rows(spark, small_dir, tmp_path, either_join):
     ratings = list(rating_frame(small_dir).drop(columns="rating_id").itertuples(index=False))
     data_dir = sample_tables.write(tmp_path, ratings=numbered([*ratings, *[(*ratings[0][:2], 0.5)] * 2200]))
     result = fitting.backfit_effects(spark, data_dir).toPandas()
@@ -179,7 +185,8 @@ def test_requests_are_answered_from_a_model_that_another_job_saved(spark, odd_di
 @pytest.mark.parametrize("k", [10, 70])
 def test_recommendations_reach_past_everything_a_user_has_rated(spark, k):
     chance = np.random.default_rng(4)
-    rated_by = {user: np.flatnonzero(chance.random(300) < share) for user, share in enumerate([1, 0.99, 0.9, 0.5, 0.02])}
+    shares = [1, 0.99, 0.9, 0.5, 0.02]
+    rated_by = {user: np.flatnonzero(chance.random(300) < share) for user, share in enumerate(shares)}
     rated_by |= {5: range(128), 6: range(64, 300), 7: [0, 0, 0]}
     rows = [(user, int(item), 5 - int(item) // 32 / 2) for user, items in rated_by.items() for item in items]
     ratings = literal_table(spark, rows, "user_id bigint, item_id bigint, rating double")

@@ -41,7 +41,8 @@ def closest_by_brute_force(rows) -> list[tuple]:
     ids, leaves = map(np.array, zip(*sorted((row.rating_id, row.leaves) for row in rows), strict=True))
     shares = (leaves[:, None] == leaves[None, :]).mean(axis=2)
     np.fill_diagonal(shares, 0)
-    return [(int(own), int(ids[row.argmax()]) if row.any() else None, row.max()) for own, row in zip(ids, shares, strict=True)]
+    closest = [int(ids[row.argmax()]) if row.any() else None for row in shares]
+    return list(zip(ids.tolist(), closest, shares.max(axis=1), strict=True))
 
 
 def test_the_saved_forest_beats_the_mean(spark, medium_dir, base, test_rows, tmp_path):
@@ -93,14 +94,15 @@ def test_equal_ratings_are_predicted_as_they_are(spark, n_rows):
 def test_forest_neighbours_match_brute_force(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
     rows = ensembles.forest_proximity(spark, data_dir).collect()
-    assert_same_rows([row[:3] for row in rows], sql_rows(data_dir, "SELECT rating_id, user_id, item_id FROM audit_ratings"))
+    every_row = sql_rows(data_dir, "SELECT rating_id, user_id, item_id FROM audit_ratings")
+    assert_same_rows([row[:3] for row in rows], every_row)
     assert {len(row.leaves) for row in rows} == {20}
     assert_same_rows([(row.rating_id, row.neighbour_id, row.proximity) for row in rows], closest_by_brute_force(rows))
 
 
 def test_neighbours_among_arbitrary_leaves_match_brute_force(spark, no_broadcasts):
     leaves = [*np.random.default_rng(5).integers(0, [3, 3, 9, 20, 40], (200, 5)).tolist(), *[[1] * 5] * 100, [99] * 5]
-    rows = literal_table(spark, [(-number, each) for number, each in enumerate(leaves)], "rating_id bigint, leaves array<int>")
+    rows = literal_table(spark, enumerate(leaves, -50), "rating_id bigint, leaves array<int>")
     assert_same_rows(nearest_neighbours(rows, "rating_id").drop("leaves"), closest_by_brute_force(rows.collect()))
 
 
@@ -110,7 +112,7 @@ def test_a_forest_on_the_effects_is_about_as_good_as_they_are(spark, medium_dir,
     assert root_mean_square(rows.rating - rows.prediction) < 1.05 * root_mean_square(rows.rating - rows.base_prediction)
 
 
-def test_taste_vectors_improve_on_the_effects(spark, medium_dir, test_rows):
+def test_taste_vectors_improve_on_the_effects(spark, medium_dir, test_rows, either_join):
     rows = checked_predictions(ensembles.residual_factor_model(spark, medium_dir), test_rows)
     assert root_mean_square(rows.rating - rows.prediction) < 0.95 * root_mean_square(rows.rating - rows.base_prediction)
 
@@ -120,7 +122,8 @@ def test_the_blend_is_the_least_squares_fit_on_the_test_ratings(spark, medium_di
     on_test = rows.source == "probe_ratings"
     columns = ["rating_id", "rating", "base_prediction"]
     assert_same_rows(rows[on_test][columns].itertuples(index=False), test_rows[columns].itertuples(index=False))
-    assert sorted(rows[~on_test].rating_id) == sorted(base.scorable(rating_frame(medium_dir, "audit_ratings")).rating_id)
+    validation = base.scorable(rating_frame(medium_dir, "audit_ratings"))
+    assert sorted(rows[~on_test].rating_id) == sorted(validation.rating_id)
 
     design = rows[["base_prediction", "forest_prediction"]].assign(intercept=1.0)
     weights, *_ = np.linalg.lstsq(design[on_test], rows.rating[on_test])

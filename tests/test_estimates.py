@@ -34,7 +34,8 @@ def assert_heavy_keys(found, counts: dict[int, int], k: int) -> None:
 def test_distinct_counts_per_genre(spark, any_dir):
     counts = "count(DISTINCT user_id), count(DISTINCT item_id)"
     sql = f"SELECT 'genre', genre, {counts} FROM {per_genre('ratings')} GROUP BY genre"
-    exact = {row[:2]: row[2:] for row in sql_rows(any_dir, f"{sql} UNION ALL SELECT 'all', NULL, {counts} FROM ratings")}
+    sql += f" UNION ALL SELECT 'all', NULL, {counts} FROM ratings"
+    exact = {row[:2]: row[2:] for row in sql_rows(any_dir, sql)}
     estimates = {row[:2]: row[2:] for row in profiling.approx_distinct_counts(spark, any_dir).collect()}
     assert estimates == {group: pytest.approx(true, rel=0.05, abs=2) for group, true in exact.items()}
 

@@ -124,7 +124,8 @@ def test_streamed_archives_are_listed_in_the_manifest(spark, any_dir, tmp_path):
 
 def test_rating_files_keep_rows_with_unreadable_fields(spark, tmp_path):
     # These lines are made up, and most are deliberately malformed.
-    lines = ["1::2::3.5::60", " 007 :: 8 :: -1 :: 0 ", "x::::3,5::1e3", "1::2::99::9999999999", "1::2::3", "", "1::2::3::4::"]
+    lines = ["1::2::3.5::60", " 007 :: 8 :: -1 :: 0 ", "x::::3,5::1e3", "1::2::99::9999999999"]
+    lines += ["1::2::3", "", "1::2::3::4::"]
     (tmp_path / "a.dat").write_text("\r\n".join(lines))
     (tmp_path / "b.dat").write_text(f"{lines[0]}\n")
     assert_same_rows(
