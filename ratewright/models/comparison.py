@@ -97,7 +97,7 @@ def study_forest(
     rows: DataFrame,
     row_ids: Sequence[str],
     n_ratings: int,
-    seed: int,
+    settings: ForestSettings,
     sample_size: int = FOREST_SAMPLE_ROWS,
 ) -> ForestStudy:
     """Sample the per-genre rows of ``n_ratings`` ratings, split the sample, and score a forest on the two ids.
@@ -105,10 +105,9 @@ def study_forest(
     ``row_ids`` identify a row. The sample is written as ``forest_sample``, with its split and test predictions.
     """
     narrow = rows.select(*row_ids, *ID_FEATURES, "rating")
-    sample = sample_rows(narrow, sample_size, fast_draw(seed, "sample", *row_ids), population=n_ratings)
-    sample = materialize(train_test_split(sample, fast_draw(seed, "sample test", *row_ids)))
+    sample = sample_rows(narrow, sample_size, fast_draw(settings.seed, "sample", *row_ids), population=n_ratings)
+    sample = materialize(train_test_split(sample, fast_draw(settings.seed, "sample test", *row_ids)))
 
-    settings = ForestSettings(seed=seed)
     binned = bin_ratings(sample.where("split = 'train'"), ID_FEATURES, settings)
     forest = grow_forest(binned, settings)
     predicted = forest.predict(sample).withColumn("prediction", F.expr("if(split = 'test', prediction, NULL)"))

@@ -8,7 +8,7 @@ from ratewright.operators.ranking import with_position
 from ratewright.operators.sizing import measured
 from ratewright.operators.unions import union_all
 from ratewright.session import concurrently
-from ratewright.sources.archives import MOVIES_MEMBER, RATINGS_MEMBER, member_lines, member_reports, unpack
+from ratewright.sources.archives import EXPORT_FOLDER, export_members, member_lines, member_reports, unpack
 from ratewright.sources.scratch import materialize
 from ratewright.sources.store import Commit, Store
 from ratewright.sources.text import MOVIE_COLUMNS, RATING_COLUMNS, parse_movie_lines, parse_rating_lines
@@ -17,16 +17,17 @@ from ratewright.sources.text import MOVIE_COLUMNS, RATING_COLUMNS, parse_movie_l
 JOINED_ROW_IDS = ("archive_id", "line_no", "movie_archive_id", "movie_line_no")
 
 
-def load_archives(commit: Commit, archives: DataFrame) -> DataFrame:
+def load_archives(commit: Commit, archives: DataFrame, export_folder: str = EXPORT_FOLDER) -> DataFrame:
     """Unpack the archives once, and write ``movies``, ``joined_ratings`` and ``quarantine``.
 
     A rating gives a row for each movie line with its item, from whichever archive, or one with null title and
     genres. The quarantine holds unreadable members and bad lines. Returns the joined ratings as read back.
     """
-    unpacked = materialize(unpack(archives, [RATINGS_MEMBER, MOVIES_MEMBER]))
+    ratings_member, movies_member = export_members(export_folder)
+    unpacked = materialize(unpack(archives, [ratings_member, movies_member]))
     lines = member_lines(unpacked)
-    rating_lines = parse_rating_lines(lines.where(F.col("member") == RATINGS_MEMBER))
-    movie_lines = parse_movie_lines(lines.where(F.col("member") == MOVIES_MEMBER))
+    rating_lines = parse_rating_lines(lines.where(F.col("member") == ratings_member))
+    movie_lines = parse_movie_lines(lines.where(F.col("member") == movies_member))
 
     def write_joined() -> DataFrame:
         places = ["archive_id AS movie_archive_id", "line_no AS movie_line_no"]

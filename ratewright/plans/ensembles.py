@@ -36,10 +36,18 @@ def _test_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_test(spark, data_dir).drop("rated_at")
 
 
-def forest_fit(spark: SparkSession, data_dir: str, *, seed: int = 1, output: str | None = None) -> DataFrame:
+def forest_fit(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    seed: int = 1,
+    trees: int = ForestSettings.trees,
+    max_depth: int = ForestSettings.max_depth,
+    output: str | None = None,
+) -> DataFrame:
     """Fit a forest on the two ids of all ratings, save it, and predict the scorable test ratings from the copy."""
     train, store = read_ratings(spark, data_dir), Store(spark, output)
-    save_forest(store, fit_forest(train, settings=ForestSettings(seed=seed)))
+    save_forest(store, fit_forest(train, settings=ForestSettings(trees=trees, max_depth=max_depth, seed=seed)))
     return load_forest(store).predict(KnownKeys.of(train).keep(_test_ratings(spark, data_dir)))
 
 

@@ -5,27 +5,36 @@ from pyspark.sql import DataFrame, SparkSession
 from ratewright.operators.loads import bad_rating_lines, load_archives, load_new_files
 from ratewright.operators.merges import CurrentCatalogue, CurrentRatings
 from ratewright.operators.sizing import spread
-from ratewright.sources.archives import MOVIES_MEMBER, RATINGS_MEMBER, member_lines, member_reports, unpack
+from ratewright.sources.archives import (
+    EXPORT_FOLDER,
+    RATINGS_MEMBER,
+    export_members,
+    member_lines,
+    member_reports,
+    read_archives,
+    unpack,
+)
 from ratewright.sources.store import Store
 from ratewright.sources.tables import read_table
 from ratewright.sources.text import RATING_COLUMNS
 
 
-def check_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_archives(spark: SparkSession, data_dir: str, *, export_folder: str = EXPORT_FOLDER) -> DataFrame:
     """Tell for every archive whether each of its two files is there and readable, and how large it is."""
-    archives = read_table(spark, data_dir, "rating_archives")
-    return member_reports(unpack(archives, [RATINGS_MEMBER, MOVIES_MEMBER], with_text=False))
+    return member_reports(unpack(read_archives(spark, data_dir), export_members(export_folder), with_text=False))
 
 
 def scan_archive_member(spark: SparkSession, data_dir: str, *, member: str = RATINGS_MEMBER) -> DataFrame:
     """Read one named file of every archive as numbered lines. An unreadable one gives none."""
-    return member_lines(unpack(read_table(spark, data_dir, "rating_archives"), [member])).drop("member")
+    return member_lines(unpack(read_archives(spark, data_dir), [member])).drop("member")
 
 
-def ingest_archives(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+def ingest_archives(
+    spark: SparkSession, data_dir: str, *, export_folder: str = EXPORT_FOLDER, output: str | None = None
+) -> DataFrame:
     """Turn the zipped exports into one stored table of ratings with titles and genres, and a quarantine."""
     with Store(spark, output).commit("ingest") as commit:
-        joined = load_archives(commit, read_table(spark, data_dir, "rating_archives"))
+        joined = load_archives(commit, read_archives(spark, data_dir), export_folder)
     return joined.select("archive_id", *RATING_COLUMNS, "title", "genres")
 
 

@@ -7,6 +7,7 @@ from ratewright.operators.joins import lookup, rows_missing_from
 from ratewright.operators.ranking import first_rows
 from ratewright.operators.sizing import spread
 from ratewright.operators.splits import KnownKeys
+from ratewright.sources.scratch import materialize
 from ratewright.sources.store import Store
 from ratewright.sources.tables import read_ratings, read_table
 from ratewright.sources.text import RATING_COLUMNS
@@ -34,8 +35,8 @@ def build_model_rows(spark: SparkSession, data_dir: str, *, output: str | None =
 def head_rows(spark: SparkSession, data_dir: str, *, count: int = 6) -> DataFrame:
     """Preview the first rows of the model input, in order of arrival."""
     # Every rating gives at least one row, so no later rating can be among them.
-    earliest = read_ratings(spark, data_dir).orderBy("rating_id").limit(count)
-    rows = model_rows(earliest, read_table(spark, data_dir, "movies"))
+    earliest = materialize(read_ratings(spark, data_dir).orderBy("rating_id").limit(count))
+    rows = model_rows(earliest, read_table(spark, data_dir, "movies").join(earliest, "item_id", "left_semi"))
     return first_rows(rows, ["rating_id", "genre_pos"], count, name="pos").select("pos", "rating_id", *_MODEL_COLUMNS)
 
 

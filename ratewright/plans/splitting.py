@@ -50,7 +50,10 @@ def stratified_split(spark: SparkSession, data_dir: str, *, seed: int = 1) -> Da
 def holdout_with_return(
     spark: SparkSession, data_dir: str, *, seed: int = 1, output: str | None = None
 ) -> DataFrame:
-    """Store a stratified tenth as ``validation`` and the rest as ``dev``, where unscorable rows go back to."""
+    """Hold out a stratified tenth as ``validation``; rows with an unseen user or item go back to ``dev``.
+
+    Each of the two sets is stored as a Parquet table of its own, under ``holdout``.
+    """
     ratings = spread(read_ratings(spark, data_dir), reused=True)
     split = hold_out(ratings, fast_draw(seed, "validation", "rating_id"))
     joined = lookup(split, read_table(spark, data_dir, "movies"), "item_id", origin=ratings)
@@ -69,8 +72,9 @@ def return_cold_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def split_with_drop(spark: SparkSession, data_dir: str, *, seed: int = 1, output: str | None = None) -> DataFrame:
-    """Store the per-genre rows split 80/20, and the validation rows; those that can't be scored are ``dropped``.
+    """Split the per-genre rows 80/20; test and validation rows whose user or item train lacks are ``dropped``.
 
+    Each of ``train``, ``test`` and ``validation`` is stored as a Parquet table of its own, under ``split``.
     Copies of one rating may fall into both train and test. :func:`split_before_explode` avoids that.
     """
     movies = read_table(spark, data_dir, "movies")

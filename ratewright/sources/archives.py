@@ -8,15 +8,33 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from ratewright.sources import unzip
+from ratewright.sources.folders import Folder
+from ratewright.sources.tables import read_table
 
-# Where an export keeps its two files.
-RATINGS_MEMBER = "export/ratings.dat"
-MOVIES_MEMBER = "export/movies.dat"
+# The folder within an archive that holds an export, and the export's two files.
+EXPORT_FOLDER = "export"
+RATINGS_FILE = "ratings.dat"
+MOVIES_FILE = "movies.dat"
+RATINGS_MEMBER = f"{EXPORT_FOLDER}/{RATINGS_FILE}"
+MOVIES_MEMBER = f"{EXPORT_FOLDER}/{MOVIES_FILE}"
 
 # The module travels with the tasks, so executors don't need this package installed.
 cloudpickle.register_pickle_by_value(unzip)
 
 
+def export_members(folder: str) -> tuple[str, str]:
+    """The names of the rating and the catalogue member of archives that keep their export in ``folder``."""
+    return f"{folder}/{RATINGS_FILE}", f"{folder}/{MOVIES_FILE}"
+
+
+def read_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A folder's table of archives or, where it holds zip files in its place, those."""
+    folder = Folder(spark, data_dir)
+    if not folder.has_any("rating_archives.parquet") and folder.has_any("*.zip"):
+        return read_archive_files(spark, data_dir)
+    return read_table(spark, data_dir, "rating_archives")
+
+
 def read_archive_files(spark: SparkSession, path: str) -> DataFrame:
     """The zip files under ``path``, of up to 2 GB each, as a table. The id is a hash of the file's name."""
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.zip").load(path)
@@ -24,9 +42,14 @@ def read_archive_files(spark: SparkSession, path: str) -> DataFrame:
 
 
 def unpack(archives: DataFrame, members: Sequence[str], with_text: bool = True) -> DataFrame:
-    """Unpack the named members of every archive, for :func:`member_reports` and :func:`member_lines`."""
+    """Unpack the named members of every archive, for :func:`member_reports` and :func:`member_lines`.
+
+    A member can only be inflated by one task. Its text is then dealt out in blocks, so that all further work on a
+    large archive is shared.
+    """
     task = partial(unzip.unzip, members=tuple(members), with_text=with_text)
-    return archives.select("archive_id", "content").mapInArrow(task, from_arrow_schema(unzip.SCHEMA))
+    unpacked = archives.select("archive_id", "content").mapInArrow(task, from_arrow_schema(unzip.SCHEMA))
+    return unpacked.repartition("archive_id", "member", "first_line_no") if with_text else unpacked
 
 
 def member_reports(unpacked: DataFrame) -> DataFrame:

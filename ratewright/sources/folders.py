@@ -21,6 +21,10 @@ class Folder:
             return []
         return [entry.getPath().getName() for entry in self._files.listStatus(self._root)]
 
+    def has_any(self, pattern: str) -> bool:
+        """Whether the name of any entry fits a glob pattern."""
+        return bool(self._files.globStatus(self._child(pattern)))
+
     def read_text(self, name: str) -> str | None:
         """The content of a small file, or ``None`` if there is no such file."""
         if not self._files.exists(self._child(name)):

@@ -26,8 +26,12 @@ def sql_rows(data_dir: str, sql: str) -> list[tuple]:
 
 def sql_frame(data_dir: str, sql: str) -> pd.DataFrame:
     """The result of a statement over the input tables, for a brute-force computation."""
-    result = _database(data_dir).execute(sql)
-    return pd.DataFrame(columns=[column[0] for column in result.description], data=result.fetchall())
+    return pd.DataFrame(sql_rows(data_dir, sql), columns=sql_columns(data_dir, sql))
+
+
+def sql_columns(data_dir: str, sql: str) -> list[str]:
+    """The names of a statement's columns."""
+    return [name for name, *_ in sql_rows(data_dir, f"DESCRIBE {sql}")]
 
 
 def _sort_key(row) -> tuple:
@@ -55,6 +59,5 @@ def assert_same_rows(actual, expected, tolerance: float = 1e-10) -> None:
 
 def assert_matches_sql(actual: DataFrame, data_dir: str, sql: str) -> None:
     """The DataFrame has the columns and the rows of the statement."""
-    result = _database(data_dir).execute(sql)
-    assert actual.columns == [column[0] for column in result.description]
-    assert_same_rows(actual, result.fetchall())
+    assert actual.columns == sql_columns(data_dir, sql)
+    assert_same_rows(actual, sql_rows(data_dir, sql))

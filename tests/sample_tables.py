@@ -44,6 +44,7 @@ TITLES = [
     None,
 ]
 GENRES = ["A", "A|B", "B|A", "B|C|D", "a", " A", "A||B", "A|A", "|", "", None, "É|Z|🎬|ｚ", "|".join("EFGHIJKLMN")]
+# Made up for the tests: one line for each way of being malformed.
 BAD_RATING_LINES = [
     "",
     "   ",
@@ -157,6 +158,8 @@ def _movie_lines(movies: list[tuple]) -> list[str]:
 
 
 def _archives(rating_lines: list[str], movie_lines: list[str]) -> list[bytes | None]:
+    """Three good exports, and archives that are deliberately corrupted for the tests."""
+
     def export(part: int, line_end: str, last: str) -> bytes:
         ratings, movies = ((line_end.join(lines[part::3]) + last).encode() for lines in (rating_lines, movie_lines))
         return zipped({MOVIES_MEMBER: movies, f"backup/{RATINGS_MEMBER}": b"9::9::1::9", RATINGS_MEMBER: ratings})

@@ -2,34 +2,48 @@
 
 import importlib
 import importlib.util
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from ratewright.cli import find_jobs
-from tests.comparing import assert_matches_sql
-
-
-def _restated_jobs():
-    for name, job in find_jobs().items():
-        module = f"{job.__module__}_sql"
-        if importlib.util.find_spec(module):
-            if sql := getattr(importlib.import_module(module), f"{name.upper()}_SQL", None):
-                yield pytest.param(job, sql, id=name)
-
-
-each_job = pytest.mark.parametrize(("job", "sql"), list(_restated_jobs()))
-
-
-@each_job
-def test_on_generated_tables(spark, small_dir, job, sql):
-    assert_matches_sql(job(spark, small_dir), small_dir, sql)
-
-
-@each_job
-def test_on_odd_tables_without_broadcasts(spark, odd_dir, no_broadcasts, job, sql):
-    assert_matches_sql(job(spark, odd_dir), odd_dir, sql)
-
-
-@each_job
-def test_on_empty_tables(spark, empty_dir, job, sql):
-    assert_matches_sql(job(spark, empty_dir), empty_dir, sql)
+from tests.comparing import assert_same_rows, sql_columns, sql_rows
+
+JOBS = find_jobs()
+
+
+def restatement(name: str) -> str | None:
+    """The constant ``<NAME>_SQL`` of the ``_sql`` module beside a job, if there is one."""
+    module = f"{JOBS[name].__module__}_sql"
+    if importlib.util.find_spec(module) is None:
+        return None
+    return getattr(importlib.import_module(module), f"{name.upper()}_SQL", None)
+
+
+@pytest.fixture(
+    scope="module",
+    params=[("small_dir", "10MB"), ("odd_dir", "-1"), ("empty_dir", "10MB")],
+    ids=["generated_tables", "odd_tables_without_broadcasts", "empty_tables"],
+)
+def runs(request, spark):
+    """A folder of tables, and the selected jobs running on it. They run side by side to keep the cores busy."""
+    tables, broadcast_threshold = request.param
+    data_dir, session = request.getfixturevalue(tables), spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast_threshold)
+
+    def run(name: str):
+        result = JOBS[name](session, data_dir)
+        return result.columns, result.collect()
+
+    cases = (item.callspec.params for item in request.session.items if item.module is request.module)
+    selected = [case["name"] for case in cases if case["runs"] == request.param]
+    with ThreadPoolExecutor(4) as pool:
+        yield data_dir, {name: pool.submit(run, name) for name in selected}
+
+
+@pytest.mark.parametrize("name", [name for name in JOBS if restatement(name)])
+def test_a_job_matches_its_sql(runs, name):
+    data_dir, results = runs
+    columns, rows = results[name].result()
+    assert columns == sql_columns(data_dir, restatement(name))
+    assert_same_rows(rows, sql_rows(data_dir, restatement(name)))

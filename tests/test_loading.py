@@ -106,6 +106,13 @@ def test_archives_are_joined_across_each_other_and_a_rerun_doubles_nothing(spark
     assert Store(spark, str(tmp_path)).latest("quarantine").count() == bad_lines + unreadable
 
 
+def test_a_folder_of_zip_files_with_another_export_folder_is_ingested(spark, tmp_path):
+    members = {"2024/ratings.dat": b"1::10::4.5::60\n", "2024/movies.dat": b"10::Alpha (1995)::A|B\n"}
+    (tmp_path / "download.zip").write_bytes(sample_tables.zipped(members))
+    joined = loading.ingest_archives(spark, str(tmp_path), export_folder="2024").drop("archive_id")
+    assert_same_rows(joined, [(1, 10, 4.5, datetime(1970, 1, 1, 0, 1), "Alpha (1995)", "A|B")])
+
+
 def test_streamed_archives_are_listed_in_the_manifest(spark, any_dir, tmp_path):
     parsed = defaultdict(list)
     for archive_id, _, line in lines_of(any_dir, RATINGS_MEMBER):

@@ -72,4 +72,6 @@ def test_only_a_table_too_small_for_the_cores_is_dealt_out(spark):
 
     tiny, small = table(10), table(400_000)
     assert spread(tiny) is tiny
-    assert spread(small, reused=True).exceptAll(small).isEmpty() and spread(small).count() == 400_000
+    dealt = spread(small, reused=True)
+    assert dealt.count() == 400_000 and dealt.exceptAll(small).isEmpty()
+    assert len(dealt.inputFiles()) >= 4 or spark.sparkContext.defaultParallelism < 4
