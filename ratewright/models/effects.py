@@ -26,6 +26,12 @@ FOUR_EFFECTS = ("item_id", "user_id", "genre", "release_year")
 # The penalty of the final model.
 PENALTY = 3.75
 
+# A task's partial sums for a user or an item hold a number per variant. In a very large table few rows of a task
+# share an id, so for many variants those sums would be shuffled almost row for row, at many times a rating's size.
+# From both these sizes on, a fit shuffles the ratings instead.
+MANY_VARIANTS = 8
+MANY_ROWS = 200_000_000
+
 type Penalty = float | Mapping[str, float]
 
 
@@ -131,23 +137,29 @@ def _fit_first_term(
     return EffectModel(overall["mu"], overall["n"] or 0, (Term(key, table, effects),), penalties)
 
 
+def _has_bulky_sums(model: EffectModel) -> bool:
+    return len(model.penalties) >= MANY_VARIANTS and model.n_rows >= MANY_ROWS
+
+
 def _add_term(model: EffectModel, ratings: DataFrame, key: str) -> EffectModel:
     """Fit the next term in one pass over the ratings."""
     residuals = Residuals.around(ratings, model.mu, len(model.penalties)).less(model.terms)
+    if key in ID_KEYS and _has_bulky_sums(model):
+        residuals = residuals.gathered(key)
     term = residuals.fit(key, [penalty[key] for penalty in model.penalties])
     return replace(model, terms=(*model.terms, replace(term, table=materialize(term.table))))
 
 
 def _add_last_terms(model: EffectModel, ratings: DataFrame, keys: Sequence[str]) -> EffectModel:
-    """Fit all terms after the last id in one pass, from the mean residual of each combination of their values.
-
-    Only the user effects have to meet single ratings. The other effects are subtracted once per item.
-    """
-    user_terms = [term for term in model.terms if term.key == "user_id"]
-    item_terms = [term for term in model.terms if term.key != "user_id"]
-    item_columns = [key for key in (*(term.key for term in item_terms), *keys) if key in ratings.columns]
-    per_item = Residuals.around(ratings, model.mu, len(model.penalties)).less(user_terms).rolled_up(item_columns)
-    cells = per_item.less(item_terms).rolled_up(keys).stored()
+    """Fit all terms after the last id in one pass, from the mean residual of each combination of their values."""
+    residuals, terms = Residuals.around(ratings, model.mu, len(model.penalties)), model.terms
+    if not _has_bulky_sums(model):
+        # Only the user effects have to meet single ratings. The others can be subtracted once per item.
+        residuals = residuals.less([term for term in terms if term.key == "user_id"])
+        terms = [term for term in terms if term.key != "user_id"]
+        still_needed = [*(term.key for term in terms), *keys]
+        residuals = residuals.rolled_up([key for key in still_needed if key in ratings.columns])
+    cells = residuals.less(terms).rolled_up(keys).stored()
 
     added: list[Term] = []
     for key in keys:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from ratewright.functions.vectors import sql_double, vector
 from ratewright.operators.features import explode_genres
 from ratewright.operators.joins import lookup
+from ratewright.operators.salting import plan_salting
 from ratewright.sources.scratch import materialize
 
 # The keys that are never null and whose number of values grows with the ratings.
@@ -92,6 +93,11 @@ class Residuals:
         rows, means = self._shrunken_means(keys, [0.0] * len(self.means), "n", "residuals")
         return replace(self, rows=rows, weight="n", means=means)
 
+    def gathered(self, key: str) -> Self:
+        """The same residuals with each value's rows in one partition, and a hot value's in several."""
+        salted = plan_salting(self.origin, key).salt(self.rows)
+        return replace(self, rows=salted.repartition(key, "_salt").drop("_salt"))
+
     def stored(self) -> Self:
         """The same residuals, computed once for several uses."""
         table = materialize(self.rows)

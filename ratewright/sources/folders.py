@@ -7,7 +7,7 @@ class Folder:
     """The few file operations that the DataFrame API lacks, through Hadoop's ``FileSystem``."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.path = path.rstrip("/")
+        self.path = str(path).rstrip("/")
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._root = self._hadoop_path(self.path)
         self._files = self._root.getFileSystem(spark._jsc.hadoopConfiguration())

@@ -5,14 +5,14 @@ import math
 import numpy as np
 import pytest
 
-from ratewright.models import backtest
+from ratewright.models import backtest, effects
 from ratewright.models.effects import FOUR_EFFECTS, ITEM_AND_USER, PENALTY, fit_effects, fit_variants
 from ratewright.models.evaluation import error_ladder, variant_errors
 from ratewright.models.joint import fit_jointly
 from ratewright.models.recommend import recommend
 from ratewright.models.saved import effect_listing, load_model, refresh_model
 from ratewright.models.tuning import PENALTY_GRID, mark_best, penalty_grid
-from ratewright.plans import evaluation, evaluation_sql, fitting, fitting_sql, serving, serving_sql, tuning
+from ratewright.plans import evaluation, evaluation_sql, fitting, fitting_sql, serving, serving_sql, tuning, tuning_sql
 from ratewright.plans._shared import read_features, read_test
 from ratewright.sources.store import Store
 from ratewright.sources.tables import literal_table, read_ratings, read_table
@@ -88,6 +88,11 @@ def test_senseless_settings_are_refused(spark, odd_dir, keys, penalty):
         fit_effects(read_ratings(spark, odd_dir), keys, penalty)
 
 
+def test_the_plan_for_very_large_sweeps_gives_the_same_curve(spark, odd_dir, no_broadcasts, monkeypatch):
+    monkeypatch.setattr(effects, "MANY_ROWS", 1)
+    assert_matches_sql(tuning.lambda_sweep(spark, odd_dir), odd_dir, tuning_sql.LAMBDA_SWEEP_SQL)
+
+
 def test_a_grid_includes_its_end():
     assert penalty_grid(0, 0.3, 0.1) == pytest.approx((0, 0.1, 0.2, 0.3))
     assert (len(PENALTY_GRID), PENALTY_GRID[15], PENALTY_GRID[-1]) == (41, 3.75, 10)
