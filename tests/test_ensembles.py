@@ -117,6 +117,27 @@ def test_taste_vectors_improve_on_the_effects(spark, medium_dir, test_rows, eith
     assert root_mean_square(rows.rating - rows.prediction) < 0.95 * root_mean_square(rows.rating - rows.base_prediction)
 
 
+@pytest.fixture(scope="module")
+def hot_pair_dir(medium_dir, tmp_path_factory) -> str:
+    """The generated ratings with every third one moved to a single user and item."""
+    moved = "if(rating_id % 3 = 0, 2000000000, user_id), if(rating_id % 3 = 0, 1, item_id)"
+    tables = {
+        name: sql_rows(medium_dir, f"SELECT rating_id, {moved}, rating, rated_at FROM {name}")
+        for name in ("ratings", "probe_ratings")
+    }
+    return sample_tables.write(tmp_path_factory.mktemp("hot_pair"), **tables)
+
+
+def test_a_hot_pair_does_not_mislead_the_forest(spark, hot_pair_dir, base):
+    rows = ensembles.forest_fit(spark, hot_pair_dir).toPandas()
+    assert root_mean_square(rows.rating - rows.prediction) < root_mean_square(rows.rating - base.mu)
+
+
+def test_a_hot_pair_does_not_mislead_the_taste_vectors(spark, hot_pair_dir):
+    rows = ensembles.residual_factor_model(spark, hot_pair_dir).toPandas()
+    assert root_mean_square(rows.rating - rows.prediction) < 0.98 * root_mean_square(rows.rating - rows.base_prediction)
+
+
 def test_the_blend_is_the_least_squares_fit_on_the_test_ratings(spark, medium_dir, base, test_rows):
     rows = ensembles.blend_models(spark, medium_dir).toPandas()
     on_test = rows.source == "probe_ratings"
