@@ -4,7 +4,7 @@ import itertools
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratewright.functions.metrics import rmse
@@ -19,6 +19,8 @@ YEARS_PER_FIT = 40
 
 
 class _Year(NamedTuple):
+    """A calendar year with its own rows, and the number and the mean rating of all rows before it."""
+
     year: int
     train_rows: int
     year_rows: int
@@ -31,14 +33,9 @@ def backtest_by_year(ratings: DataFrame, penalty: float = PENALTY) -> DataFrame:
     The models of all years are fitted together, each in its own slot of an array, so no row is copied.
     """
     rows = ratings.where("rated_at IS NOT NULL").withColumn("year", F.year("rated_at"))
-    earlier = Window.orderBy("year").rowsBetween(Window.unboundedPreceding, -1)
-    calendar = rows.groupBy("year").agg(F.count("*").alias("n"), F.sum("rating").alias("total"))
-    train_rows = F.sum("n").over(earlier)
-    calendar = calendar.select("year", F.zeroifnull(train_rows), "n", F.sum("total").over(earlier) / train_rows)
-    years = [_Year(*row) for row in calendar.collect()]
-
+    years = _calendar(rows)
     scores = {}
-    for batch in itertools.batched((year for year in years if year.train_rows), YEARS_PER_FIT):
+    for batch in itertools.batched((each for each in years if each.train_rows), YEARS_PER_FIT):
         scores |= {year: score for year, *score in _score_years(rows, batch, penalty).collect()}
     return literal_table(
         ratings.sparkSession,
@@ -47,24 +44,34 @@ def backtest_by_year(ratings: DataFrame, penalty: float = PENALTY) -> DataFrame:
     )
 
 
-def _score_years(rows: DataFrame, years: Sequence[_Year], penalty: float) -> DataFrame:
-    def effects(joined: DataFrame, key: str, residuals: Sequence[str]) -> DataFrame:
-        """A key's effect for each year; null where it has no earlier rows."""
-        means = (
-            f"sum({residual}) FILTER (WHERE year < {each.year})"
-            f" / (count_if(year < {each.year}) + {sql_double(penalty)})"
-            for each, residual in zip(years, residuals, strict=True)
-        )
-        return materialize(joined.groupBy(key).agg(vector(means).alias(f"{key}_effects")))
+def _calendar(rows: DataFrame) -> list[_Year]:
+    years, earlier_rows, earlier_total = [], 0, 0.0
+    for year, n_rows, total in sorted(rows.groupBy("year").agg(F.count("*"), F.sum("rating")).collect()):
+        years.append(_Year(year, earlier_rows, n_rows, earlier_total / earlier_rows if earlier_rows else None))
+        earlier_rows, earlier_total = earlier_rows + n_rows, earlier_total + total
+    return years
+
 
+def _effects(rows: DataFrame, key: str, years: Sequence[_Year], residuals: Sequence[str], penalty: float) -> DataFrame:
+    """Each value's effect for each year, from that year's residuals; null where the value has no earlier rows."""
+    means = (
+        f"sum({residual}) FILTER (WHERE year < {each.year}) / (count_if(year < {each.year}) + {sql_double(penalty)})"
+        for each, residual in zip(years, residuals, strict=True)
+    )
+    return materialize(rows.groupBy(key).agg(vector(means).alias(f"{key}_effects")))
+
+
+def _score_years(rows: DataFrame, years: Sequence[_Year], penalty: float) -> DataFrame:
+    """The number of scored rows and their error, for those of the years that have any."""
     centred = [f"rating - {sql_double(each.mu)}" for each in years]
-    with_item = lookup(rows, effects(rows, "item_id", centred), "item_id", "inner")
+    with_item = lookup(rows, _effects(rows, "item_id", years, centred, penalty), "item_id", "inner")
     left = [f"{residual} - get(item_id_effects, {slot})" for slot, residual in enumerate(centred)]
-    users = effects(with_item, "user_id", left)
+    users = _effects(with_item, "user_id", years, left, penalty)
 
+    # A row takes its own year's item effect before the next join, so that it doesn't carry those of all years.
     slot = F.array_position(vector(str(each.year) for each in years), F.col("year")).cast("int") - 1
-    scored = with_item.withColumn("slot", slot).where("slot >= 0")
-    scored = scored.withColumn("base", pick((each.mu for each in years), "slot") + F.get("item_id_effects", "slot"))
+    before_user = pick((each.mu for each in years), "slot") + F.get("item_id_effects", "slot")
+    scored = with_item.withColumn("slot", slot).where("slot >= 0").withColumn("before_user", before_user)
     scored = lookup(scored, users, "user_id", "inner", origin=rows)
-    scored = scored.withColumn("prediction", F.expr("base + get(user_id_effects, slot)"))
+    scored = scored.withColumn("prediction", F.expr("before_user + get(user_id_effects, slot)"))
     return scored.where("prediction IS NOT NULL").groupBy("year").agg(F.count("*"), rmse())

@@ -2,14 +2,14 @@
 
 from ratewright.plans.common_sql import RELEASE_YEAR, USABLE_EVENTS, on_scale
 
-_JUDGED_LINES = r"""
+_CHECKED_LINES = r"""
 fields AS (
     SELECT *,
            row_number() OVER (PARTITION BY file_name ORDER BY line_id) AS line_no,
            list_transform(string_split(line, '::'), lambda field: trim(field, ' ')) AS f
     FROM rating_lines
 ),
-judged AS (
+checked AS (
     SELECT *,
            CASE WHEN trim(line, ' ') = '' THEN 'blank'
                 WHEN len(f) != 4 THEN 'field_count'
@@ -23,18 +23,18 @@ judged AS (
 )"""
 
 QUARANTINE_RATING_LINES_SQL = f"""
-WITH {_JUDGED_LINES}
-SELECT line_id, file_name, line_no, line, reason FROM judged WHERE reason IS NOT NULL
+WITH {_CHECKED_LINES}
+SELECT line_id, file_name, line_no, line, reason FROM checked WHERE reason IS NOT NULL
 """
 
 LOAD_RATING_FILES_SQL = f"""
-WITH {_JUDGED_LINES},
+WITH {_CHECKED_LINES},
 typed AS (
     SELECT file_name,
            reason,
            CASE WHEN reason IS NULL THEN f[3]::DOUBLE END AS rating,
            CASE WHEN reason IS NULL THEN make_timestamp(f[4]::BIGINT * 1000000) END AS rated_at
-    FROM judged
+    FROM checked
 )
 SELECT file_name, count(*) AS n_lines, count(rating) AS loaded, count(reason) AS rejected,
        avg(rating) AS mean_rating, min(rated_at) AS first_rated_at, max(rated_at) AS last_rated_at

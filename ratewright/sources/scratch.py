@@ -3,7 +3,9 @@
 A written table cuts lineage, outlives the loss of any executor, and has a size that a join can check.
 """
 
+import queue
 import tempfile
+import threading
 from functools import cache
 from uuid import uuid4
 
@@ -12,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from ratewright.sources.folders import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+OBSERVATION_WAIT_SECONDS = 5
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -47,6 +50,12 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 def materialize_with_totals(rows: DataFrame, /, **totals: Column) -> tuple[DataFrame, dict]:
     """Like :func:`materialize`, and evaluate the named aggregates over all rows in the same pass."""
-    observation = Observation()
-    table = materialize(rows.observe(observation, *(total.alias(name) for name, total in totals.items())))
-    return table, observation.get
+    named, observation = [total.alias(name) for name, total in totals.items()], Observation()
+    table = materialize(rows.observe(observation, *named))
+    # Observations come by way of Spark's event queue, which a large job can delay or make drop them.
+    arrived = queue.SimpleQueue()
+    threading.Thread(target=lambda: arrived.put(observation.get), daemon=True).start()
+    try:
+        return table, arrived.get(timeout=OBSERVATION_WAIT_SECONDS)
+    except queue.Empty:
+        return table, table.agg(*named).first().asDict()

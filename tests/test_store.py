@@ -1,12 +1,15 @@
 """Stored tables: atomic commits, upserts and scratch space."""
 
+import time
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
-from ratewright.sources import keyed
+from ratewright.sources import keyed, scratch
 from ratewright.sources.keyed import KeyedTable
-from ratewright.sources.scratch import materialize, scratch_path
+from ratewright.sources.scratch import materialize, materialize_with_totals, scratch_path
 from ratewright.sources.store import Store
 from ratewright.sources.tables import literal_table
 from tests.comparing import assert_same_rows
@@ -60,6 +63,13 @@ def test_scratch_tables_lie_in_the_shared_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in file for file in materialize(spark.range(3)).inputFiles())
 
 
+def test_totals_are_read_from_the_table_if_their_observation_is_late(spark, monkeypatch):
+    assert materialize_with_totals(spark.range(4), total=F.sum("id"))[1] == {"total": 6}
+    monkeypatch.setattr(scratch, "OBSERVATION_WAIT_SECONDS", 0.01)
+    monkeypatch.setattr(Observation, "get", property(lambda _: time.sleep(5)))
+    assert materialize_with_totals(spark.range(4), total=F.sum("id"))[1] == {"total": 6}
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_without_a_shared_folder_is_refused(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
