@@ -8,40 +8,41 @@ from ratewright.operators.ranking import with_position
 from ratewright.operators.sizing import measured
 from ratewright.operators.unions import union_all
 from ratewright.session import concurrently
-from ratewright.sources.archives import EXPORT_FOLDER, export_members, member_lines, member_reports, unpack
+from ratewright.sources.archives import EXPORT_FOLDER, export_members, lines_and_statuses, unpack
 from ratewright.sources.scratch import materialize
 from ratewright.sources.store import Commit, Store
 from ratewright.sources.text import MOVIE_COLUMNS, RATING_COLUMNS, parse_movie_lines, parse_rating_lines
 
 # These identify a row of the joined table: its rating line and its movie line.
 JOINED_ROW_IDS = ("archive_id", "line_no", "movie_archive_id", "movie_line_no")
+_PLACED_LINE = ("archive_id", "member", "line_no", "line")
 
 
 def load_archives(commit: Commit, archives: DataFrame, export_folder: str = EXPORT_FOLDER) -> DataFrame:
-    """Unpack the archives once, and write ``movies``, ``joined_ratings`` and ``quarantine``.
+    """Unpack and parse the archives once, and write ``movies``, ``joined_ratings`` and ``quarantine``.
 
     A rating gives a row for each movie line with its item, from whichever archive, or one with null title and
     genres. The quarantine holds unreadable members and bad lines. Returns the joined ratings as read back.
     """
-    ratings_member, movies_member = export_members(export_folder)
-    unpacked = materialize(unpack(archives, [ratings_member, movies_member]))
-    lines = member_lines(unpacked)
-    rating_lines = parse_rating_lines(lines.where(F.col("member") == ratings_member))
-    movie_lines = parse_movie_lines(lines.where(F.col("member") == movies_member))
+    members = export_members(export_folder)
+    is_rating_line, is_movie_line = ((F.col("member") == member) & F.isnull("status") for member in members)
+    is_good_rating = is_rating_line & F.isnull("reason")
+    parsed = parse_rating_lines(lines_and_statuses(unpack(archives, members)))
+    # Nearly all lines are good ratings, whose text is no longer needed.
+    parsed = materialize(parsed.withColumn("line", F.when(~is_good_rating, F.col("line"))))
+    movie_lines = parse_movie_lines(parsed.where(is_movie_line).select(*_PLACED_LINE))
 
     def write_joined() -> DataFrame:
         places = ["archive_id AS movie_archive_id", "line_no AS movie_line_no"]
         movies = commit.write("movies", movie_lines.where("item_id IS NOT NULL").selectExpr(*MOVIE_COLUMNS, *places))
-        ratings = rating_lines.where("reason IS NULL").select("archive_id", "line_no", *RATING_COLUMNS)
+        ratings = parsed.where(is_good_rating).select("archive_id", "line_no", *RATING_COLUMNS)
         return commit.write("joined_ratings", lookup(ratings, movies, "item_id", unique=False))
 
     def write_quarantine() -> DataFrame:
-        columns = ["archive_id", "member", "line_no", "line"]
-        unreadable = member_reports(unpacked).where("status NOT IN ('ok', 'empty')")
         bad_input = union_all(
-            rating_lines.where("reason IS NOT NULL").select(*columns, "reason"),
-            movie_lines.where("item_id IS NULL").selectExpr(*columns, "'item_id' AS reason"),
-            unreadable.selectExpr("archive_id", "member", "status AS reason"),
+            parsed.where(is_rating_line & ~is_good_rating).select(*_PLACED_LINE, "reason"),
+            movie_lines.where("item_id IS NULL").selectExpr(*_PLACED_LINE, "'item_id' AS reason"),
+            parsed.where("status NOT IN ('ok', 'empty')").selectExpr(*_PLACED_LINE, "status AS reason"),
         )
         return commit.write("quarantine", bad_input)
 

@@ -60,7 +60,12 @@ def member_reports(unpacked: DataFrame) -> DataFrame:
     return unpacked.where("status IS NOT NULL").select("archive_id", "member", "status", "n_bytes", "n_lines")
 
 
+def lines_and_statuses(unpacked: DataFrame) -> DataFrame:
+    """A row for every line of the intact members, and for every member one that has only its ``status``."""
+    lines = unpacked.selectExpr("*", r"posexplode_outer(split(text, '\n')) AS (offset, line)")
+    return lines.selectExpr("archive_id", "member", "status", "first_line_no + offset AS line_no", "line")
+
+
 def member_lines(unpacked: DataFrame) -> DataFrame:
     """Every ``line`` of the intact members, with its ``line_no`` from 1."""
-    lines = unpacked.selectExpr("*", r"posexplode(split(text, '\n')) AS (offset, line)")
-    return lines.selectExpr("archive_id", "member", "first_line_no + offset AS line_no", "line")
+    return lines_and_statuses(unpacked).where("status IS NULL").drop("status")
