@@ -1,6 +1,5 @@
 """The item and user model as it would have been used: trained on the past, scored on the year after."""
 
-import itertools
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -35,7 +34,9 @@ def backtest_by_year(ratings: DataFrame, penalty: float = PENALTY) -> DataFrame:
     rows = ratings.where("rated_at IS NOT NULL").withColumn("year", F.year("rated_at"))
     years = _calendar(rows)
     scores = {}
-    for batch in itertools.batched((each for each in years if each.train_rows), YEARS_PER_FIT):
+    # The first year has nothing to train on.
+    for start in range(1, len(years), YEARS_PER_FIT):
+        batch = years[start : start + YEARS_PER_FIT]
         scores |= {year: score for year, *score in _score_years(rows, batch, penalty).collect()}
     return literal_table(
         ratings.sparkSession,

@@ -32,7 +32,7 @@ PENALTY = 3.75
 MANY_VARIANTS = 8
 MANY_ROWS = 200_000_000
 
-type Penalty = float | Mapping[str, float]
+Penalty = float | Mapping[str, float]
 
 
 @dataclass(frozen=True)

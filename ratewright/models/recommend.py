@@ -58,6 +58,7 @@ def _first_gaps(users: DataFrame, rated: DataFrame, k: int) -> DataFrame:
     these are looked at, and only a user's first ``k`` blocks with a gap ever meet in one task.
     """
     reach = math.ceil(k / _BLOCK)
+    # A rated item sets its bit in its own block, and brings the next ``reach`` blocks into play.
     marks = rated.selectExpr("*", f"explode(sequence(0, {reach})) AS ahead").selectExpr(
         "user_id",
         "user_effect",
@@ -68,6 +69,7 @@ def _first_gaps(users: DataFrame, rated: DataFrame, k: int) -> DataFrame:
     blocks = union_all(marks, starts).groupBy("user_id", "block")
     blocks = blocks.agg(F.expr("~bit_or(bit) AS free"), F.expr("max(user_effect) AS user_effect"))
 
+    # ``found`` counts a user's gaps in earlier blocks; shifting ``free`` up leaves those as far as the offset.
     in_order = Window.partitionBy("user_id").orderBy("block")
     open_blocks = first_rows(blocks.where("free != 0"), ["block"], k, by=["user_id"]).drop("place")
     open_blocks = open_blocks.withColumn("found", F.sum(F.bit_count("free")).over(in_order) - F.bit_count("free"))

@@ -47,8 +47,10 @@ def forest_fit(
 ) -> DataFrame:
     """Fit a forest on the two ids of all ratings, save it, and predict the scorable test ratings from the copy."""
     train, store = read_ratings(spark, data_dir), Store(spark, output)
-    save_forest(store, fit_forest(train, settings=ForestSettings(trees=trees, max_depth=max_depth, seed=seed)))
-    return load_forest(store).predict(KnownKeys.of(train).keep(_test_ratings(spark, data_dir)))
+    settings = ForestSettings(trees=trees, max_depth=max_depth, seed=seed)
+    forest, known = concurrently(spark, lambda: fit_forest(train, ID_FEATURES, settings), lambda: KnownKeys.of(train))
+    save_forest(store, forest)
+    return load_forest(store).predict(known.keep(_test_ratings(spark, data_dir)))
 
 
 def forest_predict_rmse(spark: SparkSession, data_dir: str, *, depths: Sequence[int] = (2, 4, 8)) -> DataFrame:

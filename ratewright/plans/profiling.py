@@ -1,6 +1,6 @@
 """Jobs that describe the input tables and check them before any model is fitted."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ratewright.functions.ratings import is_missing
@@ -73,11 +73,12 @@ def missing_values(spark: SparkSession, data_dir: str, *, output: str | None = N
     ratings = read_table(spark, data_dir, "ratings")
     movies = read_table(spark, data_dir, "movies")
 
-    def flags(table: DataFrame, *names: str) -> list:
+    def flags(table: DataFrame, *names: str) -> list[Column]:
         return [is_missing(table.schema[name]).alias(f"{name}_missing") for name in names]
 
     cells = ratings.select("rating_id", "item_id", *flags(ratings, "rating", "rated_at"))
     cells = lookup(cells, movies.select("item_id", *flags(movies, "title", "genres")), "item_id")
+    # An item that the catalogue lacks has neither title nor genres.
     cells = cells.drop("item_id").fillna(True)
     cells = cells.withColumn("n_missing", F.expr(" + ".join(f"int({flag})" for flag in cells.columns[1:])))
     with Store(spark, output).commit("missing_values") as commit:

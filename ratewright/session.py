@@ -2,10 +2,13 @@
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+T = TypeVar("T")
+
 # No job's result depends on these settings; any session will do.
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -29,7 +32,7 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
-def concurrently[T](spark: SparkSession, *tasks: Callable[[], T]) -> list[T]:
+def concurrently(spark: SparkSession, *tasks: Callable[[], T]) -> list[T]:
     """Run independent chains of Spark jobs side by side and return their results in order."""
     with ThreadPoolExecutor(len(tasks)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(task)) for task in tasks]

@@ -8,6 +8,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from ratewright.functions.ratings import on_scale
+from ratewright.sources.folders import Folder
 
 RATING_SCHEMA = "user_id bigint, item_id bigint, rating double, rated_at timestamp_ntz"
 MOVIE_SCHEMA = "item_id bigint, title string, genres string"
@@ -42,6 +43,8 @@ def read_ratings(spark: SparkSession, data_dir: str, name: str = "ratings") -> D
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table as a stream of its files."""
+    if not Folder(spark, data_dir).has_any(f"{name}.parquet"):
+        raise FileNotFoundError(f"{data_dir}/{name}.parquet")
     batch_bytes = MICRO_BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes)
     # A file stream accepts a single file only through a pattern; the braces make one that fits just this name.

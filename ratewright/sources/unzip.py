@@ -90,5 +90,5 @@ def unzip(
         for archive_id, content in zip(batch["archive_id"], batch["content"], strict=True)
         for row in _rows(archive_id.as_py(), content.as_py(), members, with_text)
     )
-    for chunk in itertools.batched(rows, BLOCKS_PER_BATCH):
-        yield pa.RecordBatch.from_pylist(list(chunk), SCHEMA)
+    while chunk := list(itertools.islice(rows, BLOCKS_PER_BATCH)):
+        yield pa.RecordBatch.from_pylist(chunk, SCHEMA)

@@ -54,3 +54,8 @@ def test_events_count_once(spark, odd_dir, tmp_path, job, streamed, sql):
 def test_archives_count_once(spark, odd_dir, tmp_path):
     manifest = run_with_mishaps(spark, ingest.stream_archive_ingest, "rating_archives", tmp_path)
     assert_same_rows(manifest, ingest.stream_archive_ingest(spark, odd_dir))
+
+
+def test_a_missing_feed_is_an_error_and_not_an_empty_stream(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="rating_feed"):
+        aggregates.stream_item_effects(spark, str(tmp_path))
