@@ -29,7 +29,8 @@ def _quantile_sketch(value: str) -> str:
 
 
 def _quantile(sketches: str, probability: float) -> str:
-    return f"kll_sketch_get_quantile_double(kll_merge_agg_double({sketches}), {probability}D)"
+    # Unless the size is repeated here, an empty partition brings the merged sketch down to the default size.
+    return f"kll_sketch_get_quantile_double(kll_merge_agg_double({sketches}, {KLL_SIZE}), {probability}D)"
 
 
 def estimate_distinct(rows: DataFrame, by: Sequence[str], counted: Mapping[str, str]) -> DataFrame:
@@ -69,8 +70,9 @@ def estimate_heavy_keys(rows: DataFrame, key: str, k: int) -> DataFrame:
     error, so where fewer than ``k`` do, all keys are counted exactly instead.
     """
     parts = _in_parts(rows, [], f"approx_top_k_accumulate({key}, {TRACKED_KEYS}) AS sketch")
-    merged = parts.selectExpr(f"approx_top_k_combine(sketch, {TRACKED_KEYS}) AS sketch")
-    found = [] if rows.isEmpty() else merged.selectExpr(f"inline(approx_top_k_estimate(sketch, {k}))").collect()
+    # Without a grouping key, Spark 4.1 fails to combine these sketches as soon as one partition is empty.
+    merged = parts.groupBy(F.lit("all")).agg(F.expr(f"approx_top_k_combine(sketch, {TRACKED_KEYS}) AS sketch"))
+    found = merged.selectExpr(f"inline(approx_top_k_estimate(sketch, {k}))").collect()
     if len(found) == k:
         counts = literal_table(rows.sparkSession, found, "key_id bigint, est_rows bigint")
     else:

@@ -8,12 +8,15 @@ import pytest
 from ratewright.models.effects import ITEM_AND_USER, PENALTY
 from ratewright.operators.local_fit import student_limit
 from ratewright.operators.loess import smooth
-from ratewright.operators.sketches import estimate_distinct, estimate_heavy_keys
+from ratewright.operators.sketches import estimate_distinct, estimate_heavy_keys, estimate_profile
 from ratewright.plans import evaluation, exploration, profiling
 from ratewright.plans.common_sql import id_effects, joined, on_scale, per_genre
 from tests.brute_force import Effects, rating_frame
 from tests.comparing import assert_same_rows, sql_rows
 
+# Sketches have to be merged across many partitions, empty ones among them.
+pytestmark = pytest.mark.usefixtures("no_coalescing")
+
 
 def assert_near_quantile(estimate: float, values, probability: float, slack: float) -> None:
     values = np.array(values)
@@ -58,6 +61,11 @@ def test_approximate_quartiles(spark, request, tables):
             assert_near_quantile(estimate, values, probability, 0.001)
 
 
+def test_quartiles_of_many_merged_sketches(spark):
+    row = estimate_profile(spark.range(2_000_000, numPartitions=3)).first()
+    assert (row.q1, row.median, row.q3) == pytest.approx((500_000, 1_000_000, 1_500_000), abs=1000)
+
+
 def test_heavy_users_and_items(spark, any_dir):
     found = profiling.approx_heavy_keys(spark, any_dir).collect()
     for term in ("user", "item"):
