@@ -5,7 +5,8 @@ import importlib
 import inspect
 import pkgutil
 import typing
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -15,13 +16,17 @@ from ratewright.sources.store import Store
 
 
 def find_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """All jobs by name: the public batch and streaming functions that start with a session and a folder."""
-    modules = (
+    """All batch and streaming jobs on ratings, by name."""
+    return jobs_of(
         importlib.import_module(f"{package.__name__}.{found.name}")
         for package in (plans, streaming)
         for found in pkgutil.iter_modules(package.__path__)
         if not found.name.startswith("_")
     )
+
+
+def jobs_of(modules: Iterable[ModuleType]) -> dict[str, Callable[..., DataFrame]]:
+    """The modules' jobs by name: their public functions that start with a session and a folder."""
     return {
         name: function
         for module in modules
@@ -64,9 +69,9 @@ def _parser(jobs: dict[str, Callable]) -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: dict[str, Callable[..., DataFrame]] | None = None) -> None:
     """Run one job. With ``--output``, a job that stores no tables itself has its result stored under its name."""
-    jobs = find_jobs()
+    jobs = jobs or find_jobs()
     given = _parser(jobs).parse_args(arguments)
     job, spark = jobs[given.job], build_session()
     result = job(spark, given.data_dir, **{option: getattr(given, option) for option in _options(job)})

@@ -1,10 +1,12 @@
 """Joins of a large, skewed table with a table that has one row, or a few, for each key."""
 
+from collections.abc import Sequence
 from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ratewright.functions.draws import id_columns
 from ratewright.operators.salting import Salting, plan_salting
 from ratewright.operators.sizing import fits_broadcast, fits_hash_join, measured, shuffle_partitions
 
@@ -18,6 +20,8 @@ def lookup(
     null_safe: bool = False,
     unique: bool = True,
     origin: DataFrame | None = None,
+    count: str | None = None,
+    identity: Sequence[str] = (),
 ) -> DataFrame:
     """Join ``rows`` with ``table`` on ``key`` without sending all rows of a hot key to one task.
 
@@ -30,13 +34,15 @@ def lookup(
     :param unique: false if the table may have many rows for a key, and so must not be hashed.
     :param origin: where to look for hot keys in place of ``rows``: the start of a chain of joins, so that looking
         doesn't run the chain, or for a stream the part of it that has already landed.
+    :param count: a column of ``table`` that tells how many of ``rows`` have each key, which spares the search.
+    :param identity: what tells apart rows with the same key, as for :meth:`Salting.salt`.
     """
     if fits_broadcast(table):
         return _join(rows, F.broadcast(table), key, how, null_safe)
     hashed = unique and fits_hash_join(table)
-    searched = origin if origin is not None and key in origin.columns else rows
-    if not searched.isStreaming and (salting := plan_salting(searched, key)).pieces:
-        rows, table = salting.salt(rows), salting.copy(table)
+    searched = table if count else origin if origin is not None and key in origin.columns else rows
+    if not searched.isStreaming and (salting := plan_salting(searched, key, count)).pieces:
+        rows, table = salting.salt(rows, identity), salting.copy(table)
     return _join(rows, table.hint("shuffle_hash") if hashed else table, key, how, null_safe)
 
 
@@ -86,5 +92,5 @@ def rows_missing_from(rows: DataFrame, other: DataFrame) -> DataFrame:
     similar = lookup(other.selectExpr("*", f"xxhash64({shared}) AS _hash"), hashes, "_hash", "left_semi")
     held = measured(similar.selectExpr(f"{shared} AS _shared").distinct())
     # Exact copies have the same ids, so the input split is all that a salt can tell them apart by.
-    keyed = rows.selectExpr("*", f"{shared} AS _shared", "bigint(spark_partition_id()) AS _split")
-    return lookup(keyed, held, "_shared", "left_anti").select(*rows.columns)
+    keyed, identity = rows.selectExpr("*", f"{shared} AS _shared"), [*id_columns(rows), "spark_partition_id()"]
+    return lookup(keyed, held, "_shared", "left_anti", identity=identity).select(*rows.columns)

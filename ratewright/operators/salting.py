@@ -1,6 +1,7 @@
 """Finding the keys that would overload a shuffle partition, and spreading their rows over several."""
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -26,32 +27,44 @@ class Salting:
     key_type: str
     pieces: dict[int, int]
 
-    def salt(self, rows: DataFrame) -> DataFrame:
-        """Add ``_salt``, the row's piece. It follows from the row's ids, so a retried task chooses the same."""
-        row_hash = f"xxhash64({', '.join([self.key, *id_columns(rows)])})"
-        return rows.selectExpr("*", f"int(pmod({row_hash}, {self._pieces_of(self.key)})) AS _salt")
+    def salt(self, rows: DataFrame, identity: Sequence[str] = ()) -> DataFrame:
+        """Add ``_salt``, the row's piece. It follows from what the row is, so a retried task chooses the same.
+
+        ``identity`` is SQL for what tells the rows of one key apart. It defaults to their other ids or, if they
+        have none, to the input split that they come from.
+        """
+        identity = identity or [name for name in id_columns(rows) if name != self.key] or ["spark_partition_id()"]
+        row_hash = f"xxhash64({', '.join([self.key, *identity])})"
+        return rows.selectExpr("*", f"int(pmod({row_hash}, {self._pieces()})) AS _salt")
 
     def copy(self, table: DataFrame) -> DataFrame:
         """Repeat each row for every piece of its key, numbered in ``_copy``."""
-        # Equal values of different types hash differently.
-        pieces = self._pieces_of(f"CAST({self.key} AS {self.key_type})")
-        return table.selectExpr("*", f"explode(sequence(0, {pieces} - 1)) AS _copy")
+        return table.selectExpr("*", f"explode(sequence(0, {self._pieces()} - 1)) AS _copy")
 
-    def _pieces_of(self, value: str) -> str:
+    def _pieces(self) -> str:
         if not self.pieces:
             return "1"
-        hashes = ", ".join(f"{key_hash}L" for key_hash in self.pieces)
-        entries = ", ".join(f"{key_hash}L, {count}" for key_hash, count in self.pieces.items())
-        return f"if(xxhash64({value}) IN ({hashes}), map({entries})[xxhash64({value})], 1)"
+        # Equal values of different types hash differently.
+        key_hash = f"xxhash64(CAST({self.key} AS {self.key_type}))"
+        hashes = ", ".join(f"{hot}L" for hot in self.pieces)
+        entries = ", ".join(f"{hot}L, {count}" for hot, count in self.pieces.items())
+        return f"if({key_hash} IN ({hashes}), map({entries})[{key_hash}], 1)"
 
 
 @lru_cache(maxsize=64)
-def plan_salting(rows: DataFrame, key: str) -> Salting:
-    """Find the hot values of a key. The answer is remembered, since most tables are joined more than once."""
-    sample = rows.select(F.xxhash64(key).alias("hash")).sample(HOT_KEY_SAMPLE, seed=0)
-    counts = dict(sample.rollup("hash").count().orderBy(F.desc("count")).take(MOST_HOT_KEYS + 1))
+def plan_salting(rows: DataFrame, key: str, count: str | None = None) -> Salting:
+    """Find the hot values of a key. The answer is remembered, since most tables are joined more than once.
+
+    If the keys have been counted already, pass that table and name its ``count`` column: no sample is needed then.
+    """
+    key_hash = F.xxhash64(key).alias("hash")
+    if count is None:
+        weighted = rows.select(key_hash, F.lit(1).alias("n")).sample(HOT_KEY_SAMPLE, seed=0)
+    else:
+        weighted = rows.select(key_hash, F.col(count).alias("n")).where("n > 0")
+    totals = weighted.rollup("hash").agg(F.sum("n").alias("n"))
+    counts = dict(totals.orderBy(F.desc("n"), "hash").take(MOST_HOT_KEYS + 1))
     total = counts.pop(None, 0)
     all_pieces = PIECES_PER_PARTITION * shuffle_partitions(rows)
-    pieces = {key_hash: math.ceil(all_pieces * count / total) for key_hash, count in counts.items()}
-    hot = {key_hash: count for key_hash, count in pieces.items() if count > 1}
-    return Salting(key, rows.schema[key].dataType.simpleString(), hot)
+    pieces = {hot: math.ceil(all_pieces * n / total) for hot, n in counts.items()}
+    return Salting(key, rows.schema[key].dataType.simpleString(), {hot: n for hot, n in pieces.items() if n > 1})

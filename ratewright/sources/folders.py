@@ -1,5 +1,7 @@
 """A folder on any file system that Spark can write to."""
 
+from uuid import uuid4
+
 from pyspark.sql import SparkSession
 
 
@@ -46,9 +48,25 @@ class Folder:
         if not self._files.rename(unfinished, self._child(name)):
             raise OSError(f"could not create {self.path}/{name}")
 
-    def create_temporary(self) -> None:
-        """Create the folder, which must be new, and have it removed when the application ends."""
+
+class TemporaryFolder(Folder):
+    """A new folder of a random name within ``parent``. It is removed when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, f"{parent.rstrip('/')}/ratewright-{uuid4().hex}")
         if self._files.exists(self._root):
             raise FileExistsError(self.path)
         self._files.mkdirs(self._root)
         self._files.deleteOnExit(self._root)
+        self._handed_out: set[str] = set()
+
+    def new_path(self) -> str:
+        """An unused path within the folder."""
+        path = f"{self.path}/{uuid4().hex}"
+        self._handed_out.add(path)
+        return path
+
+    def remove(self, path: str) -> None:
+        """Remove what was written to a path from :meth:`new_path`. Any other path raises a ``KeyError``."""
+        self._handed_out.remove(path)
+        self._files.delete(self._hadoop_path(path), True)

@@ -3,49 +3,45 @@
 A written table cuts lineage, outlives the loss of any executor, and has a size that a join can check.
 """
 
-import queue
 import tempfile
-import threading
+import time
 from functools import cache
-from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from ratewright.sources.folders import Folder
+from ratewright.sources.folders import TemporaryFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 OBSERVATION_WAIT_SECONDS = 5
+_POLL_SECONDS = 0.002
 
+_written: WeakKeyDictionary[DataFrame, tuple[TemporaryFolder, str]] = WeakKeyDictionary()
+_folder_within = cache(TemporaryFolder)
 
-def _shared_folder(spark: SparkSession) -> str:
+
+def _own_folder(spark: SparkSession) -> TemporaryFolder:
     context = spark.sparkContext
-    configured = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
-    if configured:
-        return configured
-    if context.master.partition("[")[0] != "local":
+    shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    if not shared and context.master.partition("[")[0] != "local":
         raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="ratewright-"))
-    return context.getCheckpointDir()
-
-
-@cache
-def _own_folder(spark: SparkSession, shared_folder: str) -> str:
-    folder = Folder(spark, f"{shared_folder.rstrip('/')}/ratewright-{uuid4().hex}")
-    folder.create_temporary()
-    return folder.path
+    return _folder_within(spark, shared or tempfile.gettempdir())
 
 
 def scratch_path(spark: SparkSession) -> str:
     """An unused path that all executors can reach. What is written there lasts until the application ends."""
-    return f"{_own_folder(spark, _shared_folder(spark))}/{uuid4().hex}"
+    return _own_folder(spark).new_path()
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a scratch table and return that table."""
     spark = rows.sparkSession
-    path = scratch_path(spark)
+    folder = _own_folder(spark)
+    path = folder.new_path()
     rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    table = spark.read.schema(rows.schema).parquet(path)
+    _written[table] = folder, path
+    return table
 
 
 def materialize_with_totals(rows: DataFrame, /, **totals: Column) -> tuple[DataFrame, dict]:
@@ -53,9 +49,17 @@ def materialize_with_totals(rows: DataFrame, /, **totals: Column) -> tuple[DataF
     named, observation = [total.alias(name) for name, total in totals.items()], Observation()
     table = materialize(rows.observe(observation, *named))
     # Observations come by way of Spark's event queue, which a large job can delay or make drop them.
-    arrived = queue.SimpleQueue()
-    threading.Thread(target=lambda: arrived.put(observation.get), daemon=True).start()
-    try:
-        return table, arrived.get(timeout=OBSERVATION_WAIT_SECONDS)
-    except queue.Empty:
-        return table, table.agg(*named).first().asDict()
+    arrival, deadline = observation._jo.future(), time.monotonic() + OBSERVATION_WAIT_SECONDS
+    while not arrival.isCompleted():
+        if time.monotonic() > deadline:
+            return table, table.agg(*named).first().asDict()
+        time.sleep(_POLL_SECONDS)
+    return table, observation.get
+
+
+def release(*tables: DataFrame) -> None:
+    """Free the space of scratch tables that nothing will read again. Any other table is left alone."""
+    for table in tables:
+        if table in _written:
+            folder, path = _written.pop(table)
+            folder.remove(path)

@@ -1,15 +1,16 @@
 """Stored tables: atomic commits, upserts and scratch space."""
 
-import time
+import threading
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
-from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from ratewright.sources import keyed, scratch
 from ratewright.sources.keyed import KeyedTable
-from ratewright.sources.scratch import materialize, materialize_with_totals, scratch_path
+from ratewright.sources.scratch import materialize, materialize_with_totals, release, scratch_path
 from ratewright.sources.store import Store
 from ratewright.sources.tables import literal_table
 from tests.comparing import assert_same_rows
@@ -65,9 +66,24 @@ def test_scratch_tables_lie_in_the_shared_folder(spark):
 
 def test_totals_are_read_from_the_table_if_their_observation_is_late(spark, monkeypatch):
     assert materialize_with_totals(spark.range(4), total=F.sum("id"))[1] == {"total": 6}
+    observe = type(spark.range(0)).observe
+
+    def observe_a_plan_that_never_runs(rows, *arguments):
+        observe(rows, *arguments)
+        return rows
+
     monkeypatch.setattr(scratch, "OBSERVATION_WAIT_SECONDS", 0.01)
-    monkeypatch.setattr(Observation, "get", property(lambda _: time.sleep(5)))
+    monkeypatch.setattr(type(spark.range(0)), "observe", observe_a_plan_that_never_runs)
+    threads = threading.active_count()
     assert materialize_with_totals(spark.range(4), total=F.sum("id"))[1] == {"total": 6}
+    assert threading.active_count() <= threads
+
+
+def test_only_scratch_tables_can_be_released(spark, tmp_path):
+    temporary, stored = materialize(spark.range(3)), Store(spark, str(tmp_path)).publish("numbers", spark.range(3))
+    release(temporary, stored, temporary)
+    assert not any(Path(urlparse(file).path).exists() for file in temporary.inputFiles())
+    assert stored.count() == 3
 
 
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
