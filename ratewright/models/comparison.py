@@ -11,13 +11,12 @@ from ratewright.functions.metrics import rmse
 from ratewright.functions.vectors import sql_double
 from ratewright.models.effects import FOUR_EFFECTS, PENALTY, EffectModel, fit_variants
 from ratewright.models.evaluation import errors, ladder_predictions, variant_errors, variant_predictions
-from ratewright.models.forest import ID_FEATURES, ForestSettings, bin_ratings, grow_forest
+from ratewright.models.forest import ID_FEATURES, ForestSettings, fit_forest
 from ratewright.models.tuning import PENALTY_GRID
 from ratewright.operators.sampling import sample_rows
 from ratewright.operators.splits import train_test_split
-from ratewright.operators.unions import side_by_side
 from ratewright.session import concurrently
-from ratewright.sources.scratch import materialize
+from ratewright.sources.scratch import materialize_with_totals
 from ratewright.sources.store import Commit
 from ratewright.sources.tables import literal_table
 
@@ -103,20 +102,23 @@ def study_forest(
     """Sample the per-genre rows of ``n_ratings`` ratings, split the sample, and score a forest on the two ids.
 
     ``row_ids`` identify a row. The sample is written as ``forest_sample``, with its split and test predictions.
+    If no tree has a split, the two ids count as equally important.
     """
     narrow = rows.select(*row_ids, *ID_FEATURES, "rating")
     sample = sample_rows(narrow, sample_size, fast_draw(settings.seed, "sample", *row_ids), population=n_ratings)
-    sample = materialize(train_test_split(sample, fast_draw(settings.seed, "sample test", *row_ids)))
+    sample, totals = materialize_with_totals(
+        train_test_split(sample, fast_draw(settings.seed, "sample test", *row_ids)),
+        sizes=F.array(F.count("*"), *(F.count_if(F.col("split") == part) for part in _SAMPLE_PARTS)),
+        mean=F.expr("avg(if(split = 'train', rating, NULL))"),
+    )
 
-    binned = bin_ratings(sample.where("split = 'train'"), ID_FEATURES, settings)
-    forest = grow_forest(binned, settings)
+    forest = fit_forest(sample.where("split = 'train'"), ID_FEATURES, settings, row_ids)
     predicted = forest.predict(sample).withColumn("prediction", F.expr("if(split = 'test', prediction, NULL)"))
     stored = commit.write("forest_sample", predicted)
 
-    sizes = stored.selectExpr("count(*) AS n", *(f"count_if(split = '{part}') AS {part}" for part in _SAMPLE_PARTS))
-    test = stored.where("split = 'test'")
-    test_errors = test.agg(rmse(sql_double(binned.mean_rating)).alias("baseline"), rmse().alias("forest"))
-    return ForestStudy(*side_by_side(sizes, test_errors).first(), *forest.importances().values())
+    test_errors = stored.where("split = 'test'").agg(rmse(sql_double(totals["mean"])), rmse()).first()
+    shares = (1 / len(ID_FEATURES) if share is None else share for share in forest.importances().values())
+    return ForestStudy(*totals["sizes"], *test_errors, *shares)
 
 
 def results_table(spark: SparkSession, scores: list[Score]) -> DataFrame:

@@ -1,16 +1,18 @@
 """Exact nearest neighbours by forest proximity: the share of trees in which two rows reach the same leaf.
 
 Rows with equal leaves are each other's neighbours, which settles all but the loners without comparing anything.
-The forest's bins limit the number of distinct leaf lists, and so of loners, however many rows there are.
+For a loner, the trees are dealt into blocks. A row that differs from it in fewer trees than there are blocks must
+agree with it throughout some block, and few rows do. Only the loners without so close a neighbour, which lie where
+rows are sparse, go on to more and smaller blocks.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratewright.operators.joins import lookup
 from ratewright.operators.sizing import measured
 from ratewright.operators.unions import union_all
-from ratewright.sources.scratch import materialize
+from ratewright.sources.scratch import materialize, materialize_with_totals, release
 
 
 def nearest_neighbours(rows: DataFrame, row_id: str) -> DataFrame:
@@ -32,30 +34,43 @@ def nearest_neighbours(rows: DataFrame, row_id: str) -> DataFrame:
     )
 
 
-def _shared(other_nodes: Column) -> Column:
-    return F.array_size(F.array_intersect("nodes", other_nodes))
-
-
 def _closest_groups(groups: DataFrame) -> DataFrame:
-    """For each group of one row, the group that shares the most leaves with it.
-
-    If some group is known to share s of t leaves, any that does as well must be in one of any t - s + 1 of them.
-    The groups next to it in sorted order give a high s, so only a loner's few smallest leaves are searched.
-    """
+    """For each group of one row, the group that shares the most leaves with it."""
     groups = groups.selectExpr(
         "group_id", "size", "transform(leaves, (leaf, tree) -> shiftleft(bigint(tree), 32) + leaf) AS nodes"
     )
-    members = groups.selectExpr("explode(nodes) AS node", "group_id AS other_id", "nodes AS other_nodes")
-    crowds = members.groupBy("node").agg(F.count("*").alias("crowd"))
-
-    alike = Window.partitionBy(F.col("nodes")[0]).orderBy("nodes")
-    beside = (_shared(step("nodes").over(alike)) for step in (F.lag, F.lead))
-    loners = groups.withColumn("at_least", F.greatest(F.lit(1), *beside)).where("size = 1")
-    smallest_first = F.row_number().over(Window.partitionBy("group_id").orderBy("crowd", "node"))
-    searched = loners.withColumn("node", F.explode("nodes")).join(crowds, "node")
-    searched = searched.withColumn("place", smallest_first).where("place <= size(nodes) - at_least + 1")
-
-    met = searched.join(members, "node").where("other_id != group_id")
-    met = met.select("group_id", "other_id", (_shared(F.col("other_nodes")) / F.size("nodes")).alias("share"))
-    best = met.groupBy("group_id").agg(F.expr("min(struct(-share, other_id, share)) AS best"))
-    return best.select("group_id", "best.other_id", "best.share")
+    n_trees = max((len(group["nodes"]) for group in groups.take(1)), default=1)
+    loners = groups.where("size = 1").selectExpr("group_id", "nodes", "0 AS shared")
+    settled, n_blocks = [], min(2, n_trees)
+    while True:
+        is_settled = F.expr(f"shared > {n_trees - n_blocks}")
+        found, totals = _search_blocks(loners, groups, n_blocks, open=F.count_if(~is_settled))
+        settled.append(found.where(is_settled).selectExpr("group_id", "other_id", f"shared / {n_trees} AS share"))
+        if n_blocks == n_trees or not totals["open"]:
+            return union_all(*settled)
+        loners = found.where(~is_settled).drop("other_id")
+        n_blocks = 3 * n_blocks if 6 * n_blocks <= n_trees else n_trees
+
+
+def _search_blocks(loners: DataFrame, groups: DataFrame, n_blocks: int, **totals) -> tuple[DataFrame, dict]:
+    """The loners with the best ``other_id`` that agrees with them throughout a block, and the leaves ``shared``."""
+    blocks = f"""explode(transform(sequence(0, {n_blocks - 1}),
+        block -> xxhash64(filter(nodes, (node, tree) -> tree % {n_blocks} = block)))) AS block"""
+    members = groups.selectExpr(blocks, "group_id AS other_id", "nodes AS other_nodes")
+    crowds = materialize(members.groupBy("block").agg(F.count("*").alias("crowd")))
+
+    # If some group is known to differ in only d trees, any d + 1 blocks will do, and the emptiest are taken.
+    emptiest_first = F.row_number().over(Window.partitionBy("group_id").orderBy("crowd", "block"))
+    searched = lookup(loners.selectExpr("*", blocks), crowds, "block", "inner", count="crowd")
+    searched = searched.withColumn("place", emptiest_first).where("place <= size(nodes) - shared + 1 AND crowd > 1")
+    searched = materialize(searched.select("block", "group_id", "nodes"))
+
+    met = lookup(members, searched, "block", "inner", unique=False).where("other_id != group_id")
+    best = met.groupBy("group_id").agg(
+        F.expr("min(struct(-size(array_intersect(nodes, other_nodes)) AS lack, other_id)) AS best")
+    )
+    found = loners.join(best, "group_id", "left")
+    found = found.selectExpr("group_id", "nodes", "best.other_id", "coalesce(-best.lack, 0) AS shared")
+    result = materialize_with_totals(found, **totals)
+    release(crowds, searched)
+    return result

@@ -1,23 +1,22 @@
 """Jobs with the models that go beyond additive effects: random forests, taste vectors and blends."""
 
 from collections.abc import Sequence
-from dataclasses import replace
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratewright.functions.metrics import rmse
-from ratewright.functions.vectors import sql_double
+from ratewright.functions.vectors import pick, sql_double
 from ratewright.models.blend import fit_blend
 from ratewright.models.effects import fit_effects
 from ratewright.models.factors import fit_factors
 from ratewright.models.forest import (
+    BINS,
     ID_FEATURES,
+    MAX_DEPTH,
+    TREES,
     ForestSettings,
-    bin_ratings,
     fit_forest,
-    grow_forest,
     load_forest,
     save_forest,
 )
@@ -40,54 +39,145 @@ def forest_fit(
     spark: SparkSession,
     data_dir: str,
     *,
+    trees: int = TREES,
+    max_depth: int = MAX_DEPTH,
+    bins: int = BINS,
     seed: int = 1,
-    trees: int = ForestSettings.trees,
-    max_depth: int = ForestSettings.max_depth,
     output: str | None = None,
 ) -> DataFrame:
     """Fit a forest on the two ids of all ratings, save it, and predict the scorable test ratings from the copy."""
     train, store = read_ratings(spark, data_dir), Store(spark, output)
-    settings = ForestSettings(trees=trees, max_depth=max_depth, seed=seed)
+    settings = ForestSettings(trees, max_depth, bins, seed)
     forest, known = concurrently(spark, lambda: fit_forest(train, ID_FEATURES, settings), lambda: KnownKeys.of(train))
     save_forest(store, forest)
     return load_forest(store).predict(known.keep(_test_ratings(spark, data_dir)))
 
 
-def forest_predict_rmse(spark: SparkSession, data_dir: str, *, depths: Sequence[int] = (2, 4, 8)) -> DataFrame:
-    """Compare the test errors of forests of several depths with that of the mean alone."""
-    train, settings = read_ratings(spark, data_dir), ForestSettings()
-    binned = bin_ratings(train, ID_FEATURES, settings)
-    growing = (partial(grow_forest, binned, replace(settings, max_depth=depth)) for depth in depths)
-    forests = concurrently(spark, *growing)
-
-    scored = KnownKeys.of(train).keep(_test_ratings(spark, data_dir))
-    for depth, forest in zip(depths, forests, strict=True):
-        scored = forest.predict(scored, f"depth_{depth}")
+def forest_predict_rmse(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    trees: int = TREES,
+    depths: Sequence[int] = (2, 4, 8),
+    bins: int = BINS,
+    seed: int = 1,
+) -> DataFrame:
+    """Compare the test errors of forests of several depths, all cut from one fit, with that of the mean alone."""
+    train = read_ratings(spark, data_dir)
+    forest, known, [mean_rating] = concurrently(
+        spark,
+        lambda: fit_forest(train, ID_FEATURES, ForestSettings(trees, max(depths), bins, seed)),
+        lambda: KnownKeys.of(train),
+        train.agg(F.avg("rating")).first,
+    )
+    scored = known.keep(_test_ratings(spark, data_dir))
+    for depth in depths:
+        scored = forest.pruned(depth).predict(scored, f"depth_{depth}")
     by_depth = (F.struct(F.lit(depth).alias("max_depth"), rmse(f"depth_{depth}").alias("rmse")) for depth in depths)
     totals = scored.agg(
         F.count("*").alias("scored_rows"),
-        rmse(sql_double(binned.mean_rating)).alias("baseline_rmse"),
+        rmse(sql_double(mean_rating)).alias("baseline_rmse"),
         F.array(*by_depth).alias("by_depth"),
     )
     scores = totals.select("*", F.inline("by_depth")).select("max_depth", "scored_rows", "baseline_rmse", "rmse")
     return mark_best(scores, "max_depth")
 
 
-def forest_importance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the features of the forest on all ratings by their share of its error reduction."""
-    shares = fit_forest(read_ratings(spark, data_dir)).importances()
-    ranked = enumerate(sorted(shares, key=shares.get, reverse=True), 1)
+def forest_importance(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    trees: int = TREES,
+    max_depth: int = MAX_DEPTH,
+    bins: int = BINS,
+    seed: int = 1,
+) -> DataFrame:
+    """Rank the features of the forest on all ratings by their share of its error reduction; null if it has none."""
+    settings = ForestSettings(trees, max_depth, bins, seed)
+    shares = fit_forest(read_ratings(spark, data_dir), ID_FEATURES, settings).importances()
+    ranked = enumerate(sorted(shares, key=lambda feature: -(shares[feature] or 0)), 1)
     rows = [(place, feature, shares[feature]) for place, feature in ranked]
     return literal_table(spark, rows, "place int, feature string, importance double")
 
 
-def forest_proximity(spark: SparkSession, data_dir: str) -> DataFrame:
+def forest_error_reduction(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    trees: int = TREES,
+    max_depth: int = MAX_DEPTH,
+    bins: int = BINS,
+    seed: int = 1,
+    output: str | None = None,
+) -> DataFrame:
+    """List every node of the forest on all ratings, with the squared error that its split removes.
+
+    A node's ``path`` has an L or an R for each split above it. ``feature_reduction`` is what all splits on that
+    feature remove per tree; both features' figures are stored as ``feature_reductions``.
+    """
+    forest = fit_forest(read_ratings(spark, data_dir), ID_FEATURES, ForestSettings(trees, max_depth, bins, seed))
+    totals = forest.reductions()
+    listed = literal_table(spark, totals.items(), "feature string, feature_reduction double")
+    Store(spark, output).publish("feature_reductions", listed)
+    return forest.node_table(spark).select(
+        F.expr("int(tree + 1) AS tree_no"),
+        "path",
+        "n_draws",
+        "mean_rating",
+        F.get(F.lit(list(totals)), F.expr("int(feature)")).alias("feature"),
+        *(F.when(F.col("feature") >= 0, F.col(name)).alias(name) for name in ("threshold", "reduction")),
+        pick(totals.values(), "int(feature)").alias("feature_reduction"),
+    )
+
+
+def forest_out_of_bag(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    trees: int = TREES,
+    max_depth: int = MAX_DEPTH,
+    bins: int = BINS,
+    seed: int = 1,
+    output: str | None = None,
+) -> DataFrame:
+    """Validate the forest without a hold-out: predict each rating by the trees that never drew it.
+
+    The rows are stored as ``out_of_bag``, and their overall error as ``out_of_bag_score``.
+    """
+    train = read_ratings(spark, data_dir).drop("rated_at")
+    forest = fit_forest(train, ID_FEATURES, ForestSettings(trees, max_depth, bins, seed))
+    with Store(spark, output).commit("out_of_bag") as commit:
+        rows = commit.write("out_of_bag", forest.out_of_bag(train))
+        scored = rows.where("oob_prediction IS NOT NULL")
+        score = scored.agg(F.count("*").alias("scored_rows"), rmse("oob_prediction").alias("rmse"))
+        commit.write("out_of_bag_score", score)
+    return rows
+
+
+def forest_proximity(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    trees: int = TREES,
+    max_depth: int = MAX_DEPTH,
+    bins: int = BINS,
+    seed: int = 1,
+) -> DataFrame:
     """Find each validation rating's nearest neighbour: the one that shares its leaf in the most trees."""
     rows = read_table(spark, data_dir, "audit_ratings").select("rating_id", "user_id", "item_id")
-    return nearest_neighbours(fit_forest(read_ratings(spark, data_dir)).with_leaves(rows), "rating_id")
+    forest = fit_forest(read_ratings(spark, data_dir), ID_FEATURES, ForestSettings(trees, max_depth, bins, seed))
+    return nearest_neighbours(forest.with_leaves(rows), "rating_id")
 
 
-def forest_on_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+def forest_on_effects(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    trees: int = TREES,
+    max_depth: int = MAX_DEPTH,
+    bins: int = BINS,
+    seed: int = 1,
+) -> DataFrame:
     """Predict the test ratings by a forest that sees the item and user effects and counts instead of raw ids."""
     train, test = read_ratings(spark, data_dir), _test_ratings(spark, data_dir)
     model = fit_effects(train)
@@ -97,9 +187,7 @@ def forest_on_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     def described(rows: DataFrame) -> DataFrame:
         return model.predict(rows).withColumnRenamed("prediction", "base_prediction").withColumns(features)
 
-    # Four features have as many cells with 16 bins each as two have with 256.
-    training = materialize(described(train).select("rating_id", "rating", *features))
-    forest = fit_forest(training, list(features), ForestSettings(bins=16))
+    forest = fit_forest(described(train), list(features), ForestSettings(trees, max_depth, bins, seed), ["rating_id"])
     return forest.predict(described(test)).select(*test.columns, "base_prediction", "prediction")
 
 
@@ -109,10 +197,18 @@ def residual_factor_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return fit_factors(train, fit_effects(train)).predict(_test_ratings(spark, data_dir))
 
 
-def blend_models(spark: SparkSession, data_dir: str) -> DataFrame:
+def blend_models(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    trees: int = TREES,
+    max_depth: int = MAX_DEPTH,
+    bins: int = BINS,
+    seed: int = 1,
+) -> DataFrame:
     """Blend the effect model and the forest with weights learnt on the test ratings; apply them to validation too."""
-    train = read_ratings(spark, data_dir)
-    effects, forest = concurrently(spark, lambda: fit_effects(train), lambda: fit_forest(train))
+    train, settings = read_ratings(spark, data_dir), ForestSettings(trees, max_depth, bins, seed)
+    effects, forest = concurrently(spark, lambda: fit_effects(train), lambda: fit_forest(train, ID_FEATURES, settings))
     held_out = {name: read_ratings(spark, data_dir, name) for name in ("probe_ratings", "audit_ratings")}
     rows = effects.predict(union_labelled("source", **held_out)).withColumnRenamed("prediction", "base_prediction")
 

@@ -41,6 +41,12 @@ def read_archive_files(spark: SparkSession, path: str) -> DataFrame:
     return files.selectExpr("xxhash64(_metadata.file_name) AS archive_id", "_metadata.file_name", "content")
 
 
+def archives_digest(archives: DataFrame) -> str:
+    """A short text that changes with any archive's id or content, but not with their order or place."""
+    figures = archives.selectExpr("count(*)", "sum(CAST(xxhash64(archive_id, content) AS decimal(38)))").first()
+    return ":".join(map(str, figures))
+
+
 def unpack(archives: DataFrame, members: Sequence[str], with_text: bool = True) -> DataFrame:
     """Unpack the named members of every archive, for :func:`member_reports` and :func:`member_lines`.
 

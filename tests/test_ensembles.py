@@ -4,7 +4,8 @@ import numpy as np
 import pytest
 
 from ratewright.models.blend import fit_blend
-from ratewright.models.effects import ITEM_AND_USER, PENALTY
+from ratewright.models.effects import ITEM_AND_USER, PENALTY, fit_effects
+from ratewright.models.factors import FactorSettings, fit_factors
 from ratewright.models.forest import ForestSettings, fit_forest, load_forest
 from ratewright.models.proximity import nearest_neighbours
 from ratewright.plans import ensembles
@@ -49,7 +50,7 @@ def test_the_saved_forest_beats_the_mean(spark, medium_dir, base, test_rows, tmp
     rows = checked_predictions(ensembles.forest_fit(spark, medium_dir, output=str(tmp_path)), test_rows)
     assert rows.prediction.between(0, 5).all()
     assert root_mean_square(rows.rating - rows.prediction) < root_mean_square(rows.rating - base.mu)
-    assert len(load_forest(Store(spark, str(tmp_path))).pipeline.stages[-1].trees) == 20
+    assert len(load_forest(Store(spark, str(tmp_path))).bags) == 20
 
 
 def test_forests_of_several_depths_are_compared_with_the_mean(spark, medium_dir, base, test_rows):
@@ -87,7 +88,55 @@ def test_equal_ratings_are_predicted_as_they_are(spark, n_rows):
     ratings = spark.range(n_rows).selectExpr("id % 17 AS user_id", "id AS item_id", "3.3D AS rating")
     forest = fit_forest(ratings)
     assert {row.prediction for row in forest.predict(ratings).collect()} == {3.3}
-    assert sum(forest.importances().values()) == pytest.approx(1)
+    assert forest.importances() == {"item_id": None, "user_id": None}
+
+
+def test_a_single_id_among_many_is_split_off(spark):
+    ratings = spark.range(30_000).selectExpr("id", "id % 3000 AS item_id", "if(id % 3000 = 1234, 5D, 1D) AS rating")
+    forest = fit_forest(ratings, ["item_id"], ForestSettings(trees=3, bins=16, leaf_size=1))
+    assert forest.predict(ratings).where("prediction != rating").isEmpty()
+
+
+def test_a_pruned_forest_equals_a_shallower_one_grown_in_many_passes(spark, small_dir, monkeypatch):
+    ratings = read_ratings(spark, small_dir)
+    pruned = fit_forest(ratings, settings=ForestSettings(max_depth=3)).pruned(2)
+    monkeypatch.setattr("ratewright.models.forest.CELLS_PER_PASS", 15_000)
+    assert fit_forest(ratings, settings=ForestSettings(max_depth=2)).nodes.equals(pruned.nodes)
+
+
+def test_nodes_and_out_of_bag_predictions_follow_from_the_draws(spark, small_dir, tmp_path):
+    rows = ensembles.forest_out_of_bag(spark, small_dir, output=str(tmp_path)).toPandas()
+    listed = ensembles.forest_error_reduction(spark, small_dir, output=str(tmp_path)).collect()
+    nodes = {(node.tree_no - 1, node.path): node for node in listed}
+    draws, leaves, ratings = np.stack(rows.draws), np.stack(rows.leaves), rows.rating.to_numpy()
+    assert (draws == 0).mean(axis=0) == pytest.approx(1 / np.e, abs=3 / np.sqrt(len(rows)))
+    predictions, reductions = np.zeros(draws.shape), {"item_id": 0.0, "user_id": 0.0}
+
+    def squared_error(tree: int, path: str, inside: np.ndarray) -> float:
+        node, weights = nodes.pop((tree, path)), draws[:, tree] * inside
+        assert (node.n_draws, node.mean_rating) == (weights.sum(), pytest.approx(np.average(ratings, weights=weights)))
+        error = weights @ (ratings - node.mean_rating) ** 2
+        if node.feature is None:
+            assert node[4:] == (None,) * 4 and (inside == (leaves[:, tree] == leaves[inside.argmax(), tree])).all()
+            predictions[inside, tree] = node.mean_rating
+        else:
+            left = rows[node.feature].to_numpy() <= node.threshold
+            remaining = squared_error(tree, f"{path}L", inside & left) + squared_error(tree, f"{path}R", inside & ~left)
+            assert node.reduction == pytest.approx(error - remaining)
+            reductions[node.feature] += node.reduction / 20
+        return error
+
+    for tree in range(20):
+        squared_error(tree, "", np.ones(len(rows), bool))
+    assert not nodes
+    expected = np.ma.masked_array(predictions, draws > 0).mean(axis=1)
+    assert rows.oob_prediction.to_numpy() == pytest.approx(expected.filled(np.nan), nan_ok=True)
+
+    store, error = Store(spark, str(tmp_path)), root_mean_square(ratings - expected)
+    assert error < ratings.std()
+    assert_same_rows(store.latest("out_of_bag_score"), [(int(expected.count()), error)])
+    assert_same_rows(store.latest("feature_reductions"), reductions.items())
+    assert_same_rows({(node.feature, node.feature_reduction) for node in listed if node.feature}, reductions.items())
 
 
 @pytest.mark.parametrize("tables", ["small_dir", "odd_dir"])
@@ -117,6 +166,12 @@ def test_taste_vectors_improve_on_the_effects(spark, medium_dir, test_rows, eith
     assert root_mean_square(rows.rating - rows.prediction) < 0.95 * root_mean_square(rows.rating - rows.base_prediction)
 
 
+def test_taste_vectors_that_do_not_converge_say_so(spark, odd_dir):
+    ratings = read_ratings(spark, odd_dir)
+    with pytest.raises(RuntimeError, match="after 1 sweeps"):
+        fit_factors(ratings, fit_effects(ratings), FactorSettings(most_sweeps=1))
+
+
 @pytest.fixture(scope="module")
 def hot_pair_dir(medium_dir, tmp_path_factory) -> str:
     """The generated ratings with every third one moved to a single user and item."""
@@ -162,6 +217,8 @@ def test_a_blend_copes_with_constant_and_equal_predictions(spark):
     [
         ensembles.forest_fit,
         ensembles.forest_proximity,
+        ensembles.forest_out_of_bag,
+        ensembles.forest_error_reduction,
         ensembles.forest_on_effects,
         ensembles.residual_factor_model,
         ensembles.blend_models,
