@@ -15,7 +15,7 @@ from ratewright.models.effects import PENALTY, fit_effects
 from ratewright.operators.joins import RepeatedLookups, lookup
 from ratewright.operators.sizing import measured
 from ratewright.operators.unions import union_labelled
-from ratewright.sources.scratch import materialize, materialize_with_totals
+from ratewright.sources.scratch import materialize, materialize_with_totals, release
 
 _PARTS = ("train", "test")
 
@@ -63,8 +63,9 @@ class _Steps:
         totals = materialize(self.totals_per_item(users).join(described, "item_id"))
         # A sum of squares that is truly 0 can come out just below it.
         rmses = {part: F.expr(f"sqrt(abs(sum({part}_squares)) / sum({part}_n))") for part in _PARTS}
-        items, errors = materialize_with_totals(self.refit_items(totals), **rmses)
-        return items, (errors["train"], errors["test"])
+        refitted, errors = materialize_with_totals(self.refit_items(totals), **rmses)
+        release(items, users, totals)
+        return refitted, (errors["train"], errors["test"])
 
     def refit_users(self, items: DataFrame) -> DataFrame:
         """``item_side`` is the sum of an item's own, genre and year effects, averaged over its genres."""

@@ -28,9 +28,8 @@ PENALTY = 3.75
 
 # A task's partial sums for a user or an item hold a number per variant. In a very large table few rows of a task
 # share an id, so for many variants those sums would be shuffled almost row for row, at many times a rating's size.
-# From both these sizes on, a fit shuffles the ratings instead.
+# From this many variants on, a fit shuffles the ratings instead.
 MANY_VARIANTS = 8
-MANY_ROWS = 200_000_000
 
 Penalty = float | Mapping[str, float]
 
@@ -55,16 +54,18 @@ class EffectModel:
         terms = tuple(replace(term, effects=(term.effects[index],)) for term in self.terms)
         return replace(self, terms=terms, penalties=(self.penalties[index],))
 
-    def join_effects(self, rows: DataFrame, known_only: bool, origin: DataFrame | None = None) -> DataFrame:
+    def join_effects(
+        self, rows: DataFrame, known_only: bool, origin: DataFrame | None = None, alike: bool = False
+    ) -> DataFrame:
         """Add the columns of all terms to rows shaped like the training rows, expanded per genre if those were.
 
         With ``known_only``, rows whose user or item does not occur in training are left out. ``origin`` is as for
-        :func:`~ratewright.operators.joins.lookup`.
+        :func:`~ratewright.operators.joins.lookup`; rows that are ``alike`` have the hot keys of the training rows.
         """
         origin = rows if origin is None else origin
         if self.features is not None:
             rows = lookup(rows, self.features, "item_id", origin=origin)
-        return expanded(join_terms(rows, self.terms, known_only, origin))
+        return expanded(join_terms(rows, self.terms, known_only, None if alike else origin))
 
     def prediction(self, variant: int = 0, n_effects: int | None = None) -> str:
         """SQL over :meth:`join_effects` for mu plus the first ``n_effects`` effects. Unseen values add 0."""
@@ -94,23 +95,47 @@ def fit_effects(
 
 
 def fit_variants(
-    ratings: DataFrame, keys: Sequence[str], penalties: Sequence[Penalty], features: DataFrame | None = None
+    ratings: DataFrame,
+    keys: Sequence[str],
+    penalties: Sequence[Penalty],
+    features: DataFrame | None = None,
+    *,
+    weight: str = "1",
+    first_totals: DataFrame | None = None,
+    origin: DataFrame | None = None,
 ) -> EffectModel:
     """Like :func:`fit_effects` for many penalties at once, in the same passes over the ratings as for one.
 
     The four effects take three passes: one for the items, one for the users and one for all that follow.
+
+    :param weight: SQL for how many ratings a row stands for, in which case its ``rating`` is their mean.
+    :param first_totals: the ratings' :func:`rating_totals` by the first key or finer, which spare the first pass.
+    :param origin: a table with the same hot keys, so that fits on parts of it search for them only once.
     """
     if not keys or len(set(keys)) < len(keys):
         raise ValueError(f"a model needs one or more distinct keys: {keys}")
     if features is not None and keys[0] != "item_id":
         described = expanded(lookup(ratings, features, "item_id"))
-        return replace(fit_variants(described, keys, penalties), features=features)
+        return replace(fit_variants(described, keys, penalties, weight=weight), features=features)
 
-    model = _fit_first_term(ratings, keys[0], tuple(_per_key(penalty, keys) for penalty in penalties), features)
+    totals = rating_totals(ratings, keys[:1], weight) if first_totals is None else summed(first_totals, keys[:1])
+    model = _fit_first_term(totals, keys[0], tuple(_per_key(penalty, keys) for penalty in penalties), features)
+    centred = Residuals.around(ratings, model.mu, len(penalties), weight)
+    centred = centred if origin is None else replace(centred, origin=origin)
     remaining = list(keys[1:])
     while ID_KEYS.intersection(remaining):
-        model = _add_term(model, ratings, remaining.pop(0))
-    return _add_last_terms(model, ratings, remaining) if remaining else model
+        model = _add_term(model, centred, remaining.pop(0))
+    return _add_last_terms(model, centred, remaining) if remaining else model
+
+
+def rating_totals(ratings: DataFrame, keys: Sequence[str], weight: str = "1") -> DataFrame:
+    """The number ``n`` and the ``total`` of the ratings for each combination of the keys' values."""
+    return summed(ratings.selectExpr(*keys, f"{weight} AS n", f"{weight} * rating AS total"), keys)
+
+
+def summed(totals: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add up the rows of :func:`rating_totals` that agree in ``keys``."""
+    return totals.groupBy(*keys).agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
 
 
 def _per_key(penalty: Penalty, keys: Sequence[str]) -> dict[str, float]:
@@ -121,10 +146,9 @@ def _per_key(penalty: Penalty, keys: Sequence[str]) -> dict[str, float]:
 
 
 def _fit_first_term(
-    ratings: DataFrame, key: str, penalties: tuple[dict[str, float], ...], features: DataFrame | None
+    totals: DataFrame, key: str, penalties: tuple[dict[str, float], ...], features: DataFrame | None
 ) -> EffectModel:
     """Both mu and the first effect, whatever the penalty, follow from each value's count and sum."""
-    totals = ratings.groupBy(key).agg(F.expr("count(*) AS n"), F.expr("sum(rating) AS total"))
     if features is not None:
         # Unrated items stay, so that one join brings a row both its item's features and its item's effect.
         totals = totals.join(features, "item_id", "full")
@@ -138,27 +162,27 @@ def _fit_first_term(
 
 
 def _has_bulky_sums(model: EffectModel) -> bool:
-    return len(model.penalties) >= MANY_VARIANTS and model.n_rows >= MANY_ROWS
+    return len(model.penalties) >= MANY_VARIANTS
 
 
-def _add_term(model: EffectModel, ratings: DataFrame, key: str) -> EffectModel:
+def _add_term(model: EffectModel, centred: Residuals, key: str) -> EffectModel:
     """Fit the next term in one pass over the ratings."""
-    residuals = Residuals.around(ratings, model.mu, len(model.penalties)).less(model.terms)
+    residuals = centred.less(model.terms)
     if key in ID_KEYS and _has_bulky_sums(model):
         residuals = residuals.gathered(key)
     term = residuals.fit(key, [penalty[key] for penalty in model.penalties])
     return replace(model, terms=(*model.terms, replace(term, table=materialize(term.table))))
 
 
-def _add_last_terms(model: EffectModel, ratings: DataFrame, keys: Sequence[str]) -> EffectModel:
+def _add_last_terms(model: EffectModel, centred: Residuals, keys: Sequence[str]) -> EffectModel:
     """Fit all terms after the last id in one pass, from the mean residual of each combination of their values."""
-    residuals, terms = Residuals.around(ratings, model.mu, len(model.penalties)), model.terms
+    residuals, terms = centred, model.terms
     if not _has_bulky_sums(model):
         # Only the user effects have to meet single ratings. The others can be subtracted once per item.
         residuals = residuals.less([term for term in terms if term.key == "user_id"])
         terms = [term for term in terms if term.key != "user_id"]
         still_needed = [*(term.key for term in terms), *keys]
-        residuals = residuals.rolled_up([key for key in still_needed if key in ratings.columns])
+        residuals = residuals.rolled_up([key for key in still_needed if key in centred.rows.columns])
     cells = residuals.less(terms).rolled_up(keys).stored()
 
     added: list[Term] = []

@@ -14,10 +14,13 @@ BOOTSTRAP_BUCKETS = 2048
 BOOTSTRAP_RESAMPLES = 1000
 
 
-def errors(model: EffectModel, rows: DataFrame, predictions: Sequence[str], index: str) -> DataFrame:
+def errors(
+    model: EffectModel, rows: DataFrame, predictions: Sequence[str], index: str, alike: bool = False
+) -> DataFrame:
     """``scored_rows`` and ``rmse`` for each of the model's ``predictions``, numbered from 0, in one pass."""
     rmses = vector(f"sqrt(sum(pow(rating - {prediction}, 2)) / count(*))" for prediction in predictions)
-    totals = model.join_effects(rows, known_only=True).agg(F.count("*").alias("scored_rows"), rmses.alias("all"))
+    scored = model.join_effects(rows, known_only=True, alike=alike)
+    totals = scored.agg(F.count("*").alias("scored_rows"), rmses.alias("all"))
     return totals.select("*", F.posexplode("all").alias(index, "rmse")).select(index, "scored_rows", "rmse")
 
 
@@ -36,9 +39,9 @@ def error_ladder(model: EffectModel, rows: DataFrame) -> DataFrame:
     return errors(model, rows, ladder_predictions(model), "n_effects")
 
 
-def variant_errors(model: EffectModel, rows: DataFrame) -> DataFrame:
-    """The error of each ``variant``."""
-    return errors(model, rows, variant_predictions(model), "variant")
+def variant_errors(model: EffectModel, rows: DataFrame, alike: bool = False) -> DataFrame:
+    """The error of each ``variant``. ``alike`` is as for :meth:`EffectModel.join_effects`."""
+    return errors(model, rows, variant_predictions(model), "variant", alike)
 
 
 def bootstrap_rmse(predicted: DataFrame, row_id: str, seed: int, level: float = 0.95) -> DataFrame:

@@ -14,7 +14,7 @@ from ratewright.functions.vectors import sql_double
 from ratewright.models.effects import PENALTY, EffectModel, fit_effects
 from ratewright.models.terms import Term
 from ratewright.operators.joins import RepeatedLookups
-from ratewright.sources.scratch import materialize, materialize_with_totals
+from ratewright.sources.scratch import materialize, materialize_with_totals, release
 
 
 def fit_jointly(
@@ -44,6 +44,8 @@ class _State:
     """Each item's ``effect``, its search ``direction``, and its ``gap``: how far a refit would move the effect."""
 
     items: DataFrame
+    # The scratch table from which ``items`` is derived.
+    stored: DataFrame
     largest_gap: float
     squared_gaps: float
 
@@ -62,7 +64,8 @@ class _Solver:
         refitted = self._with_item_means(items, users, f"{self.centred} - user_id_mean")
         items = refitted.selectExpr(*items.columns, "item_id_mean - effect AS gap", "gap AS direction")
         items, sizes = materialize_with_totals(items, **self._gap_sizes())
-        return _State(items, **sizes)
+        release(users)
+        return _State(items, items, **sizes)
 
     def step(self, state: _State) -> _State:
         # Moving the items along the direction closes their gaps by that much, less what the users take back.
@@ -70,13 +73,14 @@ class _Solver:
         items = self._with_item_means(state.items, users, "user_id_mean")
         closing = "(direction - item_id_mean)"
         items, totals = materialize_with_totals(items, curvature=self._inner_product("direction", closing))
+        release(users, state.stored)
 
         length = sql_double(state.squared_gaps / totals["curvature"])
         moved = {"effect": F.expr(f"effect + {length} * direction"), "gap": F.expr(f"gap - {length} * {closing}")}
-        items = items.withColumns(moved).drop("item_id_mean")
+        stored, items = items, items.withColumns(moved).drop("item_id_mean")
         largest_gap, squared_gaps = items.agg(*self._gap_sizes().values()).first()
         direction = F.expr(f"gap + {sql_double(squared_gaps / state.squared_gaps)} * direction")
-        return _State(items.withColumn("direction", direction), largest_gap, squared_gaps)
+        return _State(items.withColumn("direction", direction), stored, largest_gap, squared_gaps)
 
     def user_means(self, items: DataFrame, column: str, value: str) -> DataFrame:
         """Each user's shrunken mean of ``value``, which may use one column of ``items``."""

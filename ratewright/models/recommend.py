@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 
 from ratewright.models.effects import EffectModel
 from ratewright.operators.joins import lookup
-from ratewright.operators.ranking import first_rows, with_position
+from ratewright.operators.ranking import first_rows, with_position, with_tie_group
 from ratewright.operators.sizing import measured
 from ratewright.operators.unions import union_all
 
-# Scores that agree in this many decimals tie, so that the order of a sum can't decide a place.
-TIE_DECIMALS = 12
+# Scores that are this close tie, so that the order of a sum can't decide a place.
+TIE_GAP = 1e-12
 # Ranks are handled in blocks of one bit each in a bigint.
 _BLOCK = 64
 
@@ -25,7 +25,7 @@ _BLOCK = 64
 def recommend(model: EffectModel, training: DataFrame, k: int = 10) -> DataFrame:
     """For every user of ``training``, the ``k`` best training items they have no row for; fewer if none remain.
 
-    ``model`` must have been fitted on ``training``. Equal predictions go by ascending ``item_id``.
+    ``model`` must have been fitted on ``training``. Predictions within ``TIE_GAP`` go by ascending ``item_id``.
     """
     user_term = model.term("user_id")
     users = user_term.seen().selectExpr("user_id", "user_id_rows", f"{user_term.effects[0]} AS user_effect")
@@ -47,7 +47,7 @@ def _ranked_items(model: EffectModel) -> DataFrame:
     without_user = replace(model, terms=tuple(term for term in model.terms if term.key != "user_id"))
     predicted = without_user.predict(model.term("item_id").seen().select("item_id"))
     scores = predicted.groupBy("item_id").agg(F.avg("prediction").alias("score"))
-    ranked = with_position(scores, [F.round("score", TIE_DECIMALS).desc(), "item_id"])
+    ranked = with_position(with_tie_group(scores, "score", TIE_GAP, "item_id"), ["tie_group", "item_id"])
     return measured(ranked.selectExpr("item_id", "score", "pos - 1 AS rank"))
 
 

@@ -55,14 +55,18 @@ def copies(rows: DataFrame) -> str:
     return "coalesce(n_genres, 1)" if "genre_list" in rows.columns else "1"
 
 
-def join_terms(rows: DataFrame, terms: Sequence[Term], known_only: bool, origin: DataFrame) -> DataFrame:
-    """Add the columns of the terms' tables. With ``known_only``, leave out rows with an id unseen in training."""
+def join_terms(rows: DataFrame, terms: Sequence[Term], known_only: bool, origin: DataFrame | None) -> DataFrame:
+    """Add the columns of the terms' tables. With ``known_only``, leave out rows with an id unseen in training.
+
+    Hot keys are looked for in ``origin``. The training rows need none, since the terms have counted them.
+    """
     for term in terms:
         if term.key == "genre":
             rows = expanded(rows)
         is_id = term.key in ID_KEYS
         table, how = (term.seen(), "inner") if is_id and known_only else (term.table, "left")
-        rows = lookup(rows, table, term.key, how, null_safe=not is_id, origin=origin)
+        hot_keys = {"origin": term.table, "count": f"{term.key}_rows"} if origin is None else {"origin": origin}
+        rows = lookup(rows, table, term.key, how, null_safe=not is_id, **hot_keys)
     return rows
 
 
@@ -79,14 +83,14 @@ class Residuals:
     origin: DataFrame
 
     @classmethod
-    def around(cls, ratings: DataFrame, mu: float | None, variants: int) -> Self:
+    def around(cls, ratings: DataFrame, mu: float | None, variants: int, weight: str = "1") -> Self:
         """What the overall mean leaves of each rating."""
-        return cls(ratings, "1", (f"rating - {sql_double(mu)}",) * variants, origin=ratings)
+        return cls(ratings, weight, (f"rating - {sql_double(mu)}",) * variants, origin=ratings)
 
     def less(self, terms: Sequence[Term]) -> Self:
         """What remains after the effects of these terms."""
         means = (" - ".join([mean, *(term.effects[index] for term in terms)]) for index, mean in enumerate(self.means))
-        return replace(self, rows=join_terms(self.rows, terms, True, self.origin), means=tuple(means))
+        return replace(self, rows=join_terms(self.rows, terms, True, None), means=tuple(means))
 
     def rolled_up(self, keys: Sequence[str]) -> Self:
         """The same residuals in one row for each combination of the keys' values."""
@@ -100,8 +104,7 @@ class Residuals:
 
     def stored(self) -> Self:
         """The same residuals, computed once for several uses."""
-        table = materialize(self.rows)
-        return replace(self, rows=table, origin=table)
+        return replace(self, rows=materialize(self.rows))
 
     def fit(self, key: str, penalties: Sequence[float]) -> Term:
         """The effects of a key: each value's residual sum over its rows plus the variant's penalty."""

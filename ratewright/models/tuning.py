@@ -9,12 +9,13 @@ from numpy.polynomial import Chebyshev, chebyshev
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ratewright.functions.draws import id_columns
 from ratewright.functions.vectors import pick
-from ratewright.models.effects import fit_variants
+from ratewright.models.effects import fit_variants, rating_totals
 from ratewright.models.evaluation import variant_errors
 from ratewright.operators.unions import union_all
 from ratewright.session import concurrently
-from ratewright.sources.scratch import materialize
+from ratewright.sources.scratch import materialize, materialize_parts, release
 
 # This many fits pin down the whole error curve between 0 and 10 to about twelve digits.
 CURVE_NODES = 16
@@ -58,13 +59,25 @@ def cross_validate(
     """For each ``lam``, the mean, lowest and highest error when each fold is scored by a fit on the others.
 
     ``fold`` gives a row's fold, from 0. A fold without scored rows takes no part.
+
+    The ratings are read once, into a table per fold, so that no later pass reads a row only to leave it out. The
+    folds share one count of the first key and one search for hot keys.
     """
+    if folds < 2:
+        raise ValueError(f"there must be at least two folds: {folds}")
+    needed = dict.fromkeys([*id_columns(ratings), "rating", *(key for key in keys if key in ratings.columns)])
+    parts = materialize_parts(ratings.select(*needed, fold.alias("fold")), "fold", range(folds))
+    everything = union_all(*(part.withColumn("fold", F.lit(number)) for number, part in enumerate(parts)))
+    totals = materialize(rating_totals(everything, ["fold", keys[0]]))
 
     def held_out_errors(held_out: int) -> DataFrame:
-        train, test = ratings.where(fold != held_out), ratings.where(fold == held_out)
-        return materialize(penalty_errors(train, test, keys, penalties, features))
+        train, others = union_all(*parts[:held_out], *parts[held_out + 1 :]), totals.where(f"fold != {held_out}")
+        model = fit_variants(train, keys, penalties, features, first_totals=others, origin=everything)
+        scores = variant_errors(model, parts[held_out], alike=True)
+        return materialize(scores.select(pick(penalties, "variant").alias("lam"), "rmse"))
 
     scores = concurrently(ratings.sparkSession, *(partial(held_out_errors, index) for index in range(folds)))
+    release(totals, *parts)
     return (
         union_all(*scores)
         .groupBy("lam")

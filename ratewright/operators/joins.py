@@ -31,16 +31,21 @@ def lookup(
 
     :param how: ``left``, ``inner``, ``left_semi`` or ``left_anti``.
     :param null_safe: let a null key match a null key.
-    :param unique: false if the table may have many rows for a key, and so must not be hashed.
+    :param unique: false if the table may have many rows for a key, and so must not be hashed. Where it has
+        very many, those are spread as well, and each of ``rows`` with that key is sent to all their parts.
     :param origin: where to look for hot keys in place of ``rows``: the start of a chain of joins, so that looking
         doesn't run the chain, or for a stream the part of it that has already landed.
-    :param count: a column of ``table`` that tells how many of ``rows`` have each key, which spares the search.
+    :param count: a column of ``origin``, or else of ``table``, that counts each key's rows and spares the search.
     :param identity: what tells apart rows with the same key, as for :meth:`Salting.salt`.
     """
     if fits_broadcast(table):
         return _join(rows, F.broadcast(table), key, how, null_safe)
     hashed = unique and fits_hash_join(table)
-    searched = table if count else origin if origin is not None and key in origin.columns else rows
+    searched = origin if origin is not None and key in origin.columns else table if count else rows
+    repeats = not unique and how in ("left", "inner")
+    if repeats and (parting := plan_salting(table.groupBy(key).count(), key, "count")).pieces:
+        rows = parting.copy(rows).withColumnRenamed("_copy", "_wanted_part").withColumn("_parts", F.expr(parting.sql))
+        table = parting.salt(table).withColumnRenamed("_salt", "_part")
     if not searched.isStreaming and (salting := plan_salting(searched, key, count)).pieces:
         rows, table = salting.salt(rows, identity), salting.copy(table)
     return _join(rows, table.hint("shuffle_hash") if hashed else table, key, how, null_safe)
@@ -78,7 +83,13 @@ def _join(rows: DataFrame, table: DataFrame, key: str, how: str, null_safe: bool
     condition = f"{key} <=> _key" if null_safe else f"{key} = _key"
     if "_salt" in rows.columns:
         condition += " AND _salt = _copy"
-    return rows.join(table.withColumnRenamed(key, "_key"), F.expr(condition), how).drop("_key", "_salt", "_copy")
+    if "_part" in table.columns:
+        condition += " AND _wanted_part = _part"
+    joined = rows.join(table.withColumnRenamed(key, "_key"), F.expr(condition), how)
+    if "_part" in table.columns:
+        # A key with several parts has matches, even if chance has left one of its parts empty.
+        joined = joined.where("_part IS NOT NULL OR _parts = 1")
+    return joined.drop("_key", "_salt", "_copy", "_part", "_wanted_part", "_parts")
 
 
 def rows_missing_from(rows: DataFrame, other: DataFrame) -> DataFrame:

@@ -6,12 +6,12 @@ from pyspark.sql import functions as F
 from ratewright.operators.joins import lookup
 from ratewright.operators.ranking import with_position
 from ratewright.operators.sizing import measured
-from ratewright.operators.unions import union_all
+from ratewright.operators.unions import union_all, union_labelled
 from ratewright.session import concurrently
 from ratewright.sources.archives import EXPORT_FOLDER, export_members, lines_and_statuses, unpack
-from ratewright.sources.scratch import materialize
+from ratewright.sources.scratch import materialize, release
 from ratewright.sources.store import Commit, Store
-from ratewright.sources.text import MOVIE_COLUMNS, RATING_COLUMNS, parse_movie_lines, parse_rating_lines
+from ratewright.sources.text import MOVIE_COLUMNS, RATING_COLUMNS, parse_movie_lines, parse_rating_lines, read_lines
 
 # These identify a row of the joined table: its rating line and its movie line.
 JOINED_ROW_IDS = ("archive_id", "line_no", "movie_archive_id", "movie_line_no")
@@ -47,6 +47,33 @@ def load_archives(commit: Commit, archives: DataFrame, export_folder: str = EXPO
         return commit.write("quarantine", bad_input)
 
     joined, _ = concurrently(commit.spark, write_joined, write_quarantine)
+    release(parsed)
+    return joined
+
+
+def load_text_files(commit: Commit, ratings_path: str, movies_path: str) -> DataFrame:
+    """Parse two folders of text exports, and write ``movies``, ``joined_ratings`` and ``quarantine``.
+
+    The join is that of :func:`load_archives`. The quarantine has each bad line with its file and its first fault.
+    Returns the joined ratings as read back.
+    """
+    parsed = parse_rating_lines(read_lines(commit.spark, ratings_path))
+    parsed = materialize(parsed.withColumn("line", F.when(F.isnotnull("reason"), F.col("line"))))
+    movie_lines = parse_movie_lines(read_lines(commit.spark, movies_path))
+    # Lines may repeat word for word. Once written down, these numbers tell them apart for salting.
+    numbered = movie_lines.select(*MOVIE_COLUMNS, F.monotonically_increasing_id().alias("movie_line"))
+    movies = commit.write("movies", numbered.where("item_id IS NOT NULL"))
+
+    good = parsed.where("reason IS NULL").selectExpr(*RATING_COLUMNS, "_metadata.row_index AS rating_line")
+    joined = lookup(good, movies, "item_id", unique=False).drop("rating_line", "movie_line")
+    joined = commit.write("joined_ratings", joined)
+    bad_lines = union_labelled(
+        "kind",
+        rating=parsed.where("reason IS NOT NULL").select("file_name", "line", "reason"),
+        movie=movie_lines.where("item_id IS NULL").selectExpr("file_name", "line", "'item_id' AS reason"),
+    )
+    commit.write("quarantine", bad_lines)
+    release(parsed)
     return joined
 
 

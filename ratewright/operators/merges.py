@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ratewright.functions.catalogue import release_year
 from ratewright.functions.ratings import is_usable
 from ratewright.sources.keyed import KeyedTable
-from ratewright.sources.store import Store
+from ratewright.sources.store import Commit, Store
 
 _OUTCOME = "CASE WHEN NOT is_change THEN 'kept' WHEN was_stored THEN 'updated' ELSE 'inserted' END AS outcome"
 
@@ -70,9 +70,9 @@ class CurrentCatalogue:
             originals = movies.selectExpr("*", *unchanged, "false AS withdrawn")
             self._table.merge(self._candidates(originals, is_change=False), lambda unique: unique)
 
-    def merge(self, updates: DataFrame) -> None:
-        """Apply a batch of inserts, corrections and withdrawals."""
-        self._table.merge(self._candidates(updates, is_change=True), self._resolve)
+    def merge(self, updates: DataFrame, commit: Commit | None = None) -> None:
+        """Apply a batch of inserts, corrections and withdrawals, as part of ``commit`` if there is one."""
+        self._table.merge(self._candidates(updates, is_change=True), self._resolve, commit)
 
     def read(self) -> DataFrame:
         """The remaining items; ``outcome`` tells whether the updates have kept, updated or inserted each."""

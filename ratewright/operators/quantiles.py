@@ -9,7 +9,7 @@ import bisect
 import itertools
 import math
 import sys
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -134,12 +134,15 @@ def _count_cells(values: DataFrame, parts: list[tuple[str, str]]) -> list[list[S
     return spans
 
 
-def median_by_key(rows: DataFrame, key: str, value: str, window: tuple[float, float]) -> DataFrame:
+def median_by_key(
+    rows: DataFrame, key: str, value: str, window: tuple[float, float], row_ids: Sequence[str] = ()
+) -> DataFrame:
     """The exact ``median`` of each key's values, however many distinct values a key has.
 
-    ``window`` is where the values are expected. Coarse values such as half stars take a single pass.
+    ``window`` is where the values are expected. Coarse values such as half stars take a single pass. Finer ones
+    take more, in which ``row_ids`` spread the rows of a hot key over several tasks.
     """
-    values = rows.selectExpr(key, f"double({value}) AS value")
+    values = rows.selectExpr(key, *row_ids, f"double({value}) AS value")
     cells = values.groupBy(key, F.expr(_cell(*map(sql_double, window)))).agg(*_span_columns())
     sized = cells.withColumn("n", F.sum("size").over(Window.partitionBy(key)))
     # Two searches per key, for the two middle values, each by its rank from 1 among the values still in play.
@@ -155,6 +158,6 @@ def median_by_key(rows: DataFrame, key: str, value: str, window: tuple[float, fl
         settled.append(searches.where("low = high"))
         if not totals["unsettled"]:
             return union_all(*settled).groupBy(key).agg(F.avg("low").alias("median"))
-        in_play = lookup(values, measured(searches.where("low < high")), key, "inner")
+        in_play = lookup(values, measured(searches.where("low < high")), key, "inner", identity=row_ids)
         in_play = in_play.where("value BETWEEN low AND high")
         cells = in_play.groupBy(key, "side", "rank", F.expr(_cell("low", "high"))).agg(*_span_columns())

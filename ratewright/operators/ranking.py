@@ -37,6 +37,17 @@ def with_position(
     return shifted.select(*rows.columns, F.expr("_index + _shift").alias(name))
 
 
+def with_tie_group(rows: DataFrame, measure: str, gap: float, row_id: str) -> DataFrame:
+    """Add ``tie_group``, from 1 by falling ``measure``. A new one starts wherever that falls by more than ``gap``."""
+    placed = with_position(rows, [F.desc(measure), row_id], name="_place")
+    before = placed.selectExpr("_place + 1 AS _place", f"{measure} AS _before")
+    ties = F.coalesce(F.col("_before") - F.col(measure) <= gap, F.lit(False))
+    marked = placed.join(before, "_place", "left").withColumn("_ties", ties)
+    # A row's group is the number of rows up to it that don't tie with the one before them.
+    counted = with_position(marked, ["_place"], by=["_ties"], name="_count")
+    return counted.select(*rows.columns, F.expr("if(_ties, _place - _count, _count) AS tie_group"))
+
+
 def with_position_by_digest(rows: DataFrame, digest: str, tie_break: str, name: str = "pos") -> DataFrame:
     """Like :func:`with_position` in the order of a hexadecimal digest, without writing the rows out.
 

@@ -1,7 +1,9 @@
 """Finding the keys that would overload a shuffle partition, and spreading their rows over several."""
 
 import math
+import threading
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -15,6 +17,8 @@ from ratewright.operators.sizing import shuffle_partitions
 HOT_KEY_SAMPLE = 0.02
 # A hot key is cut into pieces, of which about this many fill an average shuffle partition.
 PIECES_PER_PARTITION = 8
+# Fewer rows than this are not worth a piece of their own.
+SMALLEST_PIECE = 8
 # Any further key holds under a thousandth of the rows and is left to adaptive execution's skew handling.
 MOST_HOT_KEYS = 1000
 
@@ -35,13 +39,15 @@ class Salting:
         """
         identity = identity or [name for name in id_columns(rows) if name != self.key] or ["spark_partition_id()"]
         row_hash = f"xxhash64({', '.join([self.key, *identity])})"
-        return rows.selectExpr("*", f"int(pmod({row_hash}, {self._pieces()})) AS _salt")
+        return rows.selectExpr("*", f"int(pmod({row_hash}, {self.sql})) AS _salt")
 
     def copy(self, table: DataFrame) -> DataFrame:
         """Repeat each row for every piece of its key, numbered in ``_copy``."""
-        return table.selectExpr("*", f"explode(sequence(0, {self._pieces()} - 1)) AS _copy")
+        return table.selectExpr("*", f"explode(sequence(0, {self.sql} - 1)) AS _copy")
 
-    def _pieces(self) -> str:
+    @property
+    def sql(self) -> str:
+        """SQL for the number of pieces of a row's key."""
         if not self.pieces:
             return "1"
         # Equal values of different types hash differently.
@@ -51,12 +57,23 @@ class Salting:
         return f"if({key_hash} IN ({hashes}), map({entries})[{key_hash}], 1)"
 
 
-@lru_cache(maxsize=64)
 def plan_salting(rows: DataFrame, key: str, count: str | None = None) -> Salting:
     """Find the hot values of a key. The answer is remembered, since most tables are joined more than once.
 
     If the keys have been counted already, pass that table and name its ``count`` column: no sample is needed then.
     """
+    with _lock_for(rows, key):
+        return _find_hot_keys(rows, key, count)
+
+
+@lru_cache(maxsize=64)
+def _lock_for(rows: DataFrame, key: str) -> AbstractContextManager:
+    """Jobs that run side by side wait for one search, instead of each making it."""
+    return threading.Lock()
+
+
+@lru_cache(maxsize=64)
+def _find_hot_keys(rows: DataFrame, key: str, count: str | None) -> Salting:
     key_hash = F.xxhash64(key).alias("hash")
     if count is None:
         weighted = rows.select(key_hash, F.lit(1).alias("n")).sample(HOT_KEY_SAMPLE, seed=0)
@@ -66,5 +83,6 @@ def plan_salting(rows: DataFrame, key: str, count: str | None = None) -> Salting
     counts = dict(totals.orderBy(F.desc("n"), "hash").take(MOST_HOT_KEYS + 1))
     total = counts.pop(None, 0)
     all_pieces = PIECES_PER_PARTITION * shuffle_partitions(rows)
-    pieces = {hot: math.ceil(all_pieces * n / total) for hot, n in counts.items()}
+    piece = max(total / all_pieces, SMALLEST_PIECE * (1 if count else HOT_KEY_SAMPLE))
+    pieces = {hot: math.ceil(n / piece) for hot, n in counts.items()}
     return Salting(key, rows.schema[key].dataType.simpleString(), {hot: n for hot, n in pieces.items() if n > 1})

@@ -2,12 +2,8 @@
 
 from pyspark.sql import DataFrame
 
-from ratewright.functions.draws import id_columns
 from ratewright.sources.scratch import materialize
 
-# Spark gives a scan task at least about this many bytes; a task is worth starting for an eighth of that.
-_SCAN_TASK_BYTES = 4 * 2**20
-_USEFUL_TASK_BYTES = _SCAN_TASK_BYTES // 8
 # This much compressed data makes a hash table of some 100 MB.
 _HASHED_BYTES_PER_TASK = 16 * 2**20
 
@@ -40,17 +36,3 @@ def measured(table: DataFrame) -> DataFrame:
     the table is written out, which shows its real size.
     """
     return table if fits_broadcast(table) else materialize(table)
-
-
-def spread(rows: DataFrame, reused: bool = False) -> DataFrame:
-    """Deal out a scanned table that is so small that one or two cores would do all the work on it.
-
-    Use it before costly work per row. With ``reused`` the result is stored for several passes. A table that keeps
-    the cores busy as it is comes back unchanged.
-    """
-    size = size_in_bytes(rows)
-    tasks = min(size // _USEFUL_TASK_BYTES, rows.sparkSession.sparkContext.defaultParallelism)
-    if tasks < 4 * max(size // _SCAN_TASK_BYTES, 1):
-        return rows
-    dealt = rows.repartition(tasks, *id_columns(rows))
-    return materialize(dealt) if reused else dealt

@@ -1,20 +1,21 @@
 """Estimates with bounded error from a single scan, for tables too large for the exact operators."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratewright.functions.vectors import vector
 from ratewright.operators.profile import QUARTILES, numeric_values
 from ratewright.operators.ranking import first_rows
-from ratewright.sources.tables import literal_table
 
 # 2^14 registers give distinct counts a standard error of 0.8%.
 HLL_REGISTER_BITS = 14
 # With this size, a quantile's rank is off by less than 0.02% of the values in 99 cases out of 100.
 KLL_SIZE = 16_384
-# With this many counters, a key's count is off by at most 0.04% of all rows.
+# With this many counters, a key's count is too low by at most 0.01% of all rows.
 TRACKED_KEYS = 10_000
 # The sketches of the input splits are merged in this many groups first, so that no task has to merge them all.
 MERGE_GROUPS = 256
@@ -66,15 +67,20 @@ def estimate_profile(rows: DataFrame) -> DataFrame:
 def estimate_heavy_keys(rows: DataFrame, key: str, k: int) -> DataFrame:
     """The ``k`` most frequent values of an id as ``key_id``, with ``est_rows`` and ``place``.
 
-    A frequent-items sketch finds them without shuffling any key. It reports only keys that stand out from its
-    error, so where fewer than ``k`` do, all keys are counted exactly instead.
+    Each task keeps a Misra-Gries summary of its rows, so only a fixed number of counters per task is shuffled.
+    Rows without an id are not counted.
     """
-    parts = _in_parts(rows, [], f"approx_top_k_accumulate({key}, {TRACKED_KEYS}) AS sketch")
-    # Without a grouping key, Spark 4.1 fails to combine these sketches as soon as one partition is empty.
-    merged = parts.groupBy(F.lit("all")).agg(F.expr(f"approx_top_k_combine(sketch, {TRACKED_KEYS}) AS sketch"))
-    found = merged.selectExpr(f"inline(approx_top_k_estimate(sketch, {k}))").collect()
-    if len(found) == k:
-        counts = literal_table(rows.sparkSession, found, "key_id bigint, est_rows bigint")
-    else:
-        counts = rows.groupBy(F.col(key).alias("key_id")).agg(F.count("*").alias("est_rows"))
+
+    def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ids, counts = np.empty((2, 0), np.int64)
+        for batch in batches:
+            ids, places = np.unique(np.append(ids, batch[0]), return_inverse=True)
+            counts = np.bincount(places, np.append(counts, np.ones(len(batch)))).astype(np.int64)
+            kept, dropped = np.split(np.argsort(-counts, kind="stable"), [max(TRACKED_KEYS, k)])
+            # A counter that falls to 0 stays, so that there are always enough keys to report.
+            ids, counts = ids[kept], counts[kept] - counts[dropped].max(initial=0)
+        yield pa.record_batch({"key_id": ids, "n": counts})
+
+    summaries = rows.select(F.col(key).cast("bigint")).dropna().mapInArrow(summarize, "key_id bigint, n bigint")
+    counts = summaries.groupBy("key_id").agg(F.expr("greatest(sum(n), 1) AS est_rows"))
     return first_rows(counts, [F.desc("est_rows"), "key_id"], k).select("place", "key_id", "est_rows")

@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 from ratewright.functions.draws import Draw
 from ratewright.operators.joins import lookup
 from ratewright.operators.sampling import stratified_draw
-from ratewright.operators.sizing import measured
 from ratewright.operators.unions import union_all
-from ratewright.session import concurrently
+from ratewright.sources.scratch import materialize_parts
 
 VALIDATION_SHARE = Fraction(1, 10)
 TEST_SHARE = Fraction(1, 5)
@@ -19,49 +18,56 @@ TEST_SHARE = Fraction(1, 5)
 
 @dataclass(frozen=True)
 class KnownKeys:
-    """The users and the items that occur in a training set. They need not occur together."""
+    """The users and the items that occur in a training set, not necessarily together, each with its ``_rows``."""
 
     users: DataFrame
     items: DataFrame
 
     @staticmethod
     def of(training: DataFrame) -> "KnownKeys":
-        """Find the distinct users and items."""
-        return KnownKeys(
-            *concurrently(
-                training.sparkSession,
-                lambda: measured(training.select("user_id").distinct()),
-                lambda: measured(training.select("item_id").distinct()),
-            )
-        )
+        """Count the rows of each user and of each item, in one pass."""
+        counts = training.groupingSets([["user_id"], ["item_id"]], "user_id", "item_id")
+        counts = counts.agg(F.grouping("user_id").alias("of_item"), F.count("*").alias("_rows"))
+        users, items = materialize_parts(counts, "of_item", [0, 1])
+        return KnownKeys(users.drop("item_id"), items.drop("user_id"))
 
     def keep(self, rows: DataFrame) -> DataFrame:
         """The rows whose user and item are both known."""
         with_item = lookup(rows, self.items, "item_id", "left_semi")
         return lookup(with_item, self.users, "user_id", "left_semi", origin=rows)
 
-    def flag(self, rows: DataFrame, origin: DataFrame | None = None) -> DataFrame:
-        """Add ``user_known`` and ``item_known``, which are false for a null id."""
+    def flag(self, rows: DataFrame, origin: DataFrame | None = None, alike: bool = False) -> DataFrame:
+        """Add ``user_known`` and ``item_known``, which are false for a null id.
+
+        Rows drawn from the same table as the training set are ``alike``: its counts tell their hot keys.
+        """
         origin = rows if origin is None else origin
-        flagged = lookup(rows, self.users.selectExpr("*", "true AS user_known"), "user_id", origin=origin)
-        flagged = lookup(flagged, self.items.selectExpr("*", "true AS item_known"), "item_id", origin=origin)
-        return flagged.fillna(False, ["user_known", "item_known"])
+        for side, counts in {"user": self.users, "item": self.items}.items():
+            known = counts.selectExpr(f"{side}_id", f"true AS {side}_known")
+            hot_keys = {"origin": counts, "count": "_rows"} if alike else {"origin": origin}
+            rows = lookup(rows, known, f"{side}_id", **hot_keys)
+        return rows.fillna(False, ["user_known", "item_known"])
 
-    def assign(self, rows: DataFrame, known: str, otherwise: str) -> DataFrame:
+    def assign(self, rows: DataFrame, known: str, otherwise: str, alike: bool = False) -> DataFrame:
         """Add ``split``, which is ``known`` where the user and the item both are."""
         split = F.when(F.expr("user_known AND item_known"), known).otherwise(otherwise)
-        return self.flag(rows).withColumn("split", split).drop("user_known", "item_known")
+        return self.flag(rows, alike=alike).withColumn("split", split).drop("user_known", "item_known")
 
 
-def hold_out(rows: DataFrame, draw: Draw, share: Fraction = VALIDATION_SHARE) -> DataFrame:
+def hold_out(
+    rows: DataFrame, draw: Draw, share: Fraction = VALIDATION_SHARE, catalogue: DataFrame | None = None
+) -> DataFrame:
     """Add ``band``, ``drawn`` and ``split``: ``validation`` for a stratified share, ``dev`` for the rest.
 
-    A drawn row whose user or item occurs in no undrawn row goes back to ``dev``, so no row is lost.
+    A drawn row whose user or item occurs in no undrawn row goes back to ``dev``, so no row is lost. The columns of
+    a ``catalogue`` with a row per item are added too, by a join that reuses the split's counts of the items.
     """
     rows = stratified_draw(rows, share, draw)
     undrawn = rows.where("NOT drawn")
-    drawn = KnownKeys.of(undrawn).assign(rows.where("drawn"), "validation", otherwise="dev")
-    return union_all(undrawn.withColumn("split", F.lit("dev")), drawn)
+    known = KnownKeys.of(undrawn)
+    drawn = known.assign(rows.where("drawn"), "validation", otherwise="dev", alike=True)
+    split = union_all(undrawn.withColumn("split", F.lit("dev")), drawn)
+    return split if catalogue is None else lookup(split, catalogue, "item_id", origin=known.items, count="_rows")
 
 
 def train_test_split(
@@ -78,7 +84,8 @@ def train_test_split(
     rows = stratified_draw(rows, share, draw)
     train = rows.where("NOT drawn")
     known = KnownKeys.of(train)
-    parts = [train.withColumn("split", F.lit("train")), known.assign(rows.where("drawn"), "test", "dropped")]
+    test = known.assign(rows.where("drawn"), "test", "dropped", alike=True)
+    parts = [train.withColumn("split", F.lit("train")), test]
     if validation is not None:
         parts.append(known.assign(validation, "validation", "dropped"))
     return union_all(*parts).drop("band", "drawn")

@@ -15,11 +15,10 @@ from ratewright.operators.features import explode_genres
 from ratewright.operators.joins import lookup
 from ratewright.operators.ranking import first_rows
 from ratewright.operators.sampling import stratified_draw
-from ratewright.operators.sizing import spread
 from ratewright.operators.sketches import estimate_quantiles
 from ratewright.operators.splits import TEST_SHARE, hold_out
 from ratewright.plans._shared import four_effect_model, read_features, read_test, read_validation
-from ratewright.sources.scratch import materialize
+from ratewright.sources.scratch import materialize, release
 from ratewright.sources.store import Store
 from ratewright.sources.tables import read_ratings, read_table
 
@@ -44,13 +43,16 @@ def reproducible_holdout_rmse(
 
     A tenth of the ratings is held out, the rest is expanded per genre, and four fifths of that are trained on.
     """
-    ratings = spread(read_ratings(spark, data_dir).drop("rated_at"), reused=True)
-    split = hold_out(ratings, portable_draw(holdout_seed, "rating_id")).drop("band", "drawn")
-    rows = explode_genres(materialize(lookup(split, read_features(spark, data_dir), "item_id", origin=ratings)))
+    ratings = read_ratings(spark, data_dir).drop("rated_at")
+    split = hold_out(ratings, portable_draw(holdout_seed, "rating_id"), catalogue=read_features(spark, data_dir))
+    split = materialize(split.drop("band", "drawn"))
+    rows = explode_genres(split)
 
     dev = stratified_draw(rows.where("split = 'dev'"), TEST_SHARE, portable_draw(split_seed, "rating_id", "genre_pos"))
     train = materialize(dev.where("NOT drawn").select("rating_id", "rating", *FOUR_EFFECTS))
-    return _final_score(fit_effects(train, FOUR_EFFECTS), rows.where("split = 'validation'"))
+    score = materialize(_final_score(fit_effects(train, FOUR_EFFECTS), rows.where("split = 'validation'")))
+    release(split, train)
+    return score
 
 
 def split_leakage(spark: SparkSession, data_dir: str, *, seed: int = 2) -> DataFrame:
@@ -59,13 +61,15 @@ def split_leakage(spark: SparkSession, data_dir: str, *, seed: int = 2) -> DataF
     A test row has ``leaked`` if another genre's copy of the same rating was trained on. Only the other rows tell
     how the model does on new ratings.
     """
-    ratings = spread(read_ratings(spark, data_dir).drop("rated_at"))
-    rows = explode_genres(materialize(lookup(ratings, read_features(spark, data_dir), "item_id")))
-    rows = stratified_draw(rows, TEST_SHARE, portable_draw(seed, "rating_id", "genre_pos"))
+    ratings = read_ratings(spark, data_dir).drop("rated_at")
+    described = materialize(lookup(ratings, read_features(spark, data_dir), "item_id"))
+    rows = stratified_draw(explode_genres(described), TEST_SHARE, portable_draw(seed, "rating_id", "genre_pos"))
     leaked = "NOT bool_and(drawn) OVER (PARTITION BY rating_id) AS leaked"
     rows = materialize(rows.selectExpr("rating_id", "rating", *FOUR_EFFECTS, "drawn", leaked))
     predicted = fit_effects(rows.where("NOT drawn"), FOUR_EFFECTS).predict(rows.where("drawn"))
-    return predicted.groupBy("leaked").agg(F.count("*").alias("scored_rows"), rmse().alias("rmse"))
+    scores = materialize(predicted.groupBy("leaked").agg(F.count("*").alias("scored_rows"), rmse().alias("rmse")))
+    release(described, rows)
+    return scores
 
 
 def yearly_backtest(spark: SparkSession, data_dir: str, *, penalty: float = PENALTY) -> DataFrame:

@@ -58,7 +58,7 @@ def user_rating_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     ranked, medians = concurrently(
         spark,
         lambda: with_count_rank(materialize(totals), "n_ratings", "activity_rank"),
-        lambda: median_by_key(ratings, "user_id", "rating", RATING_SCALE),
+        lambda: median_by_key(ratings, "user_id", "rating", RATING_SCALE, ["rating_id"]),
     )
     return ranked.join(medians, "user_id").selectExpr(*totals.columns, "median AS median_rating", "activity_rank")
 

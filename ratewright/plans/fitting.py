@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ratewright.functions.times import epoch_seconds
 from ratewright.models.effects import FOUR_EFFECTS, ITEM_AND_USER, PENALTY, EffectModel, fit_effects, fit_variants
 from ratewright.models.joint import fit_jointly
-from ratewright.models.saved import MODEL_LABEL, effect_listing, load_model, refresh_model, save_model
+from ratewright.models.saved import PAIR_TOTALS, effect_listing, load_model, refresh_model, save_model, start_model
 from ratewright.models.terms import term_name
 from ratewright.operators.unions import union_labelled
 from ratewright.plans._shared import read_features
@@ -58,15 +58,14 @@ def refresh_effects(
     spark: SparkSession, data_dir: str, *, batches: int = 2, output: str | None = None
 ) -> DataFrame:
     """Bring the stored model up to date with the feed, in ``batches`` equal periods of arrival, and list it."""
-    store = Store(spark, output)
-    history, features = read_ratings(spark, data_dir), read_features(spark, data_dir)
-    if store.find(MODEL_LABEL) is None:
-        save_model(store, fit_effects(history, FOUR_EFFECTS, PENALTY, features))
+    store, features = Store(spark, output), read_features(spark, data_dir)
+    if not store.holds(PAIR_TOTALS):
+        start_model(store, read_ratings(spark, data_dir), FOUR_EFFECTS, PENALTY, features)
 
     feed, arrival = read_table(spark, data_dir, "rating_feed"), epoch_seconds(F.col("received_at"))
     first, last = feed.agg(F.min(arrival), F.max(arrival)).first()
     if first is not None:
         period = F.floor((arrival - first) / (last - first + 1) * batches)
         for number in range(batches):
-            refresh_model(store, history, feed.where(period == number), features)
+            refresh_model(store, feed.where(period == number), features)
     return effect_listing(load_model(store))

@@ -2,9 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ratewright.operators.loads import bad_rating_lines, load_archives, load_new_files
+from ratewright.operators.loads import bad_rating_lines, load_archives, load_new_files, load_text_files
 from ratewright.operators.merges import CurrentCatalogue, CurrentRatings
-from ratewright.operators.sizing import spread
 from ratewright.sources.archives import (
     EXPORT_FOLDER,
     RATINGS_MEMBER,
@@ -38,6 +37,23 @@ def ingest_archives(
     return joined.select("archive_id", *RATING_COLUMNS, "title", "genres")
 
 
+def ingest_text_files(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    ratings_folder: str | None = None,
+    movies_folder: str | None = None,
+    output: str | None = None,
+) -> DataFrame:
+    """Turn folders of ``::`` text files into one stored table of ratings with titles and genres, and a quarantine.
+
+    The folders default to ``ratings`` and ``movies`` within the data folder.
+    """
+    folders = (ratings_folder or f"{data_dir}/ratings", movies_folder or f"{data_dir}/movies")
+    with Store(spark, output).commit("ingest") as commit:
+        return load_text_files(commit, *folders)
+
+
 def quarantine_rating_lines(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Store the rating lines that can't be loaded, each with its place in its file and its first fault."""
     bad_lines = bad_rating_lines(read_table(spark, data_dir, "rating_lines"))
@@ -52,7 +68,7 @@ def load_rating_files(spark: SparkSession, data_dir: str, *, output: str | None
 def merge_rating_feed(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Merge the live feed into the stored table of each user's current rating of each item."""
     current = CurrentRatings(Store(spark, output))
-    current.start_from(spread(read_table(spark, data_dir, "ratings")))
+    current.start_from(read_table(spark, data_dir, "ratings"))
     current.merge(read_table(spark, data_dir, "rating_feed"))
     return current.read()
 

@@ -1,6 +1,6 @@
 """The serving jobs, restated as plain SQL for DuckDB."""
 
-from ratewright.plans.common_sql import four_effects, on_scale
+from ratewright.plans.common_sql import four_effects, id_effects, on_scale
 
 PREDICT_RATINGS_SQL = f"""
 WITH {four_effects(on_scale("probe_ratings"))}
@@ -17,11 +17,13 @@ SELECT request_id, user_id, item_id, avg(prediction) AS prediction FROM predicte
 # A user with n rows has rated at most n items, so ten unrated ones are among the n + 10 best.
 RECOMMEND_TOP_ITEMS_SQL = f"""
 WITH {four_effects(f"(SELECT DISTINCT item_id, NULL::BIGINT AS user_id FROM {on_scale('ratings')})")},
-items AS (
-    SELECT item_id, avg(prediction) AS score, row_number() OVER (ORDER BY round(score, 12) DESC, item_id) AS pos
+scores AS (
+    SELECT item_id, avg(prediction) AS score, lag(score) OVER (ORDER BY score DESC) - score AS gap
     FROM predicted
     GROUP BY item_id
 ),
+tied AS (SELECT *, count(*) FILTER (gap > 1e-12) OVER (ORDER BY score DESC) AS tie_group FROM scores),
+items AS (SELECT item_id, score, row_number() OVER (ORDER BY tie_group, item_id) AS pos FROM tied),
 candidates AS (SELECT * FROM user_effects JOIN items ON pos <= user_rows + 10)
 SELECT user_id, row_number() OVER (PARTITION BY user_id ORDER BY pos)::INTEGER AS place,
        item_id, score + user_effect AS prediction
@@ -37,3 +39,24 @@ LEFT JOIN (SELECT user_id, item_id, avg(rating) AS rating FROM {on_scale("audit_
     USING (user_id, item_id)
 GROUP BY place
 """
+
+SIMILAR_ITEMS_SQL = f"""
+WITH {id_effects(on_scale("ratings"))},
+entries AS (SELECT user_id, item_id, avg(rating - prediction) AS value FROM predicted GROUP BY ALL),
+units AS (
+    SELECT user_id, item_id, sqrt(sum(value * value) OVER (PARTITION BY item_id)) AS length, value / length AS part
+    FROM entries
+    QUALIFY length >= 1e-9
+),
+pairs AS (
+    SELECT a.item_id, b.item_id AS similar_item_id, count(*) AS n_users, sum(a.part * b.part) AS similarity
+    FROM units AS a JOIN units AS b ON a.user_id = b.user_id AND a.item_id != b.item_id
+    GROUP BY ALL
+)
+SELECT item_id,
+       row_number() OVER (PARTITION BY item_id ORDER BY round(similarity, 9) DESC, similar_item_id)::INTEGER AS place,
+       similar_item_id, n_users, similarity
+FROM pairs
+WHERE n_users >= 5 AND round(similarity, 9) > 0
+QUALIFY place <= 10
+"""

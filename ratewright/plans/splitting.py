@@ -5,10 +5,8 @@ from pyspark.sql import functions as F
 
 from ratewright.functions.draws import digest, fast_draw, portable_draw
 from ratewright.operators.features import genre_rows
-from ratewright.operators.joins import lookup
 from ratewright.operators.ranking import with_position_by_digest
 from ratewright.operators.sampling import rating_bands, sample_rows, stratified_draw
-from ratewright.operators.sizing import spread
 from ratewright.operators.splits import TEST_SHARE, VALIDATION_SHARE, KnownKeys, hold_out, train_test_split
 from ratewright.operators.unions import union_labelled
 from ratewright.plans._shared import read_validation
@@ -42,7 +40,7 @@ def rating_strata(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stratified_split(spark: SparkSession, data_dir: str, *, seed: int = 1) -> DataFrame:
     """Mark exactly a fifth of each rating band ``test`` and the rest ``train``, reproducibly in any engine."""
-    ratings = spread(read_ratings(spark, data_dir).drop("rated_at"), reused=True)
+    ratings = read_ratings(spark, data_dir).drop("rated_at")
     rows = stratified_draw(ratings, TEST_SHARE, portable_draw(seed, "rating_id"))
     return rows.selectExpr(*ratings.columns, "band", "if(drawn, 'test', 'train') AS split")
 
@@ -54,9 +52,8 @@ def holdout_with_return(
 
     Each of the two sets is stored as a Parquet table of its own, under ``holdout``.
     """
-    ratings = spread(read_ratings(spark, data_dir), reused=True)
-    split = hold_out(ratings, fast_draw(seed, "validation", "rating_id"))
-    joined = lookup(split, read_table(spark, data_dir, "movies"), "item_id", origin=ratings)
+    ratings, movies = read_ratings(spark, data_dir), read_table(spark, data_dir, "movies")
+    joined = hold_out(ratings, fast_draw(seed, "validation", "rating_id"), catalogue=movies)
     joined = joined.select(*ratings.columns, "title", "genres", "band", "drawn", "split")
     return Store(spark, output).publish("holdout", joined, partition_by="split")
 
@@ -78,7 +75,7 @@ def split_with_drop(spark: SparkSession, data_dir: str, *, seed: int = 1, output
     Copies of one rating may fall into both train and test. :func:`split_before_explode` avoids that.
     """
     movies = read_table(spark, data_dir, "movies")
-    ratings = spread(read_ratings(spark, data_dir).drop("rated_at"), reused=True)
+    ratings = read_ratings(spark, data_dir).drop("rated_at")
     history = genre_rows(ratings, movies, reused=True).withColumn("source", F.lit("ratings"))
     audit = genre_rows(read_validation(spark, data_dir), movies).withColumn("source", F.lit("audit_ratings"))
     split = train_test_split(history, fast_draw(seed, "test", "rating_id", "genre_pos"), validation=audit)

@@ -67,6 +67,7 @@ class TemporaryFolder(Folder):
         return path
 
     def remove(self, path: str) -> None:
-        """Remove what was written to a path from :meth:`new_path`. Any other path raises a ``KeyError``."""
-        self._handed_out.remove(path)
-        self._files.delete(self._hadoop_path(path), True)
+        """Remove what was written to a path from :meth:`new_path`. Any other path is left alone."""
+        if path in self._handed_out:
+            self._handed_out.remove(path)
+            self._files.delete(self._hadoop_path(path), True)

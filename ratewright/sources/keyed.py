@@ -1,6 +1,7 @@
 """A stored table with one current row per key, to which changes are applied as upserts."""
 
 from collections.abc import Callable, Sequence
+from contextlib import nullcontext
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -53,19 +54,25 @@ class KeyedTable:
             commit.write(self._snapshot_name, self._overlay(self.read(), written))
         return written
 
-    def merge(self, offered: DataFrame, resolve: Callable[[DataFrame], DataFrame]) -> None:
+    def merge(
+        self, offered: DataFrame, resolve: Callable[[DataFrame], DataFrame], commit: Commit | None = None
+    ) -> None:
         """Commit what ``resolve`` makes of the offered rows and the stored rows with the same keys.
 
-        ``resolve`` reduces its input to one row per key. Other stored rows are not rewritten.
+        ``resolve`` reduces its input to one row per key. Other stored rows are not rewritten. The changes are added
+        to ``commit`` if there is one, and otherwise make a commit of their own.
         """
         candidates = self.matching(offered).unionByName(offered) if self.exists() else offered
-        with self._store.commit(self._name) as commit:
-            self.upsert(commit, resolve(candidates))
+        with self._store.commit(self._name) if commit is None else nullcontext(commit) as target:
+            self.upsert(target, resolve(candidates))
 
     def _since_snapshot(self) -> list[Commit]:
-        history = self._store.history(self._name)
-        snapshots = (place for place, commit in enumerate(history) if self._snapshot_name in commit.schemas)
-        return history[max(snapshots, default=0) :]
+        recent = []
+        for commit in self._store.newest_first(self._name):
+            recent.append(commit)
+            if self._snapshot_name in commit.schemas:
+                return recent[::-1]
+        return self._store.history(self._name)
 
     def _overlay(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
         return self._join_keys(rows, changes, "left_anti").unionByName(changes)

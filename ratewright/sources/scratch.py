@@ -5,12 +5,13 @@ A written table cuts lineage, outlives the loss of any executor, and has a size
 
 import tempfile
 import time
+from collections.abc import Sequence
 from functools import cache
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from ratewright.sources.folders import TemporaryFolder
+from ratewright.sources.folders import Folder, TemporaryFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 OBSERVATION_WAIT_SECONDS = 5
@@ -44,6 +45,21 @@ def materialize(rows: DataFrame) -> DataFrame:
     return table
 
 
+def materialize_parts(rows: DataFrame, column: str, values: Sequence[int]) -> list[DataFrame]:
+    """Compute ``rows`` once into a scratch table for each value of ``column``, which the tables leave out.
+
+    Releasing one of them releases them all.
+    """
+    spark = rows.sparkSession
+    folder = _own_folder(spark)
+    path = folder.new_path()
+    rows.write.parquet(path, partitionBy=column)
+    reader, names = spark.read.schema(rows.drop(column).schema), Folder(spark, path).names()
+    parts = [reader.parquet(*(f"{path}/{name}" for name in names if name == f"{column}={value}")) for value in values]
+    _written.update(dict.fromkeys(parts, (folder, path)))
+    return parts
+
+
 def materialize_with_totals(rows: DataFrame, /, **totals: Column) -> tuple[DataFrame, dict]:
     """Like :func:`materialize`, and evaluate the named aggregates over all rows in the same pass."""
     named, observation = [total.alias(name) for name, total in totals.items()], Observation()

@@ -11,7 +11,6 @@ import re
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, field
-from operator import attrgetter
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -53,19 +52,29 @@ def read_together(commits: list[Commit], name: str) -> DataFrame:
 
 
 class Store:
-    """The commits that a folder held when it was opened, and those made through this object since."""
+    """The commits that a folder held when it was opened, and those made through this object since.
+
+    A receipt is read only when it is needed, newest first, so the current tables are found however many there are.
+    """
 
     def __init__(self, spark: SparkSession, path: str | None = None):
         self.spark = spark
         self._folder = Folder(spark, path or scratch_path(spark))
         self.path = self._folder.path
-        self._commits: list[Commit] = []
-        started = [match for name in self._folder.names() if (match := _COMMIT_FOLDER.fullmatch(name))]
-        for match in started:
-            if receipt := self._folder.read_text(f"{match[0]}/{RECEIPT}"):
-                place = (f"{self.path}/{match[0]}", int(match["number"]), match["label"])
-                self._commits.append(Commit(spark, *place, **json.loads(receipt)))
-        self._numbers = itertools.count(1 + max((int(match["number"]) for match in started), default=0))
+        matches = filter(None, map(_COMMIT_FOLDER.fullmatch, self._folder.names()))
+        self._started = [(int(match["number"]), match["label"], match[0]) for match in matches]
+        self._numbers = itertools.count(1 + max((number for number, _, _ in self._started), default=0))
+        self._opened: dict[str, Commit | None] = {}
+
+    def _open(self, number: int, label: str, folder: str) -> Commit | None:
+        if folder not in self._opened:
+            receipt, place = self._folder.read_text(f"{folder}/{RECEIPT}"), (f"{self.path}/{folder}", number, label)
+            self._opened[folder] = Commit(self.spark, *place, **json.loads(receipt)) if receipt else None
+        return self._opened[folder]
+
+    def _finished(self, label: str | None = None) -> Iterator[Commit]:
+        started = sorted((entry for entry in self._started if label in (None, entry[1])), reverse=True)
+        return filter(None, itertools.starmap(self._open, started))
 
     @contextmanager
     def commit(self, label: str) -> Iterator[Commit]:
@@ -76,7 +85,8 @@ class Store:
         yield commit
         receipt = {"schemas": commit.schemas, "details": commit.details}
         self._folder.write_text(f"{folder}/{RECEIPT}", json.dumps(receipt))
-        self._commits.append(commit)
+        self._opened[folder] = commit
+        self._started.append((number, label, folder))
 
     def publish(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Commit a new version of one table and return it as read back."""
@@ -85,22 +95,29 @@ class Store:
 
     def find(self, label: str) -> Commit | None:
         """The newest commit with this label, if there is one."""
-        labelled = (commit for commit in self._commits if commit.label == label)
-        return max(labelled, key=attrgetter("number"), default=None)
+        return next(self._finished(label), None)
+
+    def newest_first(self, name: str) -> Iterator[Commit]:
+        """The commits that have a table of this name, if any."""
+        return (commit for commit in self._finished() if name in commit.schemas)
 
     def holds(self, name: str) -> bool:
         """Whether any commit has a table of this name."""
-        return any(name in commit.schemas for commit in self._commits)
+        return any(self.newest_first(name))
 
-    def history(self, name: str) -> list[Commit]:
-        """The commits that have a table of this name, oldest first. There must be one."""
+    def _require(self, name: str) -> None:
         if not self.holds(name):
             raise LookupError(f"{self.path} holds no table named {name!r}")
-        return sorted((commit for commit in self._commits if name in commit.schemas), key=attrgetter("number"))
+
+    def history(self, name: str) -> list[Commit]:
+        """The commits that have a table of this name, oldest first. There must be one."""
+        self._require(name)
+        return list(self.newest_first(name))[::-1]
 
     def latest(self, name: str) -> DataFrame:
         """A table that each commit replaces: its newest version."""
-        return self.history(name)[-1].read(name)
+        self._require(name)
+        return next(self.newest_first(name)).read(name)
 
     def appended(self, name: str) -> DataFrame:
         """A table that each commit adds to: the rows of all of them."""

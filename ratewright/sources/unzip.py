@@ -7,6 +7,7 @@ import struct
 import zipfile
 import zlib
 from collections.abc import Iterable, Iterator, Sequence
+from typing import BinaryIO
 
 import pyarrow as pa
 
@@ -25,6 +26,8 @@ SCHEMA = pa.schema(
 # A member is read in blocks of about this many characters, so that its size doesn't matter.
 BLOCK_CHARACTERS = 16_384
 BLOCKS_PER_BATCH = 512
+# A member is verified in chunks of this many bytes. One that fits into a single chunk is inflated only once.
+CHUNK_BYTES = 32 * 2**20
 
 # What the standard library raises for bytes that are not what a zip archive should hold.
 _CORRUPTION = (
@@ -40,9 +43,9 @@ _CORRUPTION = (
 )
 
 
-def _blocks(archive: zipfile.ZipFile, member: str) -> Iterator[str]:
+def _blocks(stream: BinaryIO) -> Iterator[str]:
     """Runs of whole lines, joined by LF whatever their ends were, without the last line's end."""
-    with io.TextIOWrapper(archive.open(member), encoding="utf-8", errors="replace") as text:
+    with io.TextIOWrapper(stream, encoding="utf-8", errors="replace") as text:
         while block := text.read(BLOCK_CHARACTERS) + text.readline():
             yield block.removesuffix("\n")
 
@@ -54,28 +57,33 @@ def _open(content: bytes | None) -> zipfile.ZipFile | None:
         return None
 
 
-def _inspect(archive: zipfile.ZipFile | None, member: str) -> dict:
-    """Read a member to its end, which is the only way to verify its checksum."""
+def _inspect(archive: zipfile.ZipFile | None, member: str) -> tuple[dict, bytes]:
+    """The verdict on a member, and its last chunk. Reading to the end is the only way to verify the checksum."""
     if archive is None:
-        return {"status": "bad_archive"}
+        return {"status": "bad_archive"}, b""
     if member not in archive.namelist():
-        return {"status": "missing"}
+        return {"status": "missing"}, b""
+    n_bytes, n_lines, last = 0, 0, b""
     try:
-        n_lines = sum(block.count("\n") + 1 for block in _blocks(archive, member))
+        with archive.open(member) as stream:
+            while chunk := stream.read(CHUNK_BYTES):
+                n_lines += chunk.count(b"\n") + chunk.count(b"\r") - (last[-1:] + chunk).count(b"\r\n")
+                n_bytes, last = n_bytes + len(chunk), chunk
     except _CORRUPTION:
-        return {"status": "damaged"}
-    n_bytes = archive.getinfo(member).file_size if n_lines else 0
-    return {"status": "ok" if n_lines else "empty", "n_bytes": n_bytes, "n_lines": n_lines}
+        return {"status": "damaged"}, b""
+    n_lines += last[-1:] not in (b"", b"\n", b"\r")
+    return {"status": "ok" if n_lines else "empty", "n_bytes": n_bytes, "n_lines": n_lines}, last
 
 
 def _rows(archive_id: int, content: bytes | None, members: Sequence[str], with_text: bool) -> Iterator[dict]:
     archive = _open(content)
     for member in members:
-        place, verdict = {"archive_id": archive_id, "member": member}, _inspect(archive, member)
+        place = {"archive_id": archive_id, "member": member}
+        verdict, last = _inspect(archive, member)
         yield place | verdict
         if with_text and verdict["status"] == "ok":
             line_no = 1
-            for block in _blocks(archive, member):
+            for block in _blocks(io.BytesIO(last) if len(last) == verdict["n_bytes"] else archive.open(member)):
                 yield place | {"first_line_no": line_no, "text": block}
                 line_no += block.count("\n") + 1
 

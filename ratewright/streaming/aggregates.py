@@ -6,14 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratewright.functions.vectors import sql_double
-from ratewright.models.effects import PENALTY
+from ratewright.models.effects import PENALTY, rating_totals, summed
 from ratewright.operators.features import genre_rows
 from ratewright.operators.unions import union_all
 from ratewright.sources.keyed import KeyedTable
+from ratewright.sources.scratch import materialize_with_totals, release
 from ratewright.sources.store import Commit, Store
 from ratewright.sources.tables import read_table
 from ratewright.streaming._feeds import usable_events
-from ratewright.streaming.sinks import cached, catch_up, upsert_rows
+from ratewright.streaming.sinks import catch_up, upsert_rows
+
+_ITEM_SUMS = "item_sums"
 
 
 def stream_genre_daily(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
@@ -30,20 +33,33 @@ def stream_item_effects(
 ) -> DataFrame:
     """Keep every item's count, mean and shrunken effect over the live ratings current.
 
-    Any new rating moves the overall mean and with it all effects, so each batch publishes the whole table.
+    Any new rating moves the overall mean and with it all effects. A batch therefore writes only the sums of its own
+    items, and the overall sums, from which :func:`current_item_effects` derives the effects as they are read.
     """
-    per_item = usable_events(spark, data_dir).groupBy("item_id")
-    means = per_item.agg(F.expr("count(*) AS n_ratings"), F.expr("avg(rating) AS mean_rating"))
     store = Store(spark, output)
-    catch_up(means, store, "item_effects", "complete", partial(_write_effects, penalty))
-    return store.latest("item_effects")
+    catch_up(usable_events(spark, data_dir), store, _ITEM_SUMS, "append", partial(_add_item_sums, store))
+    return current_item_effects(store, penalty)
+
+
+def current_item_effects(store: Store, penalty: float = PENALTY) -> DataFrame:
+    """The result of :func:`stream_item_effects` as of the last batch in its store."""
+    n, total = _overall_sums(store)
+    effect = f"(total - n * {sql_double(total / max(n, 1))}) / (n + {sql_double(penalty)}) AS effect"
+    items = KeyedTable(store, _ITEM_SUMS, ["item_id"]).read()
+    return items.selectExpr("item_id", "n AS n_ratings", "total / n AS mean_rating", effect)
+
+
+def _overall_sums(store: Store) -> tuple[int, float]:
+    last = next(store.newest_first(_ITEM_SUMS), None)
+    return (last.details["n"], last.details["total"]) if last else (0, 0.0)
 
 
-def _write_effects(penalty: float, commit: Commit, batch: DataFrame) -> None:
-    with cached(batch) as means:
-        [mu] = means.selectExpr("sum(n_ratings * mean_rating) / sum(n_ratings)").first()
-        effect = F.expr(f"n_ratings * (mean_rating - {sql_double(mu)}) / (n_ratings + {sql_double(penalty)})")
-        commit.write("item_effects", means.withColumn("effect", effect))
+def _add_item_sums(store: Store, commit: Commit, batch: DataFrame) -> None:
+    added, sums = materialize_with_totals(rating_totals(batch, ["item_id"]), n=F.sum("n"), total=F.sum("total"))
+    KeyedTable(store, _ITEM_SUMS, ["item_id"]).merge(added, partial(summed, keys=["item_id"]), commit)
+    n, total = _overall_sums(store)
+    commit.details.update(n=n + (sums["n"] or 0), total=total + (sums["total"] or 0))
+    release(added)
 
 
 def stream_current_item_means(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:

@@ -5,15 +5,16 @@ import math
 import numpy as np
 import pytest
 
-from ratewright.models import backtest, effects
+from ratewright.models import backtest
 from ratewright.models.effects import FOUR_EFFECTS, ITEM_AND_USER, PENALTY, fit_effects, fit_variants
 from ratewright.models.evaluation import error_ladder, variant_errors
 from ratewright.models.joint import fit_jointly
 from ratewright.models.recommend import recommend
-from ratewright.models.saved import effect_listing, load_model, refresh_model
+from ratewright.models.saved import effect_listing, load_model, refresh_model, start_model
 from ratewright.models.tuning import PENALTY_GRID, mark_best, penalty_grid
-from ratewright.plans import evaluation, evaluation_sql, fitting, fitting_sql, serving, serving_sql, tuning, tuning_sql
+from ratewright.plans import evaluation, evaluation_sql, fitting, fitting_sql, serving, serving_sql, tuning
 from ratewright.plans._shared import read_features, read_test
+from ratewright.sources.scratch import materialize, release
 from ratewright.sources.store import Store
 from ratewright.sources.tables import literal_table, read_ratings, read_table
 from tests import sample_tables
@@ -88,9 +89,10 @@ def test_senseless_settings_are_refused(spark, odd_dir, keys, penalty):
         fit_effects(read_ratings(spark, odd_dir), keys, penalty)
 
 
-def test_the_plan_for_very_large_sweeps_gives_the_same_curve(spark, odd_dir, no_broadcasts, monkeypatch):
-    monkeypatch.setattr(effects, "MANY_ROWS", 1)
-    assert_matches_sql(tuning.lambda_sweep(spark, odd_dir), odd_dir, tuning_sql.LAMBDA_SWEEP_SQL)
+def test_a_sweep_equals_separate_fits(spark, odd_dir, no_broadcasts):
+    train, test = genre_frame(odd_dir), genre_frame(odd_dir, "probe_ratings")
+    expected = [(penalty, Effects(train, FOUR_EFFECTS, penalty).sweep().rmse(test)) for penalty in PENALTY_GRID]
+    assert_same_rows(tuning.lambda_sweep(spark, odd_dir).drop("is_best"), expected)
 
 
 def test_a_grid_includes_its_end():
@@ -162,13 +164,14 @@ def test_a_backtest_of_many_years_is_fitted_in_parts(spark, odd_dir, monkeypatch
     assert_matches_sql(evaluation.yearly_backtest(spark, odd_dir), odd_dir, evaluation_sql.YEARLY_BACKTEST_SQL)
 
 
-def test_a_refresh_survives_a_stop_and_ignores_repeats(spark, odd_dir, tmp_path):
-    fitting.fit_regularized_effects(spark, odd_dir, output=str(tmp_path))
-    history, features = read_ratings(spark, odd_dir), read_features(spark, odd_dir)
+def test_a_refresh_needs_no_history_survives_a_stop_and_ignores_repeats(spark, odd_dir, tmp_path):
+    history, features = materialize(read_ratings(spark, odd_dir)), read_features(spark, odd_dir)
+    start_model(Store(spark, str(tmp_path)), history, FOUR_EFFECTS, PENALTY, features)
+    release(history)
     feed = read_table(spark, odd_dir, "rating_feed")
 
     def refresh(events):
-        return refresh_model(Store(spark, str(tmp_path)), history, events, features)
+        return refresh_model(Store(spark, str(tmp_path)), events, features)
 
     def stored():
         return effect_listing(load_model(Store(spark, str(tmp_path))))
@@ -204,3 +207,11 @@ def test_recommendations_reach_past_everything_a_user_has_rated(spark, k):
         for place, (item, effect) in enumerate([each for each in items if each[0] not in rated_by[user]][:k], 1)
     ]
     assert_same_rows(recommend(fit_effects(ratings, penalty=0), ratings, k), expected)
+
+
+def test_predictions_within_the_tie_gap_go_by_item_id(spark):
+    stars = {10: 4.0000000000004, 20: 4.0000000000006, 30: 4.0000000000030, 5: 3.9999999999980}
+    rows = [(1, item, rating) for item, rating in stars.items()] + [(2, 99, 1.0)]
+    ratings = literal_table(spark, rows, "user_id bigint, item_id bigint, rating double")
+    found = recommend(fit_effects(ratings, penalty=0), ratings).where("user_id = 2").orderBy("place")
+    assert [row.item_id for row in found.collect()] == [30, 10, 20, 5]

@@ -20,7 +20,10 @@ from ratewright.operators.joins import lookup, rows_missing_from
 from ratewright.operators.profile import missing_check, profile_columns
 from ratewright.operators.quantiles import find_ranks, median_by_key
 from ratewright.operators.ranking import top_with_ties, with_position
+from ratewright.operators.salting import Salting, plan_salting
+from ratewright.plans.exploration import user_rating_stats
 from ratewright.sources.tables import literal_table
+from tests import sample_tables
 from tests.comparing import assert_same_rows
 
 
@@ -70,6 +73,28 @@ def test_a_lookup_spreads_a_hot_key_over_the_partitions(spark, no_broadcasts, no
     assert max(sizes) < 2 * statistics.mean(sizes)
 
 
+@pytest.mark.parametrize("how", ["left", "inner"])
+def test_a_key_with_very_many_matches_is_spread_too(spark, no_broadcasts, no_coalescing, how):
+    rows = spark.range(3000).selectExpr("id", "if(id % 3 = 2, 1, id) AS key")
+    table = spark.range(3000).selectExpr("id AS line", "if(id % 3 = 0, 0, id) AS key")
+    joined = lookup(rows, table, "key", how, unique=False).withColumn("task", F.spark_partition_id()).collect()
+    assert_same_rows([row[:3] for row in joined], rows.join(table, "key", how).select("id", "key", "line"))
+    assert len({row.task for row in joined if row.key == 0}) > 3
+
+
+def test_rows_without_ids_of_their_own_are_salted_by_their_split(spark):
+    rows = spark.range(30_000, numPartitions=12).selectExpr("0L AS key", "id / 7 AS value")
+    assert plan_salting(rows, "key").salt(rows).select("_salt").distinct().count() > 5
+
+
+def test_the_median_of_a_hot_user_is_refined_in_several_tasks(spark, no_broadcasts, tmp_path, monkeypatch):
+    ratings = [(number, 1, number % 7, number / 4000, None) for number in range(20_001)]
+    salted, salt = [], Salting.salt
+    monkeypatch.setattr(Salting, "salt", lambda *arguments: salted.append(salt(*arguments)) or salt(*arguments))
+    assert user_rating_stats(spark, sample_tables.write(tmp_path, ratings=ratings)).first().median_rating == 2.5
+    assert min(rows.select("_salt").distinct().count() for rows in salted if "value" in rows.columns) > 20
+
+
 def test_missing_rows_tell_null_from_nan_and_keep_repeats(spark):
     schema = "user_id bigint, rating double"
     rows = literal_table(spark, [(1, None), (1, math.nan), (2, None), (2, None), (None, 0.0), (3, 1.0)], schema)

@@ -7,10 +7,8 @@ import pytest
 from ratewright.functions.draws import fast_draw
 from ratewright.operators.joins import RepeatedLookups, lookup
 from ratewright.operators.sampling import stratified_draw
-from ratewright.operators.sizing import spread
 from ratewright.operators.splits import TEST_SHARE
 from ratewright.plans import evaluation, exploration, serving, tuning
-from ratewright.sources.scratch import materialize
 from ratewright.sources.tables import read_ratings, read_table
 from ratewright.sources.text import parse_rating_lines
 
@@ -64,14 +62,3 @@ def test_top_lists_are_cut_before_the_shuffle(spark, small_dir):
 @pytest.mark.parametrize("job", [tuning.baseline_model_ladder, serving.recommend_top_items])
 def test_scoring_needs_neither_python_nor_all_pairs(spark, small_dir, job):
     assert not re.search("Python|Arrow|CartesianProduct|NestedLoop", final_plan(job(spark, small_dir)))
-
-
-def test_only_a_table_too_small_for_the_cores_is_dealt_out(spark):
-    def table(rows: int):
-        return materialize(spark.range(rows, numPartitions=1).selectExpr("xxhash64(id) AS id"))
-
-    tiny, small = table(10), table(400_000)
-    assert spread(tiny) is tiny
-    dealt = spread(small, reused=True)
-    assert dealt.count() == 400_000 and dealt.exceptAll(small).isEmpty()
-    assert len(dealt.inputFiles()) >= 4 or spark.sparkContext.defaultParallelism < 4

@@ -42,6 +42,14 @@ def test_a_partitioned_table_keeps_its_column_order_even_when_empty(spark):
     assert (empty.columns, empty.count()) == (["split", "n"], 0)
 
 
+def test_the_latest_table_is_found_without_reading_older_receipts(spark, tmp_path):
+    for size in (1, 2):
+        Store(spark, str(tmp_path)).publish("numbers", spark.range(size))
+    # Deliberately corrupted for the test.
+    (tmp_path / "000001-numbers" / "_COMMITTED").write_text("{")
+    assert Store(spark, str(tmp_path)).latest("numbers").count() == 2
+
+
 def test_a_missing_table_is_named_in_the_error(spark):
     with pytest.raises(LookupError, match="'absent'"):
         Store(spark).latest("absent")

@@ -1,12 +1,17 @@
 """A stream's result depends neither on how its input is cut into batches nor on where it was stopped."""
 
 import random
+from datetime import datetime, timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
-from ratewright.streaming import aggregates, aggregates_sql, ingest, ingest_sql, scoring, scoring_sql
+from ratewright.operators.merges import CurrentCatalogue
+from ratewright.plans.loading import merge_movie_updates
+from ratewright.sources.store import Store
+from ratewright.streaming import aggregates, aggregates_sql, catalogue, ingest, ingest_sql, scoring, scoring_sql
+from ratewright.streaming.catalogue_sql import STREAM_CATALOGUE_AS_OF_SQL
 from tests import sample_tables
 from tests.comparing import assert_matches_sql, assert_same_rows
 from tests.stopping import stop_after_commit, stop_before_commit
@@ -22,22 +27,24 @@ STREAMS = [
 ]
 
 
-def run_with_mishaps(spark, job, streamed: str, folder: Path):
-    """Let the odd rows of a table land shuffled, in three files, and stop the job both ways in between."""
+def run_with_mishaps(spark, job, streamed: str, folder: Path, rows_at_start: int = 0):
+    """Let the odd rows of some tables land shuffled, in three files, and stop the job both ways in between."""
     tables = sample_tables.odd_tables()
-    rows = tables.pop(streamed)
-    random.Random(6).shuffle(rows)
+    landing = {name: tables.pop(name) for name in streamed.split()}
     for name, others in tables.items():
         pq.write_table(sample_tables.arrow_table(name, others), folder / f"{name}.parquet")
-    (folder / f"{streamed}.parquet").mkdir()
+    for name, rows in landing.items():
+        random.Random(6).shuffle(rows)
+        (folder / f"{name}.parquet").mkdir()
 
     def run(new_part: int | None = None):
         if new_part is not None:
-            part = sample_tables.arrow_table(streamed, rows[new_part::3])
-            pq.write_table(part, folder / f"{streamed}.parquet" / f"part-{new_part}.parquet")
+            for name, rows in landing.items():
+                part = sample_tables.arrow_table(name, rows[new_part::3])
+                pq.write_table(part, folder / f"{name}.parquet" / f"part-{new_part}.parquet")
         return job(spark, str(folder), output=str(folder / "output"))
 
-    assert run().isEmpty()
+    assert run().count() == rows_at_start
     with stop_before_commit():
         run(new_part=0)
     assert not run().isEmpty()
@@ -56,6 +63,50 @@ def test_archives_count_once(spark, odd_dir, tmp_path):
     assert_same_rows(manifest, ingest.stream_archive_ingest(spark, odd_dir))
 
 
+def test_the_streamed_catalogue_equals_the_merged_one(spark, odd_dir, tmp_path):
+    n_movies = len(sample_tables.odd_tables()["movies"])
+    streamed = run_with_mishaps(spark, catalogue.stream_movie_updates, "movie_updates", tmp_path, n_movies)
+    assert_same_rows(streamed, merge_movie_updates(spark, odd_dir))
+    assert_same_rows(CurrentCatalogue(Store(spark, str(tmp_path / "output"))).read(), streamed)
+
+
+def test_events_meet_their_updates_whichever_lands_first(spark, odd_dir, tmp_path):
+    joined = run_with_mishaps(spark, catalogue.stream_catalogue_as_of, "rating_feed movie_updates", tmp_path)
+    assert_matches_sql(joined, odd_dir, STREAM_CATALOGUE_AS_OF_SQL)
+
+
+def land(folder: Path, name: str, number: int, rows: list[tuple]) -> None:
+    (folder / f"{name}.parquet").mkdir(exist_ok=True)
+    pq.write_table(sample_tables.arrow_table(name, rows), folder / f"{name}.parquet" / f"part-{number}.parquet")
+
+
+def test_a_late_update_rewrites_only_the_events_that_it_decides(spark, tmp_path):
+    def at(seconds: int) -> datetime:
+        return datetime(2025, 1, 1) + timedelta(seconds=seconds)
+
+    output = str(tmp_path / "output")
+    land(tmp_path, "movies", 0, [(7, "First", "A")])
+    land(tmp_path, "rating_feed", 0, [(second, 1, 7, 3.0, None, at(second)) for second in (9, 10, 500, 900)])
+    land(tmp_path, "movie_updates", 0, [(1, 7, "Gone", "B", True, at(600))])
+    catalogue.stream_catalogue_as_of(spark, str(tmp_path), output=output)
+    land(tmp_path, "movie_updates", 1, [(3, 7, "Third", None, False, at(10)), (2, 7, "Second", "C", False, at(10))])
+    assert_same_rows(
+        catalogue.stream_catalogue_as_of(spark, str(tmp_path), output=output).select("event_id", "title", "status"),
+        [(9, "First", "original"), (10, "Third", "updated"), (500, "Third", "updated"), (900, None, "withdrawn")],
+    )
+    assert_same_rows(Store(spark, output).latest("events_as_of").select("event_id"), [(10,), (500,)])
+
+
+def test_a_batch_writes_only_its_own_items_but_moves_every_effect(spark, tmp_path):
+    output = str(tmp_path / "output")
+    for number, ratings in enumerate([{1: 5.0, 2: 3.0}, {2: 1.0}]):
+        events = [(10 * number + item, 1, item, rating, None, sample_tables.START) for item, rating in ratings.items()]
+        land(tmp_path, "rating_feed", number, events)
+        effects = aggregates.stream_item_effects(spark, str(tmp_path), penalty=1.0, output=output)
+    assert_same_rows(effects, [(1, 1, 5.0, 1.0), (2, 2, 2.0, -2 / 3)])
+    assert_same_rows(Store(spark, output).latest("item_sums").select("item_id"), [(2,)])
+
+
 def test_a_missing_feed_is_an_error_and_not_an_empty_stream(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="rating_feed"):
         aggregates.stream_item_effects(spark, str(tmp_path))
