@@ -42,10 +42,8 @@ def lookup(
         return _join(rows, F.broadcast(table), key, how, null_safe)
     hashed = unique and fits_hash_join(table)
     searched = origin if origin is not None and key in origin.columns else table if count else rows
-    repeats = not unique and how in ("left", "inner")
-    if repeats and (parting := plan_salting(table.groupBy(key).count(), key, "count")).pieces:
-        rows = parting.copy(rows).withColumnRenamed("_copy", "_wanted_part").withColumn("_parts", F.expr(parting.sql))
-        table = parting.salt(table).withColumnRenamed("_salt", "_part")
+    if not unique and how in ("left", "inner"):
+        rows, table = _in_parts(rows, table if null_safe else table.where(F.isnotnull(key)), key)
     if not searched.isStreaming and (salting := plan_salting(searched, key, count)).pieces:
         rows, table = salting.salt(rows, identity), salting.copy(table)
     return _join(rows, table.hint("shuffle_hash") if hashed else table, key, how, null_safe)
@@ -79,6 +77,15 @@ class RepeatedLookups(AbstractContextManager):
             rows.unpersist()
 
 
+def _in_parts(rows: DataFrame, table: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """Cut the table's hot keys into parts, and repeat each row for every part of its key."""
+    parting = plan_salting(table.groupBy(key).count(), key, "count")
+    if not parting.pieces:
+        return rows, table
+    copied = parting.copy(rows).withColumnRenamed("_copy", "_wanted_part").withColumn("_parts", F.expr(parting.sql))
+    return copied, parting.salt(table).withColumnRenamed("_salt", "_part")
+
+
 def _join(rows: DataFrame, table: DataFrame, key: str, how: str, null_safe: bool = False) -> DataFrame:
     condition = f"{key} <=> _key" if null_safe else f"{key} = _key"
     if "_salt" in rows.columns:

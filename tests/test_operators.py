@@ -75,8 +75,8 @@ def test_a_lookup_spreads_a_hot_key_over_the_partitions(spark, no_broadcasts, no
 
 @pytest.mark.parametrize("how", ["left", "inner"])
 def test_a_key_with_very_many_matches_is_spread_too(spark, no_broadcasts, no_coalescing, how):
-    rows = spark.range(3000).selectExpr("id", "if(id % 3 = 2, 1, id) AS key")
-    table = spark.range(3000).selectExpr("id AS line", "if(id % 3 = 0, 0, id) AS key")
+    rows = spark.range(3000).selectExpr("id", "if(id % 3 = 2, 1, nullif(id, 4)) AS key")
+    table = spark.range(4000).selectExpr("id AS line", "if(id % 3 = 0, 0, if(id < 3000, id, NULL)) AS key")
     joined = lookup(rows, table, "key", how, unique=False).withColumn("task", F.spark_partition_id()).collect()
     assert_same_rows([row[:3] for row in joined], rows.join(table, "key", how).select("id", "key", "line"))
     assert len({row.task for row in joined if row.key == 0}) > 3
