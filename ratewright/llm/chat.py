@@ -128,7 +128,8 @@ def format_turns(
         .when(~allowed.otherwise(True), "out_of_order")
         .when(F.col("is_last") & ~role.isin(finals), "unfinished")
     )
-    return _in_order(turns, stretch_turns).select("conv_id", "position", emitted.alias("segments"), error.alias("error"))
+    placed = _in_order(turns, stretch_turns)
+    return placed.select("conv_id", "position", emitted.alias("segments"), error.alias("error"))
 
 
 def _in_order(turns: DataFrame, stretch_turns: int) -> DataFrame:

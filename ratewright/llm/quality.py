@@ -84,7 +84,7 @@ def fit_quality_model(
     """Learn from the documents that ``labels`` gives a ``quality`` of 0 or 1. Other labels and null ids are ignored.
 
     :param docs_per_label: at most so many ids of each label are used, drawn by their hash. Half of their texts
-        train the dictionary and half calibrate the score; repeats of a text count once.
+        train the dictionary and half calibrate the score; repeats of an id or of a text count once.
     :param excerpt_bytes: how much a text gives to its dictionary, from a place drawn by its hash.
 
     With fewer than two texts of either label nothing can be learnt, and every text scores the share of good labels.
@@ -122,6 +122,7 @@ def fit_quality_model(
 def _draw_texts(docs: DataFrame, labels: DataFrame, per_label: int) -> DataFrame:
     drawn = (labels.where(F.col("quality") == label).orderBy(F.xxhash64("doc_id")).limit(per_label) for label in (0, 1))
     texts = docs.select("doc_id", utf8_of().alias("text")).join(F.broadcast(union_all(*drawn)), "doc_id")
+    texts = texts.groupBy("doc_id", "quality").agg(F.min("text").alias("text"))
     return materialize(texts.select("quality", F.xxhash64("text").alias("digest"), "text"))
 
 
