@@ -11,7 +11,6 @@ verified by their Hamming distance. No link is missed.
 """
 
 import itertools
-import math
 from collections.abc import Iterator
 from functools import partial
 
@@ -23,12 +22,12 @@ from pyspark.sql import functions as F
 from ratewright.operators.joins import lookup
 from ratewright.sources.scratch import materialize
 
-# Segments have two bits, whose counts give the tightest bound. Two random ones are equal with this chance.
+# Segments have two bits, since short ones give a tight bound.
 AXES = 32
-_EQUAL_COUNT_CHANCE = 3 / 8
 _LOW_BITS = 0x5555555555555555
-# There are enough grids, and so fine enough cells, for a random point to share a cell with at most so many others.
-CELL_MATES = 64
+# How many groups of axes a grid divides. More make more grids with finer cells, and never change the result. At
+# distance 3, three give 20 grids in which one random pair in 7 million shares a cell; five give 56 and 330 million.
+GROUPS_PER_GRID = 3
 # A cell with more points is cut into pieces of about this size, and each pair of pieces is a tile of its own.
 PIECE_POINTS = 1024
 
@@ -42,13 +41,11 @@ def segment_counts(fingerprint: Column) -> Column:
     return first.bitwiseOR(second).bitwiseOR(F.shiftleft(first.bitwiseAND(second), 1))
 
 
-def grid_masks(n_points: int, radius: int) -> list[int]:
+def grid_masks(radius: int, groups_per_grid: int = GROUPS_PER_GRID) -> list[int]:
     """For each grid, the signed 64-bit mask of the axes that it divides."""
-    if not 0 <= radius < AXES:
-        raise ValueError(f"the distance must be from 0 to {AXES - 1}: {radius}")
-    groups = radius + 1
-    while radius and groups < AXES and n_points * _EQUAL_COUNT_CHANCE ** (AXES * (1 - radius / groups)) > CELL_MATES:
-        groups += 1
+    groups = radius + groups_per_grid
+    if not 0 <= radius < groups <= AXES:
+        raise ValueError(f"{AXES} axes allow no grids of {groups_per_grid} groups at distance {radius}")
     masks = (
         sum(0b11 << 2 * axis for axis in range(AXES) if axis % groups not in left_out)
         for left_out in itertools.combinations(range(groups), radius)
@@ -56,13 +53,15 @@ def grid_masks(n_points: int, radius: int) -> list[int]:
     return [mask - (mask >> 63 << 64) for mask in masks]
 
 
-def hamming_links(nodes: DataFrame, n_nodes: int, radius: int, piece_points: int = PIECE_POINTS) -> DataFrame:
+def hamming_links(
+    nodes: DataFrame, radius: int, groups_per_grid: int = GROUPS_PER_GRID, piece_points: int = PIECE_POINTS
+) -> DataFrame:
     """Links ``a``, ``b`` that connect the distinct fingerprints in ``node`` as all pairs within ``radius`` bits do.
 
     A task emits a spanning forest of the pairs it finds, so a dense cluster gives a link per point, not per pair.
     """
     points = nodes.select("node", segment_counts(F.col("node")).alias("point"))
-    masks = ", ".join(f"{mask}L" for mask in grid_masks(n_nodes, radius))
+    masks = ", ".join(f"{mask}L" for mask in grid_masks(radius, groups_per_grid))
     gridded = points.selectExpr("*", f"explode(array({masks})) AS mask")
     # Should two cells have the same hash, they are searched together, which does no harm.
     cells = gridded.selectExpr("node", "xxhash64(mask, point & mask) AS cell")

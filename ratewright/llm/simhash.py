@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from ratewright.llm.components import connected_components, label_components
 from ratewright.llm.frames import map_values, utf8_of
-from ratewright.llm.popcount_grid import hamming_links
+from ratewright.llm.popcount_grid import GROUPS_PER_GRID, hamming_links
 from ratewright.operators.joins import lookup
 from ratewright.operators.ranking import first_rows
-from ratewright.sources.scratch import materialize, materialize_with_totals, release
+from ratewright.sources.scratch import materialize, release
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 3
@@ -45,32 +45,34 @@ def _fingerprint(text: bytes, shingle_words: int) -> int:
 
 
 def near_duplicate_groups(
-    docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
+    docs: DataFrame,
+    shingle_words: int = SHINGLE_WORDS,
+    max_distance: int = MAX_DISTANCE,
+    groups_per_grid: int = GROUPS_PER_GRID,
 ) -> DataFrame:
     """One row per input row: ``doc_id``, its ``fingerprint`` and the ``component_id`` of its group.
 
     Fingerprints that differ in at most ``max_distance`` bits are linked, and a group goes by the smallest ``doc_id``
     that its links reach; that is null only if none of its rows has an id. Null, empty and blank texts have the
     fingerprint 0, which links like any other. Equal fingerprints, however many, are one point in the search.
+    Beyond a billion distinct ones, the search is quicker with 4 or 5 ``groups_per_grid``.
     """
     prints = materialize(docs.select("doc_id", simhash("text", shingle_words).alias("node")))
     distinct = prints.groupBy("node").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"))
-    nodes, totals = materialize_with_totals(distinct, n=F.count("*"))
-    labelled = label_components(nodes, connected_components(hamming_links(nodes, totals["n"], max_distance)))
+    nodes = materialize(distinct)
+    labelled = label_components(nodes, connected_components(hamming_links(nodes, max_distance, groups_per_grid)))
     release(nodes)
     grouped = lookup(prints, labelled, "node", "inner", count="copies")
     return grouped.selectExpr("doc_id", "node AS fingerprint", "component_id")
 
 
-def drop_near_duplicates(
-    docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
-) -> DataFrame:
+def drop_near_duplicates(docs: DataFrame, **settings: int) -> DataFrame:
     """The document with the smallest ``doc_id`` of each of the :func:`near_duplicate_groups`, with all its columns.
 
     A document is known by its id: rows without one never stay, and of rows that repeat one only the row with the
     smallest text can.
     """
-    groups = near_duplicate_groups(docs.where("doc_id IS NOT NULL"), shingle_words, max_distance)
+    groups = near_duplicate_groups(docs.where("doc_id IS NOT NULL"), **settings)
     first_ids = materialize(groups.where("doc_id = component_id").select("doc_id"))
     kept = docs.select("doc_id", F.struct("*").alias("row")).join(first_ids, "doc_id", "left_semi")
     return first_rows(kept, ["row.text"], 1, by=["doc_id"]).select("row.*")

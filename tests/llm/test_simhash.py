@@ -44,15 +44,15 @@ def test_points_are_the_counts_of_the_segments(spark):
         assert bits_apart(point_a, point_b) == manhattan <= bits_apart(a, b)
 
 
-@pytest.mark.parametrize("n_points", [10, 10**6, 10**11])
-def test_some_grid_ignores_any_three_axes(n_points):
-    masks = grid_masks(n_points, 3)
+@pytest.mark.parametrize("groups_per_grid", [1, 3, 5])
+def test_some_grid_ignores_any_three_axes(groups_per_grid):
+    masks = grid_masks(3, groups_per_grid)
     for axes in itertools.combinations(range(AXES), 3):
         assert any(not mask & sum(3 << 2 * axis for axis in axes) for mask in masks)
 
 
-@pytest.mark.parametrize(("radius", "planned_for"), [(3, 10), (3, 10**8), (6, 10)])
-def test_the_grids_lose_no_link_even_in_a_crowded_cell(spark, no_broadcasts, radius, planned_for):
+@pytest.mark.parametrize(("radius", "groups_per_grid"), [(3, 1), (3, 3), (6, 1)])
+def test_the_grids_lose_no_link_even_in_a_crowded_cell(spark, no_broadcasts, radius, groups_per_grid):
     draws = random.Random(radius)
 
     def flipped(node: int, bits, n: int) -> int:
@@ -63,7 +63,7 @@ def test_the_grids_lose_no_link_even_in_a_crowded_cell(spark, no_broadcasts, rad
         nodes.append(flipped(draws.choice(nodes), range(64), radius + draws.randint(0, 1)))
     nodes = {*map(signed, nodes + [flipped(nodes[0], range(14), draws.randint(0, 5)) for _ in range(600)])}
     rows = literal_table(spark, ([node] for node in nodes), "node bigint")
-    links = hamming_links(rows, planned_for, radius, piece_points=16).collect()
+    links = hamming_links(rows, radius, groups_per_grid, piece_points=16).collect()
     close = [pair for pair in itertools.combinations(nodes, 2) if bits_apart(*pair) <= radius]
     assert components(nodes, links) == components(nodes, close)
 
