@@ -1,14 +1,16 @@
 """A quality classifier that asks which of two Zstandard dictionaries compresses a text better.
 
 One dictionary is trained on text labelled good and one on text labelled bad. A text's margin is the number of
-bytes that the good dictionary saves over the bad one, per byte of text. Platt scaling on labelled documents that
-neither dictionary has seen turns the margin into the probability that the text is good.
+bytes that the good dictionary saves over the bad one, per byte of text. Platt scaling turns the margin into the
+probability that the text is good. It is fitted in folds, each measured by dictionaries trained on the others.
 """
 
 import math
+from collections import Counter
 from collections.abc import Callable
 from dataclasses import dataclass
 
+import numpy as np
 import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +25,9 @@ THRESHOLD = 0.3
 # A text is compressed in blocks of this size, so that a long one can't serve as its own dictionary.
 BLOCK_BYTES = 4096
 COMPRESSION_LEVEL = 3
+# A few bytes say little, so a text is taken together with this many bytes that have the typical margin.
+PRIOR_BYTES = 64
+CALIBRATION_FOLDS = 4
 # A dictionary is trained on pieces of this size, and the trainer needs at least so many of them.
 _PIECE_BYTES = 1024
 _FEWEST_PIECES = 16
@@ -35,28 +40,28 @@ class Dictionaries:
     good: bytes
     bad: bytes
 
-    def margin(self, text: str | Column = "text") -> Column:
-        """The bytes that the good dictionary saves over the bad one, per byte of the whole text; 0 if it is empty."""
-        return map_values(utf8_of(text), self._measurer, "double")
+    def saving(self, text: Column) -> Column:
+        """The bytes that the good dictionary saves over the bad one on a whole text, given as bytes."""
+        return map_values(text, self._measurer, "bigint")
 
-    def _measurer(self) -> Callable[[bytes], float]:
+    def _measurer(self) -> Callable[[bytes], int]:
         with_good, with_bad = (
             zstandard.ZstdCompressor(COMPRESSION_LEVEL, zstandard.ZstdCompressionDict(data), write_dict_id=False)
             for data in (self.good, self.bad)
         )
 
-        def measure(text: bytes) -> float:
-            saved = sum(len(with_bad.compress(block)) - len(with_good.compress(block)) for block in _cut(text))
-            return saved / max(len(text), 1)
+        def measure(text: bytes) -> int:
+            return sum(len(with_bad.compress(block)) - len(with_good.compress(block)) for block in _cut(text))
 
         return measure
 
 
 @dataclass(frozen=True)
 class QualityModel:
-    """Two dictionaries and the curve that turns their margin into a probability."""
+    """Two dictionaries, their margin over all the labelled text, and the curve that makes a margin a probability."""
 
     dictionaries: Dictionaries
+    typical_margin: float
     calibration: Calibration
 
     def score(self, docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
@@ -64,7 +69,9 @@ class QualityModel:
 
         Only ``text`` is read, all of it, so equal texts tie. Null and empty texts have the score of margin 0.
         """
-        scored = docs.withColumn("score", self.dictionaries.margin())
+        size = F.length(utf8_of())
+        margin = _margin(self.dictionaries.saving(utf8_of()), size, self.typical_margin)
+        scored = docs.withColumn("score", F.when(size > 0, margin).otherwise(0.0))
         scored = scored.withColumn("score", F.expr(self.calibration.probability("score")))
         return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
@@ -83,8 +90,8 @@ def fit_quality_model(
 ) -> QualityModel:
     """Learn from the documents that ``labels`` gives a ``quality`` of 0 or 1. Other labels and null ids are ignored.
 
-    :param docs_per_label: at most so many ids of each label are used, drawn by their hash. Half of their texts
-        train the dictionary and half calibrate the score; repeats of an id or of a text count once.
+    :param docs_per_label: at most so many ids of each label are used, drawn by their hash. Repeats of an id or
+        of a text count once.
     :param excerpt_bytes: how much a text gives to its dictionary, from a place drawn by its hash.
 
     With fewer than two texts of either label nothing can be learnt, and every text scores the share of good labels.
@@ -99,31 +106,42 @@ def fit_quality_model(
     sample = _draw_texts(docs, known, docs_per_label)
 
     start = F.pmod("digest", F.greatest(F.length("text") - excerpt_bytes, F.lit(0)) + 1).cast("int")
-    excerpts = sample.select("quality", "digest", F.substring("text", start + 1, excerpt_bytes)).collect()
-    by_label = [sorted({(digest, bytes(text)) for of, digest, text in excerpts if of == label}) for label in (0, 1)]
-    bad, good = (_train(b"\n".join(text for _, text in texts[::2]), dictionary_bytes) for texts in by_label)
-    dictionaries = Dictionaries(good, bad)
+    excerpts = sample.select("digest", "quality", "fold", F.substring("text", start + 1, excerpt_bytes).alias("text"))
+    excerpts = sorted(excerpts.collect())
+    n_drawn = Counter(row.quality for row in excerpts)
 
-    if min(map(len, by_label)) < 2:
-        calibration = Calibration(0.0, math.log((n_labelled[1] + 1) / (n_labelled[0] + 1)))
+    def trained(without_fold: int | None = None) -> Dictionaries:
+        used = [row for row in excerpts if row.fold != without_fold]
+        good, bad = (b"\n".join(row.text for row in used if row.quality == label) for label in (1, 0))
+        return Dictionaries(_train(good, dictionary_bytes), _train(bad, dictionary_bytes))
+
+    if min(n_drawn[0], n_drawn[1]) < 2:
+        typical, calibration = 0.0, Calibration(0.0, math.log((n_labelled[1] + 1) / (n_labelled[0] + 1)))
     else:
-        margins = dict(sample.select("digest", dictionaries.margin(F.col("text").cast("string"))).collect())
+        folds = (
+            sample.where(F.col("fold") == fold).withColumn("saved", trained(fold).saving(F.col("text")))
+            for fold in range(CALIBRATION_FOLDS)
+        )
+        measured = union_all(*folds).select("quality", "saved", F.length("text"))
+        label, saved, size = np.array(sorted(measured.collect())).T
         # The weights undo the drawing of as many texts for a rare label as for a common one.
-        held_back = [
-            (margins[digest], label, n_labelled[label] / len(texts))
-            for label, texts in enumerate(by_label)
-            for digest, _ in texts[1::2]
-        ]
-        calibration = fit_calibration(*zip(*held_back, strict=True))
+        weights = np.array([n_labelled[each] / n_drawn[each] for each in (0, 1)])[label]
+        typical = float(weights @ saved / (weights @ size))
+        calibration = fit_calibration(_margin(saved, size, typical), label, weights)
     release(known, sample)
-    return QualityModel(dictionaries, calibration)
+    return QualityModel(trained(), typical, calibration)
+
+
+def _margin(saved: Column | np.ndarray, size: Column | np.ndarray, typical: float) -> Column | np.ndarray:
+    return (saved + typical * PRIOR_BYTES) / (size + PRIOR_BYTES)
 
 
 def _draw_texts(docs: DataFrame, labels: DataFrame, per_label: int) -> DataFrame:
     drawn = (labels.where(F.col("quality") == label).orderBy(F.xxhash64("doc_id")).limit(per_label) for label in (0, 1))
     texts = docs.select("doc_id", utf8_of().alias("text")).join(F.broadcast(union_all(*drawn)), "doc_id")
     texts = texts.groupBy("doc_id", "quality").agg(F.min("text").alias("text"))
-    return materialize(texts.select("quality", F.xxhash64("text").alias("digest"), "text"))
+    texts = texts.select("quality", "text").distinct().withColumn("digest", F.xxhash64("text"))
+    return materialize(texts.withColumn("fold", F.pmod("digest", CALIBRATION_FOLDS)))
 
 
 def _cut(data: bytes, size: int = BLOCK_BYTES) -> list[bytes]:

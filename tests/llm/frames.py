@@ -10,7 +10,7 @@ from ratewright.sources.tables import literal_table
 # Names that the operators use for their own columns, which an input may have too.
 CLASHING = (
     "key value node root row size group count copies leaf place range rest tile cell bucket digest spans score "
-    "_key _salt _copy pos rule host stretch previous segments document features candidate domain block"
+    "_key _salt _copy pos rule host stretch previous segments document features candidate domain block epoch"
 ).split()
 
 

@@ -44,7 +44,7 @@ def test_each_leaf_reads_the_shortest_prefix_of_its_epochs(spark, no_broadcasts)
     docs, mixture = table(spark, rows, SCHEMA), Mixture(**TREE | {"max_epochs": 2.5}, source_weights={"off": 0})
 
     order = defaultdict(list)
-    epochs = docs.selectExpr("*", "explode(array(0L, 1L, 2L)) AS epoch")
+    epochs = docs.drop("epoch").selectExpr("*", "explode(array(0L, 1L, 2L)) AS epoch")
     for row in epochs.orderBy("epoch", F.expr("xxhash64(1L, epoch, doc_id)")).collect():
         order[row.lang, row.source].append(row)
     expected = []
@@ -60,7 +60,7 @@ def test_each_leaf_reads_the_shortest_prefix_of_its_epochs(spark, no_broadcasts)
     found = mixed.collect()
     assert sorted((row.doc_id, row.epoch) for row in found) == sorted(expected)
     assert {row.epoch for row in found} == {0, 1, 2} and not {"off", "blank"} & {row.source for row in found}
-    assert extras_untouched(mixed)
+    assert extras_untouched(mixed, "epoch")
 
 
 def test_rows_with_one_id_or_none_are_read_together(spark):
