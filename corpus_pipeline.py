@@ -1,6 +1,7 @@
 """From raw documents to token ids: filter by quality, drop near duplicates, redact, mix and encode.
 
-Each stage takes the session, the documents that the stage before it kept, and the data folder.
+Each stage takes the session, the documents that the stage before it kept, and the data folder. All but the last
+return the columns they were given, and none minds an empty table, a null in any column, or a text of any length.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,27 +16,31 @@ from ratewright.sources.scratch import materialize, release
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out the documents that the quality classifier rejects."""
+    """Leave out the documents that the quality classifier rejects. Null and empty texts share one score."""
     return jobs.learn_quality(docs, sf_dir).keep_good(docs)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of near duplicates."""
+    """Keep the first document of each group of near duplicates, once. Rows without an id go."""
     return drop_near_duplicates(docs)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data and secrets by the names of their kinds, and count the characters anew."""
+    """Replace personal data and secrets by their kinds' names, and count the characters anew. Null stays null."""
     return redact(docs, default_span_model(spark)).withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out or repeat documents so that domains, languages and sources have their target weights."""
-    return mix(docs, jobs.MIXTURE).drop("epoch")
+    """Leave out or repeat documents so that domains, languages and sources have their target weights.
+
+    A null language or source is one of its own, and repeated rows are read together.
+    """
+    packed = docs.select("doc_id", "text", "lang", "source", F.struct("*").alias("row"))
+    return mix(packed, jobs.MIXTURE).select("row.*")
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Turn each document into token ids, with digests of the ids and of what they decode to."""
+    """Turn each row into token ids, with digests of them and of what they decode to. A null text has none."""
     return jobs.tokenize(docs)
 
 
