@@ -15,22 +15,19 @@ from pathlib import Path
 import numpy as np
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from ratewright.llm.frames import map_values, utf8_of
 from ratewright.llm.merges import MergeTable
+from ratewright.llm.words import byte_characters, word_splitter
 
 ID_BYTES = 4
-# A worker remembers the ids of so many stretches of text between white space, each of at most so many bytes.
+# A worker remembers the ids of so many words, and of as many stretches of text between white space, up to this length.
 REMEMBERED = 400_000
 _LONGEST_REMEMBERED = 64
 
 
-def _byte_of_character() -> dict[int, int]:
-    """Byte-level vocabularies write printable Latin-1 bytes as themselves, and the others from U+0100 on."""
-    printable = [byte for byte in range(256) if chr(byte).isprintable() and byte != ord(" ")]
-    others = [byte for byte in range(256) if byte not in printable]
-    return {byte: byte for byte in printable} | dict(enumerate(others, 256))
+def _pack(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
 
 
 class _Memo(dict):
@@ -59,19 +56,16 @@ class _Codec:
         self._word_end = model["end_of_word_suffix"] or ""
         self._merges = MergeTable(model["vocab"], merges, self._word_end)
 
-        without_model = described | {"model": model | {"vocab": {}, "merges": []}, "added_tokens": []}
-        splitter = Tokenizer.from_str(json.dumps(without_model))
-        self._normalize = splitter.normalizer.normalize_str if splitter.normalizer is not None else str
-        self._split = splitter.pre_tokenizer.pre_tokenize_str
+        self._split = word_splitter(described)
         self._added = {token["content"]: token["id"] for token in described["added_tokens"]}
         longest_first = sorted(self._added, key=len, reverse=True)
         self._at_added = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})").split
-        self._known = _Memo(self._encode_stretch)
+        self._stretches, self._words = _Memo(self._encode_stretch), _Memo(self._encode_word)
 
         if described["decoder"] is None:
             self._separator, spell = b" ", str.encode
         else:
-            as_bytes = _byte_of_character()
+            as_bytes = {character: byte for byte, character in byte_characters().items()}
             self._separator, spell = b"", lambda text: text.translate(as_bytes).encode("latin-1")
         texts = {token: spell(text) for text, token in model["vocab"].items()}
         texts |= {token: text.encode() for text, token in self._added.items()}
@@ -83,17 +77,19 @@ class _Codec:
 
     def encode(self, text: bytes) -> bytes:
         # A vocabulary that marks word ends drops white space, so what lies between it can be encoded on its own.
-        return b"".join(map(self._known.__getitem__, text.split() if self._word_end else [text]))
+        return b"".join(map(self._stretches.__getitem__, text.split() if self._word_end else [text]))
 
     def _encode_stretch(self, stretch: bytes) -> bytes:
-        ids: list[int] = []
-        for place, part in enumerate(self._at_added(stretch.decode(errors="replace"))):
-            if place % 2:
-                ids.append(self._added[part])
+        packed: list[bytes] = []
+        for part in self._at_added(stretch.decode(errors="replace")):
+            if part in self._added:
+                packed.append(_pack([self._added[part]]))
             else:
-                for word, _ in self._split(self._normalize(part)):
-                    ids += self._merges.encode(word)
-        return struct.pack(f"<{len(ids)}I", *ids)
+                packed += map(self._words.__getitem__, self._split(part))
+        return b"".join(packed)
+
+    def _encode_word(self, word: str) -> bytes:
+        return _pack(self._merges.encode(word))
 
     def decode(self, packed: bytes) -> str:
         ids = np.frombuffer(packed, "<u4")

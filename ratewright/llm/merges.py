@@ -15,6 +15,8 @@ import ahocorasick
 # beyond the 256 characters that stand for bytes.
 _WORD_END_SHIFT = 0x200
 _NO_TOKEN = -1
+# The table of compatible pairs is filled as pairs turn up, and begun anew at this size.
+_TABLE_PAIRS = 500_000
 
 
 class MergeTable:
@@ -26,6 +28,7 @@ class MergeTable:
         self._rank = [-1] * size
         self._parts: list[tuple[int, int] | None] = [None] * size
         self._pair_rank: dict[tuple[int, int], int] = {}
+        self._pair_table: dict[int, bool] = {}
 
         spellings = {token: text for text, token in vocabulary.items() if len(text) == 1}
         if word_end:
@@ -71,27 +74,38 @@ class MergeTable:
                 return True
         return False
 
+    def _enter_pair(self, pair: int) -> bool:
+        if len(self._pair_table) >= _TABLE_PAIRS:
+            self._pair_table.clear()
+        return self._pair_table.setdefault(pair, self.compatible(*divmod(pair, len(self._length))))
+
     def encode(self, word: str) -> list[int]:
         """The tokens of a word that is written in the vocabulary's characters."""
-        symbols, length = self._spell(word), self._length
-        longest = [_NO_TOKEN] * (len(symbols) + 1)
+        symbols, length, shorter, table = self._spell(word), self._length, self._shorter, self._pair_table
+        n_symbols, n_tokens = len(symbols), len(length)
+        longest = [_NO_TOKEN] * (n_symbols + 1)
         for last, token in self._matcher.iter(symbols):
             longest[last + 1 - length[token]] = token
 
         tokens: list[int] = []
-        dead_end = bytearray(len(symbols) + 1)
+        dead_ends: set[int] = set()
         position, token = 0, longest[0]
-        while position < len(symbols):
+        while position < n_symbols:
             if token == _NO_TOKEN:
                 if not tokens:
                     raise ValueError(f"the vocabulary lacks a character of {word!r}")
-                dead_end[position] = True
+                dead_ends.add(position)
                 position -= length[tokens[-1]]
-                token = self._shorter[tokens.pop()]
-            elif dead_end[position + length[token]] or (tokens and not self.compatible(tokens[-1], token)):
-                token = self._shorter[token]
-            else:
+                token = shorter[tokens.pop()]
+                continue
+            end = position + length[token]
+            fits = end not in dead_ends
+            if fits and tokens:
+                pair = tokens[-1] * n_tokens + token
+                fits = table[pair] if pair in table else self._enter_pair(pair)
+            if fits:
                 tokens.append(token)
-                position += length[token]
-                token = longest[position]
+                position, token = end, longest[end]
+            else:
+                token = shorter[token]
         return tokens
