@@ -1,7 +1,8 @@
 """Operators that turn raw text into training data for language models.
 
 Every operator takes DataFrames and returns one. Unless its docstring says otherwise, a null text is an empty one,
-other columns pass through untouched, and a column with the name of an output column is replaced by that.
+other columns pass through untouched, and a column with the name of an output column is replaced by that. An empty
+table gives an empty result, and no text is ever cut short.
 """
 
 import sys

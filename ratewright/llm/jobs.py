@@ -18,17 +18,10 @@ from ratewright.llm.quality import QualityModel, fit_quality_model
 from ratewright.llm.search import quantize, top_inner_products
 from ratewright.llm.sharding import assign_shards
 from ratewright.llm.simhash import near_duplicate_groups
+from ratewright.llm.tables import read_table
 from ratewright.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls
 from ratewright.sources.scratch import materialize
 
-SCHEMAS = {
-    "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
-    "labels": "doc_id bigint, quality int, toxic int",
-    "pages": "page_id bigint, url string, html string",
-    "embeddings": "vec_id bigint, embedding array<float>",
-    "conversations": "conv_id bigint, turn bigint, role string, text string",
-}
-
 SHARDS = 16
 TOKENIZER_FILE = "word_bpe_49k.json"
 # One document in so many is held out from the quality classifier.
@@ -57,11 +50,6 @@ MIXTURE = Mixture(
 )
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Every row of one of the tables in ``SCHEMAS``."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
-
-
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each document's spans of personal data, and count and digest those that are certain."""
     kinds = F.array(*map(F.lit, KINDS))

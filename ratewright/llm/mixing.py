@@ -158,7 +158,8 @@ def mix(docs: DataFrame, mixture: Mixture, tokens: Column | None = None) -> Data
 
     ``tokens`` counts a document's tokens, by default its words; null counts as 0. Documents without tokens are read
     in their place at no cost, but a leaf of only such documents is not read. A null ``lang`` or ``source`` is a name
-    like any other. Rows of a leaf that have the same ``doc_id``, or none, are read together.
+    like any other. Rows of a leaf that have the same ``doc_id``, or none, are read together. Of the other columns
+    only one called ``epoch`` is replaced, and an empty table stays empty.
     """
     plan = plan_mixture(docs, mixture, tokens)
     leaf = F.struct("lang", "source")

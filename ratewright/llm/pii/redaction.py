@@ -36,7 +36,8 @@ def find_personal_data(docs: DataFrame, model: SpanModel, thresholds: Mapping[st
     A span has a ``kind``, a ``start`` and an exclusive ``end`` in code points, the same in bytes, and a ``score``.
     Those that a check digit or a strict format makes ``certain`` are always listed, and may overlap. Any other is
     listed if its score reaches its kind's threshold and it doesn't lie within another listed span; of two with the
-    same place, the likelier stays. Null and empty texts have no spans, and repeated rows have the same ones.
+    same place, the likelier stays. Null and empty texts have no spans, and repeated rows have the same ones. Texts
+    may have any length, an empty table stays empty, and only a column called ``spans`` is replaced.
     """
     return docs.withColumn("spans", F.expr(_spans(model, thresholds)))
 

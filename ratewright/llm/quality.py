@@ -67,7 +67,8 @@ class QualityModel:
     def score(self, docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
         """Add ``score``, from 0 to 1, and ``predicted``, which is 1 from ``threshold`` on and otherwise 0.
 
-        Only ``text`` is read, all of it, so equal texts tie. Null and empty texts have the score of margin 0.
+        Only ``text`` is read, all of it, so equal texts tie. Null and empty texts have the score of margin 0. Columns
+        with the names of the two outputs are replaced, and an empty table stays empty.
         """
         size = F.length(utf8_of())
         margin = _margin(self.dictionaries.saving(utf8_of()), size, self.typical_margin)

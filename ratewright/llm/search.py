@@ -47,9 +47,10 @@ def top_inner_products(
     """Each query's ``k`` best candidates, or all if there are fewer: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
     Both tables have a ``vec_id`` and a ``vector`` of integers. A candidate with the query's own id is passed over,
-    and ties go to the smaller id. Rows with a null id, vector or component take no part. A shorter vector is
-    filled up with zeros, so an empty one scores 0. A repeated candidate takes a place each time, and queries that
-    repeat an id share one ranking. A score beyond the range of ``bigint`` stops at its end.
+    and ties go to the smaller id. Rows with a null id, vector or component take no part. A shorter vector is filled
+    up with zeros, so an empty one scores 0. A repeated candidate takes a place each time, and queries that repeat an
+    id share one ranking. A score beyond the range of ``bigint`` stops at its end. Other columns are ignored, and if
+    either table is empty there are no rows.
     """
     if k < 1:
         raise ValueError(f"k must be at least 1: {k}")

@@ -121,7 +121,8 @@ def assign_shards(
     A size is the UTF-8 bytes of ``text`` plus 1 for a separator, so null and empty texts have size 1. Rows with the
     same ``group``, by default equal texts, lie next to each other in one shard, in order of ``doc_id``; a group
     larger than a fair share has its shard to itself. Repeated rows and rows without an id get a slot each, and with
-    fewer groups than shards some shards stay empty. Only what is carried is shuffled.
+    fewer groups than shards some shards stay empty. Only what is carried is shuffled. Other columns are ignored, a
+    carried one with the name of an output is replaced, and an empty table gives no rows.
     """
     rows = materialize(
         docs.select(

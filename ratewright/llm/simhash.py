@@ -54,8 +54,9 @@ def near_duplicate_groups(
 
     Fingerprints that differ in at most ``max_distance`` bits are linked, and a group goes by the smallest ``doc_id``
     that its links reach; that is null only if none of its rows has an id. Null, empty and blank texts have the
-    fingerprint 0, which links like any other. Equal fingerprints, however many, are one point in the search.
-    Beyond a billion distinct ones, the search is quicker with 4 or 5 ``groups_per_grid``.
+    fingerprint 0, which links like any other. Equal fingerprints, however many, are one point in the search. Beyond a
+    billion distinct ones, the search is quicker with 4 or 5 ``groups_per_grid``. Other columns are ignored, and an
+    empty table gives no rows.
     """
     prints = materialize(docs.select("doc_id", simhash("text", shingle_words).alias("node")))
     distinct = prints.groupBy("node").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"))

@@ -144,7 +144,8 @@ def judge_urls(
     ``threshold`` and its trust. The seeds are those of :func:`find_seeds` and, for lists of any length, ``seeds``.
 
     A null URL, or one without ``://``, has an empty host and path, takes no part in the graph and is allowed. Null
-    ``html`` has no links. Repeated rows are judged alike and their links count each time. No HTML is shuffled.
+    ``html`` has no links. Repeated rows are judged alike and their links count each time. No HTML is shuffled. Other
+    columns are ignored, and an empty table gives no rows.
     """
     located = pages.select("page_id", host_of("url").alias("host"), path_of("url").alias("path"))
     ruled = located.withColumn("rule", best_rule(rules, F.col("host"), F.col("path")))

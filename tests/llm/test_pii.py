@@ -13,6 +13,7 @@ from ratewright.llm import jobs
 from ratewright.llm.pii.examples import labelled_examples
 from ratewright.llm.pii.model import default_span_model, fit_span_model
 from ratewright.llm.pii.redaction import find_personal_data, redact
+from ratewright.llm.tables import read_table
 from tests.llm.frames import by_id, documents, extras_untouched, plan_of
 
 
@@ -99,7 +100,7 @@ def test_training_needs_candidates(spark):
 
 
 def test_the_job_digests_the_certain_spans(spark, medium_dir):
-    texts = dict(jobs.read_table(spark, medium_dir, "documents").select("doc_id", "text").collect())
+    texts = dict(read_table(spark, medium_dir, "documents").select("doc_id", "text").collect())
     for row in jobs.personal_data(spark, medium_dir).collect():
         expected = certain_spans(texts[row.doc_id])
         listed = [":".join(map(str, span)) for span in expected]

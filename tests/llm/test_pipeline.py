@@ -5,14 +5,14 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from ratewright.llm import jobs
+from ratewright.llm.tables import SCHEMAS, read_table
 from ratewright.sources.scratch import materialize
 from tests.llm.frames import extras_untouched, table
 
 
 def test_every_stage_takes_effect_on_what_the_one_before_kept(spark, medium_dir):
-    given = jobs.read_table(spark, medium_dir, "documents")
-    labelled = given.join(jobs.read_table(spark, medium_dir, "labels").where("quality = 1"), "doc_id", "left_semi")
+    given = read_table(spark, medium_dir, "documents")
+    labelled = given.join(read_table(spark, medium_dir, "labels").where("quality = 1"), "doc_id", "left_semi")
     clean = {row.doc_id: row.text for row in labelled.where("n_chars > 1500 AND text NOT RLIKE '[0-9@]'").collect()}
     first, second, third, *_ = sorted(set(clean.values()), key=len)
     long = "\n".join(clean.values())
@@ -26,7 +26,7 @@ def test_every_stage_takes_effect_on_what_the_one_before_kept(spark, medium_dir)
         None: third,
     }
     rows = [*given.collect(), *((doc_id, text, None, None, None) for doc_id, text in planted.items())]
-    docs = source = table(spark, rows + rows[-len(planted) :], jobs.SCHEMAS["documents"])
+    docs = source = table(spark, rows + rows[-len(planted) :], SCHEMAS["documents"])
 
     results = {}
     for name, stage in corpus_pipeline.STAGES[:-1]:
@@ -50,5 +50,5 @@ def test_every_stage_takes_effect_on_what_the_one_before_kept(spark, medium_dir)
 
 def test_an_empty_corpus(spark, tmp_path):
     for name in ("documents", "labels"):
-        table(spark, [], jobs.SCHEMAS[name]).write.parquet(str(tmp_path / f"{name}.parquet"))
+        table(spark, [], SCHEMAS[name]).write.parquet(str(tmp_path / f"{name}.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from ratewright.llm import jobs
 from ratewright.llm.calibration import fit_calibration
 from ratewright.llm.quality import fit_quality_model
+from ratewright.llm.tables import read_table
 from tests.llm.frames import by_id, documents, extras_untouched, plan_of, prose, table
 
 LABELS = "doc_id bigint, quality int"
@@ -63,7 +64,7 @@ def test_without_both_labels_every_text_has_the_same_score(spark, labels, expect
 def test_the_job_is_accurate_and_calibrated_on_held_out_labels(spark, data_root):
     data_dir = str(data_root / "sf0.1")
     held_out = jobs.quality_scores(spark, data_dir).where("held_out")
-    rows = held_out.join(jobs.read_table(spark, data_dir, "labels"), "doc_id")
+    rows = held_out.join(read_table(spark, data_dir, "labels"), "doc_id")
     accuracy, kept, brier = rows.selectExpr(
         "avg(int(predicted = quality))", "avg(if(quality = 1, predicted, NULL))", "avg(pow(score - quality, 2))"
     ).first()
@@ -71,7 +72,7 @@ def test_the_job_is_accurate_and_calibrated_on_held_out_labels(spark, data_root)
 
 
 def test_held_out_labels_do_not_change_the_model(spark, small_dir, tmp_path):
-    docs, labels = (jobs.read_table(spark, small_dir, name) for name in ("documents", "labels"))
+    docs, labels = (read_table(spark, small_dir, name) for name in ("documents", "labels"))
     flipped = F.expr("if(crc32(binary(string(doc_id))) % 5 = 0, 1 - quality, quality)")
     labels.withColumn("quality", flipped).write.parquet(str(tmp_path / "labels.parquet"))
     assert jobs.learn_quality(docs.repartition(3), str(tmp_path)) == jobs.learn_quality(docs, small_dir)

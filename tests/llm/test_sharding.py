@@ -8,6 +8,7 @@ import pytest
 
 from ratewright.llm import jobs
 from ratewright.llm.sharding import assign_shards, difference, place_groups, write_shards
+from ratewright.llm.tables import read_table
 from ratewright.sources.tables import literal_table
 from tests.llm.frames import documents, extras_untouched, table
 
@@ -73,7 +74,7 @@ def test_written_shards_hold_the_documents_in_slot_order(spark, tmp_path):
 
 
 def test_the_job_balances_bytes(spark, medium_dir):
-    texts = dict(jobs.read_table(spark, medium_dir, "documents").select("doc_id", "text").collect())
+    texts = dict(read_table(spark, medium_dir, "documents").select("doc_id", "text").collect())
     rows = jobs.balanced_shards(spark, medium_dir).collect()
     assert sorted(row.doc_id for row in rows) == sorted(texts)
     assert all(row.text_crc32 == zlib.crc32(texts[row.doc_id].encode()) for row in rows)

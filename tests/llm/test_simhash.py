@@ -11,6 +11,7 @@ from ratewright.llm import jobs
 from ratewright.llm.components import connected_components
 from ratewright.llm.popcount_grid import AXES, grid_masks, hamming_links, segment_counts
 from ratewright.llm.simhash import drop_near_duplicates, near_duplicate_groups, simhash
+from ratewright.llm.tables import read_table
 from ratewright.sources.tables import literal_table
 from tests.llm.frames import by_id, components, documents, extras_untouched, prose, table
 
@@ -91,7 +92,7 @@ def test_an_empty_table(spark):
 
 
 def test_the_job_equals_brute_force(spark, small_dir):
-    prints = {row.doc_id: plain_simhash(row.text) for row in jobs.read_table(spark, small_dir, "documents").collect()}
+    prints = {row.doc_id: plain_simhash(row.text) for row in read_table(spark, small_dir, "documents").collect()}
     close = [(a, b) for a, b in itertools.combinations(prints, 2) if bits_apart(prints[a], prints[b]) <= 3]
     expected = [(doc_id, f"{prints[doc_id]:016x}", root) for doc_id, root in components(prints, close).items()]
     assert close and sorted(map(tuple, jobs.simhash_groups(spark, small_dir).collect())) == sorted(expected)
