@@ -12,6 +12,7 @@ from ratewright.llm.mixing import mix
 from ratewright.llm.pii.model import default_span_model
 from ratewright.llm.pii.redaction import redact
 from ratewright.llm.simhash import drop_near_duplicates
+from ratewright.llm.tables import read_table
 from ratewright.sources.scratch import materialize, release
 
 
@@ -55,7 +56,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents. Each result is written as Parquet and read by the next stage."""
-    docs = jobs.read_table(spark, sf_dir, "documents")
+    docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
         result = materialize(stage(spark, docs, sf_dir))
         release(docs)
