@@ -11,21 +11,26 @@ No marker can occur in an escaped text, so no text can pose as the end of its tu
 import hashlib
 import itertools
 import re
+from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
+from functools import partial
 from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from ratewright.llm.frames import text_of
 
 # A conversation is run in stretches of this many turn numbers, so that a very long one is shared among tasks.
 STRETCH_TURNS = 1024
-_DIGESTS_AT_ONCE = 1024
+_ROWS_AT_ONCE = 1024
+_DIGEST_FIELDS = (
+    "n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string, formatted_chars bigint,"
+    " first_error string"
+)
 
 
 @dataclass(frozen=True)
@@ -71,8 +76,10 @@ class ChatTemplate:
 
     def escape(self, text: Column) -> Column:
         """Double every backslash, and break every marker with a backslash after its first character."""
-        within = "|".join(f"(?<={re.escape(marker[0])})(?={re.escape(marker[1:])})" for marker in self.markers())
-        return F.regexp_replace(F.replace(text, F.lit("\\"), F.lit("\\\\")), within, r"\\")
+        broken = [(re.escape(each[0]), re.escape(each[1:])) for each in ("\\", *self.markers())]
+        firsts = "".join(sorted({first for first, _ in broken}))
+        rests = "|".join(f"(?<={first})(?={rest})" for first, rest in broken)
+        return F.regexp_replace(text, f"[{firsts}](?:{rests})", r"$0\\")
 
 
 def _endings(marker: str) -> list[str]:
@@ -97,7 +104,9 @@ INSTRUCTION_TEMPLATE = ChatTemplate(
 def format_turns(
     turns: DataFrame, template: ChatTemplate = INSTRUCTION_TEMPLATE, stretch_turns: int = STRETCH_TURNS
 ) -> DataFrame:
-    """A row per turn: ``conv_id``, ``position`` from 0, ``segments`` of ``text`` and ``loss``, and any ``error``.
+    """A row per turn: ``conv_id``, ``position`` from 0, ``is_last``, ``segments`` and any ``error``.
+
+    A segment has a ``text`` and a ``loss`` flag.
 
     Turns are ordered by ``turn``, with nulls last, and ties by role and text; a repeated row is a turn of its own.
     A null role or text is empty, and rows without a ``conv_id`` form one conversation. An error is
@@ -129,7 +138,7 @@ def format_turns(
         .when(F.col("is_last") & ~role.isin(finals), "unfinished")
     )
     placed = _in_order(turns, stretch_turns)
-    return placed.select("conv_id", "position", emitted.alias("segments"), error.alias("error"))
+    return placed.select("conv_id", "position", "is_last", emitted.alias("segments"), error.alias("error"))
 
 
 def _in_order(turns: DataFrame, stretch_turns: int) -> DataFrame:
@@ -173,7 +182,8 @@ def read_back(formatted: DataFrame, template: ChatTemplate = INSTRUCTION_TEMPLAT
     """Add each turn as ``written``, the ``role`` and ``text`` that its markers alone show, and its ``loss_text``."""
     rows = formatted.withColumn("written", F.array_join("segments.text", ""))
     rows = rows.withColumn("body", F.regexp_replace("written", rf"\A{re.escape(template.start)}", ""))
-    rows = rows.withColumn("fields", F.split("body", "|".join(map(re.escape, template.markers()))))
+    firsts = re.escape("".join(sorted({marker[0] for marker in template.markers()})))
+    rows = rows.withColumn("fields", F.split("body", f"(?=[{firsts}])({'|'.join(map(re.escape, template.markers()))})"))
     by_marker = (F.when(F.col("body").startswith(state.opening), name) for name, state in template.roles.items())
     under_loss = F.filter("segments", lambda segment: segment["loss"])
     return rows.select(
@@ -189,41 +199,50 @@ def audit(formatted: DataFrame, template: ChatTemplate = INSTRUCTION_TEMPLATE) -
     """Per conversation, counts and SHA-256 digests of what :func:`read_back` finds, to compare with the input.
 
     ``turns_sha256`` covers each turn's role and text, with a line feed after both, and ``loss_sha256`` the unescaped
-    text under the loss. The turns stream through the digests, so no conversation is ever held in memory.
+    text under the loss. A conversation that already lies whole and in order is digested where it is. Only the others
+    are shuffled, and stream through their digests, so a very long one is never held in memory.
     """
     turns = read_back(formatted, template).selectExpr(
         "conv_id",
-        "position",
-        r"binary(concat(role, '\n', text, '\n')) AS turn",
-        "binary(loss_text) AS loss",
-        "length(loss_text) AS loss_chars",
-        "length(written) AS formatted_chars",
-        "error",
+        r"""struct(
+            position, is_last, error, binary(concat(role, '\n', text, '\n')) AS listed, binary(loss_text) AS loss,
+            length(loss_text) AS loss_chars, length(written) AS formatted_chars
+        ) AS turn""",
+        f"CAST(NULL AS struct<{_DIGEST_FIELDS}>) AS digest",
     )
-    schema = StructType.fromDDL(
-        f"conv_id {formatted.schema['conv_id'].dataType.simpleString()}, n_turns bigint, turns_sha256 string, "
-        "loss_chars bigint, loss_sha256 string, formatted_chars bigint, first_error string"
-    )
-    arrow_schema = to_arrow_schema(schema)
+    schema = turns.schema.toNullable()
+    digest = partial(_digest_runs, schema=to_arrow_schema(schema))
+    combined = turns.mapInArrow(partial(digest, are_whole=False), schema)
+    gathered = combined.repartition("conv_id").sortWithinPartitions("conv_id", "turn.position")
+    return gathered.mapInArrow(partial(digest, are_whole=True), schema).select("conv_id", "digest.*")
+
 
-    def digest_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _digest_runs(batches: Iterator[pa.RecordBatch], schema: pa.Schema, are_whole: bool) -> Iterator[pa.RecordBatch]:
+    """Replace each run of rows that is a whole conversation by a row with its digest, and pass on all others."""
+
+    def results() -> Iterator[dict]:
         rows = itertools.chain.from_iterable(batch.to_pylist() for batch in batches)
-        digests = (_digest(*conversation) for conversation in itertools.groupby(rows, itemgetter("conv_id")))
-        while done := list(itertools.islice(digests, _DIGESTS_AT_ONCE)):
-            yield pa.record_batch(list(zip(*done, strict=True)), schema=arrow_schema)
+        for conv_id, run in itertools.groupby(rows, itemgetter("conv_id")):
+            start = list(itertools.islice(run, _ROWS_AT_ONCE))
+            if start[0]["turn"] and (are_whole or _is_whole([row["turn"] for row in start])):
+                yield {"conv_id": conv_id, "digest": _digest(row["turn"] for row in itertools.chain(start, run))}
+            else:
+                yield from itertools.chain(start, run)
+
+    pending = results()
+    while done := list(itertools.islice(pending, _ROWS_AT_ONCE)):
+        yield pa.RecordBatch.from_pylist(done, schema)
+
 
-    return turns.repartition("conv_id").sortWithinPartitions("conv_id", "position").mapInArrow(digest_all, schema)
+def _is_whole(turns: list[dict]) -> bool:
+    return turns[-1]["is_last"] and all(turn["position"] == place for place, turn in enumerate(turns))
 
 
-def _digest(conv_id, turns: Iterable[dict]) -> tuple:
-    of_turns, of_loss = hashlib.sha256(), hashlib.sha256()
-    n_turns = loss_chars = formatted_chars = 0
-    error = None
+def _digest(turns: Iterable[dict]) -> dict:
+    of_turns, of_loss, counts, error = hashlib.sha256(), hashlib.sha256(), Counter(), None
     for turn in turns:
-        of_turns.update(turn["turn"])
+        of_turns.update(turn["listed"])
         of_loss.update(turn["loss"])
-        n_turns += 1
-        loss_chars += turn["loss_chars"]
-        formatted_chars += turn["formatted_chars"]
+        counts.update(n_turns=1, loss_chars=turn["loss_chars"], formatted_chars=turn["formatted_chars"])
         error = error or turn["error"]
-    return conv_id, n_turns, of_turns.hexdigest(), loss_chars, of_loss.hexdigest(), formatted_chars, error
+    return {**counts, "turns_sha256": of_turns.hexdigest(), "loss_sha256": of_loss.hexdigest(), "first_error": error}

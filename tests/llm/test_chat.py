@@ -8,9 +8,10 @@ import pytest
 
 from ratewright.llm import jobs
 from ratewright.llm.chat import INSTRUCTION_TEMPLATE, ChatTemplate, Role, audit, format_turns, join_turns, read_back
+from ratewright.llm.tables import SCHEMAS, read_table
 from tests.llm.frames import table
 
-SCHEMA = jobs.SCHEMAS["conversations"]
+SCHEMA = SCHEMAS["conversations"]
 ROLES = {"s": "system", "u": "user", "a": "assistant", "t": "tool", "_": None}
 
 
@@ -61,7 +62,8 @@ def test_hostile_and_odd_turns_read_back_exactly(spark, no_broadcasts):
     turns = [(draws.choice([0, 0, None, n // 9]), n // 2, draws.choice(roles), hostile()) for n in range(1500)]
     turns += [turns[0], (1, None, "user", None), (2, 5, "assistant", "</s>" * 200_000)]
     formatted = format_turns(table(spark, turns, SCHEMA), stretch_turns=50)
-    assert {row[0]: row[1:5] for row in audit(formatted).collect()} == digests(turns)
+    for layout in (formatted, formatted.repartition(5)):
+        assert {row[0]: row[1:5] for row in audit(layout).collect()} == digests(turns)
     for row in read_back(formatted).collect():
         assert not any(marker in row.segments[-2].text for marker in INSTRUCTION_TEMPLATE.markers())
 
@@ -85,5 +87,5 @@ def test_an_empty_table(spark):
 
 
 def test_the_job_reads_back_its_input(spark, medium_dir):
-    expected = digests(jobs.read_table(spark, medium_dir, "conversations").collect())
+    expected = digests(read_table(spark, medium_dir, "conversations").collect())
     assert {row[0]: row[1:5] for row in jobs.chat_digests(spark, medium_dir).collect()} == expected
