@@ -22,7 +22,7 @@ from ratewright.llm.words import byte_characters, word_splitter
 
 ID_BYTES = 4
 # A worker remembers the ids of so many words, and of as many stretches of text between white space, up to this length.
-REMEMBERED = 400_000
+REMEMBERED = 300_000
 _LONGEST_REMEMBERED = 64
 
 
@@ -46,21 +46,34 @@ class _Memo(dict):
         return value
 
 
+def _stretch_encoder(described: dict) -> Callable[[bytes], bytes]:
+    """A function from a stretch of text to its packed ids."""
+    model, split = described["model"], word_splitter(described)
+    merges = [merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"]]
+    merge_table = MergeTable(model["vocab"], merges, model["end_of_word_suffix"] or "")
+    encode_word = _Memo(lambda word: _pack(merge_table.encode(word))).__getitem__
+
+    added = {token["content"]: _pack([token["id"]]) for token in described["added_tokens"]}
+    longest_first = sorted(added, key=len, reverse=True)
+    cut_at_added = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})").split
+
+    def encode(stretch: bytes) -> bytes:
+        packed: list[bytes] = []
+        for part in cut_at_added(stretch.decode(errors="replace")):
+            packed += [added[part]] if part in added else map(encode_word, split(part))
+        return b"".join(packed)
+
+    return _Memo(encode).__getitem__
+
+
 class _Codec:
     """What a worker needs to encode and decode."""
 
     def __init__(self, definition: str):
         described = json.loads(definition)
         model = described["model"]
-        merges = [merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"]]
-        self._word_end = model["end_of_word_suffix"] or ""
-        self._merges = MergeTable(model["vocab"], merges, self._word_end)
-
-        self._split = word_splitter(described)
-        self._added = {token["content"]: token["id"] for token in described["added_tokens"]}
-        longest_first = sorted(self._added, key=len, reverse=True)
-        self._at_added = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})").split
-        self._stretches, self._words = _Memo(self._encode_stretch), _Memo(self._encode_word)
+        self._marks_word_ends = bool(model["end_of_word_suffix"])
+        self._encode_stretch = _stretch_encoder(described)
 
         if described["decoder"] is None:
             self._separator, spell = b" ", str.encode
@@ -68,7 +81,7 @@ class _Codec:
             as_bytes = {character: byte for byte, character in byte_characters().items()}
             self._separator, spell = b"", lambda text: text.translate(as_bytes).encode("latin-1")
         texts = {token: spell(text) for text, token in model["vocab"].items()}
-        texts |= {token: text.encode() for text, token in self._added.items()}
+        texts |= {token["id"]: token["content"].encode() for token in described["added_tokens"]}
         # One more, empty, entry stands for every id beyond the vocabulary.
         entries = [self._separator + texts[token] if token in texts else b"" for token in range(max(texts) + 2)]
         self._texts = np.frombuffer(b"".join(entries), np.uint8)
@@ -77,19 +90,7 @@ class _Codec:
 
     def encode(self, text: bytes) -> bytes:
         # A vocabulary that marks word ends drops white space, so what lies between it can be encoded on its own.
-        return b"".join(map(self._stretches.__getitem__, text.split() if self._word_end else [text]))
-
-    def _encode_stretch(self, stretch: bytes) -> bytes:
-        packed: list[bytes] = []
-        for part in self._at_added(stretch.decode(errors="replace")):
-            if part in self._added:
-                packed.append(_pack([self._added[part]]))
-            else:
-                packed += map(self._words.__getitem__, self._split(part))
-        return b"".join(packed)
-
-    def _encode_word(self, word: str) -> bytes:
-        return _pack(self._merges.encode(word))
+        return b"".join(map(self._encode_stretch, text.split() if self._marks_word_ends else [text]))
 
     def decode(self, packed: bytes) -> str:
         ids = np.frombuffer(packed, "<u4")
