@@ -6,7 +6,8 @@ children are exhausted. Each leaf then reads its documents in seeded epochs, eve
 and stops where its budget is spent.
 
 Everything is a DataFrame operation, and no document is sorted: the job finds the last document of each leaf's
-unfinished epoch, and a comparison with that selects the rest.
+unfinished epoch, and a comparison with that selects the rest. The budgets are shared out on a table with one row
+per leaf.
 """
 
 import math
