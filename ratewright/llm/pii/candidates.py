@@ -16,10 +16,12 @@ def _count(characters: str, text: str = "found") -> str:
     return f"length(regexp_replace({text}, r'[^{characters}]', ''))"
 
 
-_PASSES_LUHN = """aggregate(
-    transform(reverse(regexp_extract_all(found, '[0-9]', 0)), (digit, place) -> int(digit) * (1 + place % 2)),
-    0, (total, product) -> total + product % 10 + int(product > 9)
-) % 10 = 0"""
+def luhn_remainder(text: str) -> str:
+    """SQL for the Luhn sum of a text's digits modulo 10, which is 0 for every real card number."""
+    return f"""aggregate(
+        transform(reverse(regexp_extract_all({text}, '[0-9]', 0)), (digit, place) -> int(digit) * (1 + place % 2)),
+        0, (total, product) -> (total + product % 10 + int(product > 9)) % 10
+    )"""
 
 
 @dataclass(frozen=True)
@@ -41,7 +43,7 @@ GENERATORS = (
         r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
         "forall(split(found, '[.]'), part -> double(part) <= 255)",
     ),
-    Generator("card", r"[0-9](?:[ -]?[0-9]){12,}+", f"{_count('0-9')} <= 19 AND {_PASSES_LUHN}"),
+    Generator("card", r"[0-9](?:[ -]?[0-9]){12,}+", f"{_count('0-9')} <= 19 AND {luhn_remainder('found')} = 0"),
     Generator("phone", r"\+[0-9][ ().0-9-]+[0-9]", f"{_count('0-9')} BETWEEN 9 AND 15"),
     # Addresses written so as to escape the pattern above.
     Generator(
@@ -100,6 +102,7 @@ FEATURES = {
     **{f"is_{kind}": f"candidate.kind = '{kind}'" for kind in KINDS},
     **{name: _count(characters, "candidate.found") for name, characters in _COUNTED.items()},
     **{name: f"candidate.{part} RLIKE r'{pattern}'" for name, (part, pattern) in _SIGNS.items()},
+    "passes_luhn": f"{luhn_remainder('candidate.found')} = 0",
     "length": "candidate.end - candidate.start",
     "marks": _count("()./-", "candidate.found"),
     "first_group": r"length(regexp_extract(candidate.found, r'\w++', 0))",

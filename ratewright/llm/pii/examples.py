@@ -6,6 +6,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ratewright.llm.pii.arrays import let
+from ratewright.llm.pii.candidates import luhn_remainder
+
 # In a shape, each of these characters stands for a random one of its alphabet.
 _ALPHABETS = {
     "#": digits,
@@ -14,6 +17,8 @@ _ALPHABETS = {
     "%": "0123456789abcdef",
     "*": ascii_letters + digits,
 }
+# At the end of a shape, this stands for the digit that makes the value pass the Luhn check.
+_CHECK_DIGIT = "&"
 
 
 class _Family(NamedTuple):
@@ -25,10 +30,12 @@ class _Family(NamedTuple):
 
 
 _CARDS = ("#" * 16, "#### #### #### ####", "####-####-####-####", "#### ###### #####")
+_VALID_CARDS = tuple(shape[:-1] + _CHECK_DIGIT for shape in _CARDS)
 _PHONES = ("+# (###) ###-####", "(###) ###-####", "###-###-####", "###.###.####", "0## #### ####", "0# ## ## ## ##")
 _PLAIN_NUMBERS = ("#" * 8, "#" * 9, "#" * 10, "#" * 11, "### ### ###")
 _DIGESTS = ("%" * 32, "%" * 40, "%" * 64)
 _REFERENCES = ("order ", "Order no. ", "invoice ", "tracking number: ", "serial ", "part ", "SKU ", "ticket ")
+_OTHER_NUMBERS = ("###### ", "#" * 16 + " ", "###-###-#### ")
 _CALLS = ("phone: ", "Tel. ", "call me on ", "mobile ", "fax ", "Telefon ")
 
 _FAMILIES = (
@@ -40,8 +47,10 @@ _FAMILIES = (
     _Family("", ("look at the dot ???????", "meet @ ????.?????", "## @ ##.##")),
     _Family("ip", (":".join(["%%%%"] * 8), "2001:%%%::%%%%", "fe80::%%%%:%%%:%%%%", "1##.##.1##.#"), ("", "host ")),
     _Family("", ("##:##:##", "#:##:##", "##:##:##:##", "9#.#.4###.###"), ("", "at ", "version ")),
-    _Family("card", _CARDS),
-    _Family("card", _CARDS, ("", "card ", "Visa: ", "card number ")),
+    # A valid card needs the trees only where it touches another number. A mistyped one has to be announced.
+    _Family("card", _VALID_CARDS, _OTHER_NUMBERS),
+    _Family("card", _CARDS, ("card ", "Visa: ", "card number ")),
+    _Family("", _CARDS, ("", "", "", *_OTHER_NUMBERS)),
     _Family("", _CARDS, _REFERENCES),
     _Family("", ("978" + "#" * 10, "978-#-###-#####-#", "1" + "#" * 12, "#." + "#" * 16, "#" * 18), ("", "ISBN ")),
     _Family("phone", _PHONES),
@@ -81,6 +90,11 @@ def _filled(shapes: str, purpose: str) -> str:
     return f"array_join(transform(split({_pick(shapes, purpose)}, ''), (c, i) -> CASE c {cases} ELSE c END), '')"
 
 
+def _with_check_digit(value: str) -> str:
+    remainder = luhn_remainder(f"replace(filled, '{_CHECK_DIGIT}', '0')")
+    return let(f"replace(filled, '{_CHECK_DIGIT}', string(pmod(-{remainder}, 10)))", filled=value)
+
+
 def labelled_examples(spark: SparkSession, n_texts: int, seed: int = 1) -> DataFrame:
     """Rows of a ``text`` with a few values in it, and the ``spans`` of those that are personal or secret."""
     families = ", ".join(
@@ -94,8 +108,8 @@ def labelled_examples(spark: SparkSession, n_texts: int, seed: int = 1) -> DataF
         "text_id",
         "id",
         "family.kind",
-        f"concat({_filled(_array(_PROSE), '1')}, {_pick('family.lead_ins', '2')}) AS opening",
-        f"{_filled('family.shapes', '3')} AS value",
+        f"concat({_filled(_array(_PROSE), '1')}, {_filled('family.lead_ins', '2')}) AS opening",
+        f"{_with_check_digit(_filled('family.shapes', '3'))} AS value",
         f"{_pick(_array(_ENDINGS), '4')} AS ending",
     )
     slots = slots.selectExpr("*", "concat(opening, value, ending) AS part").selectExpr(

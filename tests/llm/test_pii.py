@@ -81,6 +81,18 @@ def test_redaction_goes_by_format_and_context(spark, model):
     assert extras_untouched(redacted)
 
 
+def test_a_card_needs_its_check_digit_or_a_word_that_announces_it(spark, model):
+    valid, invalid = "4111111111111111", "4111111111111112"
+    cases = {
+        f"then {invalid} came": f"then {invalid} came",
+        f"THEN!! {invalid}!! CAME": f"THEN!! {invalid}!! CAME",
+        f"my card number {invalid} failed": "my card number [CARD] failed",
+        f"then {invalid} {valid} came": f"then {invalid} [CARD] came",
+        f"then {valid} {valid} came": "then [CARD] [CARD] came",
+    }
+    assert by_id(redact(documents(spark, cases), model), "text") == [*cases.values()]
+
+
 def test_long_texts_are_searched_to_their_end_in_good_time(spark, model):
     runs = ["a" * 300_000, "1" * 300_000, "1 " * 150_000, "a." * 150_000, "x@" + "a." * 150_000, "é b@c.de" * 20_000]
     redacted = by_id(redact(documents(spark, [f"{run} z z@example.org" for run in runs]), model), "text")
