@@ -63,7 +63,8 @@ def fit_span_model(labelled: DataFrame, max_spans: int = 200_000, trees: int = 2
     training = sample.where("NOT held_back").coalesce(math.ceil(totals["n"] / _SPANS_PER_TASK))
     booster = GBTClassifier(maxIter=trees, maxDepth=max_depth, stepSize=0.5, minInstancesPerNode=3, seed=1)
     margin = _as_sql(booster.fit(training.select("label", array_to_vector("features").alias("features"))))
-    held_back = sorted(sample.where("held_back").selectExpr(margin, "label").collect())
+    # Within a lambda the trees are interpreted. As generated code they would outgrow a Java method.
+    held_back = sorted(sample.where("held_back").selectExpr(let(margin, features="features"), "label").collect())
     release(sample)
     return SpanModel(margin, fit_calibration([row[0] for row in held_back], [row[1] for row in held_back]))
 
