@@ -1,17 +1,22 @@
 """Classes of near copies by edit distance across a whole corpus: banded fingerprints propose, the distance verifies.
 
-The texts in a band's bucket are first verified against one of them only, which joins up a large group of copies at
-the cost of one pair per text. What remains are the pairs that share a bucket, are not yet connected, and so could
-still change a class. All of those are verified too.
+Verifying is the costly step, so pairs are proposed in waves, each only between texts that the earlier waves have left
+unconnected. A text first meets one partner and then one in each bucket, which joins up a large group of copies
+without going through its pairs. The last wave holds whatever pair could still change a class, unless a lower bound
+of the distance rules it out, so the waves lose no link. Its work is quadratic in the texts of a bucket that only just
+fail to be near copies.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratewright.llm.components import connected_components, label_components
-from ratewright.llm.edit_embedding import EditEmbedding
+from ratewright.llm.edit_embedding import EditEmbedding, outline
 from ratewright.llm.frames import text_of, utf8_of
 from ratewright.operators.joins import lookup
+from ratewright.operators.sizing import shuffle_partitions
 from ratewright.operators.unions import union_all
 from ratewright.sources.scratch import materialize, release
 
@@ -28,36 +33,59 @@ def near_copy_classes(docs: DataFrame, embedding: EditEmbedding = EditEmbedding(
     keyed = docs.select("doc_id", text_of().alias("text"))
     keyed = keyed.withColumn("node", F.substring(F.unhex(F.sha2(utf8_of(), 256)), 1, _DIGEST_BYTES))
     figures = [F.min("doc_id").alias("first_id"), F.count("*").alias("copies"), F.first("text").alias("text")]
-    texts = materialize(keyed.groupBy("node").agg(*figures))
+    texts = materialize(keyed.groupBy("node").agg(*figures).withColumn("outline", outline()))
 
     banded = materialize(texts.select("node", F.explode(embedding.fingerprint()["bands"]).alias("bucket")))
     buckets = banded.groupBy("bucket").agg(F.min("node").alias("leader"), F.count("*").alias("size"))
     buckets = materialize(buckets.where("size > 1"))
     members = materialize(lookup(banded, buckets, "bucket", "inner", count="size", identity=["node"]))
-    to_leaders = _verified(members.selectExpr("node AS a", "leader AS b"), texts, embedding)
+    release(banded, buckets)
 
-    rooted = lookup(members, connected_components(to_leaders), "node")
-    rooted = materialize(rooted.select("bucket", "node", F.coalesce("root", "node").alias("root")))
-    further = _verified(_open_pairs(rooted), texts, embedding)
+    first_pairs = members.groupBy("node").agg(F.max_by("leader", F.struct("size", "leader"))).toDF("a", "b")
+    roots = connected_components(_verified(first_pairs, texts, embedding))
+    for propose in (_pairs_with_delegates, partial(_open_pairs, texts=texts, embedding=embedding)):
+        contested = _contested(members, roots)
+        links = _verified(propose(contested), texts, embedding)
+        roots = connected_components(union_all(roots.toDF("a", "b"), links))
+        release(contested, links)
 
-    classes = label_components(texts.drop("text"), connected_components(union_all(to_leaders, further)))
-    release(texts, banded, buckets, members, to_leaders, rooted, further)
+    classes = label_components(texts.drop("text", "outline"), roots)
+    release(texts, members)
     classed = lookup(keyed.drop("text"), classes, "node", "inner", count="copies")
     return classed.selectExpr("doc_id", "component_id AS class_id")
 
 
-def _open_pairs(members: DataFrame) -> DataFrame:
-    """The pairs within a bucket whose roots differ. One of the two must be outside the bucket's largest class."""
-    sizes = members.groupBy("bucket", "root").count()
-    mixed = sizes.groupBy("bucket").agg(F.expr("max(struct(count, root)).root AS largest"), F.count("*").alias("n"))
-    contested = materialize(lookup(members, materialize(mixed.where("n > 1")), "bucket", "inner", identity=["node"]))
-    outsiders = contested.where("root != largest").selectExpr("bucket", "node AS other", "root AS other_root")
-    met = lookup(contested, materialize(outsiders), "bucket", "inner", unique=False, identity=["node"])
-    return met.where("root != other_root").selectExpr("greatest(node, other) AS a", "least(node, other) AS b")
+def _contested(members: DataFrame, roots: DataFrame) -> DataFrame:
+    """The members of buckets that hold several classes, with their ``root`` and the bucket's ``largest`` class."""
+    rooted = materialize(lookup(members, roots, "node").selectExpr("bucket", "node", "coalesce(root, node) AS root"))
+    sizes = rooted.groupBy("bucket", "root").agg(F.count("*").alias("size"), F.min("node").alias("delegate"))
+    mixed = sizes.groupBy("bucket").agg(F.expr("max(struct(size, root, delegate)) AS largest"), F.count("*").alias("n"))
+    mixed = materialize(mixed.where("n > 1"))
+    contested = materialize(lookup(rooted, mixed, "bucket", "inner", identity=["node"]))
+    release(rooted, mixed)
+    return contested
+
+
+def _pairs_with_delegates(contested: DataFrame) -> DataFrame:
+    """Each text outside a bucket's largest class, with one text of that class."""
+    return contested.where("root != largest.root").selectExpr("node AS a", "largest.delegate AS b")
+
+
+def _open_pairs(contested: DataFrame, texts: DataFrame, embedding: EditEmbedding) -> DataFrame:
+    """A bucket's pairs of different classes that may be near copies. One of the two is outside the largest class."""
+    outlined = contested.join(texts.select("node", "outline"), "node")
+    outsiders = outlined.where("root != largest.root").selectExpr("bucket", "struct(node, root, outline) AS other")
+    outsiders = materialize(outsiders.withColumn("other_id", F.xxhash64("other.node")))
+    met = lookup(outlined, outsiders, "bucket", "inner", unique=False, origin=contested, identity=["node"])
+    once = F.expr("root != other.root AND (root = largest.root OR node > other.node)")
+    met = met.where(once & embedding.within_reach(F.col("outline"), F.col("other.outline")))
+    return met.selectExpr("greatest(node, other.node) AS a", "least(node, other.node) AS b")
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, embedding: EditEmbedding) -> DataFrame:
-    distinct = with_texts = materialize(pairs.where("a != b").distinct())
+    # Pairs are few bytes but much work, so Spark must not gather them into few tasks by their size.
+    spread = pairs.where("a != b").repartition(shuffle_partitions(pairs), "a", "b")
+    distinct = with_texts = materialize(spread.distinct())
     for end, other_end in ("ab", "ba"):
         named = texts.selectExpr(f"node AS {end}", f"text AS text_{end}")
         with_texts = lookup(with_texts, named, end, "inner", origin=distinct, identity=[other_end])

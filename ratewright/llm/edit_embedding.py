@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-from ratewright.llm.frames import text_of
+from ratewright.llm.frames import map_values, text_of
 
 # Characters are walked by their code point modulo this prime. A walk that has left its text stays on _END.
 _SYMBOLS, _END = 251, 255
@@ -34,6 +34,9 @@ _GAP_DIVISOR = 16
 _CLASS_FACTOR, _MAX_SHARE = 1.25, 0.1
 # Fewer walks than this are quicker to take one by one than side by side.
 _FEW_WALKS = 48
+# An outline has 2**_OUTLINE_BITS bins for runs of so many characters. An edit ends and starts at most as many runs.
+_RUN_CHARS, _OUTLINE_BITS = 4, 10
+_GOLDEN_RATIO = 0x9E3779B1
 
 
 @dataclass(frozen=True)
@@ -71,6 +74,13 @@ class EditEmbedding:
         """The edit distance of two texts that are near copies, and null for any others."""
         return self._apply(_Walker.verify, [text, other], "int")
 
+    def within_reach(self, one: Column, other: Column) -> Column:
+        """False if the :func:`outline` of two texts proves that they are no near copies. It takes no Python."""
+        limit = F.least(F.lit(self.max_edits), F.floor(_MAX_SHARE * F.greatest(one["length"], other["length"])))
+        words = range(2**_OUTLINE_BITS // 64)
+        flipped = sum(F.bit_count(one["parities"][word].bitwiseXOR(other["parities"][word])) for word in words)
+        return (F.abs(one["length"] - other["length"]) <= limit) & (flipped <= 2 * _RUN_CHARS * limit)
+
     def _apply(self, method: Callable, texts: Sequence[str | Column], data_type: str) -> Column:
         spark_type = DataType.fromDDL(data_type)
         arrow_type = to_arrow_type(spark_type)
@@ -84,6 +94,21 @@ class EditEmbedding:
         return apply(F.array(*map(text_of, texts)))
 
 
+def outline(text: str | Column = "text") -> Column:
+    """A text's ``length``, and the ``parities`` of how many of its short runs of characters hash to each bin."""
+    parities = map_values(text_of(text), lambda: _parities, "array<bigint>")
+    return F.struct(F.length(text_of(text)).alias("length"), parities.alias("parities"))
+
+
+def _parities(text: str) -> np.ndarray:
+    characters = np.frombuffer(text.encode("utf-32-le"), "<u4")
+    hashes = np.zeros(max(len(text) - _RUN_CHARS + 1, 0), np.uint32)
+    for start in range(_RUN_CHARS):
+        hashes = (hashes + characters[start : start + len(hashes)]) * _GOLDEN_RATIO
+    counts = np.bincount(hashes >> 32 - _OUTLINE_BITS, minlength=2**_OUTLINE_BITS)
+    return np.packbits(counts % 2).view(np.int64)
+
+
 class _Walker:
     """The shared randomness, and the work on one batch of rows, each a list of texts."""
 

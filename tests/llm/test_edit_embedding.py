@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 
 from ratewright.llm import edit_embedding
 from ratewright.llm.edit_classes import near_copy_classes
-from ratewright.llm.edit_embedding import EditEmbedding, edit_distance
+from ratewright.llm.edit_embedding import EditEmbedding, edit_distance, outline
 from tests.llm.frames import by_id, components, documents, prose, table
 
 
@@ -62,7 +62,20 @@ def test_likeness_falls_with_the_edits_and_only_near_copies_verify(spark):
     assert not any(each.candidate for each in other)
 
 
-def test_classes_equal_verifying_every_pair_that_shares_a_band(spark):
+def test_outlines_keep_all_near_copies_and_rule_out_texts_that_only_share_a_passage(spark):
+    draws, embedding = random.Random(4), EditEmbedding()
+    texts = [prose(draws, n_words) for n_words in (*range(3, 150), 20_000)]
+    near = [(text, edited(draws, text, min(len(text) // 10, embedding.max_edits))) for text in texts]
+    near += [(None, ""), ("😀", "😀")]
+    apart = [tuple(texts[-2] + prose(draws, 200)[:400] for _ in range(2)) for _ in range(50)]
+    rows = [(number, *pair) for number, pair in enumerate(near + apart)]
+    docs = table(spark, rows, "doc_id int, text string, other string")
+    docs = docs.select("doc_id", outline("text").alias("one"), outline("other").alias("other"))
+    reached = by_id(docs, embedding.within_reach(docs["one"], docs["other"]))
+    assert reached == [True] * len(near) + [False] * len(apart)
+
+
+def test_classes_equal_verifying_every_pair_that_shares_a_band(spark, either_join):
     draws, embedding = random.Random(3), EditEmbedding(max_edits=4, bands_per_walk=2)
     originals = [prose(draws, 80) for _ in range(8)]
     texts = [None, "", *originals, *originals[:1] * 50, *(edited(draws, originals[1], 1) for _ in range(60))]
