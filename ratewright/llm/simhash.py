@@ -13,6 +13,7 @@ from ratewright.llm.frames import map_values, utf8_of
 from ratewright.llm.popcount_grid import GROUPS_PER_GRID, hamming_links
 from ratewright.operators.joins import lookup
 from ratewright.operators.ranking import first_rows
+from ratewright.operators.unions import union_all
 from ratewright.sources.scratch import materialize, release
 
 SHINGLE_WORDS = 3
@@ -71,9 +72,14 @@ def drop_near_duplicates(docs: DataFrame, **settings: int) -> DataFrame:
     """The document with the smallest ``doc_id`` of each of the :func:`near_duplicate_groups`, with all its columns.
 
     A document is known by its id: rows without one never stay, and of rows that repeat one only the row with the
-    smallest text can.
+    smallest text can. The texts are shuffled only if the ids that go or repeat are too many to broadcast.
     """
-    groups = near_duplicate_groups(docs.where("doc_id IS NOT NULL"), **settings)
-    first_ids = materialize(groups.where("doc_id = component_id").select("doc_id"))
-    kept = docs.select("doc_id", F.struct("*").alias("row")).join(first_ids, "doc_id", "left_semi")
-    return first_rows(kept, ["row.text"], 1, by=["doc_id"]).select("row.*")
+    docs = docs.where("doc_id IS NOT NULL")
+    ids = near_duplicate_groups(docs, **settings).groupBy("doc_id")
+    ids = ids.agg(F.expr("bool_or(doc_id = component_id) AS stays"), F.expr("count(*) > 1 AS repeats"))
+    exceptions = materialize(ids.where("repeats OR NOT stays"))
+
+    rows = docs.select("doc_id", F.struct("*").alias("row"))
+    single = lookup(rows, exceptions.select("doc_id"), "doc_id", "left_anti")
+    repeated = lookup(rows, materialize(exceptions.where("stays").select("doc_id")), "doc_id", "left_semi")
+    return union_all(single, first_rows(repeated, ["row.text"], 1, by=["doc_id"]).select(*rows.columns)).select("row.*")

@@ -77,7 +77,7 @@ def test_components_of_chains_stars_and_repeats(spark):
     assert sorted(map(tuple, found)) == sorted((node, root) for node, root in expected.items() if node != root)
 
 
-def test_one_document_of_each_group_stays(spark, no_broadcasts):
+def test_one_document_of_each_group_stays(spark, either_join):
     draws = random.Random(2)
     long, other = prose(draws, 4000), prose(draws, 300)
     rows = [(7, long), (3, f"{long} more"), (4, other), (4, other), (None, "no id"), (9, None), (8, "")]
