@@ -1,6 +1,6 @@
 """Exact top-k search by inner product, pruned with segment statistics at several resolutions.
 
-Cut two vectors into segments of length L, each with mean m and standard deviation s. Then
+Cut two vectors alike into segments, each with length L, mean m and standard deviation s. Then
 ``sum(L * ((m - m')^2 + (s - s')^2))`` is a lower bound of their squared distance, which tightens as the segments get
 shorter. A vector's statistics have the same norm as the vector, so the bound on the distance is also one on the
 score: the inner product of the statistics is at least that of the vectors.
@@ -20,14 +20,18 @@ from pyspark.sql import functions as F
 
 from ratewright.operators.ranking import first_rows
 
-# The segment lengths, coarse to fine.
-SEGMENT_LENGTHS = (16, 4, 2)
+# The lengths of consecutive segments, in a pattern that repeats along a vector.
+Resolution = Sequence[int]
+# Coarse to fine. The last is fine enough to rule out most pairs even if neighbouring components are unrelated.
+RESOLUTIONS = ((16,), (4,), (2, 1, 1, 1, 1, 1, 1))
 # A block holds about this many components, which bounds a task's memory whatever the vectors' length.
 BLOCK_COMPONENTS = 2**21
 # A task tests at most this many pairs at once.
 _QUERIES_AT_ONCE, _CANDIDATES_AT_ONCE = 256, 1024
 # With more survivors than this share of the pairs, a matrix product is quicker than picking them out.
 _DENSE_SHARE = 0.02
+# Statistics are held in single precision, at a scale at which those of any integers can be multiplied.
+_SCALE = 2.0**-32
 _LONG = np.iinfo(np.int64)
 
 
@@ -41,7 +45,7 @@ def top_inner_products(
     queries: DataFrame,
     candidates: DataFrame,
     k: int,
-    segment_lengths: Sequence[int] = SEGMENT_LENGTHS,
+    resolutions: Sequence[Resolution] = RESOLUTIONS,
     block_components: int = BLOCK_COMPONENTS,
 ) -> DataFrame:
     """Each query's ``k`` best candidates, or all if there are fewer: ``query_id``, ``rank``, ``vec_id``, ``score``.
@@ -64,7 +68,7 @@ def top_inner_products(
         return dealt.selectExpr("*", f"explode(sequence(0, {n_other - 1})) AS {other}").groupBy("query_block", "block")
 
     def search(asked: pa.Table, offered: pa.Table) -> pa.Table:
-        return _search_tile(asked, offered, k, segment_lengths)
+        return _search_tile(asked, offered, k, resolutions)
 
     found = (
         tiled(queries, "query_block", query_blocks, "block", blocks)
@@ -83,33 +87,42 @@ def _in_blocks(rows: DataFrame, block_components: int) -> tuple[DataFrame, int]:
     return usable, max(math.ceil(components / block_components), 1)
 
 
-def segment_statistics(vectors: np.ndarray, length: int) -> np.ndarray:
-    """The means and the deviations of each vector's segments, times the root of their length."""
-    padded = np.pad(vectors.astype(float), ((0, 0), (0, -vectors.shape[1] % length)))
-    segments = padded.reshape(len(vectors), padded.shape[1] // length, length)
-    return np.hstack([segments.mean(axis=2), segments.std(axis=2)]) * math.sqrt(length)
+def segment_statistics(vectors: np.ndarray, resolution: Resolution) -> np.ndarray:
+    """The means and the deviations of each vector's segments, times the root of their length.
+
+    A segment of one component has no deviation.
+    """
+    period = sum(resolution)
+    padded = np.pad(vectors.astype(float), ((0, 0), (0, -vectors.shape[1] % period)))
+    periods = padded.reshape(len(vectors), padded.shape[1] // period, period)
+    statistics = []
+    for length, segments in zip(resolution, np.split(periods, np.cumsum(resolution)[:-1], axis=2), strict=True):
+        statistics.append(segments.mean(axis=2) * math.sqrt(length))
+        if length > 1:
+            statistics.append(segments.std(axis=2) * math.sqrt(length))
+    return np.hstack(statistics)
 
 
 class _Block:
     """Vectors in order of id, with their norms and their statistics at each resolution."""
 
-    def __init__(self, table: pa.Table, width: int, segment_lengths: Sequence[int]):
+    def __init__(self, table: pa.Table, width: int, resolutions: Sequence[Resolution]):
         table = table.sort_by("vec_id")
         self.ids = table["vec_id"].to_numpy()
         self.vectors = np.zeros((len(table), width), np.int64)
         filled = np.arange(width) < pc.list_value_length(table["vector"]).to_numpy()[:, None]
         self.vectors[filled] = pc.list_flatten(table["vector"]).to_numpy()
         self.norms = np.linalg.norm(self.vectors, axis=1)
-        self.levels = [segment_statistics(self.vectors, length) for length in segment_lengths]
+        self.levels = [np.float32(segment_statistics(self.vectors, each) * _SCALE) for each in resolutions]
 
 
-def _search_tile(asked: pa.Table, offered: pa.Table, k: int, segment_lengths: Sequence[int]) -> pa.Table:
+def _search_tile(asked: pa.Table, offered: pa.Table, k: int, resolutions: Sequence[Resolution]) -> pa.Table:
     found = [np.empty((3, 0), np.int64)]
     if len(asked) and len(offered):
         width = max(pc.max(pc.list_value_length(table["vector"])).as_py() for table in (asked, offered))
-        candidates = _Block(offered, width, segment_lengths)
+        candidates = _Block(offered, width, resolutions)
         for start in range(0, len(asked), _QUERIES_AT_ONCE):
-            found.append(_search(_Block(asked.slice(start, _QUERIES_AT_ONCE), width, segment_lengths), candidates, k))
+            found.append(_search(_Block(asked.slice(start, _QUERIES_AT_ONCE), width, resolutions), candidates, k))
     return pa.table(list(np.hstack(found)), ["query_id", "vec_id", "score"])
 
 
@@ -141,18 +154,23 @@ def _search(queries: _Block, candidates: _Block, k: int) -> np.ndarray:
 def _survivors(queries: _Block, candidates: _Block, run: slice, bar: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The pairs of a query and a candidate of the run whose bound reaches the query's bar at every resolution."""
     # Rounding may cost a bound a tiny share of the norms' product, and must never cost a pair its place.
-    bar = bar - 1e-9 * queries.norms * candidates.norms[run].max()
+    rounding = (queries.vectors.shape[1] + 4) * float(np.finfo(np.float32).eps)
+    bar = np.float32((bar - rounding * queries.norms * candidates.norms[run].max()) * _SCALE**2)
     alive = queries.ids[:, None] != candidates.ids[run]
     for asked, offered in zip(queries.levels, candidates.levels, strict=True):
         if np.count_nonzero(alive) > _DENSE_SHARE * alive.size:
             alive &= asked @ offered[run].T >= bar[:, None]
         else:
-            query, candidate = np.nonzero(alive)
+            query, candidate = _pairs(alive)
             alive[query, candidate] = np.einsum("ij,ij->i", asked[query], offered[run][candidate]) >= bar[query]
-    query, candidate = np.nonzero(alive)
+    query, candidate = _pairs(alive)
     return query, candidate + run.start
 
 
+def _pairs(alive: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return np.divmod(np.flatnonzero(alive), alive.shape[1])
+
+
 def _exact_scores(queries: _Block, query: np.ndarray, candidates: _Block, candidate: np.ndarray) -> np.ndarray:
     scores = np.empty(len(query), np.int64)
     for start in range(0, len(query), _CANDIDATES_AT_ONCE):

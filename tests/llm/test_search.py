@@ -24,17 +24,39 @@ def brute_force(queries, candidates, k: int) -> list[tuple]:
 
 def test_the_bounds_tighten_from_coarse_to_fine():
     a, b = np.random.default_rng(1).integers(-99, 99, (2, 200, 30))
-    bounds = [np.linalg.norm(segment_statistics(a, n) - segment_statistics(b, n), axis=1) for n in (16, 4, 2, 1)]
+    resolutions = [*search.RESOLUTIONS, (1,)]
+    bounds = [np.linalg.norm(segment_statistics(a, each) - segment_statistics(b, each), axis=1) for each in resolutions]
     assert (np.diff(bounds, axis=0) > -1e-9).all()
     assert bounds[-1] == pytest.approx(np.linalg.norm(a - b, axis=1))
 
 
-def test_few_pairs_survive_to_be_scored(monkeypatch):
-    vectors = np.random.default_rng(1).integers(-9, 10, (5000, 64)).cumsum(axis=1)
-    rows, scored, score = pa.table({"vec_id": range(5000), "vector": vectors.tolist()}), [], search._exact_scores
+def share_scored(monkeypatch, vectors: np.ndarray) -> float:
+    rows, scored, score = pa.table({"vec_id": range(len(vectors)), "vector": list(vectors)}), [], search._exact_scores
     monkeypatch.setattr(search, "_exact_scores", lambda *pairs: scored.append(len(pairs[1])) or score(*pairs))
-    assert len(search._search_tile(rows[:20], rows, 5, search.SEGMENT_LENGTHS)) == 100
-    assert sum(scored) < 0.03 * 20 * 5000
+    assert len(search._search_tile(rows[:20], rows, 5, search.RESOLUTIONS)) == 100
+    return sum(scored) / (20 * len(vectors))
+
+
+def test_few_pairs_survive_to_be_scored(monkeypatch):
+    assert share_scored(monkeypatch, np.random.default_rng(1).integers(-9, 10, (5000, 64)).cumsum(axis=1)) < 0.03
+
+
+def test_few_pairs_survive_in_a_full_block_of_unstructured_vectors(monkeypatch):
+    vectors = np.random.default_rng(1).integers(-9, 10, (search.BLOCK_COMPONENTS // 64, 64))
+    assert share_scored(monkeypatch, vectors) < 0.03
+
+
+@pytest.mark.parametrize("width", [1, 7, 64, 700])
+@pytest.mark.parametrize("largest", [10**3, 10**6, 10**8])
+def test_rounding_loses_no_candidate_that_wins_by_little(width, largest):
+    draws = np.random.default_rng(width)
+    vectors = np.tile(draws.integers(-largest, largest, width), (300, 1))
+    vectors[:, -1] = draws.integers(-9, 10, len(vectors))
+    rows = pa.table({"vec_id": range(len(vectors)), "vector": vectors.tolist()})
+    found = search._search_tile(rows[:5], rows, 5, search.RESOLUTIONS).to_pylist()
+    listed = list(enumerate(vectors.tolist()))
+    expected = [(query_id, own, score) for query_id, _, own, score in brute_force(listed[:5], listed, 5)]
+    assert [tuple(row.values()) for row in found] == expected
 
 
 @pytest.mark.parametrize("largest", [1, 200, 10**8])
