@@ -6,6 +6,7 @@ table of offsets. Ids are packed as little-endian unsigned 32-bit integers, the
 Nothing is shuffled.
 """
 
+import itertools
 import json
 import re
 import struct
@@ -18,11 +19,11 @@ from pyspark.sql import functions as F
 
 from ratewright.llm.frames import map_values, utf8_of
 from ratewright.llm.merges import MergeTable
-from ratewright.llm.words import byte_characters, word_splitter
+from ratewright.llm.words import from_byte_characters, to_byte_characters, word_splitter
 
 ID_BYTES = 4
-# A worker remembers the ids of so many words, and of as many stretches of text between white space, up to this length.
-REMEMBERED = 300_000
+# A worker remembers the ids of so many words, up to this length.
+REMEMBERED = 250_000
 _LONGEST_REMEMBERED = 64
 
 
@@ -31,7 +32,7 @@ def _pack(ids: list[int]) -> bytes:
 
 
 class _Memo(dict):
-    """The results of a function, which are all forgotten when there are too many."""
+    """The results of a function. When there are too many the later half goes, as frequent keys turn up early."""
 
     def __init__(self, function: Callable):
         super().__init__()
@@ -41,29 +42,31 @@ class _Memo(dict):
         value = self._function(key)
         if len(key) <= _LONGEST_REMEMBERED:
             if len(self) >= REMEMBERED:
+                earlier = dict(itertools.islice(self.items(), REMEMBERED // 2))
                 self.clear()
+                self.update(earlier)
             self[key] = value
         return value
 
 
-def _stretch_encoder(described: dict) -> Callable[[bytes], bytes]:
-    """A function from a stretch of text to its packed ids."""
+def _encoder(described: dict) -> Callable[[bytes], bytes]:
+    """A function from a text in UTF-8 to its packed ids."""
     model, split = described["model"], word_splitter(described)
-    merges = [merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"]]
+    merges = (merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"])
     merge_table = MergeTable(model["vocab"], merges, model["end_of_word_suffix"] or "")
-    encode_word = _Memo(lambda word: _pack(merge_table.encode(word))).__getitem__
+    encode_word = _Memo(lambda word: _pack(merge_table.encode(to_byte_characters(word)))).__getitem__
 
     added = {token["content"]: _pack([token["id"]]) for token in described["added_tokens"]}
     longest_first = sorted(added, key=len, reverse=True)
     cut_at_added = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})").split
 
-    def encode(stretch: bytes) -> bytes:
+    def encode(text: bytes) -> bytes:
         packed: list[bytes] = []
-        for part in cut_at_added(stretch.decode(errors="replace")):
+        for part in cut_at_added(text.decode(errors="replace")):
             packed += [added[part]] if part in added else map(encode_word, split(part))
         return b"".join(packed)
 
-    return _Memo(encode).__getitem__
+    return encode
 
 
 class _Codec:
@@ -72,14 +75,9 @@ class _Codec:
     def __init__(self, definition: str):
         described = json.loads(definition)
         model = described["model"]
-        self._marks_word_ends = bool(model["end_of_word_suffix"])
-        self._encode_stretch = _stretch_encoder(described)
-
-        if described["decoder"] is None:
-            self._separator, spell = b" ", str.encode
-        else:
-            as_bytes = {character: byte for byte, character in byte_characters().items()}
-            self._separator, spell = b"", lambda text: text.translate(as_bytes).encode("latin-1")
+        self._encode = _encoder(described)
+
+        self._separator, spell = (b" ", str.encode) if described["decoder"] is None else (b"", from_byte_characters)
         texts = {token: spell(text) for text, token in model["vocab"].items()}
         texts |= {token["id"]: token["content"].encode() for token in described["added_tokens"]}
         # One more, empty, entry stands for every id beyond the vocabulary.
@@ -89,8 +87,7 @@ class _Codec:
         self._ends = np.cumsum(self._sizes)
 
     def encode(self, text: bytes) -> bytes:
-        # A vocabulary that marks word ends drops white space, so what lies between it can be encoded on its own.
-        return b"".join(map(self._encode_stretch, text.split() if self._marks_word_ends else [text]))
+        return self._encode(text)
 
     def decode(self, packed: bytes) -> str:
         ids = np.frombuffer(packed, "<u4")

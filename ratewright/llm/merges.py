@@ -7,7 +7,8 @@ one valid sequence ends at any position, so a position that led nowhere is never
 """
 
 import math
-from collections.abc import Mapping, Sequence
+from array import array
+from collections.abc import Iterable, Mapping, Sequence
 
 import ahocorasick
 
@@ -15,45 +16,51 @@ import ahocorasick
 # beyond the 256 characters that stand for bytes.
 _WORD_END_SHIFT = 0x200
 _NO_TOKEN = -1
-# The table of compatible pairs is filled as pairs turn up, and begun anew at this size.
-_TABLE_PAIRS = 500_000
+# The table of compatible pairs has this prime number of slots. A pair takes over its slot when it turns up.
+_TABLE_SLOTS = 524_287
 
 
 class MergeTable:
     """The merges of a vocabulary, arranged for encoding."""
 
-    def __init__(self, vocabulary: Mapping[str, int], merges: Sequence[Sequence[str]], word_end: str = ""):
+    def __init__(self, vocabulary: Mapping[str, int], merges: Iterable[Sequence[str]], word_end: str = ""):
         size = max(vocabulary.values()) + 1
         self._marks_ends = bool(word_end)
-        self._rank = [-1] * size
-        self._parts: list[tuple[int, int] | None] = [None] * size
-        self._pair_rank: dict[tuple[int, int], int] = {}
-        self._pair_table: dict[int, bool] = {}
+        self._rank, self._left, self._right, self._shorter = (array("i", [_NO_TOKEN]) * size for _ in range(4))
+        self._length = array("i", [0]) * size
+        # A pair goes by the number ``left * size + right``. Its slot holds twice that, plus 1 if it is compatible.
+        self._pair_rank: dict[int, int] = {}
+        self._pair_table = array("q", [-1]) * _TABLE_SLOTS
 
         spellings = {token: text for text, token in vocabulary.items() if len(text) == 1}
         if word_end:
             spellings |= {vocabulary[text + word_end]: self._spell(text) for text in spellings.values()}
+        self._alphabet = frozenset(spellings.values())
         for rank, (left, right) in enumerate(merges):
             pair, token = (vocabulary[left], vocabulary[right]), vocabulary[left + right]
             if token in spellings or not all(part in spellings for part in pair):
                 raise ValueError(f"each token must be made once, from earlier ones: {left!r} + {right!r}")
             spellings[token] = spellings[pair[0]] + spellings[pair[1]]
-            self._rank[token], self._parts[token], self._pair_rank[pair] = rank, pair, rank
+            self._left[token], self._right[token] = pair
+            self._rank[token] = self._pair_rank[pair[0] * size + pair[1]] = rank
 
         # A token whose own text encodes to something else can never appear, so it must not be matched.
-        self._matcher = ahocorasick.Automaton(ahocorasick.STORE_INTS)
-        self._length = [0] * size
         for token, spelling in spellings.items():
-            parts, rank = self._parts[token], self._rank[token]
-            if parts is None or (all(self._length[part] for part in parts) and self.compatible(*parts, rank)):
-                self._matcher.add_word(spelling, token)
+            left, right, rank = self._left[token], self._right[token], self._rank[token]
+            if rank < 0 or (self._length[left] and self._length[right] and self.compatible(left, right, rank)):
                 self._length[token] = len(spelling)
-        self._matcher.make_automaton()
+        self._reach = max(self._length)
 
-        self._shorter = [_NO_TOKEN] * size
-        for token, spelling in spellings.items():
-            prefixes = (self._matcher.get(spelling[:end], _NO_TOKEN) for end in range(len(spelling) - 1, 0, -1))
-            self._shorter[token] = next((prefix for prefix in prefixes if prefix != _NO_TOKEN), _NO_TOKEN)
+        # Every state of the automaton names the longest token that its text starts with.
+        self._matcher = ahocorasick.Automaton(ahocorasick.STORE_INTS)
+        for token in sorted(filter(self._length.__getitem__, spellings), key=self._length.__getitem__):
+            spelling, shorter = spellings[token], _NO_TOKEN
+            for end in range(1, len(spelling)):
+                shorter = self._matcher.get(spelling[:end], shorter)
+                self._matcher.add_word(spelling[:end], shorter)
+            self._matcher.add_word(spelling, token)
+            self._shorter[token] = shorter
+        self._matcher.make_automaton()
 
     def _spell(self, word: str) -> str:
         return word[:-1] + chr(ord(word[-1]) + _WORD_END_SHIFT) if self._marks_ends and word else word
@@ -64,36 +71,30 @@ class MergeTable:
         The merges that made the two are undone, latest first. Each step uncovers a pair that once lay at the
         seam, and which must not have been due before the merge just undone. Between equal merges the left wins.
         """
-        rank, parts = self._rank, self._parts
-        while self._pair_rank.get((left, right), math.inf) >= before:
+        rank = self._rank
+        while self._pair_rank.get(left * len(rank) + right, math.inf) >= before:
             if rank[left] > rank[right]:
-                before, left = rank[left], parts[left][1]
+                before, left = rank[left], self._right[left]
             elif rank[right] >= 0:
-                before, right = rank[right] + 1, parts[right][0]
+                before, right = rank[right] + 1, self._left[right]
             else:
                 return True
         return False
 
-    def _enter_pair(self, pair: int) -> bool:
-        if len(self._pair_table) >= _TABLE_PAIRS:
-            self._pair_table.clear()
-        return self._pair_table.setdefault(pair, self.compatible(*divmod(pair, len(self._length))))
-
     def encode(self, word: str) -> list[int]:
         """The tokens of a word that is written in the vocabulary's characters."""
         symbols, length, shorter, table = self._spell(word), self._length, self._shorter, self._pair_table
-        n_symbols, n_tokens = len(symbols), len(length)
-        longest = [_NO_TOKEN] * (n_symbols + 1)
-        for last, token in self._matcher.iter(symbols):
-            longest[last + 1 - length[token]] = token
+        n_symbols, n_tokens, longest_matches = len(symbols), len(length), self._matcher.iter_long
+        if not self._alphabet.issuperset(symbols):
+            raise ValueError(f"the vocabulary lacks a character of {word!r}")
 
         tokens: list[int] = []
         dead_ends: set[int] = set()
-        position, token = 0, longest[0]
+        position, token = 0, None
         while position < n_symbols:
+            if token is None:
+                _, token = next(longest_matches(symbols[position : position + self._reach]))
             if token == _NO_TOKEN:
-                if not tokens:
-                    raise ValueError(f"the vocabulary lacks a character of {word!r}")
                 dead_ends.add(position)
                 position -= length[tokens[-1]]
                 token = shorter[tokens.pop()]
@@ -102,10 +103,13 @@ class MergeTable:
             fits = end not in dead_ends
             if fits and tokens:
                 pair = tokens[-1] * n_tokens + token
-                fits = table[pair] if pair in table else self._enter_pair(pair)
+                entry = table[pair % _TABLE_SLOTS]
+                if entry >> 1 != pair:
+                    entry = table[pair % _TABLE_SLOTS] = 2 * pair + self.compatible(tokens[-1], token)
+                fits = entry & 1
             if fits:
                 tokens.append(token)
-                position, token = end, longest[end]
+                position, token = end, None
             else:
                 token = shorter[token]
         return tokens

@@ -1,24 +1,37 @@
-"""Cutting text into the words that a tokenizer file prescribes, written in the characters that stand for bytes."""
+"""Cutting text into the words that a tokenizer file prescribes."""
 
 import json
 import re
 from collections.abc import Callable
+from functools import lru_cache
 
 import regex
 from tokenizers import Tokenizer
 
 # Latin letters and common punctuation. They compose with nothing and are alike in every version of Unicode.
-_PLAIN = re.compile(r"[!-~¡-ſ‐-‧€]*")
+_PLAIN, _SPACE = "!-~¡-ſ‐-‧€", r" \t-\r"
+_ALL_PLAIN = re.compile(f"[{_PLAIN}{_SPACE}]*+")
+# A stretch between white space that has any other character. The words of so many short ones are remembered.
+_OTHER_STRETCH = re.compile(f"(?<![^{_SPACE}])([{_PLAIN}]*+[^{_SPACE}]++)")
+_REMEMBERED_STRETCHES, _LONGEST_REMEMBERED = 2**16, 32
 _LOWERCASE = {"type": "Lowercase"}
-# These steps of a normaliser leave such text as it is.
+# These steps of a normaliser leave the words of plain text as they are.
 _IDLE_STEPS = ({"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "})
 
+# Byte-level vocabularies write printable Latin-1 bytes as themselves, and the others from U+0100 on.
+_UNPRINTABLE = [byte for byte in range(256) if not chr(byte).isprintable() or byte == ord(" ")]
+_BYTE_OF_CHARACTER = dict(enumerate(_UNPRINTABLE, 256))
+_CHARACTER_OF_BYTE = [256 + _UNPRINTABLE.index(byte) if byte in _UNPRINTABLE else byte for byte in range(256)]
 
-def byte_characters() -> dict[int, int]:
-    """Byte-level vocabularies write printable Latin-1 bytes as themselves, and the others from U+0100 on."""
-    printable = [byte for byte in range(256) if chr(byte).isprintable() and byte != ord(" ")]
-    others = [byte for byte in range(256) if byte not in printable]
-    return {byte: byte for byte in printable} | {byte: character for character, byte in enumerate(others, 256)}
+
+def to_byte_characters(text: str) -> str:
+    """A text as a byte-level vocabulary writes it."""
+    return text.encode().decode("latin-1").translate(_CHARACTER_OF_BYTE)
+
+
+def from_byte_characters(written: str) -> bytes:
+    """The bytes that a byte-level vocabulary's characters stand for."""
+    return written.translate(_BYTE_OF_CHARACTER).encode("latin-1")
 
 
 def word_splitter(described: dict) -> Callable[[str], list[str]]:
@@ -32,18 +45,30 @@ def word_splitter(described: dict) -> Callable[[str], list[str]]:
     normalize = str if library.normalizer is None else library.normalizer.normalize_str
     pre_tokenize, split_plain = library.pre_tokenizer.pre_tokenize_str, _plain_splitter(described)
 
+    def split_any(text: str) -> list[str]:
+        return [from_byte_characters(word).decode() for word, _ in pre_tokenize(normalize(text))]
+
+    split_short = lru_cache(_REMEMBERED_STRETCHES)(split_any)
+
     def split(text: str) -> list[str]:
-        if split_plain and _PLAIN.fullmatch(text):
-            return split_plain(text)
-        return [word for word, _ in pre_tokenize(normalize(text))]
+        first, *parts = [text] if _ALL_PLAIN.fullmatch(text) else _OTHER_STRETCH.split(text)
+        words = split_plain(first)
+        for other, plain in zip(parts[::2], parts[1::2], strict=True):
+            words += split_short(other) if len(other) <= _LONGEST_REMEMBERED else split_any(other)
+            words += split_plain(plain)
+        return words
 
-    return split
+    return split if split_plain else split_any
 
 
 def _plain_splitter(described: dict) -> Callable[[str], list[str]] | None:
-    """For a tokenizer that keeps the matches of a pattern and normalises by known steps only; else ``None``."""
+    """For a tokenizer that keeps the matches of a pattern and normalises by known steps only; else ``None``.
+
+    Its vocabulary has to mark word ends. It then drops white space, so what lies between can be split on its own.
+    """
     match described:
         case {
+            "model": {"end_of_word_suffix": word_end},
             "normalizer": {"normalizers": steps},
             "pre_tokenizer": {
                 "pretokenizers": [
@@ -51,11 +76,7 @@ def _plain_splitter(described: dict) -> Callable[[str], list[str]] | None:
                     {"type": "ByteLevel", "add_prefix_space": False, "use_regex": False},
                 ]
             },
-        } if all(step in (_LOWERCASE, *_IDLE_STEPS) for step in steps) and not regex.compile(pattern).groups:
-            normalize = str.lower if _LOWERCASE in steps else str
-            find, characters = regex.compile(pattern).findall, byte_characters()
-            return lambda text: [
-                word if word.isascii() else word.encode().decode("latin-1").translate(characters)
-                for word in find(normalize(text))
-            ]
+        } if word_end and all(step in (_LOWERCASE, *_IDLE_STEPS) for step in steps):
+            normalize, word = str.lower if _LOWERCASE in steps else str, regex.compile(pattern)
+            return None if word.groups else lambda text: word.findall(normalize(text), concurrent=False)
     return None
