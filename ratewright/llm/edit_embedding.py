@@ -37,14 +37,16 @@ _FEW_WALKS = 48
 # An outline has 2**_OUTLINE_BITS bins for runs of so many characters. An edit ends and starts at most as many runs.
 _RUN_CHARS, _OUTLINE_BITS = 4, 10
 _GOLDEN_RATIO = 0x9E3779B1
+# Up to so many edits are quickest to find along diagonals. More are found by bit vectors, in blocks of so many columns.
+_FEW_EDITS, _BLOCK_COLUMNS = 16, 256
 
 
 @dataclass(frozen=True)
 class EditEmbedding:
     """How texts are fingerprinted and compared. Only fingerprints with the same ``walks`` and ``seed`` compare.
 
-    Two texts are near copies if at most ``max_edits`` insertions, deletions and substitutions of a character, and
-    at most one per ten characters, turn one into the other. Null is the empty text, and equal texts have equal
+    Two texts are near copies if at most one insertion, deletion or substitution per ten characters of the longer
+    turns one into the other; ``max_edits`` can ask for closer ones. Null is the empty text, and equal texts have equal
     fingerprints. Every text is walked to its end; its fingerprint grows with the logarithm of its length, and shows
     some of its characters, so it is as confidential as the text.
     """
@@ -52,7 +54,7 @@ class EditEmbedding:
     walks: int = 3
     bands_per_walk: int = 8
     band_samples: int = 10
-    max_edits: int = 32
+    max_edits: int | None = None
     seed: int = 1
 
     def fingerprint(self, text: str | Column = "text") -> Column:
@@ -75,8 +77,13 @@ class EditEmbedding:
         return self._apply(_Walker.verify, [text, other], "int")
 
     def within_reach(self, one: Column, other: Column) -> Column:
-        """False if the :func:`outline` of two texts proves that they are no near copies. It takes no Python."""
-        limit = F.least(F.lit(self.max_edits), F.floor(_MAX_SHARE * F.greatest(one["length"], other["length"])))
+        """False if the :func:`outline` of two texts proves that they are no near copies. It takes no Python.
+
+        Where more than about 60 edits are allowed, the parities prove nothing and only the lengths rule a pair out.
+        """
+        limit = F.floor(_MAX_SHARE * F.greatest(one["length"], other["length"]))
+        if self.max_edits is not None:
+            limit = F.least(limit, F.lit(self.max_edits))
         words = range(2**_OUTLINE_BITS // 64)
         flipped = sum(F.bit_count(one["parities"][word].bitwiseXOR(other["parities"][word])) for word in words)
         return (F.abs(one["length"] - other["length"]) <= limit) & (flipped <= 2 * _RUN_CHARS * limit)
@@ -100,8 +107,12 @@ def outline(text: str | Column = "text") -> Column:
     return F.struct(F.length(text_of(text)).alias("length"), parities.alias("parities"))
 
 
+def _code_points(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le"), "<u4")
+
+
 def _parities(text: str) -> np.ndarray:
-    characters = np.frombuffer(text.encode("utf-32-le"), "<u4")
+    characters = _code_points(text)
     hashes = np.zeros(max(len(text) - _RUN_CHARS + 1, 0), np.uint32)
     for start in range(_RUN_CHARS):
         hashes = (hashes + characters[start : start + len(hashes)]) * _GOLDEN_RATIO
@@ -152,7 +163,8 @@ class _Walker:
         return list(itertools.starmap(self._edits, rows))
 
     def _edits(self, text: str, other: str) -> int | None:
-        return edit_distance(text, other, min(self._settings.max_edits, int(_MAX_SHARE * max(len(text), len(other)))))
+        limit, max_edits = int(_MAX_SHARE * max(len(text), len(other))), self._settings.max_edits
+        return edit_distance(text, other, limit if max_edits is None else min(limit, max_edits))
 
     def _fingerprints(self, rows: list[list[str]]) -> dict[str, np.ndarray]:
         """For each distinct text, its walks' symbols at every sampled step up to the first after they all end."""
@@ -160,7 +172,7 @@ class _Walker:
         starts = np.cumsum([0, *(len(text) + 1 for text in texts)])
         symbols = np.full(starts[-1], _END, np.uint8)
         for start, text in zip(starts, texts, strict=False):
-            symbols[start : start + len(text)] = np.frombuffer(text.encode("utf-32-le"), "<u4") % _SYMBOLS
+            symbols[start : start + len(text)] = _code_points(text) % _SYMBOLS
 
         lanes, places = np.arange(len(texts) * walks), np.repeat(starts[:-1], walks)
         samples = np.full((len(self._steps), len(lanes)), _END, np.uint8)
@@ -214,7 +226,54 @@ class _Walker:
 
 
 def edit_distance(one: str, other: str, limit: int) -> int | None:
-    """The Levenshtein distance if it is at most ``limit``, by how far each diagonal gets with so many edits."""
+    """The Levenshtein distance if it is at most ``limit``. Lower limits go first, so that close texts cost little."""
+    shorter, longer = sorted((one, other), key=len)
+    tried = min(limit, _FEW_EDITS)
+    distance = _distance_by_diagonals(shorter, longer, tried)
+    while distance is None and tried < limit:
+        tried = min(limit, 4 * max(tried, _BLOCK_COLUMNS))
+        distance = _distance_by_bits(shorter, longer, tried)
+    return distance
+
+
+def _distance_by_bits(shorter: str, longer: str, limit: int) -> int | None:
+    """The distance up to ``limit`` by Myers' bit vectors (1999), over the rows that so few edits can reach.
+
+    A column of the table is held as its value in row ``top``, and the rows below at which it rises or falls by one.
+    """
+    distance = surplus = len(longer) - len(shorter)
+    if surplus > limit:
+        return None
+    characters, slack = _code_points(longer), (limit - surplus) // 2
+    top = bottom = at_top = rises = falls = 0
+    for start in range(0, len(shorter), _BLOCK_COLUMNS):
+        block, dropped = shorter[start : start + _BLOCK_COLUMNS], max(start - slack, 0) - top
+        top, at_top = top + dropped, at_top + _net_rise(rises, falls, dropped) + len(block)
+        kept, bottom = bottom - top, min(start + len(block) + surplus + slack, len(longer))
+        rows, window = (1 << bottom - top) - 1, characters[top:bottom]
+        rises, falls = (rises >> dropped) | (rows >> kept << kept), falls >> dropped
+        matches = {
+            character: int.from_bytes(np.packbits(window == ord(character), bitorder="little").tobytes(), "little")
+            for character in set(block)
+        }
+        for match in map(matches.get, block):
+            level = (((match & rises) + rises) ^ rises) | match | falls
+            grown = (falls | ((level | rises) ^ rows)) << 1 | 1
+            rises, falls = ((rises & level) << 1 | ((level | grown) ^ rows)) & rows, grown & level & rows
+        # Values never fall along a diagonal, and this one ends in the distance.
+        distance = at_top + _net_rise(rises, falls, start + len(block) + surplus - top)
+        if distance > limit:
+            return None
+    return distance
+
+
+def _net_rise(rises: int, falls: int, n_rows: int) -> int:
+    rows = (1 << n_rows) - 1
+    return (rises & rows).bit_count() - (falls & rows).bit_count()
+
+
+def _distance_by_diagonals(one: str, other: str, limit: int) -> int | None:
+    """The distance up to ``limit``, by how far each diagonal gets with so many edits."""
     goal = len(other) - len(one)
     reach = {0: -1}
     for edits in range(limit + 1):

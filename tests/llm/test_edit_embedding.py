@@ -4,6 +4,8 @@ import itertools
 import random
 import statistics
 
+import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -20,6 +22,15 @@ def edited(draws: random.Random, text: str, n_edits: int) -> str:
     return text
 
 
+def full_distance(one: str, other: str) -> int:
+    columns, characters = np.arange(len(other) + 1), np.array(list(other), "U1")
+    row = columns
+    for character in one:
+        row = np.append(row[0] + 1, np.minimum(row[:-1] + (characters != character), row[1:] + 1))
+        row = np.minimum.accumulate(row - columns) + columns
+    return int(row[-1])
+
+
 @settings(max_examples=500, deadline=None, database=None)
 @given(st.text("abé", max_size=14), st.text("abé", max_size=14), st.integers(0, 9))
 def test_the_bounded_distance_equals_the_full_table(one, other, limit):
@@ -31,6 +42,42 @@ def test_the_bounded_distance_equals_the_full_table(one, other, limit):
     assert edit_distance(one, other, limit) == (row[-1] if row[-1] <= limit else None)
 
 
+@pytest.mark.parametrize("block_columns", [1, 7, 256])
+def test_many_edits_are_counted_exactly_up_to_the_limit(monkeypatch, block_columns):
+    monkeypatch.setattr(edit_embedding, "_BLOCK_COLUMNS", block_columns)
+    draws = random.Random(5)
+    for _ in range(15):
+        # Made-up prose, corrupted on purpose.
+        text = prose(draws, draws.randint(30, 150)) + "é😀"
+        for other in ("", text[40:] + text[:40], text[30:], edited(draws, text, 60), prose(draws, 100)):
+            distance = full_distance(text, other)
+            found = [edit_distance(text, other, distance + spare) for spare in (-1, 0, 1, 100)]
+            assert found == [None, distance, distance, distance]
+
+
+def test_long_texts_may_differ_in_a_tenth_of_their_characters(spark):
+    draws, embedding, rows, expected = random.Random(6), EditEmbedding(), [], []
+    for length in (4_000, 30_000):
+        text = prose(draws, length)[:length]
+        for n_edits in (length // 100, length // 20, length // 10, length // 10 + 1):
+            # Made-up corruption. The prose has no "#", so each one takes exactly one edit.
+            places = set(draws.sample(range(length), n_edits))
+            rows.append((len(rows), text, "".join("#" if at in places else each for at, each in enumerate(text))))
+            expected.append(n_edits if n_edits <= length // 10 else None)
+    docs = table(spark, rows, "doc_id int, text string, other string")
+    assert by_id(docs, embedding.verify("text", "other")) == expected
+    reached = by_id(docs, embedding.within_reach(outline("text"), outline("other")))
+    assert all(found for found, n_edits in zip(reached, expected, strict=True) if n_edits)
+
+
+def test_the_reach_of_outlines_grows_with_the_length(spark):
+    draws = random.Random(7)
+    text = prose(draws, 2_000)[:10_000]
+    rows = [(0, text, text[:9_000]), (1, text, text[:8_999]), (2, text[:200], text[200:400])]
+    docs = table(spark, rows, "doc_id int, text string, other string")
+    assert by_id(docs, EditEmbedding().within_reach(outline("text"), outline("other"))) == [True, False, False]
+
+
 def test_fingerprints_are_samples_of_plain_walks(spark):
     draws, embedding = random.Random(1), EditEmbedding()
     texts = [None, "", "😀", "same", "same", prose(draws, 20_000), *(prose(draws, n) for n in range(1, 120))]
@@ -63,7 +110,7 @@ def test_likeness_falls_with_the_edits_and_only_near_copies_verify(spark):
 
 
 def test_outlines_keep_all_near_copies_and_rule_out_texts_that_only_share_a_passage(spark):
-    draws, embedding = random.Random(4), EditEmbedding()
+    draws, embedding = random.Random(4), EditEmbedding(max_edits=32)
     texts = [prose(draws, n_words) for n_words in (*range(3, 150), 20_000)]
     near = [(text, edited(draws, text, min(len(text) // 10, embedding.max_edits))) for text in texts]
     near += [(None, ""), ("😀", "😀")]
