@@ -27,7 +27,7 @@ def near_copy_classes(docs: DataFrame, embedding: EditEmbedding = EditEmbedding(
     """One row per input row: ``doc_id``, and as ``class_id`` the smallest id that a chain of near copies reaches.
 
     Every link is verified. Equal texts, null and empty ones among them, are always in one class; other near copies
-    are found if they share a band, which is the likelier the fewer the edits and the more the walks. Other columns
+    are found if they share a band, which is the likelier the fewer the edits and the more the bands. Other columns
     are ignored, and an empty table gives no rows.
     """
     keyed = docs.select("doc_id", text_of().alias("text"))

@@ -6,12 +6,16 @@ out of step, but they then drift at random until they meet again, so their outpu
 
 A fingerprint holds the output of a few walks at fixed steps, which thin out geometrically so that they cover a text
 of any length. Bands of those samples propose pairs, and the edit distance verifies them.
+
+After many edits, or one long insertion, two walks seldom meet again. So further bands sample the text's runs of
+characters by their hashes (MinHash), which pick the same runs wherever the edits have moved them.
 """
 
+import functools
 import hashlib
 import itertools
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -37,6 +41,8 @@ _FEW_WALKS = 48
 # An outline has 2**_OUTLINE_BITS bins for runs of so many characters. An edit ends and starts at most as many runs.
 _RUN_CHARS, _OUTLINE_BITS = 4, 10
 _GOLDEN_RATIO = 0x9E3779B1
+# Sampled runs gain a character every so many classes of length, since long texts share short runs by chance.
+_CLASSES_PER_CHAR = 4
 # Up to so many edits are quickest to find along diagonals. More are found by bit vectors, in blocks of so many columns.
 _FEW_EDITS, _BLOCK_COLUMNS = 16, 256
 
@@ -56,21 +62,24 @@ class EditEmbedding:
     band_samples: int = 10
     max_edits: int | None = None
     seed: int = 1
+    run_bands: int = 48
+    band_runs: int = 3
 
     def fingerprint(self, text: str | Column = "text") -> Column:
         """The text's ``fingerprint``, and the hashes of its ``bands``."""
         return self._apply(_Walker.describe, [text], "struct<fingerprint: binary, bands: array<bigint>>")
 
-    def compare(self, text: str | Column, *others: str | Column) -> Column:
+    def compare(self, text: str | Column, *others: str | Column, likeness_only: Collection[int] = ()) -> Column:
         """The text's ``fingerprint``, and in ``others`` a comparison with each further text.
 
         A comparison has the other's ``fingerprint``; their ``likeness``, from 0 to 1, which estimates the share of
         steps at which their walks agree; whether they are a ``candidate`` pair, by sharing a band; and the number of
-        ``edits`` between them if they are and it verifies them as near copies.
+        ``edits`` between them if they are and it verifies them as near copies. These last two are costly, and are left
+        null for the positions of ``others`` that ``likeness_only`` names.
         """
         comparison = "struct<fingerprint: binary, likeness: double, candidate: boolean, edits: int>"
         result = f"struct<fingerprint: binary, others: array<{comparison}>>"
-        return self._apply(_Walker.compare, [text, *others], result)
+        return self._apply(functools.partial(_Walker.compare, likeness_only=likeness_only), [text, *others], result)
 
     def verify(self, text: str | Column, other: str | Column) -> Column:
         """The edit distance of two texts that are near copies, and null for any others."""
@@ -111,12 +120,16 @@ def _code_points(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le"), "<u4")
 
 
-def _parities(text: str) -> np.ndarray:
+def _run_hashes(text: str, run_chars: int) -> np.ndarray:
     characters = _code_points(text)
-    hashes = np.zeros(max(len(text) - _RUN_CHARS + 1, 0), np.uint32)
-    for start in range(_RUN_CHARS):
+    hashes = np.zeros(max(len(text) - run_chars + 1, 0), np.uint32)
+    for start in range(run_chars):
         hashes = (hashes + characters[start : start + len(hashes)]) * _GOLDEN_RATIO
-    counts = np.bincount(hashes >> 32 - _OUTLINE_BITS, minlength=2**_OUTLINE_BITS)
+    return hashes
+
+
+def _parities(text: str) -> np.ndarray:
+    counts = np.bincount(_run_hashes(text, _RUN_CHARS) >> 32 - _OUTLINE_BITS, minlength=2**_OUTLINE_BITS)
     return np.packbits(counts % 2).view(np.int64)
 
 
@@ -137,6 +150,10 @@ class _Walker:
         self._band_places: dict[int, np.ndarray] = {}
         shape = (settings.walks * settings.bands_per_walk, settings.band_samples + 1)
         self._multipliers = self._random("hashes", math.prod(shape), "<i8").reshape(shape)
+        shape = (settings.run_bands, settings.band_runs + 1)
+        self._run_multipliers = self._random("run hashes", math.prod(shape), "<i8").reshape(shape)
+        shape = (settings.run_bands, settings.band_runs)
+        self._run_marks = self._random("runs", math.prod(shape), "<u4").reshape(shape)
 
     def _random(self, purpose: str, size: int, data_type) -> np.ndarray:
         stream = hashlib.shake_128(f"{self._settings.seed}:{purpose}".encode())
@@ -144,15 +161,16 @@ class _Walker:
 
     def describe(self, rows: list[list[str]]) -> list[tuple]:
         prints = self._fingerprints(rows)
-        return [(prints[text].tobytes(), self._bands(prints[text], len(text))) for [text] in rows]
+        return [(prints[text].tobytes(), self._bands(prints[text], text)) for [text] in rows]
 
-    def compare(self, rows: list[list[str]]) -> list[tuple]:
+    def compare(self, rows: list[list[str]], likeness_only: Collection[int] = ()) -> list[tuple]:
         prints = self._fingerprints(rows)
+        bands = functools.lru_cache(lambda text: self._bands(prints[text], text))
         results = []
         for text, *others in rows:
-            bands, comparisons = set(self._bands(prints[text], len(text))), []
-            for other in others:
-                candidate = not bands.isdisjoint(self._bands(prints[other], len(other)))
+            comparisons = []
+            for position, other in enumerate(others):
+                candidate = None if position in likeness_only else not set(bands(text)).isdisjoint(bands(other))
                 edits = self._edits(text, other) if candidate else None
                 likeness = self._likeness(prints[text], prints[other])
                 comparisons.append((prints[other].tobytes(), likeness, candidate, edits))
@@ -206,15 +224,23 @@ class _Walker:
         walked = weights @ (np.minimum(shorter, longer) != _END)
         return 1 - (weights @ (shorter != longer)) / walked if walked else 1.0
 
-    def _bands(self, fingerprint: np.ndarray, length: int) -> list[int]:
+    def _bands(self, fingerprint: np.ndarray, text: str) -> list[int]:
         """The hashes of the text's bands in its class of length and in the class below."""
-        own_class, hashes = int(math.log(length + 1, _CLASS_FACTOR)), []
+        own_class, hashes = int(math.log(len(text) + 1, _CLASS_FACTOR)), []
+        sampled_runs = functools.cache(functools.partial(self._sampled_runs, text))
         for length_class in (own_class, own_class - 1):
-            sampled = fingerprint.take(self._places_of_bands(length_class), mode="clip")
-            mixed = (sampled * self._multipliers[:, 1:]).sum(axis=1) + (length_class + 2) * self._multipliers[:, 0]
-            hashes += mixed.tolist()
+            symbols = fingerprint.take(self._places_of_bands(length_class), mode="clip")
+            runs = sampled_runs(max(length_class // _CLASSES_PER_CHAR, 2))
+            for sampled, multipliers in ((symbols, self._multipliers), (runs, self._run_multipliers)):
+                hashes += ((sampled * multipliers[:, 1:]).sum(axis=1) + (length_class + 2) * multipliers[:, 0]).tolist()
         return hashes
 
+    def _sampled_runs(self, text: str, run_chars: int) -> np.ndarray:
+        """For each random mark, the next hash of a run. Two texts agree on it by the share of runs they both have."""
+        hashes = _run_hashes(text.ljust(run_chars), run_chars)
+        hashes = np.sort((hashes ^ hashes >> 15) * _GOLDEN_RATIO)
+        return hashes.take(hashes.searchsorted(self._run_marks), mode="wrap")
+
     def _places_of_bands(self, length_class: int) -> np.ndarray:
         """Where in a fingerprint each band's samples lie: evenly over a walk's two steps per character."""
         if length_class not in self._band_places:

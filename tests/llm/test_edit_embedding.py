@@ -22,6 +22,17 @@ def edited(draws: random.Random, text: str, n_edits: int) -> str:
     return text
 
 
+def reworded(draws: random.Random, text: str, n_edits: int) -> str:
+    """A made-up near copy: words are dropped, replaced and added, for at most so many edits of characters."""
+    words = text.split()
+    for at in draws.sample(range(len(words)), len(words)):
+        changed = draws.choice(["", prose(draws, 1), f"{words[at]} {prose(draws, 1)}"])
+        cost = full_distance(words[at], changed) + (not changed) if n_edits else 1
+        if cost <= n_edits:
+            words[at], n_edits = changed, n_edits - cost
+    return " ".join(filter(None, words))
+
+
 def full_distance(one: str, other: str) -> int:
     columns, characters = np.arange(len(other) + 1), np.array(list(other), "U1")
     row = columns
@@ -135,5 +146,30 @@ def test_classes_equal_verifying_every_pair_that_shares_a_band(spark, either_joi
     assert by_id(near_copy_classes(docs, embedding), "class_id") == list(components(range(len(texts)), links).values())
 
 
+@pytest.mark.parametrize("n_words", [12, 60, 500, 4_000])
+def test_copies_with_changed_words_are_found_at_every_length(spark, n_words):
+    draws = random.Random(8)
+    texts = [prose(draws, n_words) for _ in range(40)]
+    rows = [(number, text, reworded(draws, text, len(text) // 10)) for number, text in enumerate(texts)]
+    docs = table(spark, rows, "doc_id int, text string, copy string")
+    compared = by_id(docs, EditEmbedding().compare("text", "copy"))
+    assert statistics.mean(row.others[0].edits is not None for row in compared) >= 0.9
+
+
+def test_long_copies_with_changed_words_or_a_new_opening_share_a_class(spark):
+    draws = random.Random(9)
+    originals = [prose(draws, n_words) for n_words in (800, 800, 5_000)]
+    copies = [reworded(draws, text, len(text) // 20) for text in originals]
+    copies += [prose(draws, 60) + text for text in originals]
+    assert by_id(near_copy_classes(documents(spark, originals + copies)), "class_id") == [0, 1, 2] * 3
+
+
+def test_asking_only_for_the_likeness_changes_nothing_else(spark):
+    docs = table(spark, [(0, "a short sample text", "a short simple text")], "doc_id int, text string, copy string")
+    [row] = by_id(docs, EditEmbedding().compare("text", "copy", "copy", likeness_only=[0]))
+    brief, whole = row.others
+    assert brief[:2] == whole[:2] and brief[2:] == (None, None) and whole[2:] == (True, 1)
+
+
 def test_an_empty_table(spark):
     assert near_copy_classes(documents(spark, [])).collect() == []
