@@ -5,7 +5,8 @@ only on the step and that character, says whether it moves on. All texts share t
 out of step, but they then drift at random until they meet again, so their outputs differ in few places.
 
 A fingerprint holds the output of a few walks at fixed steps, which thin out geometrically so that they cover a text
-of any length. Bands of those samples propose pairs, and the edit distance verifies them.
+of any length. Ahead of them stand the text's length, digest and last symbols, so that a change between or after the
+samples shows too. Bands of the samples propose pairs, and the edit distance verifies them.
 
 After many edits, or one long insertion, two walks seldom meet again. So further bands sample the text's runs of
 characters by their hashes (MinHash), which pick the same runs wherever the edits have moved them.
@@ -31,8 +32,12 @@ from ratewright.llm.frames import map_values, text_of
 _SYMBOLS, _END = 251, 255
 # The random bits repeat after so many steps.
 _PERIOD = 4096
-# The gap between two sampled steps is this fraction of the steps before them.
-_GAP_DIVISOR = 16
+# The gap between two sampled steps is a fraction of the steps before them, and beyond _WIDE_GAP a much smaller one.
+_GAP_DIVISOR, _WIDE_GAP, _WIDE_GAP_DIVISOR = 16, 16, 128
+# A fingerprint opens with a seal, which is the text's length and digest, and with the text's last symbols.
+_LENGTH_BYTES, _DIGEST_BYTES, _LAST_SYMBOLS = 4, 8, 8
+_SEAL_BYTES = _LENGTH_BYTES + _DIGEST_BYTES
+_HEAD_BYTES = _SEAL_BYTES + _LAST_SYMBOLS
 # Texts are banded in classes of length that grow by this factor. Near copies, which differ in at most _MAX_SHARE of
 # their characters, are in the same or in neighbouring classes.
 _CLASS_FACTOR, _MAX_SHARE = 1.25, 0.1
@@ -133,6 +138,12 @@ def _parities(text: str) -> np.ndarray:
     return np.packbits(counts % 2).view(np.int64)
 
 
+def _head(text: str) -> np.ndarray:
+    seal = len(text).to_bytes(_LENGTH_BYTES) + hashlib.sha256(text.encode()).digest()[:_DIGEST_BYTES]
+    last = bytes(ord(character) % _SYMBOLS for character in text[-_LAST_SYMBOLS:])
+    return np.frombuffer(seal + last.rjust(_LAST_SYMBOLS, bytes([_END])), np.uint8)
+
+
 class _Walker:
     """The shared randomness, and the work on one batch of rows, each a list of texts."""
 
@@ -144,9 +155,9 @@ class _Walker:
         self._moves_by_walk = [[bytes(row) for row in self._moves[:, walk]] for walk in range(settings.walks)]
         steps = [0]
         while steps[-1] < 2**36:
-            steps.append(steps[-1] + 1 + steps[-1] // _GAP_DIVISOR)
+            steps.append(steps[-1] + min(1 + steps[-1] // _GAP_DIVISOR, _WIDE_GAP + steps[-1] // _WIDE_GAP_DIVISOR))
         self._steps = steps
-        self._weights = np.repeat(np.diff(steps), settings.walks)
+        self._weights = np.append([1] * _LAST_SYMBOLS, np.repeat(np.diff(steps), settings.walks))
         self._band_places: dict[int, np.ndarray] = {}
         shape = (settings.walks * settings.bands_per_walk, settings.band_samples + 1)
         self._multipliers = self._random("hashes", math.prod(shape), "<i8").reshape(shape)
@@ -185,7 +196,7 @@ class _Walker:
         return edit_distance(text, other, limit if max_edits is None else min(limit, max_edits))
 
     def _fingerprints(self, rows: list[list[str]]) -> dict[str, np.ndarray]:
-        """For each distinct text, its walks' symbols at every sampled step up to the first after they all end."""
+        """Each distinct text's head, and its walks' symbols at the sampled steps up to the first after they end."""
         texts, walks = list(dict.fromkeys(itertools.chain.from_iterable(rows))), self._settings.walks
         starts = np.cumsum([0, *(len(text) + 1 for text in texts)])
         symbols = np.full(starts[-1], _END, np.uint8)
@@ -193,9 +204,12 @@ class _Walker:
             symbols[start : start + len(text)] = _code_points(text) % _SYMBOLS
 
         lanes, places = np.arange(len(texts) * walks), np.repeat(starts[:-1], walks)
-        samples = np.full((len(self._steps), len(lanes)), _END, np.uint8)
+        # Only the rows that some walk reaches are written, so the others take no memory.
+        samples, taken = np.empty((len(self._steps), len(lanes)), np.uint8), np.zeros(len(lanes), int)
         for sample, steps in zip(samples, itertools.pairwise(self._steps), strict=False):
+            sample.fill(_END)
             sample[lanes] = symbols[places]
+            taken[lanes] += 1
             going = sample[lanes] != _END
             lanes, places = lanes[going], places[going]
             if not len(lanes):
@@ -203,8 +217,8 @@ class _Walker:
             self._advance(symbols, places, lanes % walks, range(*steps))
 
         by_text = samples.reshape(len(samples), len(texts), walks).swapaxes(0, 1)
-        lengths = (by_text != _END).any(axis=2).sum(axis=1) + 1
-        return {text: own[:length].flatten() for text, own, length in zip(texts, by_text, lengths, strict=True)}
+        lengths = taken.reshape(len(texts), walks).max(axis=1)
+        return {text: np.append(_head(text), own[:n]) for text, own, n in zip(texts, by_text, lengths, strict=True)}
 
     def _advance(self, symbols: np.ndarray, places: np.ndarray, walks: np.ndarray, steps: range) -> None:
         if len(places) >= _FEW_WALKS:
@@ -219,17 +233,19 @@ class _Walker:
             places[lane] = place
 
     def _likeness(self, one: np.ndarray, other: np.ndarray) -> float:
-        shorter, longer = sorted((one, other), key=len)
+        """The share of steps that agree. Each of the last symbols counts as one step, and so does the seal."""
+        seals_differ = one[:_SEAL_BYTES].tobytes() != other[:_SEAL_BYTES].tobytes()
+        shorter, longer = sorted((one[_SEAL_BYTES:], other[_SEAL_BYTES:]), key=len)
         shorter, weights = shorter.take(np.arange(len(longer)), mode="clip"), self._weights[: len(longer)]
         walked = weights @ (np.minimum(shorter, longer) != _END)
-        return 1 - (weights @ (shorter != longer)) / walked if walked else 1.0
+        return 1 - (weights @ (shorter != longer) + seals_differ) / (walked + 1)
 
     def _bands(self, fingerprint: np.ndarray, text: str) -> list[int]:
         """The hashes of the text's bands in its class of length and in the class below."""
         own_class, hashes = int(math.log(len(text) + 1, _CLASS_FACTOR)), []
         sampled_runs = functools.cache(functools.partial(self._sampled_runs, text))
         for length_class in (own_class, own_class - 1):
-            symbols = fingerprint.take(self._places_of_bands(length_class), mode="clip")
+            symbols = fingerprint[_HEAD_BYTES:].take(self._places_of_bands(length_class), mode="clip")
             runs = sampled_runs(max(length_class // _CLASSES_PER_CHAR, 2))
             for sampled, multipliers in ((symbols, self._multipliers), (runs, self._run_multipliers)):
                 hashes += ((sampled * multipliers[:, 1:]).sum(axis=1) + (length_class + 2) * multipliers[:, 0]).tolist()

@@ -94,13 +94,31 @@ def test_fingerprints_are_samples_of_plain_walks(spark):
     texts = [None, "", "😀", "same", "same", prose(draws, 20_000), *(prose(draws, n) for n in range(1, 120))]
     walker = edit_embedding._Walker(embedding)
     for text, found in zip(texts, by_id(documents(spark, texts), embedding.fingerprint()), strict=True):
+        head, samples = bytes(found.fingerprint[:20]), bytes(found.fingerprint[20:])
+        assert int.from_bytes(head[:4]) == len(text or "")
+        assert head[12:].lstrip(b"\xff") == bytes(ord(character) % 251 for character in (text or "")[-8:])
         for walk, moves in enumerate(walker._moves_by_walk):
             output, place = [], 0
             while place < len(text or ""):
                 output.append(ord(text[place]) % 251)
                 place += moves[(len(output) - 1) % len(moves)][output[-1]]
             sampled = bytes(output[step] for step in walker._steps if step < len(output))
-            assert bytes(found.fingerprint[walk :: embedding.walks]).rstrip(b"\xff") == sampled
+            assert samples[walk :: embedding.walks].rstrip(b"\xff") == sampled
+
+
+def test_late_changes_to_long_texts_lower_the_likeness(spark):
+    draws, rows = random.Random(10), []
+    for number in range(20):
+        # Made-up prose, corrupted on purpose.
+        text = prose(draws, 2_000 + 100 * number)
+        n, at = len(text) // 50, len(text) * 9 // 10
+        passages = [text[:-n] + "#" * n, text[:at] + "#" * n + text[at + n :]]
+        rows.append((number, text, *passages, text + "#", text[:-1] + "#", text[:at] + "#" + text[at + 1 :]))
+    names = ["text", "ending", "passage", "longer", "last", "single"]
+    docs = table(spark, rows, "doc_id int, " + ", ".join(f"{name} string" for name in names))
+    for row in by_id(docs, EditEmbedding().compare(*names)):
+        assert all(each.fingerprint != row.fingerprint and 0.85 < each.likeness < 1 for each in row.others)
+        assert all(each.likeness < 0.995 for each in row.others[:2])
 
 
 def test_likeness_falls_with_the_edits_and_only_near_copies_verify(spark):
@@ -114,10 +132,11 @@ def test_likeness_falls_with_the_edits_and_only_near_copies_verify(spark):
     compared = by_id(docs, EditEmbedding().compare("text", "text", "close", "half", "other"))
     same, close, half, other = zip(*(row.others for row in compared), strict=True)
     means = [statistics.mean(each.likeness for each in pairs) for pairs in (same, close, half, other)]
-    assert means[0] == 1 > means[1] > 0.85 and 0.6 > means[2] > 0.45 and means[3] < 0.15
+    assert means[0] == 1 > means[1] > 0.85 and 0.6 > means[2] > 0.45
     assert {each.edits for each in same} == {0} and {each.edits for each in half + other} == {None}
     assert statistics.mean(each.edits in range(1, 5) for each in close) > 0.95
     assert not any(each.candidate for each in other)
+    assert means[3] < 0.15
 
 
 def test_outlines_keep_all_near_copies_and_rule_out_texts_that_only_share_a_passage(spark):
