@@ -21,7 +21,7 @@ ALLOW, BLOCK = "allow", "block"
 DAMPING = 0.85
 # A blocked seed has a distrust of 1. A host is blocked from this distrust on, unless its trust is higher.
 THRESHOLD = 0.1
-# Spreading stops once a step adds less than this to the score of every host.
+# Spreading stops once all further steps can add less than this to the scores of all hosts together.
 TOLERANCE = 1e-3
 
 _URL = "://([^/?#]*)([^?#]*)"
@@ -79,7 +79,8 @@ def propagate(links: DataFrame, seeds: DataFrame, damping: float = DAMPING, tole
     """The ``trust`` and ``distrust`` of each ``host`` that ``seeds``, hosts with a ``verdict``, can reach.
 
     A seed starts with 1, and every host passes ``damping`` times what it gets to its neighbours, by weight. That is
-    PageRank restarting at the seeds, scaled so that a threshold means the same whatever the number of seeds.
+    PageRank restarting at the seeds, scaled so that a threshold means the same whatever the number of seeds. Every
+    score is within ``tolerance`` of its exact value, and a host whose scores stay below that may be missing.
     """
     if not (0 < damping < 1 and tolerance > 0):
         raise ValueError("the damping must lie between 0 and 1, and the tolerance be positive")
@@ -100,17 +101,18 @@ def propagate(links: DataFrame, seeds: DataFrame, damping: float = DAMPING, tole
     starts = seeds.dropna(subset=["host", "verdict"]).select(F.struct("host", "verdict").alias("node")).distinct()
     scores = materialize(starts.selectExpr("node", "1D AS score", "1D AS gain"))
     with RepeatedLookups(edges) as lookups:
-        largest_gain = math.inf
-        while largest_gain >= tolerance:
+        remaining = math.inf
+        while remaining >= tolerance:
             passed = lookups.join(scores.where("gain > 0").drop("score"), "node").select(
                 F.struct(F.col("neighbour").alias("host"), "node.verdict").alias("node"),
                 (damping * F.col("share") * F.col("gain")).alias("gain"),
             )
             summed = union_all(scores.withColumn("gain", F.lit(0.0)), passed.withColumn("score", F.col("gain")))
             summed = summed.groupBy("node").agg(F.sum("score").alias("score"), F.sum("gain").alias("gain"))
-            updated, totals = materialize_with_totals(summed, gain=F.max("gain"))
+            updated, totals = materialize_with_totals(summed, gain=F.sum("gain"))
             release(scores)
-            scores, largest_gain = updated, totals["gain"] or 0.0
+            # Small gains may yet gather at one host, but each step passes on at most the damped sum of the last.
+            scores, remaining = updated, (totals["gain"] or 0.0) * damping / (1 - damping)
     release(edges)
     return scores.groupBy("node.host").agg(
         F.expr(f"sum(if(node.verdict = '{ALLOW}', score, 0D)) AS trust"),
