@@ -1,9 +1,12 @@
 """Steps on document tables that several operators share."""
 
+import itertools
 from collections.abc import Callable, Iterator
 from string import ascii_lowercase, ascii_uppercase
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
@@ -45,6 +48,24 @@ def map_values(values: Column, prepare: Callable[[], Callable], data_type: str)
     return apply(values)
 
 
+def slices_of(texts: pa.Array, n_bytes: int) -> Iterator[slice]:
+    """Cut a batch into runs of whole texts. Apart from its last text, a run has fewer than ``n_bytes``."""
+    sizes = pc.binary_length(texts).to_numpy()
+    _, starts = np.unique((np.cumsum(sizes) - sizes) // n_bytes, return_index=True)
+    return itertools.starmap(slice, itertools.pairwise([*starts.tolist(), len(texts)]))
+
+
+def byte_set(members: bytes) -> np.ndarray:
+    """A table that tells for each of the 256 bytes whether it is among the members."""
+    return np.isin(np.arange(256), list(members))
+
+
+def cut_bytes(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """The stretches of a flat array between consecutive offsets, as binary values that share its memory."""
+    buffers = [None, pa.py_buffer(offsets.astype(np.int64) * data.itemsize), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers).cast(pa.binary())
+
+
 def look_up_as(rows: DataFrame, key: Column, table: DataFrame, name: str, how: str = "left") -> DataFrame:
     """Add the ``value`` that ``table`` holds for each row's ``key`` as the column ``name``.
 

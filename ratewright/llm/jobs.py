@@ -8,9 +8,12 @@ from pyspark.sql import functions as F
 
 from ratewright.llm.bpe import BpeTokenizer, token_count
 from ratewright.llm.chat import audit, format_turns
+from ratewright.llm.collocations import collocations
 from ratewright.llm.edit_classes import near_copy_classes
 from ratewright.llm.frames import utf8_of
 from ratewright.llm.mixing import Mixture, mix, word_count
+from ratewright.llm.packing import Capacity, assemble_sequences, pack
+from ratewright.llm.pieces import cut_into_pieces
 from ratewright.llm.pii.candidates import KINDS
 from ratewright.llm.pii.model import default_span_model
 from ratewright.llm.pii.redaction import find_personal_data
@@ -18,12 +21,16 @@ from ratewright.llm.quality import QualityModel, fit_quality_model
 from ratewright.llm.search import quantize, top_inner_products
 from ratewright.llm.sharding import assign_shards
 from ratewright.llm.simhash import near_duplicate_groups
+from ratewright.llm.spelling import count_words, group_spellings, word_occurrences
 from ratewright.llm.tables import read_table
 from ratewright.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls
 from ratewright.sources.scratch import materialize
 
 SHARDS = 16
 TOKENIZER_FILE = "word_bpe_49k.json"
+# Documents are packed as the ids of this tokenizer, each followed by the id that ends a document.
+PACKING_TOKENIZER_FILE, END_OF_DOCUMENT = "byte_bpe_50k.json", 2
+SEQUENCE_CAPACITY = Capacity(tokens=1024)
 # One document in so many is held out from the quality classifier.
 QUALITY_FOLDS = 5
 # Vectors are searched on a grid of this many steps per unit, and one in so many is a query.
@@ -93,12 +100,16 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def _tokenizer_path(folder: str | None, name: str) -> Path:
+    return Path(folder or os.environ["TOKENIZER_DIR"], name)
+
+
 def tokenize(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's packed ``token_ids``, their number and digest, and the digest of what they decode to.
 
     The folder of the tokenizer's file defaults to the environment variable ``TOKENIZER_DIR``.
     """
-    tokenizer = BpeTokenizer(docs.sparkSession, Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
+    tokenizer = BpeTokenizer(docs.sparkSession, _tokenizer_path(tokenizer_dir, TOKENIZER_FILE))
     return docs.select("doc_id", tokenizer.round_trip().alias("coded")).select(
         "doc_id",
         token_count("coded.token_ids").alias("n_tokens"),
@@ -148,3 +159,29 @@ def chat_digests(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each document its class of near copies by edit distance."""
     return near_copy_classes(read_table(spark, data_dir, "documents"))
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List each language's phrases of two or three words that are most rarely found apart."""
+    return collocations(read_table(spark, data_dir, "documents"))
+
+
+def _pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None) -> DataFrame:
+    docs, path = read_table(spark, data_dir, "documents"), _tokenizer_path(tokenizer_dir, PACKING_TOKENIZER_FILE)
+    return cut_into_pieces(docs, path, END_OF_DOCUMENT, SEQUENCE_CAPACITY.longest_piece)
+
+
+def packed_pieces(spark: SparkSession, data_dir: str, *, tokenizer_dir: str | None = None) -> DataFrame:
+    """Tell where each piece of each document lies in the training sequences, with a checksum of its ids."""
+    pieces = _pieces(spark, data_dir, tokenizer_dir)
+    return pack(pieces.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids"), SEQUENCE_CAPACITY)
+
+
+def training_sequences(spark: SparkSession, data_dir: str, *, tokenizer_dir: str | None = None) -> DataFrame:
+    """Pack all documents into training sequences, and return the sequences' token ids."""
+    return assemble_sequences(pack(_pieces(spark, data_dir, tokenizer_dir), SEQUENCE_CAPACITY))
+
+
+def spelling_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each word of the documents the commoner spelling that it is probably a variant of."""
+    return group_spellings(count_words(word_occurrences(read_table(spark, data_dir, "documents"))))

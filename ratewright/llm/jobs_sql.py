@@ -14,3 +14,36 @@ SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY score DESC,
 FROM scored
 QUALIFY rank <= 5
 """
+
+PHRASE_COLLOCATIONS_SQL = r"""
+WITH pieces AS (
+    SELECT coalesce(lang, 'und') AS lang, unnest(regexp_split_to_array(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[.,;:!?\x0A-\x0D]')) AS piece
+    FROM documents
+), runs AS (
+    SELECT lang, unnest([words[start:start + size - 1] FOR start IN range(1, len(words) - size + 2)]) AS words
+    FROM (SELECT lang, regexp_extract_all(piece, '[^\x20\x09]+') AS words, unnest([1, 2, 3]) AS size FROM pieces)
+), counts AS (
+    SELECT lang, words, count(*) AS f FROM runs GROUP BY ALL
+), totals AS (
+    SELECT lang, sum(f)::BIGINT AS n FROM counts WHERE len(words) = 1 GROUP BY lang
+), nests AS (
+    SELECT lang, unnest([words[1:2], words[2:3]]) AS words, f FROM counts WHERE len(words) = 3 AND f >= 10
+), cuts AS (
+    SELECT lang, words, f AS a, unnest(range(1, len(words))) AS cut
+    FROM counts
+    WHERE f >= 10 AND NOT EXISTS (
+        FROM nests WHERE nests.lang = counts.lang AND nests.words = counts.words AND 100 * nests.f >= 50 * counts.f)
+), scored AS (
+    SELECT cuts.lang, array_to_string(cuts.words, ' ') AS phrase, a, head.f AS l, tail.f AS r,
+        (1000000::HUGEINT * a * a // (head.f::HUGEINT * tail.f))::BIGINT AS score
+    FROM cuts
+    JOIN counts AS head ON head.lang = cuts.lang AND head.words = cuts.words[:cut]
+    JOIN counts AS tail ON tail.lang = cuts.lang AND tail.words = cuts.words[cut + 1:]
+    QUALIFY row_number() OVER (PARTITION BY cuts.lang, phrase ORDER BY score, cut) = 1
+)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+    phrase, a, l, r, n, score
+FROM scored JOIN totals USING (lang)
+QUALIFY rank <= 2000
+"""
