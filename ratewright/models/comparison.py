@@ -11,7 +11,8 @@ from ratewright.functions.metrics import rmse
 from ratewright.functions.vectors import sql_double
 from ratewright.models.effects import FOUR_EFFECTS, PENALTY, EffectModel, fit_variants
 from ratewright.models.evaluation import errors, ladder_predictions, variant_errors, variant_predictions
-from ratewright.models.forest import ID_FEATURES, ForestSettings, fit_forest
+from ratewright.models.forest import ID_FEATURES, fit_forest
+from ratewright.models.trees import ForestSettings
 from ratewright.models.tuning import PENALTY_GRID
 from ratewright.operators.sampling import sample_rows
 from ratewright.operators.splits import train_test_split

@@ -8,7 +8,7 @@ from ratewright.operators.ranking import with_position
 from ratewright.operators.sizing import measured
 from ratewright.operators.unions import union_all, union_labelled
 from ratewright.session import concurrently
-from ratewright.sources.archives import EXPORT_FOLDER, export_members, lines_and_statuses, unpack
+from ratewright.sources.archives import EXPORT_FOLDER, Archives, export_members, lines_and_statuses, unpack
 from ratewright.sources.scratch import materialize, release
 from ratewright.sources.store import Commit, Store
 from ratewright.sources.text import MOVIE_COLUMNS, RATING_COLUMNS, parse_movie_lines, parse_rating_lines, read_lines
@@ -18,7 +18,7 @@ JOINED_ROW_IDS = ("archive_id", "line_no", "movie_archive_id", "movie_line_no")
 _PLACED_LINE = ("archive_id", "member", "line_no", "line")
 
 
-def load_archives(commit: Commit, archives: DataFrame, export_folder: str = EXPORT_FOLDER) -> DataFrame:
+def load_archives(commit: Commit, archives: Archives, export_folder: str = EXPORT_FOLDER) -> DataFrame:
     """Unpack and parse the archives once, and write ``movies``, ``joined_ratings`` and ``quarantine``.
 
     A rating gives a row for each movie line with its item, from whichever archive, or one with null title and

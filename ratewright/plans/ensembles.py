@@ -6,21 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratewright.functions.metrics import rmse
-from ratewright.functions.vectors import pick, sql_double
+from ratewright.functions.vectors import sql_double
 from ratewright.models.blend import fit_blend
 from ratewright.models.effects import fit_effects
 from ratewright.models.factors import fit_factors
-from ratewright.models.forest import (
-    BINS,
-    ID_FEATURES,
-    MAX_DEPTH,
-    TREES,
-    ForestSettings,
-    fit_forest,
-    load_forest,
-    save_forest,
-)
+from ratewright.models.forest import FOREST_LABEL, ID_FEATURES, fit_forest, fit_forest_into
 from ratewright.models.proximity import nearest_neighbours
+from ratewright.models.trees import MAX_DEPTH, TREES, ForestSettings
 from ratewright.models.tuning import mark_best
 from ratewright.operators.splits import KnownKeys
 from ratewright.operators.unions import union_labelled
@@ -35,22 +27,27 @@ def _test_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_test(spark, data_dir).drop("rated_at")
 
 
+def _narrow_leaves(rows: DataFrame) -> DataFrame:
+    """Up to a depth of 30, the number of a leaf takes only 32 bits."""
+    return rows.withColumn("leaves", F.col("leaves").cast("array<int>"))
+
+
 def forest_fit(
     spark: SparkSession,
     data_dir: str,
     *,
     trees: int = TREES,
     max_depth: int = MAX_DEPTH,
-    bins: int = BINS,
     seed: int = 1,
     output: str | None = None,
 ) -> DataFrame:
     """Fit a forest on the two ids of all ratings, save it, and predict the scorable test ratings from the copy."""
-    train, store = read_ratings(spark, data_dir), Store(spark, output)
-    settings = ForestSettings(trees, max_depth, bins, seed)
-    forest, known = concurrently(spark, lambda: fit_forest(train, ID_FEATURES, settings), lambda: KnownKeys.of(train))
-    save_forest(store, forest)
-    return load_forest(store).predict(known.keep(_test_ratings(spark, data_dir)))
+    train, settings = read_ratings(spark, data_dir), ForestSettings(trees, max_depth, seed)
+    with Store(spark, output).commit(FOREST_LABEL) as commit:
+        saved, known = concurrently(
+            spark, lambda: fit_forest_into(commit, train, settings), lambda: KnownKeys.of(train)
+        )
+    return saved.predict(known.keep(_test_ratings(spark, data_dir)))
 
 
 def forest_predict_rmse(
@@ -59,14 +56,13 @@ def forest_predict_rmse(
     *,
     trees: int = TREES,
     depths: Sequence[int] = (2, 4, 8),
-    bins: int = BINS,
     seed: int = 1,
 ) -> DataFrame:
     """Compare the test errors of forests of several depths, all cut from one fit, with that of the mean alone."""
     train = read_ratings(spark, data_dir)
     forest, known, [mean_rating] = concurrently(
         spark,
-        lambda: fit_forest(train, ID_FEATURES, ForestSettings(trees, max(depths), bins, seed)),
+        lambda: fit_forest(train, ID_FEATURES, ForestSettings(trees, max(depths), seed)),
         lambda: KnownKeys.of(train),
         train.agg(F.avg("rating")).first,
     )
@@ -89,11 +85,10 @@ def forest_importance(
     *,
     trees: int = TREES,
     max_depth: int = MAX_DEPTH,
-    bins: int = BINS,
     seed: int = 1,
 ) -> DataFrame:
     """Rank the features of the forest on all ratings by their share of its error reduction; null if it has none."""
-    settings = ForestSettings(trees, max_depth, bins, seed)
+    settings = ForestSettings(trees, max_depth, seed)
     shares = fit_forest(read_ratings(spark, data_dir), ID_FEATURES, settings).importances()
     ranked = enumerate(sorted(shares, key=lambda feature: -(shares[feature] or 0)), 1)
     rows = [(place, feature, shares[feature]) for place, feature in ranked]
@@ -106,7 +101,6 @@ def forest_error_reduction(
     *,
     trees: int = TREES,
     max_depth: int = MAX_DEPTH,
-    bins: int = BINS,
     seed: int = 1,
     output: str | None = None,
 ) -> DataFrame:
@@ -115,19 +109,13 @@ def forest_error_reduction(
     A node's ``path`` has an L or an R for each split above it. ``feature_reduction`` is what all splits on that
     feature remove per tree; both features' figures are stored as ``feature_reductions``.
     """
-    forest = fit_forest(read_ratings(spark, data_dir), ID_FEATURES, ForestSettings(trees, max_depth, bins, seed))
+    forest = fit_forest(read_ratings(spark, data_dir), ID_FEATURES, ForestSettings(trees, max_depth, seed))
     totals = forest.reductions()
     listed = literal_table(spark, totals.items(), "feature string, feature_reduction double")
     Store(spark, output).publish("feature_reductions", listed)
-    return forest.node_table(spark).select(
-        F.expr("int(tree + 1) AS tree_no"),
-        "path",
-        "n_draws",
-        "mean_rating",
-        F.get(F.lit(list(totals)), F.expr("int(feature)")).alias("feature"),
-        *(F.when(F.col("feature") >= 0, F.col(name)).alias(name) for name in ("threshold", "reduction")),
-        pick(totals.values(), "int(feature)").alias("feature_reduction"),
-    )
+    of_feature = F.map_from_arrays(F.lit(list(totals)), F.lit(list(totals.values())))[F.col("feature")]
+    figures = {"threshold": F.col("threshold").cast("double"), "feature_reduction": of_feature}
+    return forest.listing().withColumns(figures).drop("leaf")
 
 
 def forest_out_of_bag(
@@ -136,7 +124,6 @@ def forest_out_of_bag(
     *,
     trees: int = TREES,
     max_depth: int = MAX_DEPTH,
-    bins: int = BINS,
     seed: int = 1,
     output: str | None = None,
 ) -> DataFrame:
@@ -145,9 +132,9 @@ def forest_out_of_bag(
     The rows are stored as ``out_of_bag``, and their overall error as ``out_of_bag_score``.
     """
     train = read_ratings(spark, data_dir).drop("rated_at")
-    forest = fit_forest(train, ID_FEATURES, ForestSettings(trees, max_depth, bins, seed))
+    forest = fit_forest(train, ID_FEATURES, ForestSettings(trees, max_depth, seed))
     with Store(spark, output).commit("out_of_bag") as commit:
-        rows = commit.write("out_of_bag", forest.out_of_bag(train))
+        rows = commit.write("out_of_bag", _narrow_leaves(forest.out_of_bag(train)))
         scored = rows.where("oob_prediction IS NOT NULL")
         score = scored.agg(F.count("*").alias("scored_rows"), rmse("oob_prediction").alias("rmse"))
         commit.write("out_of_bag_score", score)
@@ -160,13 +147,12 @@ def forest_proximity(
     *,
     trees: int = TREES,
     max_depth: int = MAX_DEPTH,
-    bins: int = BINS,
     seed: int = 1,
 ) -> DataFrame:
     """Find each validation rating's nearest neighbour: the one that shares its leaf in the most trees."""
     rows = read_table(spark, data_dir, "audit_ratings").select("rating_id", "user_id", "item_id")
-    forest = fit_forest(read_ratings(spark, data_dir), ID_FEATURES, ForestSettings(trees, max_depth, bins, seed))
-    return nearest_neighbours(forest.with_leaves(rows), "rating_id")
+    forest = fit_forest(read_ratings(spark, data_dir), ID_FEATURES, ForestSettings(trees, max_depth, seed))
+    return nearest_neighbours(_narrow_leaves(forest.with_leaves(rows)), "rating_id")
 
 
 def forest_on_effects(
@@ -175,7 +161,6 @@ def forest_on_effects(
     *,
     trees: int = TREES,
     max_depth: int = MAX_DEPTH,
-    bins: int = BINS,
     seed: int = 1,
 ) -> DataFrame:
     """Predict the test ratings by a forest that sees the item and user effects and counts instead of raw ids."""
@@ -187,7 +172,7 @@ def forest_on_effects(
     def described(rows: DataFrame) -> DataFrame:
         return model.predict(rows).withColumnRenamed("prediction", "base_prediction").withColumns(features)
 
-    forest = fit_forest(described(train), list(features), ForestSettings(trees, max_depth, bins, seed), ["rating_id"])
+    forest = fit_forest(described(train), list(features), ForestSettings(trees, max_depth, seed), ["rating_id"])
     return forest.predict(described(test)).select(*test.columns, "base_prediction", "prediction")
 
 
@@ -203,11 +188,10 @@ def blend_models(
     *,
     trees: int = TREES,
     max_depth: int = MAX_DEPTH,
-    bins: int = BINS,
     seed: int = 1,
 ) -> DataFrame:
     """Blend the effect model and the forest with weights learnt on the test ratings; apply them to validation too."""
-    train, settings = read_ratings(spark, data_dir), ForestSettings(trees, max_depth, bins, seed)
+    train, settings = read_ratings(spark, data_dir), ForestSettings(trees, max_depth, seed)
     effects, forest = concurrently(spark, lambda: fit_effects(train), lambda: fit_forest(train, ID_FEATURES, settings))
     held_out = {name: read_ratings(spark, data_dir, name) for name in ("probe_ratings", "audit_ratings")}
     rows = effects.predict(union_labelled("source", **held_out)).withColumnRenamed("prediction", "base_prediction")

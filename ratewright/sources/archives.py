@@ -1,15 +1,17 @@
-"""Zipped exports, as a table of ``archive_id`` and ``content``. A bad archive never stops a job."""
+"""Zipped exports, as a folder of files or a table of ``archive_id`` and ``content``. A bad one never stops a job."""
 
+import json
 from collections.abc import Sequence
 from functools import partial
+from typing import NamedTuple
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from ratewright.sources import unzip
+from ratewright.sources import unzip, zip_source
 from ratewright.sources.folders import Folder
-from ratewright.sources.tables import read_table
+from ratewright.sources.tables import read_table, table_digest
 
 # The folder within an archive that holds an export, and the export's two files.
 EXPORT_FOLDER = "export"
@@ -18,8 +20,30 @@ MOVIES_FILE = "movies.dat"
 RATINGS_MEMBER = f"{EXPORT_FOLDER}/{RATINGS_FILE}"
 MOVIES_MEMBER = f"{EXPORT_FOLDER}/{MOVIES_FILE}"
 
-# The module travels with the tasks, so executors don't need this package installed.
+# A file that is named by a plain number has that number as its id, and any other the hash of its name.
+_ID_OF_FILE = r"""coalesce(try_cast(regexp_extract(file_name, '^(0|-?[1-9][0-9]*)[.]zip$') AS bigint),
+    xxhash64(file_name)) AS archive_id"""
+
+# The modules travel with the tasks, so executors don't need this package installed.
 cloudpickle.register_pickle_by_value(unzip)
+cloudpickle.register_pickle_by_value(zip_source)
+
+
+class ArchiveFolder(NamedTuple):
+    """The zip files of a folder, of any size. They stay where they are, and tasks read from within them."""
+
+    spark: SparkSession
+    uri: str
+
+    def unzip(self, members: Sequence[str], with_text: bool) -> DataFrame:
+        """The rows of the data source for these members, with each file's ``archive_id``."""
+        self.spark.dataSource.register(zip_source.ZipMembers)
+        options = {"members": json.dumps(members), "minPartitions": self.spark.sparkContext.defaultParallelism}
+        rows = self.spark.read.load(self.uri, zip_source.ZipMembers.name(), text=with_text, **options)
+        return rows.selectExpr(_ID_OF_FILE, "* EXCEPT (file_name)")
+
+
+Archives = DataFrame | ArchiveFolder
 
 
 def export_members(folder: str) -> tuple[str, str]:
@@ -27,34 +51,39 @@ def export_members(folder: str) -> tuple[str, str]:
     return f"{folder}/{RATINGS_FILE}", f"{folder}/{MOVIES_FILE}"
 
 
-def read_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_archives(spark: SparkSession, data_dir: str) -> Archives:
     """A folder's table of archives or, where it holds zip files in its place, those."""
     folder = Folder(spark, data_dir)
     if not folder.has_any("rating_archives.parquet") and folder.has_any("*.zip"):
-        return read_archive_files(spark, data_dir)
+        can_seek = folder.uri().partition(":")[0] in zip_source.SCHEMES
+        return ArchiveFolder(spark, folder.uri()) if can_seek else read_archive_files(spark, data_dir)
     return read_table(spark, data_dir, "rating_archives")
 
 
 def read_archive_files(spark: SparkSession, path: str) -> DataFrame:
-    """The zip files under ``path``, of up to 2 GB each, as a table. The id is a hash of the file's name."""
+    """The zip files under ``path``, of up to 2 GB each, as a table. This works on any file system of Spark's."""
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.zip").load(path)
-    return files.selectExpr("xxhash64(_metadata.file_name) AS archive_id", "_metadata.file_name", "content")
+    return files.select("_metadata.file_name", "content").selectExpr(_ID_OF_FILE, "*")
 
 
-def archives_digest(archives: DataFrame) -> str:
-    """A short text that changes with any archive's id or content, but not with their order or place."""
-    figures = archives.selectExpr("count(*)", "sum(CAST(xxhash64(archive_id, content) AS decimal(38)))").first()
-    return ":".join(map(str, figures))
+def archives_digest(archives: Archives, members: Sequence[str]) -> str:
+    """A short text that changes with any archive's id or these members, but not with the archives' order or place."""
+    if isinstance(archives, ArchiveFolder):
+        return table_digest(archives.unzip(members, with_text=False))
+    return table_digest(archives.select("archive_id", "content"))
 
 
-def unpack(archives: DataFrame, members: Sequence[str], with_text: bool = True) -> DataFrame:
+def unpack(archives: Archives, members: Sequence[str], with_text: bool = True) -> DataFrame:
     """Unpack the named members of every archive, for :func:`member_reports` and :func:`member_lines`.
 
     A member can only be inflated by one task. Its text is then dealt out in blocks, so that all further work on a
     large archive is shared.
     """
-    task = partial(unzip.unzip, members=tuple(members), with_text=with_text)
-    unpacked = archives.select("archive_id", "content").mapInArrow(task, from_arrow_schema(unzip.SCHEMA))
+    if isinstance(archives, ArchiveFolder):
+        unpacked = archives.unzip(members, with_text)
+    else:
+        task = partial(unzip.unzip, members=tuple(members), with_text=with_text)
+        unpacked = archives.select("archive_id", "content").mapInArrow(task, from_arrow_schema(unzip.SCHEMA))
     return unpacked.repartition("archive_id", "member", "first_line_no") if with_text else unpacked
 
 

@@ -17,6 +17,10 @@ class Folder:
     def _child(self, name: str):
         return self._hadoop_path(self._root, name)
 
+    def uri(self) -> str:
+        """The folder's absolute path, with the scheme of its file system."""
+        return self._files.makeQualified(self._root).toString()
+
     def names(self) -> list[str]:
         """The names of the folder's entries; none if the folder doesn't exist yet."""
         if not self._files.exists(self._root):

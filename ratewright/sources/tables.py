@@ -51,6 +51,12 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
 
 
+def table_digest(rows: DataFrame) -> str:
+    """A short text that changes with any value of the table, but not with the order or the place of its rows."""
+    figures = rows.selectExpr("count(*)", "sum(CAST(xxhash64(*) AS decimal(38)))").first()
+    return ":".join(map(str, figures))
+
+
 def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A handful of computed values as a table that keeps their order. Arrow spares it the Python workers."""
     struct = StructType.fromDDL(schema)

@@ -18,6 +18,7 @@ SCHEMA = pa.schema(
         ("status", pa.string()),
         ("n_bytes", pa.int64()),
         ("n_lines", pa.int64()),
+        ("checksum", pa.int64()),
         ("first_line_no", pa.int64()),
         ("text", pa.string()),
     ]
@@ -50,9 +51,9 @@ def _blocks(stream: BinaryIO) -> Iterator[str]:
             yield block.removesuffix("\n")
 
 
-def _open(content: bytes | None) -> zipfile.ZipFile | None:
+def _open(file: BinaryIO) -> zipfile.ZipFile | None:
     try:
-        return zipfile.ZipFile(io.BytesIO(content))
+        return zipfile.ZipFile(file)
     except _CORRUPTION:
         return None
 
@@ -72,13 +73,15 @@ def _inspect(archive: zipfile.ZipFile | None, member: str) -> tuple[dict, bytes]
     except _CORRUPTION:
         return {"status": "damaged"}, b""
     n_lines += last[-1:] not in (b"", b"\n", b"\r")
-    return {"status": "ok" if n_lines else "empty", "n_bytes": n_bytes, "n_lines": n_lines}, last
+    figures = {"n_bytes": n_bytes, "n_lines": n_lines, "checksum": archive.getinfo(member).CRC}
+    return {"status": "ok" if n_lines else "empty"} | figures, last
 
 
-def _rows(archive_id: int, content: bytes | None, members: Sequence[str], with_text: bool) -> Iterator[dict]:
-    archive = _open(content)
+def member_rows(label: dict, file: BinaryIO, members: Sequence[str], with_text: bool) -> Iterator[dict]:
+    """For each member of one archive, a row with its status and then, if wanted, a row per block of text."""
+    archive = _open(file)
     for member in members:
-        place = {"archive_id": archive_id, "member": member}
+        place = label | {"member": member}
         verdict, last = _inspect(archive, member)
         yield place | verdict
         if with_text and verdict["status"] == "ok":
@@ -88,15 +91,20 @@ def _rows(archive_id: int, content: bytes | None, members: Sequence[str], with_t
                 line_no += block.count("\n") + 1
 
 
+def in_batches(rows: Iterator[dict], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """The rows in batches of a bounded size."""
+    while chunk := list(itertools.islice(rows, BLOCKS_PER_BATCH)):
+        yield pa.RecordBatch.from_pylist(chunk, schema)
+
+
 def unzip(
     batches: Iterable[pa.RecordBatch], members: Sequence[str], with_text: bool
 ) -> Iterator[pa.RecordBatch]:
-    """For each archive and member, a row with its status and then, if wanted, a row per block of text."""
+    """The :func:`member_rows` of archives that are given as values."""
     rows = (
         row
         for batch in batches
         for archive_id, content in zip(batch["archive_id"], batch["content"], strict=True)
-        for row in _rows(archive_id.as_py(), content.as_py(), members, with_text)
+        for row in member_rows({"archive_id": archive_id.as_py()}, io.BytesIO(content.as_py()), members, with_text)
     )
-    while chunk := list(itertools.islice(rows, BLOCKS_PER_BATCH)):
-        yield pa.RecordBatch.from_pylist(chunk, SCHEMA)
+    return in_batches(rows, SCHEMA)

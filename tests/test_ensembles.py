@@ -6,8 +6,9 @@ import pytest
 from ratewright.models.blend import fit_blend
 from ratewright.models.effects import ITEM_AND_USER, PENALTY, fit_effects
 from ratewright.models.factors import FactorSettings, fit_factors
-from ratewright.models.forest import ForestSettings, fit_forest, load_forest
+from ratewright.models.forest import fit_forest, load_forest
 from ratewright.models.proximity import nearest_neighbours
+from ratewright.models.trees import ForestSettings
 from ratewright.plans import ensembles
 from ratewright.sources.store import Store
 from ratewright.sources.tables import literal_table, read_ratings
@@ -93,15 +94,15 @@ def test_equal_ratings_are_predicted_as_they_are(spark, n_rows):
 
 def test_a_single_id_among_many_is_split_off(spark):
     ratings = spark.range(30_000).selectExpr("id", "id % 3000 AS item_id", "if(id % 3000 = 1234, 5D, 1D) AS rating")
-    forest = fit_forest(ratings, ["item_id"], ForestSettings(trees=3, bins=16, leaf_size=1))
+    forest = fit_forest(ratings, ["item_id"], ForestSettings(trees=3, leaf_size=1))
     assert forest.predict(ratings).where("prediction != rating").isEmpty()
 
 
-def test_a_pruned_forest_equals_a_shallower_one_grown_in_many_passes(spark, small_dir, monkeypatch):
+def test_a_pruned_forest_equals_a_shallower_one_grown_in_many_passes(spark, small_dir):
     ratings = read_ratings(spark, small_dir)
     pruned = fit_forest(ratings, settings=ForestSettings(max_depth=3)).pruned(2)
-    monkeypatch.setattr("ratewright.models.forest.CELLS_PER_PASS", 15_000)
-    assert fit_forest(ratings, settings=ForestSettings(max_depth=2)).nodes.equals(pruned.nodes)
+    shallow = fit_forest(ratings, settings=ForestSettings(max_depth=2, task_draws=500))
+    assert_same_rows(shallow.listing().drop("node_no"), pruned.listing().drop("node_no"))
 
 
 def test_nodes_and_out_of_bag_predictions_follow_from_the_draws(spark, small_dir, tmp_path):
