@@ -1,6 +1,7 @@
-"""The arithmetic of one LOESS curve (Cleveland and Devlin, 1988). It runs inside a task, once per series."""
+"""The arithmetic of LOESS (Cleveland and Devlin, 1988) that runs inside tasks: short curves, and parts of long ones."""
 
 import numpy as np
+import pyarrow as pa
 
 # The share of the points that each local fit draws on, and how many evenly spaced fits make a curve.
 SPAN = 0.75
@@ -50,3 +51,43 @@ def curve(x: np.ndarray, y: np.ndarray, band: bool) -> dict[str, np.ndarray]:
     se = np.sqrt(variance * np.square(smoother).sum(axis=1))
     margin = se * student_limit(CONFIDENCE, np.trace(form) ** 2 / np.square(form).sum())
     return {"x": grid, "fit": fit, "se": se, "band_low": fit - margin, "band_high": fit + margin}
+
+
+def solve_moments(weights: pa.Array, targets: pa.Array, squared: pa.Array) -> pa.Array:
+    """Local fits from the sums of the weights, the weighted values and the squared weights, times 1, u, u^2 and so on.
+
+    A value at the offset u, in bandwidths, enters the ``fit`` with its weight times the quadratic in u that has
+    these ``coefficients``. ``squares`` sums the squares of those factors.
+    """
+    n = len(weights)
+    weights, targets, squared = (sums.flatten().to_numpy().reshape(n, -1) for sums in (weights, targets, squared))
+    powers = np.add.outer(range(3), range(3))
+    coefficients = np.linalg.pinv(weights[:, powers], hermitian=True)[:, 0]
+    columns = [
+        pa.ListArray.from_arrays(np.arange(n + 1) * 3, coefficients.ravel()),
+        np.einsum("pi,pi->p", coefficients, targets),
+        np.einsum("pi,pij,pj->p", coefficients, squared[:, powers], coefficients),
+    ]
+    return pa.StructArray.from_arrays(columns, ["coefficients", "fit", "squares"])
+
+
+def _to_residuals(rows: np.ndarray, x: np.ndarray) -> np.ndarray:
+    """Entries of the matrix that maps values to residuals. A row is a place, its bandwidth and its coefficients."""
+    at, bandwidth, constant, linear, quadratic = rows.T[:, :, None]
+    offsets = (x - at) / bandwidth
+    root = np.maximum(1 - np.abs(offsets * offsets * offsets), 0)
+    return (x == at) - root * root * root * (constant + offsets * (linear + offsets * quadratic))
+
+
+def tile_squares(blocks: pa.Table) -> pa.Table:
+    """The summed squares of the inner products of two blocks' ``rows`` of that matrix, in both orders.
+
+    The products are added up over the blocks of columns at ``x``.
+    """
+    sides = [np.array(rows) for rows in blocks["rows"].drop_null().to_pylist()]
+    low, high = max(min(rows[:, 0] - rows[:, 1]) for rows in sides), min(max(rows[:, 0] + rows[:, 1]) for rows in sides)
+    products = np.zeros((len(sides[0]), len(sides[-1])))
+    for x in (listed.values.to_numpy() for listed in blocks["x"]):
+        if x[-1] > low and x[0] < high:
+            products += _to_residuals(sides[0], x) @ _to_residuals(sides[-1], x).T
+    return pa.table({"squares": [len(sides) * np.square(products).sum()]})

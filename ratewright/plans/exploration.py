@@ -1,4 +1,4 @@
-"""Jobs that show how ratings are spread over items, users, genres and release years."""
+"""Jobs that show how ratings are spread over items, users, genres, release years and days."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,11 +7,13 @@ from ratewright.functions.catalogue import genre_list, release_year
 from ratewright.functions.ratings import RATING_SCALE, on_scale
 from ratewright.models.effects import PENALTY, fit_effects
 from ratewright.operators.charts import activity_histogram, item_totals, most_rated_genres, yearly_means, yearly_trend
-from ratewright.operators.features import explode_genres, parse_catalogue
+from ratewright.operators.features import explode_genres, genre_rows, parse_catalogue
 from ratewright.operators.loess import smooth
+from ratewright.operators.long_loess import smooth_points
 from ratewright.operators.quantiles import median_by_key
 from ratewright.operators.ranking import first_rows, top_with_ties, with_count_rank
 from ratewright.operators.report import headline_figures, write_report
+from ratewright.operators.splines import KNOTS, smooth_by_splines
 from ratewright.session import concurrently
 from ratewright.sources.scratch import materialize
 from ratewright.sources.store import Store
@@ -26,6 +28,10 @@ def _on_scale_item_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return item_totals(read_ratings(spark, data_dir), read_table(spark, data_dir, "movies"))
 
 
+def _dated_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_ratings(spark, data_dir).where("rated_at IS NOT NULL").selectExpr("*", "date(rated_at) AS rated_on")
+
+
 def exploration_report(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Store the profile of the ratings on the scale and the tables behind all charts; return the main figures."""
     with Store(spark, output).commit("exploration") as report:
@@ -101,6 +107,20 @@ def genre_trend_loess(spark: SparkSession, data_dir: str) -> DataFrame:
     return smooth(means, "release_year", "mean_rating", by=["genre"]).withColumnRenamed("n_points", "n_years")
 
 
+def daily_trend_loess(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Smooth the mean rating over every day on which ratings were given, with a 95% confidence band."""
+    days = _dated_ratings(spark, data_dir).groupBy("rated_on")
+    means = days.agg(F.count("*").alias("n_ratings"), F.avg("rating").alias("mean_rating"))
+    return smooth_points(means, "unix_date(rated_on)", "mean_rating")
+
+
+def genre_daily_spline(spark: SparkSession, data_dir: str, *, knots: int = KNOTS) -> DataFrame:
+    """Smooth every genre's daily mean rating by a spline, as stiff as cross-validation suggests, with a 95% band."""
+    rows = genre_rows(_dated_ratings(spark, data_dir), read_table(spark, data_dir, "movies"))
+    means = rows.groupBy("genre", "rated_on").agg(F.avg("rating").alias("mean_rating"))
+    return smooth_by_splines(means, "unix_date(rated_on)", "mean_rating", ["genre"], knots)
+
+
 def best_items_per_genre(
     spark: SparkSession, data_dir: str, *, count: int = 10, penalty: float = PENALTY
 ) -> DataFrame:
