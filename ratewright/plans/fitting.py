@@ -9,6 +9,7 @@ from ratewright.functions.times import epoch_seconds
 from ratewright.models.effects import FOUR_EFFECTS, ITEM_AND_USER, PENALTY, EffectModel, fit_effects, fit_variants
 from ratewright.models.joint import fit_jointly
 from ratewright.models.saved import PAIR_TOTALS, effect_listing, load_model, refresh_model, save_model, start_model
+from ratewright.models.stored_training import staged_residuals, write_training
 from ratewright.models.terms import term_name
 from ratewright.operators.unions import union_labelled
 from ratewright.plans._shared import read_features
@@ -43,6 +44,22 @@ def fit_regularized_effects(
     return effect_listing(load_model(store))
 
 
+def store_training_residuals(
+    spark: SparkSession, data_dir: str, *, penalty: float = PENALTY, output: str | None = None
+) -> DataFrame:
+    """Store the model with its ratings, bucketed by user, and publish what each effect leaves unexplained of each row.
+
+    The ``residuals`` come from the stored tables, and are what a further model would be fitted to.
+    """
+    store, features = Store(spark, output), read_features(spark, data_dir)
+    ratings = read_ratings(spark, data_dir).drop("rated_at")
+    with store.commit("training") as commit:
+        write_training(commit, fit_effects(ratings, FOUR_EFFECTS, penalty, features), ratings, features)
+    stages = (f"after_{term_name(key)}" for key in FOUR_EFFECTS)
+    residuals = staged_residuals(commit).select("rating_id", "genre_pos", "user_id", "item_id", "rating", *stages)
+    return store.publish("residuals", residuals)
+
+
 def effect_shrinkage(spark: SparkSession, data_dir: str, *, penalty: float = PENALTY) -> DataFrame:
     """Show each item's and user's plain effect beside its shrunken one, to see whom the penalty moves."""
     model = fit_variants(read_ratings(spark, data_dir), ITEM_AND_USER, [0.0, penalty])

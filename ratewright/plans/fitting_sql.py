@@ -38,3 +38,10 @@ EFFECT_SHRINKAGE_SQL = f"""
 WITH {fitted(with_variants(on_scale("ratings"), "[0, 3.75::DOUBLE]"), ID_TERMS)}
 {_SIDE_BY_SIDE}
 """
+
+STORE_TRAINING_RESIDUALS_SQL = f"""
+WITH {fitted(with_variants(per_genre(on_scale("ratings"))), ALL_TERMS)}
+SELECT rating_id, genre_pos, user_id, item_id, rating,
+       left_item AS after_item, left_user AS after_user, left_genre AS after_genre, left_year AS after_year
+FROM step_year
+"""
