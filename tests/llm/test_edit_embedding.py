@@ -42,6 +42,21 @@ def full_distance(one: str, other: str) -> int:
     return int(row[-1])
 
 
+def plain_walk(text: str, moves: list[bytes]) -> list[int]:
+    """The symbol that a walk puts out at each of its steps."""
+    output, place = [], 0
+    while place < len(text):
+        output.append(ord(text[place]) % 251)
+        place += moves[(len(output) - 1) % len(moves)][output[-1]]
+    return output
+
+
+def agreement(text: str, other: str, walks: list[list[bytes]]) -> float:
+    """The share of all steps, not only of the sampled ones, at which the walks over two texts agree."""
+    steps = (itertools.zip_longest(plain_walk(text, moves), plain_walk(other, moves)) for moves in walks)
+    return statistics.fmean(a == b for a, b in itertools.chain.from_iterable(steps))
+
+
 @settings(max_examples=500, deadline=None, database=None)
 @given(st.text("abé", max_size=14), st.text("abé", max_size=14), st.integers(0, 9))
 def test_the_bounded_distance_equals_the_full_table(one, other, limit):
@@ -98,10 +113,7 @@ def test_fingerprints_are_samples_of_plain_walks(spark):
         assert int.from_bytes(head[:4]) == len(text or "")
         assert head[12:].lstrip(b"\xff") == bytes(ord(character) % 251 for character in (text or "")[-8:])
         for walk, moves in enumerate(walker._moves_by_walk):
-            output, place = [], 0
-            while place < len(text or ""):
-                output.append(ord(text[place]) % 251)
-                place += moves[(len(output) - 1) % len(moves)][output[-1]]
+            output = plain_walk(text or "", moves)
             sampled = bytes(output[step] for step in walker._steps if step < len(output))
             assert samples[walk :: embedding.walks].rstrip(b"\xff") == sampled
 
@@ -136,7 +148,11 @@ def test_likeness_falls_with_the_edits_and_only_near_copies_verify(spark):
     assert {each.edits for each in same} == {0} and {each.edits for each in half + other} == {None}
     assert statistics.mean(each.edits in range(1, 5) for each in close) > 0.95
     assert not any(each.candidate for each in other)
-    assert means[3] < 0.15
+
+    walks = edit_embedding._Walker(EditEmbedding())._moves_by_walk
+    exact = [[agreement(text, each, walks) for each in others] for _, text, *others in rows]
+    errors = np.array([[each.likeness for each in row.others[1:]] for row in compared]) - exact
+    assert np.abs(errors.mean(axis=0)).max() < 0.005 and errors.std(axis=0).max() < 0.02
 
 
 def test_outlines_keep_all_near_copies_and_rule_out_texts_that_only_share_a_passage(spark):

@@ -1,5 +1,6 @@
 """Shards: differencing, indivisible groups and slots."""
 
+import itertools
 import random
 import zlib
 from collections import Counter, defaultdict
@@ -34,6 +35,20 @@ def test_the_textbook_case(n_shards, expected):
     assert loads_of(sizes, difference(sizes, [0] * n_shards)) == expected
 
 
+@pytest.mark.parametrize("n_shards", [2, 3])
+def test_differencing_equals_the_plain_method_and_stays_within_its_bound_of_the_optimum(n_shards):
+    draws = random.Random(n_shards)
+    for _ in range(20):
+        sizes = draws.sample(range(1, 10**9), 7)
+        partitions = [[0] * (n_shards - 1) + [size] for size in sizes]
+        while len(partitions) > 1:
+            *partitions, second, widest = sorted(partitions, key=lambda loads: loads[-1] - loads[0])
+            partitions.append(sorted(map(sum, zip(widest, reversed(second), strict=True))))
+        loads = loads_of(sizes, difference(sizes, [0] * n_shards))
+        optimum = min(loads_of(sizes, shards)[-1] for shards in itertools.product(range(n_shards), repeat=7))
+        assert [loads] == partitions and optimum <= loads[-1] <= (4 / 3 - 1 / (3 * n_shards)) * optimum
+
+
 def test_differencing_fills_up_the_emptier_shards():
     assert difference([5, 3, 2], [10, 0]) == [1, 1, 1]
 
