@@ -14,7 +14,7 @@ from ratewright.llm.popcount_grid import GROUPS_PER_GRID, hamming_links
 from ratewright.operators.joins import lookup
 from ratewright.operators.ranking import first_rows
 from ratewright.operators.unions import union_all
-from ratewright.sources.scratch import materialize, release
+from ratewright.sources.scratch import materialize, materialize_with_totals, release
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 3
@@ -59,27 +59,48 @@ def near_duplicate_groups(
     billion distinct ones, the search is quicker with 4 or 5 ``groups_per_grid``. Other columns are ignored, and an
     empty table gives no rows.
     """
-    prints = materialize(docs.select("doc_id", simhash("text", shingle_words).alias("node")))
-    distinct = prints.groupBy("node").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"))
-    nodes = materialize(distinct)
+    prints, nodes = _fingerprints(docs, shingle_words)
     labelled = label_components(nodes, connected_components(hamming_links(nodes, max_distance, groups_per_grid)))
     release(nodes)
     grouped = lookup(prints, labelled, "node", "inner", count="copies")
     return grouped.selectExpr("doc_id", "node AS fingerprint", "component_id")
 
 
-def drop_near_duplicates(docs: DataFrame, **settings: int) -> DataFrame:
-    """The document with the smallest ``doc_id`` of each of the :func:`near_duplicate_groups`, with all its columns.
+def _fingerprints(docs: DataFrame, shingle_words: int) -> tuple[DataFrame, DataFrame]:
+    """Each row's fingerprint as ``node``, and each different one with its ``first_id`` and its number of ``copies``."""
+    prints = materialize(docs.select("doc_id", simhash("text", shingle_words).alias("node")))
+    distinct = prints.groupBy("node").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"))
+    return prints, materialize(distinct)
+
+
+def drop_near_duplicates(
+    docs: DataFrame,
+    shingle_words: int = SHINGLE_WORDS,
+    max_distance: int = MAX_DISTANCE,
+    groups_per_grid: int = GROUPS_PER_GRID,
+) -> DataFrame:
+    """One row, with all its columns, of each of the :func:`near_duplicate_groups`: that with the smallest ``doc_id``.
 
-    A document is known by its id: rows without one never stay, and of rows that repeat one only the row with the
-    smallest text can. The texts are shuffled only if the ids that go or repeat are too many to broadcast.
+    Rows without an id never stay. Rows that repeat an id are judged each in its own group, and within one the smallest
+    fingerprint and then the smallest text wins. The texts are shuffled only if the ids that go or repeat are too
+    many to broadcast.
     """
     docs = docs.where("doc_id IS NOT NULL")
-    ids = near_duplicate_groups(docs, **settings).groupBy("doc_id")
-    ids = ids.agg(F.expr("bool_or(doc_id = component_id) AS stays"), F.expr("count(*) > 1 AS repeats"))
-    exceptions = materialize(ids.where("repeats OR NOT stays"))
+    prints, nodes = _fingerprints(docs, shingle_words)
+    rooted = nodes.join(connected_components(hamming_links(nodes, max_distance, groups_per_grid)), "node", "left")
+    winners = rooted.groupBy(F.coalesce("root", "node")).agg(F.expr("min(struct(first_id AS doc_id, node)) AS winner"))
+
+    ids = union_all(prints, winners.select("winner.doc_id")).groupBy("doc_id")
+    ids = ids.agg(F.expr("count(*) > count(node) AS stays"), F.expr("count(node) > 1 AS repeats"))
+    exceptions, totals = materialize_with_totals(ids.where("repeats OR NOT stays"), unclear=F.count_if("stays"))
 
     rows = docs.select("doc_id", F.struct("*").alias("row"))
-    single = lookup(rows, exceptions.select("doc_id"), "doc_id", "left_anti")
-    repeated = lookup(rows, materialize(exceptions.where("stays").select("doc_id")), "doc_id", "left_semi")
-    return union_all(single, first_rows(repeated, ["row.text"], 1, by=["doc_id"]).select(*rows.columns)).select("row.*")
+    kept = lookup(rows, exceptions.select("doc_id"), "doc_id", "left_anti")
+    if totals["unclear"]:
+        repeated = lookup(rows, materialize(exceptions.where("stays").select("doc_id")), "doc_id", "left_semi")
+        claim = F.struct("doc_id", simhash("row.text", shingle_words).alias("node"))
+        claimed = materialize(repeated.withColumn("winner", claim))
+        won = lookup(claimed, materialize(winners.select("winner")), "winner", "left_semi")
+        kept = union_all(kept, first_rows(won, ["row.text"], 1, by=["winner"]))
+    release(prints, nodes)
+    return kept.select("row.*")

@@ -87,6 +87,14 @@ def test_one_document_of_each_group_stays(spark, either_join):
     assert extras_untouched(kept)
 
 
+def test_rows_that_repeat_an_id_stay_or_go_each_with_its_own_group(spark):
+    draws = random.Random(3)
+    a, b, c, d = (prose(draws, 200) for _ in range(4))
+    rows = [(1, a), (5, a), (5, b), (9, b), (6, c), (6, c.upper()), (6, d)]
+    kept = drop_near_duplicates(table(spark, rows, "doc_id bigint, text string"))
+    assert sorted(row[:2] for row in kept.collect()) == [(1, a), (5, b), (6, c.upper()), (6, d)]
+
+
 def test_an_empty_table(spark):
     assert near_duplicate_groups(documents(spark, [])).collect() == []
 
