@@ -5,8 +5,10 @@ Cut two vectors alike into segments, each with length L, mean m and standard dev
 shorter. A vector's statistics have the same norm as the vector, so the bound on the distance is also one on the
 score: the inner product of the statistics is at least that of the vectors.
 
-Queries and candidates are dealt into blocks, and a task searches one block of candidates for one block of queries.
-It tests pairs against the query's k-th best score so far, coarse to fine, and scores only the survivors.
+Candidates with similar statistics form a cell, whose centre and radius bound the scores of all of them. A query first
+gets a bar from a small sample, and is sent only to the cells whose bound reaches it. There, a task searches one block
+of candidates for one block of queries. It tests pairs against the query's k-th best score so far, coarse to fine, and
+scores only the survivors.
 """
 
 import math
@@ -15,15 +17,19 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from ratewright.functions.vectors import pick
 from ratewright.operators.ranking import first_rows
+from ratewright.sources.scratch import materialize, materialize_with_totals, release
 
 # The lengths of consecutive segments, in a pattern that repeats along a vector.
 Resolution = Sequence[int]
-# Coarse to fine. The last is fine enough to rule out most pairs even if neighbouring components are unrelated.
-RESOLUTIONS = ((16,), (4,), (2, 1, 1, 1, 1, 1, 1))
+# Coarse to fine.
+RESOLUTIONS = ((16,), (4,), (2,))
+# A cell has about this many candidates, until there are so many cells. Beyond that, it is cut into more blocks.
+CELL_CANDIDATES, MOST_CELLS = 2048, 1024
 # A block holds about this many components, which bounds a task's memory whatever the vectors' length.
 BLOCK_COMPONENTS = 2**21
 # A task tests at most this many pairs at once.
@@ -32,6 +38,8 @@ _QUERIES_AT_ONCE, _CANDIDATES_AT_ONCE = 256, 1024
 _DENSE_SHARE = 0.02
 # Statistics are held in single precision, at a scale at which those of any integers can be multiplied.
 _SCALE = 2.0**-32
+# A cell's bound and a query's first bar are taken to be off by at most this share of the norms' product.
+_ROUNDING = 1e-9
 _LONG = np.iinfo(np.int64)
 
 
@@ -58,33 +66,74 @@ def top_inner_products(
     """
     if k < 1:
         raise ValueError(f"k must be at least 1: {k}")
-    queries, query_blocks = _in_blocks(queries, block_components)
-    candidates, blocks = _in_blocks(candidates, block_components)
-    # Smaller blocks of candidates keep all the cores busy.
-    blocks = max(blocks, candidates.sparkSession.sparkContext.defaultParallelism // query_blocks)
+    sent, placed, width = route_to_cells(queries, candidates, k, resolutions, block_components)
 
-    def tiled(rows: DataFrame, own: str, n_own: int, other: str, n_other: int):
-        dealt = rows.selectExpr("*", f"pmod(hash(vec_id), {n_own}) AS {own}")
-        return dealt.selectExpr("*", f"explode(sequence(0, {n_other - 1})) AS {other}").groupBy("query_block", "block")
+    def blocks_of_cell(rows: DataFrame) -> Column:
+        sizes = dict(rows.groupBy("cell").count().collect())
+        shares = (sizes.get(cell, 0) * width / block_components for cell in range(max(sizes, default=0) + 1))
+        return F.ceil(pick(shares, "cell"))
+
+    def tiled(rows: DataFrame, own: str, n_own: Column, other: str, n_other: Column) -> GroupedData:
+        dealt = rows.where(n_other > 0).withColumn(own, F.pmod(F.hash("vec_id"), n_own))
+        copied = dealt.withColumn(other, F.explode(F.sequence(F.lit(0), n_other - 1)))
+        return copied.groupBy("cell", "query_block", "block")
 
     def search(asked: pa.Table, offered: pa.Table) -> pa.Table:
         return _search_tile(asked, offered, k, resolutions)
 
+    query_blocks, blocks = blocks_of_cell(sent), blocks_of_cell(placed)
     found = (
-        tiled(queries, "query_block", query_blocks, "block", blocks)
-        .cogroup(tiled(candidates, "block", blocks, "query_block", query_blocks))
+        tiled(sent, "query_block", query_blocks, "block", blocks)
+        .cogroup(tiled(placed, "block", blocks, "query_block", query_blocks))
         .applyInArrow(search, "query_id bigint, vec_id bigint, score bigint")
     )
     best = first_rows(found, [F.desc("score"), "vec_id"], k, by=["query_id"], name="rank")
     return best.select("query_id", "rank", "vec_id", "score")
 
 
-def _in_blocks(rows: DataFrame, block_components: int) -> tuple[DataFrame, int]:
-    """The rows that take part, and the number of blocks they fill."""
+def route_to_cells(
+    queries: DataFrame, candidates: DataFrame, k: int, resolutions: Sequence[Resolution], block_components: int
+) -> tuple[DataFrame, DataFrame, int]:
+    """The queries with their ``bar`` and each ``cell`` that could reach it, the candidates with their ``cell``, and
+    the greatest length of a vector. The sample, which fills at most one block, decides only how much is skipped.
+    """
+    (queries, asked), (candidates, offered) = map(_usable, (queries, candidates))
+    width = max(asked["width"] or 1, offered["width"] or 1)
+    drawn = candidates.orderBy(F.xxhash64("vec_id")).limit(min(MOST_CELLS, math.ceil(block_components / width)))
+    cells = _Cells(_Block(drawn.toArrow(), width, resolutions), math.ceil(offered["n"] / CELL_CANDIDATES))
+    context = candidates.sparkSession.sparkContext
+    centred = context.broadcast(cells)
+
+    @F.arrow_udf("cell int, distance double, norm double")
+    def place(vectors: pa.Array) -> pa.Array:
+        return centred.value.place(_as_matrix(vectors, width))
+
+    placed = materialize(candidates.withColumn("at", place("vector")).select(*candidates.columns, "at.*"))
+    for cell, radius, norm in placed.groupBy("cell").max("distance", "norm").collect():
+        cells.radii[cell], cells.norms[cell] = radius, norm
+    measured = context.broadcast(cells)
+
+    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, len(batch), _QUERIES_AT_ONCE):
+                yield measured.value.route(_Block(batch.slice(start, _QUERIES_AT_ONCE), width, resolutions), k)
+
+    routed = materialize(queries.mapInArrow(route, "vec_id bigint, vector array<bigint>, bar double, cell array<int>"))
+    release(queries, candidates)
+    return routed.withColumn("cell", F.explode("cell")), placed.drop("distance", "norm"), width
+
+
+def _usable(rows: DataFrame) -> tuple[DataFrame, dict]:
+    """The rows that take part, with their number and the length of their longest vector."""
     usable = rows.where("vec_id IS NOT NULL AND forall(vector, x -> x IS NOT NULL)")
     usable = usable.selectExpr("bigint(vec_id) AS vec_id", "CAST(vector AS array<bigint>) AS vector")
-    components = usable.selectExpr("count(*) * greatest(max(size(vector)), 1)").first()[0]
-    return usable, max(math.ceil(components / block_components), 1)
+    return materialize_with_totals(usable, n=F.count("*"), width=F.max(F.size("vector")))
+
+
+def _as_matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
+    matrix = np.zeros((len(vectors), width), np.int64)
+    matrix[np.arange(width) < pc.list_value_length(vectors).to_numpy()[:, None]] = pc.list_flatten(vectors).to_numpy()
+    return matrix
 
 
 def segment_statistics(vectors: np.ndarray, resolution: Resolution) -> np.ndarray:
@@ -104,18 +153,49 @@ def segment_statistics(vectors: np.ndarray, resolution: Resolution) -> np.ndarra
 
 
 class _Block:
-    """Vectors in order of id, with their norms and their statistics at each resolution."""
+    """Vectors in order of id, with their norms, their statistics at each resolution and, for queries, their bars."""
 
-    def __init__(self, table: pa.Table, width: int, resolutions: Sequence[Resolution]):
+    def __init__(self, table: pa.Table | pa.RecordBatch, width: int, resolutions: Sequence[Resolution]):
         table = table.sort_by("vec_id")
         self.ids = table["vec_id"].to_numpy()
-        self.vectors = np.zeros((len(table), width), np.int64)
-        filled = np.arange(width) < pc.list_value_length(table["vector"]).to_numpy()[:, None]
-        self.vectors[filled] = pc.list_flatten(table["vector"]).to_numpy()
+        self.bars = table["bar"].to_numpy() if "bar" in table.schema.names else np.full(len(table), -np.inf)
+        self.vectors = _as_matrix(table["vector"], width)
+        self.finest = resolutions[-1]
         self.norms = np.linalg.norm(self.vectors, axis=1)
         self.levels = [np.float32(segment_statistics(self.vectors, each) * _SCALE) for each in resolutions]
 
 
+class _Cells:
+    """A sample of the candidates, and cells around some of them, each with its radius and its greatest norm."""
+
+    def __init__(self, sample: _Block, wanted: int):
+        self._sample = sample
+        chosen = np.linspace(0, len(sample.ids), min(wanted, len(sample.ids)), endpoint=False, dtype=int)
+        self._centres = segment_statistics(sample.vectors[chosen], sample.finest)
+        self.radii, self.norms = np.zeros((2, len(chosen)))
+
+    def place(self, vectors: np.ndarray) -> pa.Array:
+        """Each vector's nearest cell, its distance from that centre, and its norm."""
+        statistics = segment_statistics(vectors, self._sample.finest)
+        cell = (np.square(self._centres).sum(axis=1) - 2 * statistics @ self._centres.T).argmin(axis=1)
+        lengths = np.linalg.norm([statistics - self._centres[cell], statistics], axis=2)
+        return pa.StructArray.from_arrays([cell.astype(np.int32), *lengths], ["cell", "distance", "norm"])
+
+    def route(self, queries: _Block, k: int) -> pa.RecordBatch:
+        """The queries with a bar just below their k-th best score in the sample, and the cells that could reach it."""
+        scores = queries.vectors.astype(float) @ self._sample.vectors.T
+        scores[queries.ids[:, None] == self._sample.ids] = -np.inf
+        bar = np.sort(np.pad(scores, [(0, 0), (k, 0)], constant_values=-np.inf))[:, -k]
+        bar = np.minimum(bar, _LONG.max) - _ROUNDING * queries.norms * self.norms.max(initial=0)
+        # Scores stop at the end of their range, where all lower ones tie.
+        bar[bar <= _LONG.min] = -np.inf
+
+        at_centres = segment_statistics(queries.vectors, queries.finest) @ self._centres.T
+        bounds = np.minimum(at_centres + np.outer(queries.norms, self.radii), np.outer(queries.norms, self.norms))
+        cells = pa.array(list(map(np.flatnonzero, bounds >= bar[:, None])), pa.list_(pa.int32()))
+        return pa.record_batch({"vec_id": queries.ids, "vector": list(queries.vectors), "bar": bar, "cell": cells})
+
+
 def _search_tile(asked: pa.Table, offered: pa.Table, k: int, resolutions: Sequence[Resolution]) -> pa.Table:
     found = [np.empty((3, 0), np.int64)]
     if len(asked) and len(offered):
@@ -138,7 +218,7 @@ def _growing_runs(size: int, first: int) -> Iterator[slice]:
 def _search(queries: _Block, candidates: _Block, k: int) -> np.ndarray:
     """The query ids, candidate ids and scores of each query's best pairs."""
     best = np.empty((3, 0), np.int64)
-    bar = np.full(len(queries.ids), -np.inf)
+    bar = queries.bars.copy()
     for run in _growing_runs(len(candidates.ids), 4 * k):
         query, candidate = _survivors(queries, candidates, run, bar)
         scores = _exact_scores(queries, query, candidates, candidate)

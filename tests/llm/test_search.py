@@ -30,10 +30,10 @@ def test_the_bounds_tighten_from_coarse_to_fine():
     assert bounds[-1] == pytest.approx(np.linalg.norm(a - b, axis=1))
 
 
-def share_scored(monkeypatch, vectors: np.ndarray) -> float:
+def share_scored(monkeypatch, vectors: np.ndarray, resolutions=search.RESOLUTIONS) -> float:
     rows, scored, score = pa.table({"vec_id": range(len(vectors)), "vector": list(vectors)}), [], search._exact_scores
     monkeypatch.setattr(search, "_exact_scores", lambda *pairs: scored.append(len(pairs[1])) or score(*pairs))
-    assert len(search._search_tile(rows[:20], rows, 5, search.RESOLUTIONS)) == 100
+    assert len(search._search_tile(rows[:20], rows, 5, resolutions)) == 100
     return sum(scored) / (20 * len(vectors))
 
 
@@ -41,9 +41,20 @@ def test_few_pairs_survive_to_be_scored(monkeypatch):
     assert share_scored(monkeypatch, np.random.default_rng(1).integers(-9, 10, (5000, 64)).cumsum(axis=1)) < 0.03
 
 
-def test_few_pairs_survive_in_a_full_block_of_unstructured_vectors(monkeypatch):
+def test_few_pairs_of_unstructured_vectors_survive_a_resolution_of_mostly_single_components(monkeypatch):
     vectors = np.random.default_rng(1).integers(-9, 10, (search.BLOCK_COMPONENTS // 64, 64))
-    assert share_scored(monkeypatch, vectors) < 0.03
+    assert share_scored(monkeypatch, vectors, [(16,), (4,), (2, 1, 1, 1, 1, 1, 1)]) < 0.03
+
+
+def test_clustered_queries_skip_most_cells_and_miss_nothing(spark, monkeypatch):
+    monkeypatch.setattr(search, "CELL_CANDIDATES", 40)
+    draws = np.random.default_rng(2)
+    vectors = draws.integers(-99, 100, (12, 8)).repeat(4, axis=1)[draws.integers(0, 12, 2000)]
+    rows = list(enumerate((vectors + draws.integers(-5, 6, vectors.shape)).tolist()))
+    queries, candidates = table(spark, rows[::40], SCHEMA), table(spark, rows, SCHEMA)
+    sent, placed, _ = search.route_to_cells(queries, candidates, 5, search.RESOLUTIONS, search.BLOCK_COMPONENTS)
+    assert sent.select("cell").join(placed, "cell").count() < 0.25 * 50 * 2000
+    assert_same_rows(top_inner_products(queries, candidates, 5), brute_force(rows[::40], rows, 5))
 
 
 @pytest.mark.parametrize("width", [1, 7, 64, 700])
