@@ -86,6 +86,6 @@ class Acceptor:
                 yield source, result
             reads, writes = self.arcs[reader], self.arcs[writer]
             for read, written, next_editor in one_edit(editor, reads.keys(), writes.keys()):
-                next_reader, sources_passed = reads.get(read, (reader, 0))
-                next_writer, results_passed = writes[written]
-                waiting.append((next_reader, next_editor, next_writer, source + sources_passed, result + results_passed))
+                next_reader, n_sources = reads.get(read, (reader, 0))
+                next_writer, n_results = writes[written]
+                waiting.append((next_reader, next_editor, next_writer, source + n_sources, result + n_results))
