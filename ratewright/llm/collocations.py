@@ -23,8 +23,10 @@ UNKNOWN_LANG = "und"
 # The score of a phrase whose parts occur nowhere else.
 FULL_SCORE = 1_000_000
 # A bucket gets about so many windows. A prefix that would fill a quarter of one is spread by its next word.
-WINDOWS_PER_BUCKET = 2**19
+WINDOWS_PER_BUCKET = 2**18
 MOST_HOT_PREFIXES = 2**20
+# Buckets fall into shuffle partitions by chance, so it takes several for each to load those evenly.
+_FEWEST_BUCKETS_PER_PARTITION = 4
 
 
 @dataclass(frozen=True)
@@ -72,7 +74,8 @@ def _plan_buckets(texts: DataFrame, width: int) -> tuple[np.ndarray, int]:
     counts = sample.mapInArrow(lambda batches: repeated_prefixes(batches, width), "hash bigint, n bigint")
     loads = counts.groupBy("hash").agg((F.sum("n") / (HOT_KEY_SAMPLE * WINDOWS_PER_BUCKET)).alias("buckets"))
     hot = loads.where("buckets > 0.25").orderBy(F.desc("buckets"), "hash").limit(MOST_HOT_PREFIXES).toArrow()
-    return hot["hash"].to_numpy(), int(hot["buckets"].to_numpy().max(initial=shuffle_partitions(texts)))
+    fewest = _FEWEST_BUCKETS_PER_PARTITION * shuffle_partitions(texts)
+    return hot["hash"].to_numpy(), int(hot["buckets"].to_numpy().max(initial=fewest))
 
 
 def collocations(docs: DataFrame, settings: PhraseSettings = PhraseSettings()) -> DataFrame:

@@ -21,7 +21,7 @@ BLOCK_SCHEMA = "bucket bigint, lang binary, words binary, counts binary"
 # The characters at which a phrase has to end, and those that merely separate its words.
 PIECE_ENDS, SPACES = b".,;:!?\n\v\f\r", b" \t"
 # A task counts the windows of about this much text at a time.
-_CHUNK_BYTES = 8 * 2**20
+_CHUNK_BYTES = 2 * 2**20
 _PADDING = 0
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 
