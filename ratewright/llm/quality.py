@@ -83,17 +83,12 @@ class QualityModel:
 
 
 def fit_quality_model(
-    docs: DataFrame,
-    labels: DataFrame,
-    docs_per_label: int = 2500,
-    excerpt_bytes: int = 2048,
-    dictionary_bytes: int = 256 * 1024,
+    docs: DataFrame, labels: DataFrame, docs_per_label: int = 2500, dictionary_bytes: int = 256 * 1024
 ) -> QualityModel:
     """Learn from the documents that ``labels`` gives a ``quality`` of 0 or 1. Other labels and null ids are ignored.
 
-    :param docs_per_label: at most so many ids of each label are used, drawn by their hash. Repeats of an id or
-        of a text count once.
-    :param excerpt_bytes: how much a text gives to its dictionary, from a place drawn by its hash.
+    :param docs_per_label: at most so many ids of each label are used, drawn by their hash. Their whole texts
+        are gathered to train the dictionaries. Repeats of an id or of a text count once.
 
     With fewer than two texts of either label nothing can be learnt, and every text scores the share of good labels.
     """
@@ -105,14 +100,11 @@ def fit_quality_model(
     )
     n_labelled = (totals["bad"], totals["good"])
     sample = _draw_texts(docs, known, docs_per_label)
-
-    start = F.pmod("digest", F.greatest(F.length("text") - excerpt_bytes, F.lit(0)) + 1).cast("int")
-    excerpts = sample.select("digest", "quality", "fold", F.substring("text", start + 1, excerpt_bytes).alias("text"))
-    excerpts = sorted(excerpts.collect())
-    n_drawn = Counter(row.quality for row in excerpts)
+    texts = sorted(sample.select("digest", "quality", "fold", "text").collect())
+    n_drawn = Counter(row.quality for row in texts)
 
     def trained(without_fold: int | None = None) -> Dictionaries:
-        used = [row for row in excerpts if row.fold != without_fold]
+        used = [row for row in texts if row.fold != without_fold]
         good, bad = (b"\n".join(row.text for row in used if row.quality == label) for label in (1, 0))
         return Dictionaries(_train(good, dictionary_bytes), _train(bad, dictionary_bytes))
 

@@ -1,10 +1,15 @@
 """The corpus pipeline, stage by stage. The addresses and the junk that are planted are made up for the test."""
 
+import os
+import re
 from collections import Counter
 
+import numpy as np
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 import corpus_pipeline
+from ratewright.llm.jobs import TOKENIZER_FILE
 from ratewright.llm.tables import SCHEMAS, read_table
 from ratewright.sources.scratch import materialize
 from tests.llm.frames import extras_untouched, table
@@ -48,6 +53,21 @@ def test_every_stage_takes_effect_on_what_the_one_before_kept(spark, medium_dir)
     assert Counter(row.doc_id for row in whole.select("doc_id").collect()) == reads
 
 
+def test_a_whole_run_gives_the_ids_of_good_and_distinct_documents(spark, medium_dir):
+    texts = dict(read_table(spark, medium_dir, "documents").select("doc_id", "text").collect())
+    quality = dict(read_table(spark, medium_dir, "labels").select("doc_id", "quality").collect())
+    encoded = {row.doc_id: row.token_ids for row in corpus_pipeline.run(spark, medium_dir).collect()}
+    assert len({texts[doc_id] for doc_id in encoded}) == len(encoded) > len(texts) / 2
+    assert np.mean([quality[doc_id] for doc_id in encoded.keys() & quality.keys()]) > 0.97
+
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
+    tokenizer.no_truncation()
+    unredacted = [doc_id for doc_id in encoded if not re.search("[0-9@=]", texts[doc_id])]
+    expected = tokenizer.encode_batch([texts[doc_id] for doc_id in unredacted], add_special_tokens=False)
+    assert [np.frombuffer(encoded[doc_id], "<u4").tolist() for doc_id in unredacted] == [each.ids for each in expected]
+    assert len(unredacted) > 100
+
+
 def test_an_empty_corpus(spark, tmp_path):
     for name in ("documents", "labels"):
         table(spark, [], SCHEMAS[name]).write.parquet(str(tmp_path / f"{name}.parquet"))

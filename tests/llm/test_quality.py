@@ -4,6 +4,7 @@ import random
 
 import numpy as np
 import pytest
+import zstandard
 from pyspark.sql import functions as F
 
 from ratewright.llm import jobs
@@ -45,6 +46,30 @@ def test_whole_texts_are_scored(spark, model):
     assert extras_untouched(scored, "score")
 
 
+def test_scores_follow_from_plain_compression_with_the_two_dictionaries(spark, model):
+    draws = random.Random(4)
+    texts = ["é", *(prose(draws, n_words) + junk(draws, n_words // 3) for n_words in (5, 100, 3000))]
+
+    def compressed(text: bytes, dictionary: bytes) -> int:
+        compressor = zstandard.ZstdCompressor(3, zstandard.ZstdCompressionDict(dictionary), write_dict_id=False)
+        return sum(len(compressor.compress(text[start : start + 4096])) for start in range(0, len(text), 4096))
+
+    def score(text: bytes) -> float:
+        saved = compressed(text, model.dictionaries.bad) - compressed(text, model.dictionaries.good)
+        margin = (saved + 64 * model.typical_margin) / (len(text) + 64)
+        return 1 / (1 + np.exp(-model.calibration.slope * margin - model.calibration.offset))
+
+    assert by_id(model.score(documents(spark, texts)), "score") == pytest.approx([score(t.encode()) for t in texts])
+
+
+def test_the_ends_of_long_labelled_texts_are_learnt(spark):
+    draws, labels = random.Random(5), table(spark, [(number, number % 2) for number in range(6)], LABELS)
+    endings = [draws.randbytes(200).hex() for _ in range(6)]
+    model = fit_quality_model(documents(spark, [prose(draws, 5000) + ending * 3 for ending in endings]), labels)
+    saved = by_id(documents(spark, endings), model.dictionaries.saving(F.col("text").cast("binary")))
+    assert np.median(saved[::2]) < -100 and np.median(saved[1::2]) > 100
+
+
 def test_filtering_compresses_once_and_keeps_the_rows_as_they_were(spark, model):
     draws = random.Random(3)
     docs = documents(spark, [prose(draws, 200), junk(draws, 200)])
