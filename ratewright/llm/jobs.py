@@ -23,7 +23,7 @@ from ratewright.llm.sharding import assign_shards
 from ratewright.llm.simhash import near_duplicate_groups
 from ratewright.llm.spelling import count_words, group_spellings, word_occurrences
 from ratewright.llm.tables import read_table
-from ratewright.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls
+from ratewright.llm.url_filter import ALLOW, BLOCK, DAMPING, Rule, judge_urls
 from ratewright.sources.scratch import materialize
 
 SHARDS = 16
@@ -43,8 +43,6 @@ URL_RULES = (
     Rule(BLOCK, "net", "/es/"),
     Rule(BLOCK, "net", "/fr/"),
 )
-# A host with one of these words in its name is a seed of distrust.
-BLOCKED_HOST_WORDS = ("ads", "adult", "bets", "casino", "pills", "porn", "spam")
 
 MIXTURE = Mixture(
     domains={
@@ -124,9 +122,16 @@ def bpe_round_trip(spark: SparkSession, data_dir: str, *, tokenizer_dir: str | N
     return tokenize(read_table(spark, data_dir, "documents"), tokenizer_dir).drop("token_ids")
 
 
-def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Allow or block each page's URL, by the rules or else by the link graph."""
-    return judge_urls(read_table(spark, data_dir, "pages"), URL_RULES, BLOCKED_HOST_WORDS)
+def url_verdicts(
+    spark: SparkSession, data_dir: str, *, seeds: str | None = None, damping: float = DAMPING
+) -> DataFrame:
+    """Allow or block each page's URL, by the rules or else by the link graph.
+
+    Trust and distrust spread from the hosts that the rules mostly allow or block, and from those in ``seeds``: a
+    Parquet table of each ``host`` and its ``verdict``, ``allow`` or ``block``.
+    """
+    listed = None if seeds is None else spark.read.parquet(seeds)
+    return judge_urls(read_table(spark, data_dir, "pages"), URL_RULES, seeds=listed, damping=damping)
 
 
 def _held_out() -> Column:

@@ -99,25 +99,22 @@ def propagate(links: DataFrame, seeds: DataFrame, damping: float = DAMPING, tole
     release(steps, outgoing)
 
     starts = seeds.dropna(subset=["host", "verdict"]).select(F.struct("host", "verdict").alias("node")).distinct()
-    scores = materialize(starts.selectExpr("node", "1D AS score", "1D AS gain"))
+    gains, remaining = [materialize(starts.selectExpr("node", "1D AS gain"))], math.inf
     with RepeatedLookups(edges) as lookups:
-        remaining = math.inf
         while remaining >= tolerance:
-            passed = lookups.join(scores.where("gain > 0").drop("score"), "node").select(
-                F.struct(F.col("neighbour").alias("host"), "node.verdict").alias("node"),
-                (damping * F.col("share") * F.col("gain")).alias("gain"),
-            )
-            summed = union_all(scores.withColumn("gain", F.lit(0.0)), passed.withColumn("score", F.col("gain")))
-            summed = summed.groupBy("node").agg(F.sum("score").alias("score"), F.sum("gain").alias("gain"))
-            updated, totals = materialize_with_totals(summed, gain=F.sum("gain"))
-            release(scores)
+            passed = lookups.join(gains[-1], "node").groupBy(F.expr("struct(neighbour AS host, node.verdict) AS node"))
+            gained = passed.agg((damping * F.sum(F.col("share") * F.col("gain"))).alias("gain"))
+            gained, totals = materialize_with_totals(gained, gain=F.sum("gain"))
+            gains.append(gained)
             # Small gains may yet gather at one host, but each step passes on at most the damped sum of the last.
-            scores, remaining = updated, (totals["gain"] or 0.0) * damping / (1 - damping)
-    release(edges)
-    return scores.groupBy("node.host").agg(
-        F.expr(f"sum(if(node.verdict = '{ALLOW}', score, 0D)) AS trust"),
-        F.expr(f"sum(if(node.verdict = '{BLOCK}', score, 0D)) AS distrust"),
+            remaining = (totals["gain"] or 0.0) * damping / (1 - damping)
+    scores = union_all(*gains).groupBy("node.host").agg(
+        F.expr(f"sum(if(node.verdict = '{ALLOW}', gain, 0D)) AS trust"),
+        F.expr(f"sum(if(node.verdict = '{BLOCK}', gain, 0D)) AS distrust"),
     )
+    scores = materialize(scores)
+    release(edges, *gains)
+    return scores
 
 
 def find_seeds(ruled: DataFrame, links: DataFrame, blocked_words: Sequence[str]) -> DataFrame:
@@ -139,6 +136,7 @@ def judge_urls(
     seeds: DataFrame | None = None,
     threshold: float = THRESHOLD,
     tolerance: float = TOLERANCE,
+    damping: float = DAMPING,
 ) -> DataFrame:
     """One row per input row: ``page_id``, ``host``, ``path``, ``rule``, ``verdict``, ``trust`` and ``distrust``.
 
@@ -154,7 +152,7 @@ def judge_urls(
     links = materialize(host_links(pages))
     found = find_seeds(ruled, links, blocked_words)
     all_seeds = found if seeds is None else union_all(found, seeds.select("host", "verdict"))
-    scores = materialize(propagate(links, all_seeds, tolerance=tolerance))
+    scores = propagate(links, all_seeds, damping, tolerance)
     release(links)
 
     judged = lookup(ruled, scores, "host", origin=located).fillna(0.0, ["trust", "distrust"])
