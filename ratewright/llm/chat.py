@@ -111,6 +111,7 @@ def format_turns(
     Turns are ordered by ``turn``, with nulls last, and ties by role and text; a repeated row is a turn of its own.
     A null role or text is empty, and rows without a ``conv_id`` form one conversation. An error is
     ``unknown_role``, ``out_of_order`` or, on the last turn, ``unfinished``. Texts of any length are kept whole.
+    Other columns are ignored, and an empty table gives no rows.
     """
     role, text = F.col("role"), template.escape(F.col("text"))
     turns = turns.select("conv_id", "turn", text_of("role").alias("role"), text_of().alias("text"))
@@ -166,12 +167,14 @@ def _in_order(turns: DataFrame, stretch_turns: int) -> DataFrame:
     return placed.withColumn("is_last", F.col("position") == F.col("n_turns") - 1)
 
 
-def join_turns(formatted: DataFrame, max_turns: int = STRETCH_TURNS) -> DataFrame:
+def join_turns(formatted: DataFrame, max_turns: int | None = None) -> DataFrame:
     """Training examples from :func:`format_turns`: ``conv_id``, ``part``, ``text``, ``segments`` and ``valid``.
 
-    A conversation of more than ``max_turns`` turns goes on in further parts, numbered from 0.
+    A conversation is one row, as part 0. Where one may be too long for that, set ``max_turns``: it then goes on in
+    further parts, which repeat neither the start marker nor a system turn.
     """
-    parts = formatted.groupBy("conv_id", F.expr(f"position div {max_turns:d} AS part")).agg(
+    part = "0L" if max_turns is None else f"position div {max_turns:d}"
+    parts = formatted.groupBy("conv_id", F.expr(f"{part} AS part")).agg(
         F.flatten(F.sort_array(F.collect_list(F.struct("position", "segments")))["segments"]).alias("segments"),
         (F.count("error") == 0).alias("valid"),
     )
