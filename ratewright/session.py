@@ -1,10 +1,12 @@
-"""Starting a Spark session, and keeping it busy with independent jobs."""
+"""Starting a Spark session, sharing values with its tasks, and keeping it busy with independent jobs."""
 
+import pickle
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
 from typing import TypeVar
 
-from pyspark import inheritable_thread_target
+from pyspark import Broadcast, cloudpickle, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 T = TypeVar("T")
@@ -32,8 +34,21 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
-def concurrently(spark: SparkSession, *tasks: Callable[[], T]) -> list[T]:
-    """Run independent chains of Spark jobs side by side and return their results in order."""
-    with ThreadPoolExecutor(len(tasks)) as pool:
+@dataclass
+class _WithItsClasses:
+    value: object
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (cloudpickle.dumps(self.value),)
+
+
+def share(spark: SparkSession, value: T) -> Broadcast[T]:
+    """Broadcast a value of a bounded size. Its classes travel with it as they would with a task's function."""
+    return spark.sparkContext.broadcast(_WithItsClasses(value))
+
+
+def concurrently(spark: SparkSession, *tasks: Callable[[], T], at_once: int | None = None) -> list[T]:
+    """Run independent chains of Spark jobs side by side, all or ``at_once`` so many; return their results in order."""
+    with ThreadPoolExecutor(len(tasks) if at_once is None else at_once) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(task)) for task in tasks]
         return [task.result() for task in running]
