@@ -52,7 +52,7 @@ class Layout:
         self._write(commit, name, self.salting.copy(table).withColumnRenamed("_copy", "_salt"))
 
     def _write(self, commit: Commit, name: str, rows: DataFrame) -> None:
-        # With one task and so one sorted file for each bucket, a join needs no sort to spill either.
+        # These partitions are the buckets, so each bucket is one file.
         writer = rows.repartition(self.n_buckets, *self.keys).write.bucketBy(self.n_buckets, *self.keys)
         with _catalogue_entry(commit.spark) as entry:
             writer.sortBy(*self.keys).saveAsTable(entry, "parquet", path=_location(commit, name))
