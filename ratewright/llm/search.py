@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from ratewright.functions.vectors import pick
 from ratewright.operators.ranking import first_rows
+from ratewright.session import share
 from ratewright.sources.scratch import materialize, materialize_with_totals, release
 
 # The lengths of consecutive segments, in a pattern that repeats along a vector.
@@ -101,8 +102,7 @@ def route_to_cells(
     width = max(asked["width"] or 1, offered["width"] or 1)
     drawn = candidates.orderBy(F.xxhash64("vec_id")).limit(min(MOST_CELLS, math.ceil(block_components / width)))
     cells = _Cells(_Block(drawn.toArrow(), width, resolutions), math.ceil(offered["n"] / CELL_CANDIDATES))
-    context = candidates.sparkSession.sparkContext
-    centred = context.broadcast(cells)
+    centred = share(candidates.sparkSession, cells)
 
     @F.arrow_udf("cell int, distance double, norm double")
     def place(vectors: pa.Array) -> pa.Array:
@@ -111,7 +111,7 @@ def route_to_cells(
     placed = materialize(candidates.withColumn("at", place("vector")).select(*candidates.columns, "at.*"))
     for cell, radius, norm in placed.groupBy("cell").max("distance", "norm").collect():
         cells.radii[cell], cells.norms[cell] = radius, norm
-    measured = context.broadcast(cells)
+    measured = share(candidates.sparkSession, cells)
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
