@@ -82,7 +82,8 @@ def find_ranks(
 ) -> dict[int, Distribution]:
     """The distributions of a few series, exact at the wanted ranks.
 
-    :param values: the number of the ``series`` and a double ``value`` that is neither null nor NaN.
+    :param values: the number of the ``series`` and a double ``value`` that is neither null nor NaN. If there is a
+        column ``weight``, a row stands for that positive whole number of values.
     :param windows: for each series, where the wanted values are expected. A wrong guess only costs a pass.
     :param ranks: gives the wanted ranks from the number and the size of a series.
     """
@@ -113,8 +114,8 @@ def _cell(low: str, high: str) -> str:
     return f"CASE WHEN value <= {low} THEN -1 WHEN value >= {high} THEN {CELLS + 1} ELSE {inner} END"
 
 
-def _span_columns() -> list[Column]:
-    return [F.expr("min(value) AS low"), F.expr("max(value) AS high"), F.expr("count(*) AS size")]
+def _span_columns(size: str = "count(*)") -> list[Column]:
+    return [F.expr("min(value) AS low"), F.expr("max(value) AS high"), F.expr(f"{size} AS size")]
 
 
 def _count_cells(values: DataFrame, parts: list[tuple[str, str]]) -> list[list[Span]]:
@@ -124,8 +125,9 @@ def _count_cells(values: DataFrame, parts: list[tuple[str, str]]) -> list[list[S
         return spans
     which = " ".join(f"WHEN {condition} THEN {number}" for number, (condition, _) in enumerate(parts))
     cells = " ".join(f"WHEN {number} THEN {cell}" for number, (_, cell) in enumerate(parts))
-    located = values.selectExpr("value", f"CASE {which} END AS part")
-    counts = located.groupBy("part", F.expr(f"CASE part {cells} END AS cell")).agg(*_span_columns()).drop("cell")
+    located = values.selectExpr("*", f"CASE {which} END AS part")
+    figures = _span_columns("sum(weight)") if "weight" in values.columns else _span_columns()
+    counts = located.groupBy("part", F.expr(f"CASE part {cells} END AS cell")).agg(*figures).drop("cell")
     for part, low, high, size in zip(*counts.toArrow().drop_null().to_pydict().values(), strict=True):
         if size == 2 and low < high:
             spans[part] += [Span(low, low, 1), Span(high, high, 1)]

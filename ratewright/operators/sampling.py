@@ -38,10 +38,17 @@ class Band:
         """How many rows the band gives to a draw: its share, rounded up."""
         return math.ceil(self.size * share)
 
+    def highest_draw(self, share: Fraction) -> float:
+        """A limit below which the quota's draws lie. By Hoeffding's inequality, the odds against are under 1e-26."""
+        return self.quota(share) / max(self.size, 1) + math.sqrt(30 / max(self.size, 1))
 
-def rating_bands(rows: DataFrame) -> list[Band]:
-    """The bands between the distinct quartiles of ``rating``; one band if all ratings are equal."""
-    values = rows.selectExpr("0 AS series", "rating AS value")
+
+def rating_bands(rows: DataFrame, weight: str = "1") -> list[Band]:
+    """The bands between the distinct quartiles of ``rating``; one band if all ratings are equal.
+
+    ``weight`` is SQL for how many ratings a row stands for.
+    """
+    values = rows.selectExpr("0 AS series", "rating AS value", f"{weight} AS weight")
     ratings = find_ranks(values, {0: RATING_SCALE}, lambda _, size: quantile_ranks(size, BAND_QUANTILES))[0]
     if not ratings.size:
         return []
@@ -53,15 +60,19 @@ def rating_bands(rows: DataFrame) -> list[Band]:
     return bands
 
 
+def band_number(bands: list[Band]) -> Column:
+    """The number of the band in which a row's rating lies."""
+    return F.expr(" + ".join(["1", *(f"int(rating > {sql_double(band.upper)})" for band in bands[:-1])]))
+
+
 def stratified_draw(rows: DataFrame, share: Fraction, draw: Draw) -> DataFrame:
     """Add each row's ``band``, and ``drawn``, which is true for ``share`` of every band, rounded up."""
     if not 0 <= share <= 1:
         raise ValueError(f"share must lie between 0 and 1: {share}")
     bands = rating_bands(rows)
-    number = " + ".join(["1", *(f"int(rating > {sql_double(band.upper)})" for band in bands[:-1])])
-    banded = rows.withColumn("band", F.expr(number))
+    banded = rows.withColumn("band", band_number(bands))
     quotas = {band.number: (band.quota(share), band.size) for band in bands}
-    return banded.withColumn("drawn", _is_drawn(banded, "band", quotas, draw))
+    return banded.withColumn("drawn", is_drawn(banded, "band", quotas, draw))
 
 
 def sample_rows(rows: DataFrame, size: int, draw: Draw, population: int | None = None) -> DataFrame:
@@ -78,7 +89,7 @@ def sample_rows(rows: DataFrame, size: int, draw: Draw, population: int | None =
         candidates = rows.where(f"{draw.fraction} < {sql_double(limit)}").hint("rebalance")
         candidates, found = materialize_with_totals(candidates, rows=F.count("*"))
         if found["rows"] > size:
-            return candidates.where(_is_drawn(candidates, "1", {1: (size, found["rows"])}, draw))
+            return candidates.where(is_drawn(candidates, "1", {1: (size, found["rows"])}, draw))
         if limit >= 1:
             return candidates
         limit *= 2
@@ -91,7 +102,7 @@ def _expected_window(quota: int, size: int) -> tuple[float, float]:
     return mean - margin, mean + margin
 
 
-def _is_drawn(rows: DataFrame, stratum: str, quotas: Mapping[int, tuple[int, int]], draw: Draw) -> Column:
+def is_drawn(rows: DataFrame, stratum: str, quotas: Mapping[int, tuple[int, int]], draw: Draw) -> Column:
     """True for the first rows of each stratum, numbered from 1. ``quotas`` tells how many, and out of how many."""
     windows = {number: _expected_window(quota, size) for number, (quota, size) in quotas.items() if quota}
     values = rows.selectExpr(f"{stratum} AS series", f"{draw.fraction} AS value")

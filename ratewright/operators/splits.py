@@ -10,7 +10,7 @@ from ratewright.functions.draws import Draw
 from ratewright.operators.joins import lookup
 from ratewright.operators.sampling import stratified_draw
 from ratewright.operators.unions import union_all
-from ratewright.sources.scratch import materialize_parts
+from ratewright.sources.scratch import materialize, materialize_parts
 
 VALIDATION_SHARE = Fraction(1, 10)
 TEST_SHARE = Fraction(1, 5)
@@ -31,6 +31,16 @@ class KnownKeys:
         users, items = materialize_parts(counts, "of_item", [0, 1])
         return KnownKeys(users.drop("item_id"), items.drop("user_id"))
 
+    def without(self, removed: DataFrame) -> "KnownKeys":
+        """The keys that are still known once some rows have left the training set."""
+
+        def less(counts: DataFrame, lost: DataFrame, key: str) -> DataFrame:
+            both = counts.join(lost.withColumnRenamed("_rows", "lost"), key, "left")
+            return materialize(both.selectExpr(key, "_rows - coalesce(lost, 0) AS _rows").where("_rows > 0"))
+
+        gone = KnownKeys.of(removed)
+        return KnownKeys(less(self.users, gone.users, "user_id"), less(self.items, gone.items, "item_id"))
+
     def keep(self, rows: DataFrame) -> DataFrame:
         """The rows whose user and item are both known."""
         with_item = lookup(rows, self.items, "item_id", "left_semi")
@@ -48,10 +58,12 @@ class KnownKeys:
             rows = lookup(rows, known, f"{side}_id", **hot_keys)
         return rows.fillna(False, ["user_known", "item_known"])
 
-    def assign(self, rows: DataFrame, known: str, otherwise: str, alike: bool = False) -> DataFrame:
+    def assign(
+        self, rows: DataFrame, known: str, otherwise: str, origin: DataFrame | None = None, alike: bool = False
+    ) -> DataFrame:
         """Add ``split``, which is ``known`` where the user and the item both are."""
         split = F.when(F.expr("user_known AND item_known"), known).otherwise(otherwise)
-        return self.flag(rows, alike=alike).withColumn("split", split).drop("user_known", "item_known")
+        return self.flag(rows, origin, alike).withColumn("split", split).drop("user_known", "item_known")
 
 
 def hold_out(

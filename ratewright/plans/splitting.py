@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from ratewright.functions.draws import digest, fast_draw, portable_draw
 from ratewright.operators.features import genre_rows
+from ratewright.operators.genre_split import split_genre_rows
 from ratewright.operators.ranking import with_position_by_digest
 from ratewright.operators.sampling import rating_bands, sample_rows, stratified_draw
 from ratewright.operators.splits import TEST_SHARE, VALIDATION_SHARE, KnownKeys, hold_out, train_test_split
@@ -74,11 +75,12 @@ def split_with_drop(spark: SparkSession, data_dir: str, *, seed: int = 1, output
     Each of ``train``, ``test`` and ``validation`` is stored as a Parquet table of its own, under ``split``.
     Copies of one rating may fall into both train and test. :func:`split_before_explode` avoids that.
     """
-    movies = read_table(spark, data_dir, "movies")
-    ratings = read_ratings(spark, data_dir).drop("rated_at")
-    history = genre_rows(ratings, movies, reused=True).withColumn("source", F.lit("ratings"))
-    audit = genre_rows(read_validation(spark, data_dir), movies).withColumn("source", F.lit("audit_ratings"))
-    split = train_test_split(history, fast_draw(seed, "test", "rating_id", "genre_pos"), validation=audit)
+    history, audit = (
+        read_ratings(spark, data_dir, name).drop("rated_at").withColumn("source", F.lit(name))
+        for name in ("ratings", "audit_ratings")
+    )
+    draw = fast_draw(seed, "test", "rating_id", "genre_pos")
+    split = split_genre_rows(history, audit, read_table(spark, data_dir, "movies"), draw)
     return Store(spark, output).publish("split", split.select("source", *_SPLIT_COLUMNS), partition_by="split")
 
 

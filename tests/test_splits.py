@@ -110,6 +110,12 @@ def test_splitting_the_genre_rows_drops_the_unscorable(spark, any_dir):
     assert_quotas(history, history.split != "train", 5)
 
 
+def test_a_catalogue_too_large_to_broadcast_gives_the_same_split(spark, any_dir, request):
+    expected = splitting.split_with_drop(spark, any_dir).collect()
+    request.getfixturevalue("no_broadcasts")
+    assert_same_rows(splitting.split_with_drop(spark, any_dir), expected)
+
+
 def test_splitting_first_keeps_the_copies_of_a_rating_together(spark, any_dir):
     result = splitting.split_before_explode(spark, any_dir)
     columns = "rating_id, genre_pos, user_id, item_id, rating, genre"
