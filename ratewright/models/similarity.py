@@ -1,7 +1,8 @@
 """Each item's most similar items, by the exact cosine of what the effects leave of its users' ratings.
 
-The items are cut into blocks, and the item-by-item product into tiles of two blocks. A task streams through the
-users who rated in both blocks of its tile, and emits only each item's best few, so no pair of items is shuffled.
+The items are cut into blocks, and the item-by-item product into tiles of two blocks. A user is sent once to each
+tile in both of whose blocks they rated. A heavy tile's users are shared among tasks, each of which shuffles at most
+one sum for each of its pairs of items. The tile's last task adds those up, and emits only each item's best few.
 
 If two items need n users in common, one of those is not among the n - 1 busiest. The busiest users, such as a shared
 account that rates everything, therefore bring up no pairs. They only add to the pairs that others bring up.
@@ -16,16 +17,19 @@ from pyspark.sql import functions as F
 
 from ratewright.models import tile_products
 from ratewright.models.effects import EffectModel
-from ratewright.models.tile_products import best_in_tile
+from ratewright.models.tile_products import best_in_tile, sum_products
 from ratewright.operators.joins import lookup
 from ratewright.operators.ranking import first_rows, with_position
 from ratewright.operators.sizing import shuffle_partitions
+from ratewright.operators.unions import union_all
 from ratewright.sources.scratch import materialize, release
 
 # The module travels with the tasks, so executors don't need this package installed.
 cloudpickle.register_pickle_by_value(tile_products)
 
 BLOCK_ITEMS = 1024
+# A tile is shared among tasks so that each has about this many products to add up.
+PRODUCTS_PER_TASK = 2**25
 # A shorter vector is only rounding noise, and has no direction.
 SHORTEST_VECTOR = 1e-9
 
@@ -51,19 +55,40 @@ def most_similar_items(
     lists = materialize(lists.agg(F.expr(f"collect_list({entry}) AS entries")))
     activity = lists.groupBy("user_id").agg(F.expr("sum(size(entries)) AS n"))
     busiest = [user for user, _ in activity.orderBy(F.desc("n"), "user_id").take(fewest_users - 1)]
-
-    others = lists.selectExpr("user_id", "block AS other_block", "entries AS other_entries")
-    paired = lookup(lists, others, "user_id", "inner", unique=False).where("block <= other_block")
-    paired = paired.withColumn("busy", F.col("user_id").isin(busiest)).drop("user_id")
+    is_busy = F.col("user_id").isin(busiest)
+    sums = materialize(_tile_sums(lists.where(~is_busy), block_items))
 
     def search(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from best_in_tile(tuple(block.as_py() for block in key), batches, block_items, k, fewest_users)
+        yield from best_in_tile((key[0].as_py(), key[1].as_py()), batches, block_items, k, fewest_users)
 
-    tiles = paired.repartition(shuffle_partitions(paired), "block", "other_block").groupBy("block", "other_block")
+    tiles = union_all(sums, _in_tiles_of(lists.where(is_busy), sums)).groupBy("block", "other_block")
     found = tiles.applyInArrow(search, tile_products.SCHEMA)
     best = materialize(first_rows(found, [F.desc("rounded"), "other"], k, by=["number"]))
-    release(residuals, lists)
+    release(residuals, lists, sums)
 
     named = lookup(best, items.selectExpr("number AS other", "item_id AS similar_item_id"), "other", "inner")
     named = lookup(named, items.select("number", "item_id"), "number", "inner", origin=best)
     return named.select("item_id", "place", "similar_item_id", "n_users", "similarity")
+
+
+def _tile_sums(lists: DataFrame, block_items: int) -> DataFrame:
+    others = lists.selectExpr("user_id", "block AS other_block", "entries AS other_entries")
+    paired = lookup(lists, others, "user_id", "inner", unique=False).where("block <= other_block")
+    paired = paired.withColumn("tile", F.struct("block", "other_block"))
+    tasks = F.expr(f"ceil(sum(size(entries) * size(other_entries)) / {PRODUCTS_PER_TASK}) AS tasks")
+    heavy = materialize(paired.groupBy("tile").agg(tasks, F.count("*").alias("n")).where("tasks > 1"))
+    shared = lookup(paired, heavy, "tile", count="n").withColumn("task", F.expr("pmod(hash(user_id), nvl(tasks, 1))"))
+
+    def add_up(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from sum_products((key[0].as_py(), key[1].as_py()), batches, block_items)
+
+    keys = ("block", "other_block", "task")
+    dealt = shared.select(*keys, "entries", "other_entries").repartition(shuffle_partitions(shared), *keys)
+    return dealt.groupBy(*keys).applyInArrow(add_up, tile_products.SUMS_SCHEMA)
+
+
+def _in_tiles_of(lists: DataFrame, sums: DataFrame) -> DataFrame:
+    """These users' two lists for each tile that has sums."""
+    met = lookup(sums.select("block", "other_block").distinct(), lists, "block", "inner", unique=False)
+    others = lists.selectExpr("user_id", "block AS other_block", "entries AS other_entries")
+    return met.join(others, ["user_id", "other_block"]).drop("user_id")

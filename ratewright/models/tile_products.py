@@ -5,10 +5,12 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
+SUMS_SCHEMA = "block bigint, other_block bigint, sums binary"
 SCHEMA = "number bigint, other bigint, n_users bigint, similarity double, rounded double"
 TIE_DECIMALS = 9
 # A task holds about this many products at once, besides at most one sum for each pair of its tile.
 _PRODUCTS_AT_ONCE = 2**21
+_SUMS_PER_ROW = 2**12
 
 
 def _entries(batch: pa.RecordBatch, side: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -33,19 +35,27 @@ def _added_up(parts: list[np.ndarray]) -> np.ndarray:
     return np.stack([distinct, np.bincount(which, counts), np.bincount(which, products)])
 
 
+def sum_products(blocks: tuple[int, int], batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+    """The packed sums of a tile's pairs of items, from a row for each of some users who rated in both its blocks."""
+    sums = np.empty((3, 0))
+    for users in batches:
+        work = np.cumsum(_entries(users, "entries")[0] * _entries(users, "other_entries")[0])
+        _, starts, sizes = np.unique(work // _PRODUCTS_AT_ONCE, return_index=True, return_counts=True)
+        for start, size in zip(starts, sizes, strict=True):
+            sums = _added_up([sums, _products(users.slice(start, size), width)])
+    packed = [sums[:, start : start + _SUMS_PER_ROW].tobytes() for start in range(0, sums.shape[1], _SUMS_PER_ROW)]
+    yield pa.record_batch([*([block] * len(packed) for block in blocks), packed], ["block", "other_block", "sums"])
+
+
 def best_in_tile(
     blocks: tuple[int, int], batches: Iterator[pa.RecordBatch], width: int, k: int, fewest_users: int
 ) -> Iterator[pa.RecordBatch]:
-    """Each item's ``k`` most similar ones in the tile's other block, from a row for each user who rated in both."""
+    """Each item's ``k`` most similar ones in the tile's other block, from its ``sums`` and the busy users' rows."""
     sums, busy = np.empty((3, 0)), []
     for batch in batches:
-        is_busy = batch["busy"].to_numpy(zero_copy_only=False)
-        busy += [batch.take([row]) for row in np.flatnonzero(is_busy)]
-        users = batch.filter(~is_busy)
-        work = np.cumsum(_entries(users, "entries")[0] * _entries(users, "other_entries")[0])
-        _, starts, sizes = np.unique(work // _PRODUCTS_AT_ONCE, return_index=True, return_counts=True)
-        for start, size in zip(starts, sizes, strict=True):
-            sums = _added_up([sums, _products(users.slice(start, size), width)])
+        busy += [batch.take([row]) for row in np.flatnonzero(batch["sums"].is_null())]
+        parts = (np.frombuffer(packed).reshape(3, -1) for packed in batch["sums"].drop_null().to_pylist())
+        sums = _added_up([sums, *parts])
 
     (slot, other_slot), n_users, similarity = np.divmod(sums[0].astype(np.int64), width), sums[1], sums[2]
     for user in busy:
