@@ -10,8 +10,8 @@ from ratewright.operators.joins import lookup
 from ratewright.operators.merges import CurrentCatalogue
 from ratewright.operators.unions import union_all
 from ratewright.sources.keyed import KeyedTable
-from ratewright.sources.scratch import materialize, materialize_parts, release
-from ratewright.sources.store import Commit, Store, read_together
+from ratewright.sources.scratch import materialize, materialize_parts, materialize_with_totals, release
+from ratewright.sources.store import Commit, Store
 from ratewright.sources.tables import read_table, stream_table
 from ratewright.streaming.sinks import catch_up
 
@@ -20,6 +20,11 @@ _EVENT_COLUMNS = ("event_id", "user_id", "item_id", "rating", "received_at")
 _VERSION_COLUMNS = ("changed_at", "update_id", "withdrawn", "title", "genres")
 _HISTORY = "catalogue_history"
 _JOINED = "events_as_of"
+# Both tables are written in the order of their items' buckets, and the events then by day. As parts of the keys, these
+# columns carry a filter down to the files, whose statistics let a batch skip all that it doesn't reach.
+_BUCKET = "int(pmod(xxhash64(item_id), 4096)) AS bucket"
+_DAY = "unix_date(date(received_at)) AS day"
+_HISTORY_KEY, _JOINED_KEY = ("bucket", "update_id"), ("bucket", "day", "event_id")
 
 
 def stream_movie_updates(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
@@ -48,29 +53,45 @@ def stream_catalogue_as_of(spark: SparkSession, data_dir: str, *, output: str |
     store = Store(spark, output)
     write = partial(_write_as_of, store, read_table(spark, data_dir, "movies"))
     catch_up(union_all(events, updates), store, _JOINED, "append", write)
-    return KeyedTable(store, _JOINED, ["event_id"]).read()
+    return KeyedTable(store, _JOINED, _JOINED_KEY).read().drop("bucket", "day")
 
 
 def _write_as_of(store: Store, movies: DataFrame, commit: Commit, batch: DataFrame) -> None:
-    joined = KeyedTable(store, _JOINED, ["event_id"])
+    joined, logged = KeyedTable(store, _JOINED, _JOINED_KEY), KeyedTable(store, _HISTORY, _HISTORY_KEY)
     events, updates = materialize_parts(batch.distinct(), "is_update", [0, 1])
-    commit.write(_HISTORY, updates.select("item_id", *_VERSION_COLUMNS))
+    history = logged.upsert(commit, _in_order(updates.selectExpr("item_id", *_VERSION_COLUMNS, _BUCKET), _HISTORY_KEY))
+    history = union_all(logged.read(), history) if logged.exists() else history
 
-    changes = materialize(updates.groupBy("item_id").agg(F.min("changed_at").alias("earliest")))
     due = events.selectExpr(*_EVENT_COLUMNS, "false AS stored", "bigint(NULL) AS update_id")
-    if joined.exists() and not changes.isEmpty():
-        reached = lookup(joined.read(), changes, "item_id", "inner").where("received_at >= earliest")
-        reached = reached.join(events.select("event_id"), "event_id", "left_anti")
+    if joined.exists() and not updates.isEmpty():
+        reached = _reached_by(updates, joined.read()).join(events.select("event_id"), "event_id", "left_anti")
         due = materialize(union_all(due, reached.selectExpr(*_EVENT_COLUMNS, "true AS stored", "update_id")))
 
-    items = materialize(due.select("item_id").distinct())
-    history = lookup(read_together([*store.newest_first(_HISTORY), commit], _HISTORY), items, "item_id", "left_semi")
+    items = due.selectExpr("item_id", _BUCKET).distinct()
+    items, found = materialize_with_totals(items, buckets=F.collect_set("bucket"))
+    history = lookup(history.where(F.col("bucket").isin(found["buckets"])), items, "item_id", "left_semi")
     versions = history.selectExpr("item_id", "changed_at AS since", f"struct({', '.join(_VERSION_COLUMNS)}) AS version")
     decided = with_version(due, versions, "item_id", "received_at")
     changed = decided.where("NOT (stored AND update_id <=> version.update_id)")
     originals = movies.selectExpr("item_id", "struct(title, genres) AS original")
-    joined.upsert(commit, _described(lookup(changed, originals, "item_id", origin=due)))
-    release(events, changes, due, items)
+    described = materialize(_described(lookup(changed, originals, "item_id", origin=due)))
+    joined.upsert(commit, _in_order(described.selectExpr("*", _BUCKET, _DAY), _JOINED_KEY))
+    release(events, due, items, described)
+
+
+def _in_order(rows: DataFrame, key: tuple[str, ...]) -> DataFrame:
+    return rows.repartitionByRange(*key).sortWithinPartitions(*key)
+
+
+def _reached_by(updates: DataFrame, events: DataFrame) -> DataFrame:
+    """The stored events that were received no earlier than one of these updates changed their item."""
+    changes, found = materialize_with_totals(
+        updates.groupBy("item_id").agg(F.min("changed_at").alias("earliest")).selectExpr("*", _BUCKET),
+        buckets=F.collect_set("bucket"),
+        day=F.expr("unix_date(date(min(earliest)))"),
+    )
+    near = events.where(F.col("bucket").isin(found["buckets"]) & (F.col("day") >= found["day"]))
+    return lookup(near, changes.drop("bucket"), "item_id", "inner").where("received_at >= earliest")
 
 
 def _described(events: DataFrame) -> DataFrame:

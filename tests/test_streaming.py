@@ -1,6 +1,7 @@
 """A stream's result depends neither on how its input is cut into batches nor on where it was stopped."""
 
 import random
+import re
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -9,7 +10,9 @@ import pytest
 
 from ratewright.operators.merges import CurrentCatalogue
 from ratewright.plans.loading import merge_movie_updates
+from ratewright.sources.keyed import KeyedTable
 from ratewright.sources.store import Store
+from ratewright.sources.tables import SCHEMAS, literal_table
 from ratewright.streaming import aggregates, aggregates_sql, catalogue, ingest, ingest_sql, scoring, scoring_sql
 from ratewright.streaming.catalogue_sql import STREAM_CATALOGUE_AS_OF_SQL
 from tests import sample_tables
@@ -97,6 +100,22 @@ def test_a_late_update_rewrites_only_the_events_that_it_decides(spark, tmp_path)
     assert_same_rows(Store(spark, output).latest("events_as_of").select("event_id"), [(10,), (500,)])
 
 
+def test_an_update_reads_only_its_bucket_of_the_events_from_its_day_on(spark, tmp_path):
+    store, day = Store(spark, str(tmp_path)), datetime(1970, 1, 11)
+    stored = KeyedTable(store, "events", catalogue._JOINED_KEY)
+    for event_id, item_id in enumerate([7, 7, 8]):
+        event = [(event_id, 1, item_id, 3.0, None, day + timedelta(days=event_id - 1))]
+        with store.commit("events") as commit:
+            rows = literal_table(spark, event, SCHEMAS["rating_feed"])
+            stored.upsert(commit, rows.selectExpr("*", catalogue._BUCKET, catalogue._DAY))
+    update = literal_table(spark, [(1, 7, None, None, True, day)], SCHEMAS["movie_updates"])
+    reached = catalogue._reached_by(update, stored.read())
+    assert [row.event_id for row in reached.collect()] == [1]
+    plan = spark._jvm.PythonSQLUtils.explainString(reached._jdf.queryExecution(), "formatted")
+    pushed = re.findall(r"PushedFilters: (.*)\nReadSchema: .*event_id", plan)
+    assert {"EqualTo(bucket" in scan and "GreaterThanOrEqual(day,10)" in scan for scan in pushed} == {True}
+
+
 def test_a_batch_writes_only_its_own_items_but_moves_every_effect(spark, tmp_path):
     output = str(tmp_path / "output")
     for number, ratings in enumerate([{1: 5.0, 2: 3.0}, {2: 1.0}]):
