@@ -164,7 +164,8 @@ def test_a_backtest_of_many_years_is_fitted_in_parts(spark, odd_dir, monkeypatch
     assert_matches_sql(evaluation.yearly_backtest(spark, odd_dir), odd_dir, evaluation_sql.YEARLY_BACKTEST_SQL)
 
 
-def test_a_refresh_needs_no_history_survives_a_stop_and_ignores_repeats(spark, odd_dir, tmp_path):
+def test_a_refresh_needs_no_history_survives_a_stop_and_ignores_repeats(spark, odd_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr("ratewright.models.saved.MOST_BATCHES_READ", 2)
     history, features = materialize(read_ratings(spark, odd_dir)), read_features(spark, odd_dir)
     start_model(Store(spark, str(tmp_path)), history, FOUR_EFFECTS, PENALTY, features)
     release(history)
@@ -179,8 +180,9 @@ def test_a_refresh_needs_no_history_survives_a_stop_and_ignores_repeats(spark, o
     with stop_before_commit():
         refresh(feed)
     assert_matches_sql(stored(), odd_dir, fitting_sql.FIT_REGULARIZED_EFFECTS_SQL)
-    batches = [feed.where("event_id >= 100"), feed.where("event_id >= 100"), feed.where("event_id < 150"), feed]
-    assert list(map(refresh, batches)) == [True, False, True, False]
+    batches = [feed.where("event_id >= 100"), feed.where("event_id >= 100"), feed.where("event_id >= 50"), feed, feed]
+    assert list(map(refresh, batches)) == [True, False, True, True, False]
+    assert [commit.details["batches"] for commit in Store(spark, str(tmp_path)).history("pair_totals")] == [1, 2, 1, 2]
     assert_matches_sql(stored(), odd_dir, fitting_sql.REFRESH_EFFECTS_SQL)
 
 
