@@ -115,7 +115,7 @@ def forest_error_reduction(
     Store(spark, output).publish("feature_reductions", listed)
     of_feature = F.map_from_arrays(F.lit(list(totals)), F.lit(list(totals.values())))[F.col("feature")]
     figures = {"threshold": F.col("threshold").cast("double"), "feature_reduction": of_feature}
-    return forest.listing().withColumns(figures).drop("leaf")
+    return forest.listing().withColumns(figures).drop("node_no")
 
 
 def forest_out_of_bag(
