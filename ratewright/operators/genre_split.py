@@ -47,12 +47,14 @@ def split_genre_rows(
     kind = F.expr(f"int(exists({could_be_drawn})) + int(forall({could_be_drawn}))")
     none, some, every = materialize_parts(joined.withColumn("kind", kind).drop("_limit"), "kind", range(3))
 
-    candidates = explode_genres(union_all(some, every))
-    drawn = is_drawn(candidates, "band", {band.number: (band.quota(share), band.size) for band in bands}, draw)
+    candidates, quotas = union_all(some, every), {band.number: (band.quota(share), band.size) for band in bands}
+    drawn = is_drawn(explode_genres(candidates), "band", quotas, draw)
     last_copy = f"array_max(transform(sequence(1, {_COPIES}), genre_pos -> ({draw.fraction}, genre_pos AS pos))).pos"
     known = rated.without(every.withColumn("genre_pos", F.expr(last_copy)).where(drawn))
+
+    if_drawn = explode_genres(known.assign(candidates, "test", "dropped", alike=True))
     return union_all(
-        union_all(explode_genres(none), candidates.where(~drawn)).withColumn("split", F.lit("train")),
-        known.assign(candidates.where(drawn), "test", "dropped", alike=True),
+        explode_genres(none).withColumn("split", F.lit("train")),
+        if_drawn.withColumn("split", F.when(drawn, F.col("split")).otherwise("train")),
         known.assign(validation_rows, "validation", "dropped", origin=validation),
     ).drop("band")
