@@ -19,12 +19,12 @@ from pyspark.sql import functions as F
 
 from ratewright.llm.frames import look_up_as, text_of
 from ratewright.operators.joins import lookup
-from ratewright.operators.sizing import shuffle_partitions
 from ratewright.sources.scratch import materialize, materialize_with_totals, release
 
 LEVELS = ("domain", "lang", "source")
-# A leaf's epoch is counted in this many ranges per shuffle partition, of which only one has to be put in order.
-_RANGES_PER_PARTITION = 16
+# The end of a leaf's epoch is narrowed down by so many bits of its draw at a time. However large the leaf, no more
+# than about 2**_RANGE_BITS of its ranges or documents are thus ever put in order.
+_RANGE_BITS = 6
 
 
 @dataclass(frozen=True)
@@ -123,26 +123,31 @@ def plan_mixture(docs: DataFrame, mixture: Mixture, tokens: Column | None = None
     leaf = F.struct("lang", "source").alias("leaf")
     sized = materialize(docs.select("doc_id", leaf, counted.alias("n_tokens")))
     supply = sized.groupBy("leaf").agg(F.count("*").alias("n_docs"), F.sum("n_tokens").alias("tokens"))
-    plan = materialize(
-        allot_budgets(supply.select("*", "leaf.*"), mixture).selectExpr(
-            "*", "budget div greatest(tokens, 1) AS full_epochs", "budget % greatest(tokens, 1) AS rest"
-        )
+    epochs = ("budget div greatest(tokens, 1) AS full_epochs", "budget % greatest(tokens, 1) AS rest")
+    plan, totals = materialize_with_totals(
+        allot_budgets(supply.select("*", "leaf.*"), mixture).selectExpr("*", *epochs), most_docs=F.max("n_docs")
     )
 
     unfinished = plan.select("leaf", "n_docs", "full_epochs", "rest")
-    placed = lookup(sized, unfinished, "leaf", "inner", count="n_docs").where("rest > 0")
-    placed = placed.withColumn("place", _place_in_epoch(F.col("full_epochs"), mixture.seed))
-    range_bits = math.ceil(math.log2(_RANGES_PER_PARTITION * shuffle_partitions(docs)))
-    placed = placed.withColumn("range", F.struct("leaf", F.shiftright("place.draw", 64 - range_bits).alias("number")))
-
-    ending = materialize(_where_the_rest_ends(placed, "range").drop("leaf"))
-    inside = lookup(placed.drop("rest"), ending, "range", "inner", identity=["doc_id"])
+    inside = lookup(sized, unfinished, "leaf", "inner", count="n_docs").where("rest > 0")
+    inside = inside.withColumn("place", _place_in_epoch(F.col("full_epochs"), mixture.seed))
+    for bits in range(_RANGE_BITS, (totals["most_docs"] or 0).bit_length(), _RANGE_BITS):
+        inside = _narrowed(inside, bits)
     lasts = _where_the_rest_ends(inside, "place").selectExpr("leaf", "place AS last")
     planned = materialize(plan.join(lasts, "leaf", "left"))
-    release(sized, plan, ending)
+    release(sized, plan, inside)
     return planned.select(*LEVELS, "n_docs", "tokens", "budget", "full_epochs", "last")
 
 
+def _narrowed(placed: DataFrame, bits: int) -> DataFrame:
+    """Of each leaf, the documents whose draws share their leading bits with the last one read, and their ``rest``."""
+    ranged = placed.withColumn("range", F.struct("leaf", F.shiftright("place.draw", 64 - bits).alias("number")))
+    ending = materialize(_where_the_rest_ends(ranged, "range").drop("leaf"))
+    inside = materialize(lookup(ranged.drop("rest"), ending, "range", "inner", identity=["doc_id"]))
+    release(placed, ending)
+    return inside
+
+
 def _where_the_rest_ends(rows: DataFrame, step: str) -> DataFrame:
     """For each leaf, the ``step`` in which its running total reaches ``rest``, and the rest that is left for it."""
     steps = rows.groupBy("leaf", "rest", step).agg(F.sum("n_tokens").alias("n_tokens"))
