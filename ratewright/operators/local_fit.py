@@ -14,9 +14,11 @@ def _coefficients(x: np.ndarray, at: float) -> np.ndarray:
     nearest = int(SPAN * len(x)) - 1
     offsets = (x - at) / np.partition(np.abs(x - at), nearest)[nearest]
     root_weights = np.clip(1 - np.abs(offsets) ** 3, 0, None) ** 1.5
-    # Normal equations would lose most digits in a gap between the points, such as a mistyped year leaves.
-    orthogonal, triangular = np.linalg.qr(np.vander(offsets, 3) * root_weights[:, None])
-    return root_weights * orthogonal[:, -1] / triangular[-1, -1]
+    # In a gap between the points, such as a mistyped year leaves, normal equations or powers around ``at`` would lose
+    # many digits.
+    centre = np.average(x, weights=root_weights)
+    orthogonal, triangular = np.linalg.qr(np.vander(x - centre, 3) * root_weights[:, None])
+    return root_weights * (orthogonal @ np.linalg.solve(triangular.T, np.vander([at - centre], 3)[0]))
 
 
 def _smoother(x: np.ndarray, places: np.ndarray) -> np.ndarray:

@@ -1,6 +1,7 @@
 """The approximate jobs stay within their error bounds, and the smoother matches a direct fit."""
 
 import math
+from decimal import Decimal, localcontext
 
 import numpy as np
 import pytest
@@ -114,11 +115,13 @@ def test_without_ratings_estimates_are_null(spark, empty_dir):
 
 
 def local_coefficients(x: np.ndarray, at: float) -> np.ndarray:
-    """What each point contributes to the weighted least-squares quadratic at one place."""
-    distances = np.abs(x - at)
-    reach = np.sort(distances)[len(x) * 3 // 4 - 1]
-    roots = np.sqrt(np.where(distances < reach, (1 - (distances / reach) ** 3) ** 3, 0))
-    return np.linalg.pinv(np.vander(x - at, 3) * roots[:, None])[-1] * roots
+    """What each point contributes to the weighted least-squares quadratic at one place, worked out to 60 digits."""
+    with localcontext(prec=60):
+        offsets = np.array([Decimal(each) - Decimal(at) for each in x])
+        weights = np.maximum(1 - (abs(offsets) / sorted(abs(offsets))[len(x) * 3 // 4 - 1]) ** 3, 0) ** 3
+        s0, s1, s2, s3, s4 = (sum(math.prod([weights, *[offsets] * power])) for power in range(5))
+        a, b, c = s2 * s4 - s3 * s3, s2 * s3 - s1 * s4, s1 * s3 - s2 * s2
+        return (weights * (a + offsets * (b + offsets * c)) / (a * s0 + b * s1 + c * s2)).astype(float)
 
 
 def yearly_series(data_dir: str, rows: str, label: str) -> list[tuple]:
