@@ -26,8 +26,9 @@ LETTERS = r"[A-Za-zÀ-ÿ]"
 MIN_LENGTH, MIN_COUNT = 6, 5
 # A word's form occurs at least so many times as often as the word.
 DOMINANCE = 5
-WORDS_PER_STATE = 2**14
-_WORDS_PER_ACCEPTOR = 2**16
+WORDS_PER_STATE = 2**11
+# States are gathered into acceptors of about this many words, and each task gets several, which evens out the load.
+_WORDS_PER_ACCEPTOR, _FEWEST_ACCEPTORS_PER_TASK = 2**16, 8
 
 
 def word_occurrences(docs: DataFrame, min_length: int = MIN_LENGTH, letters: str = LETTERS) -> DataFrame:
@@ -69,9 +70,12 @@ def near_pairs(vocabulary: DataFrame, words_per_state: int = WORDS_PER_STATE) ->
         entries = lookup(entries, crowded, "state", "left_semi", count="size", identity=["word"])
         entries = entries.selectExpr("word", "length", halves)
 
-    n_acceptors = max(shuffle_partitions(vocabulary), math.ceil(n_entries / _WORDS_PER_ACCEPTOR))
-    dealt = union_all(*finished, entries).withColumn("state", F.pmod("state", n_acceptors))
-    return dealt.groupBy("state").applyInArrow(_compose, "word string, other string").distinct()
+    n_tasks = shuffle_partitions(vocabulary)
+    n_acceptors = max(_FEWEST_ACCEPTORS_PER_TASK * n_tasks, math.ceil(n_entries / _WORDS_PER_ACCEPTOR))
+    dealt = union_all(*finished, entries).withColumn("acceptor", F.pmod("state", n_acceptors)).drop("state")
+    # Words are much work for their bytes, so Spark must not gather them into few tasks by their size.
+    acceptors = dealt.repartition(n_tasks, "acceptor").groupBy("acceptor")
+    return acceptors.applyInArrow(_compose, "word string, other string").distinct()
 
 
 def _compose(entries: pa.Table) -> pa.Table:
