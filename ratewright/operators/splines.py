@@ -63,7 +63,8 @@ def smooth_by_splines(
         each_series = zip(places.to_pylist(), intervals.to_pylist(), strict=True)
         return pa.array([fit_spline(*series, penalties) for series in each_series], FIT_TYPE)
 
-    fits = materialize(outlines.join(equations, "series").withColumn("f", solve("knots", "intervals")).drop("intervals"))
+    solved = outlines.join(equations, "series").withColumn("f", solve("knots", "intervals"))
+    fits = materialize(solved.drop("intervals"))
     release(outlines)
 
     terms = (f"f.weights[{N_SHAPES} * stretch + {place}] * {shape}" for place, shape in enumerate(_SHAPES))

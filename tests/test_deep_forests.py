@@ -113,6 +113,17 @@ def test_rows_reach_the_same_leaves_in_a_partitioned_forest(spark, extreme_ratin
         assert (row.prediction, row.spread) == pytest.approx((np.mean(votes), np.std(votes)))
 
 
+def test_a_pair_with_more_draws_than_a_task_may_hold_ends_in_the_crown(spark, monkeypatch):
+    ids = ("if(id < 4, id, 2) AS user_id", "if(id < 4, -id, 5) AS item_id")
+    ratings = spark.range(400).selectExpr("id", *ids, "id % 11 / 2 AS rating")
+    whole = fit_forest(ratings, settings=ForestSettings.full_depth(2))
+    expected = whole.predict(ratings).collect()
+    monkeypatch.setattr("ratewright.models.forest.SHIPPED_NODES", 0)
+    in_parts = fit_forest(ratings, settings=replace(whole.settings, task_draws=50))
+    assert in_parts.nodes.where("in_crown AND feature < 0 AND n_draws > 300").count() == 2
+    assert_same_rows(in_parts.predict(ratings), expected)
+
+
 @settings(deadline=None, max_examples=30)
 @given(st.integers(0, 2**32), st.integers(0, 10**5), st.integers(0, 10**5), st.floats(0, 5), st.floats(0, 5))
 def test_a_small_summary_holds_the_best_cut_whatever_lies_around_its_run(seed, n_before, n_after, before, after):
