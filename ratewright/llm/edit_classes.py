@@ -7,13 +7,12 @@ of the distance rules it out, so the waves lose no link. Its work is quadratic i
 fail to be near copies.
 """
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratewright.llm.components import connected_components, label_components
 from ratewright.llm.edit_embedding import EditEmbedding, outline
+from ratewright.llm.edit_tiles import verified_links
 from ratewright.llm.frames import text_of, utf8_of
 from ratewright.operators.joins import lookup
 from ratewright.operators.sizing import shuffle_partitions
@@ -27,13 +26,16 @@ def near_copy_classes(docs: DataFrame, embedding: EditEmbedding = EditEmbedding(
     """One row per input row: ``doc_id``, and as ``class_id`` the smallest id that a chain of near copies reaches.
 
     Every link is verified. Equal texts, null and empty ones among them, are always in one class; other near copies
-    are found if they share a band, which is the likelier the fewer the edits and the more the bands. Other columns
-    are ignored, and an empty table gives no rows.
+    are found if they share a band, which is the likelier the fewer the edits and the more the bands. Texts of any
+    length are compared whole. A row goes by its text, also if its id repeats or is null, and a class without any id has
+    a null ``class_id``. Other columns are ignored, and an empty table gives no rows.
     """
     keyed = docs.select("doc_id", text_of().alias("text"))
-    keyed = keyed.withColumn("node", F.substring(F.unhex(F.sha2(utf8_of(), 256)), 1, _DIGEST_BYTES))
+    keyed = keyed.withColumn("digest", F.substring(F.unhex(F.sha2(utf8_of(), 256)), 1, _DIGEST_BYTES))
     figures = [F.min("doc_id").alias("first_id"), F.count("*").alias("copies"), F.first("text").alias("text")]
-    texts = materialize(keyed.groupBy("node").agg(*figures).withColumn("outline", outline()))
+    distinct = keyed.groupBy("digest").agg(*figures).withColumn("outline", outline())
+    # The numbers describe one particular layout, so they are written down before anything relies on them.
+    texts = materialize(distinct.withColumn("node", F.monotonically_increasing_id()))
 
     banded = materialize(texts.select("node", F.explode(embedding.fingerprint()["bands"]).alias("bucket")))
     buckets = banded.groupBy("bucket").agg(F.min("node").alias("leader"), F.count("*").alias("size"))
@@ -42,16 +44,16 @@ def near_copy_classes(docs: DataFrame, embedding: EditEmbedding = EditEmbedding(
     release(banded, buckets)
 
     first_pairs = members.groupBy("node").agg(F.max_by("leader", F.struct("size", "leader"))).toDF("a", "b")
-    roots = connected_components(_verified(first_pairs, texts, embedding))
-    for propose in (_pairs_with_delegates, partial(_open_pairs, texts=texts, embedding=embedding)):
+    roots = connected_components(verified_links(first_pairs, texts, embedding))
+    for propose in (_pairs_with_delegates, _open_pairs):
         contested = _contested(members, roots)
-        links = _verified(propose(contested), texts, embedding)
+        links = verified_links(propose(contested), texts, embedding)
         roots = connected_components(union_all(roots.toDF("a", "b"), links))
         release(contested, links)
 
     classes = label_components(texts.drop("text", "outline"), roots)
     release(texts, members)
-    classed = lookup(keyed.drop("text"), classes, "node", "inner", count="copies")
+    classed = lookup(keyed.drop("text"), classes, "digest", "inner", count="copies")
     return classed.selectExpr("doc_id", "component_id AS class_id")
 
 
@@ -71,24 +73,11 @@ def _pairs_with_delegates(contested: DataFrame) -> DataFrame:
     return contested.where("root != largest.root").selectExpr("node AS a", "largest.delegate AS b")
 
 
-def _open_pairs(contested: DataFrame, texts: DataFrame, embedding: EditEmbedding) -> DataFrame:
-    """A bucket's pairs of different classes that may be near copies. One of the two is outside the largest class."""
-    outlined = contested.join(texts.select("node", "outline"), "node")
-    outsiders = outlined.where("root != largest.root").selectExpr("bucket", "struct(node, root, outline) AS other")
-    outsiders = materialize(outsiders.withColumn("other_id", F.xxhash64("other.node")))
-    met = lookup(outlined, outsiders, "bucket", "inner", unique=False, origin=contested, identity=["node"])
-    once = F.expr("root != other.root AND (root = largest.root OR node > other.node)")
-    met = met.where(once & embedding.within_reach(F.col("outline"), F.col("other.outline")))
-    return met.selectExpr("greatest(node, other.node) AS a", "least(node, other.node) AS b")
-
-
-def _verified(pairs: DataFrame, texts: DataFrame, embedding: EditEmbedding) -> DataFrame:
-    # Pairs are few bytes but much work, so Spark must not gather them into few tasks by their size.
-    spread = pairs.where("a != b").repartition(shuffle_partitions(pairs), "a", "b")
-    distinct = with_texts = materialize(spread.distinct())
-    for end, other_end in ("ab", "ba"):
-        named = texts.selectExpr(f"node AS {end}", f"text AS text_{end}")
-        with_texts = lookup(with_texts, named, end, "inner", origin=distinct, identity=[other_end])
-    links = materialize(with_texts.where(embedding.verify("text_a", "text_b").isNotNull()).select("a", "b"))
-    release(distinct)
-    return links
+def _open_pairs(contested: DataFrame) -> DataFrame:
+    """A bucket's pairs of different classes. One of the two is outside the largest class."""
+    outsiders = contested.where("root != largest.root").selectExpr("bucket", "node AS other_id", "root AS other_root")
+    # Few rows make many pairs. Spread by node, a pair's repeats from different buckets also merge within one task.
+    spread = contested.repartition(shuffle_partitions(contested), "node")
+    met = lookup(spread, materialize(outsiders), "bucket", "inner", unique=False, origin=contested, identity=["node"])
+    once = met.where("root != other_root AND (root = largest.root OR node > other_id)")
+    return once.selectExpr("node AS a", "other_id AS b")

@@ -9,7 +9,8 @@ of any length. Ahead of them stand the text's length, digest and last symbols, s
 samples shows too. Bands of the samples propose pairs, and the edit distance verifies them.
 
 After many edits, or one long insertion, two walks seldom meet again. So further bands sample the text's runs of
-characters by their hashes (MinHash), which pick the same runs wherever the edits have moved them.
+characters by their hashes (MinHash), which pick the same runs wherever the edits have moved them. The runs of a band
+come from parts of the text that lie far apart, so texts that have only one passage in common seldom share it.
 """
 
 import functools
@@ -45,9 +46,14 @@ _CLASS_FACTOR, _MAX_SHARE = 1.25, 0.1
 _FEW_WALKS = 48
 # An outline has 2**_OUTLINE_BITS bins for runs of so many characters. An edit ends and starts at most as many runs.
 _RUN_CHARS, _OUTLINE_BITS = 4, 10
+# Each character of prose adds about so many bits to what tells its runs apart.
+_BITS_PER_CHAR = 3
 _GOLDEN_RATIO = 0x9E3779B1
-# Sampled runs gain a character every so many classes of length, since long texts share short runs by chance.
-_CLASSES_PER_CHAR = 4
+# Sampled runs gain a character every so many classes of length, since long texts share short runs by chance. Of runs
+# beyond the longest, too few would outlast the edits that near copies may have.
+_CLASSES_PER_CHAR, _LONGEST_RUN = 3, 11
+# Runs are sampled within 2**_PART_BITS equal parts of a text.
+_PART_BITS = 3
 # Up to so many edits are quickest to find along diagonals. More are found by bit vectors, in blocks of so many columns.
 _FEW_EDITS, _BLOCK_COLUMNS = 16, 256
 
@@ -67,8 +73,8 @@ class EditEmbedding:
     band_samples: int = 10
     max_edits: int | None = None
     seed: int = 1
-    run_bands: int = 48
-    band_runs: int = 3
+    run_bands: int = 88
+    band_runs: int = 2
 
     def fingerprint(self, text: str | Column = "text") -> Column:
         """The text's ``fingerprint``, and the hashes of its ``bands``."""
@@ -90,6 +96,29 @@ class EditEmbedding:
         """The edit distance of two texts that are near copies, and null for any others."""
         return self._apply(_Walker.verify, [text, other], "int")
 
+    def allowed_edits(self, length: int) -> int:
+        """The most edits between near copies of which the longer has so many characters."""
+        limit = int(_MAX_SHARE * length)
+        return limit if self.max_edits is None else min(limit, self.max_edits)
+
+    def near_test(self) -> Callable[[str, str], bool]:
+        """Whether two texts are near copies, for a task that asks about the same texts again and again.
+
+        It counts each text's characters and runs once; the longer the text, the longer the runs and the more the bins.
+        These counts bound the distance from below (Ukkonen, 1992), which rules out most unrelated texts cheaply.
+        """
+        counts = functools.cache(_run_counts)
+
+        def are_near(one: str, other: str) -> bool:
+            length = max(len(one), len(other), 1)
+            limit, run_bits = self.allowed_edits(length), length.bit_length() + 1
+            for chars, bits in ((1, _OUTLINE_BITS), (math.ceil(run_bits / _BITS_PER_CHAR), run_bits)):
+                if _unmatched_runs(counts(one, chars, bits), counts(other, chars, bits)) > chars * limit:
+                    return False
+            return edit_distance(one, other, limit) is not None
+
+        return are_near
+
     def within_reach(self, one: Column, other: Column) -> Column:
         """False if the :func:`outline` of two texts proves that they are no near copies. It takes no Python.
 
@@ -133,9 +162,29 @@ def _run_hashes(text: str, run_chars: int) -> np.ndarray:
     return hashes
 
 
+def _within(parts: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """The hashes with their parts as the leading bits."""
+    return parts << 32 - _PART_BITS | hashes >> _PART_BITS
+
+
+def _band_hashes(sampled: np.ndarray, kind: int, multipliers: np.ndarray) -> list[int]:
+    return ((sampled * multipliers[:, 1:]).sum(axis=1) + kind * multipliers[:, 0]).tolist()
+
+
+def _run_counts(text: str, run_chars: int, bits: int) -> np.ndarray:
+    """How many of the text's runs of characters hash to each of 2**bits bins, in the narrowest signed type."""
+    counts = np.bincount(_run_hashes(text, run_chars) >> 32 - bits, minlength=2**bits)
+    return counts.astype(np.min_scalar_type(-1 - counts.max()))
+
+
+def _unmatched_runs(counts: np.ndarray, other_counts: np.ndarray) -> int:
+    """The runs that the longer text has beyond the other. An edit takes away at most as many as a run is long."""
+    surplus = counts - other_counts
+    return (np.abs(surplus).sum() + abs(surplus.sum())) // 2
+
+
 def _parities(text: str) -> np.ndarray:
-    counts = np.bincount(_run_hashes(text, _RUN_CHARS) >> 32 - _OUTLINE_BITS, minlength=2**_OUTLINE_BITS)
-    return np.packbits(counts % 2).view(np.int64)
+    return np.packbits(_run_counts(text, _RUN_CHARS, _OUTLINE_BITS) % 2).view(np.int64)
 
 
 def _head(text: str) -> np.ndarray:
@@ -164,7 +213,9 @@ class _Walker:
         shape = (settings.run_bands, settings.band_runs + 1)
         self._run_multipliers = self._random("run hashes", math.prod(shape), "<i8").reshape(shape)
         shape = (settings.run_bands, settings.band_runs)
-        self._run_marks = self._random("runs", math.prod(shape), "<u4").reshape(shape)
+        band, run = np.indices(shape, np.uint32)
+        parts = (band + (run << _PART_BITS) // settings.band_runs) % 2**_PART_BITS
+        self._run_marks = _within(parts, self._random("runs", math.prod(shape), "<u4").reshape(shape))
 
     def _random(self, purpose: str, size: int, data_type) -> np.ndarray:
         stream = hashlib.shake_128(f"{self._settings.seed}:{purpose}".encode())
@@ -192,8 +243,7 @@ class _Walker:
         return list(itertools.starmap(self._edits, rows))
 
     def _edits(self, text: str, other: str) -> int | None:
-        limit, max_edits = int(_MAX_SHARE * max(len(text), len(other))), self._settings.max_edits
-        return edit_distance(text, other, limit if max_edits is None else min(limit, max_edits))
+        return edit_distance(text, other, self._settings.allowed_edits(max(len(text), len(other))))
 
     def _fingerprints(self, rows: list[list[str]]) -> dict[str, np.ndarray]:
         """Each distinct text's head, and its walks' symbols at the sampled steps up to the first after they end."""
@@ -243,33 +293,40 @@ class _Walker:
     def _bands(self, fingerprint: np.ndarray, text: str) -> list[int]:
         """The hashes of the text's bands in its class of length and in the class below."""
         own_class, hashes = int(math.log(len(text) + 1, _CLASS_FACTOR)), []
-        sampled_runs = functools.cache(functools.partial(self._sampled_runs, text))
-        for length_class in (own_class, own_class - 1):
+        classes = own_class, own_class - 1
+        for length_class in classes:
             symbols = fingerprint[_HEAD_BYTES:].take(self._places_of_bands(length_class), mode="clip")
-            runs = sampled_runs(max(length_class // _CLASSES_PER_CHAR, 2))
-            for sampled, multipliers in ((symbols, self._multipliers), (runs, self._run_multipliers)):
-                hashes += ((sampled * multipliers[:, 1:]).sum(axis=1) + (length_class + 2) * multipliers[:, 0]).tolist()
+            hashes += _band_hashes(symbols, length_class + 2, self._multipliers)
+        for run_chars in sorted({min(max(each // _CLASSES_PER_CHAR, 2), _LONGEST_RUN) for each in classes}):
+            hashes += _band_hashes(self._sampled_runs(text, run_chars), run_chars, self._run_multipliers)
         return hashes
 
     def _sampled_runs(self, text: str, run_chars: int) -> np.ndarray:
-        """For each random mark, the next hash of a run. Two texts agree on it by the share of runs they both have."""
+        """For each random mark, the next hash of a run. Two texts agree on it by the runs they share in its part."""
         hashes = _run_hashes(text.ljust(run_chars), run_chars)
-        hashes = np.sort((hashes ^ hashes >> 15) * _GOLDEN_RATIO)
+        parts = ((np.arange(len(hashes)) << _PART_BITS) // len(hashes)).astype(np.uint32)
+        hashes = np.sort(_within(parts, (hashes ^ hashes >> 15) * _GOLDEN_RATIO))
         return hashes.take(hashes.searchsorted(self._run_marks), mode="wrap")
 
     def _places_of_bands(self, length_class: int) -> np.ndarray:
         """Where in a fingerprint each band's samples lie: evenly over a walk's two steps per character."""
         if length_class not in self._band_places:
             walks, (n_bands, _) = self._settings.walks, self._multipliers.shape
-            shares = self._random(f"bands {length_class}", n_bands * self._settings.band_samples, "<u2") / 2**16
+            n_samples = self._settings.band_samples
+            offsets = self._random(f"bands {length_class}", n_bands * n_samples, "<u2").reshape(n_bands, -1) / 2**16
+            shares = (np.arange(n_samples) + offsets) / n_samples
             sample = np.searchsorted(self._steps, shares * 2 * _CLASS_FACTOR**length_class, "right") - 1
-            self._band_places[length_class] = sample.reshape(n_bands, -1) * walks + np.arange(n_bands)[:, None] % walks
+            self._band_places[length_class] = sample * walks + np.arange(n_bands)[:, None] % walks
         return self._band_places[length_class]
 
 
 def edit_distance(one: str, other: str, limit: int) -> int | None:
     """The Levenshtein distance if it is at most ``limit``. Lower limits go first, so that close texts cost little."""
     shorter, longer = sorted((one, other), key=len)
+    # A common beginning or ending takes no edits. Each turn drops a beginning and reverses what is left.
+    for _ in range(2):
+        shared = _end_of_match(shorter, longer, 0, 0, len(shorter))
+        shorter, longer = shorter[shared:][::-1], longer[shared:][::-1]
     tried = min(limit, _FEW_EDITS)
     distance = _distance_by_diagonals(shorter, longer, tried)
     while distance is None and tried < limit:

@@ -3,6 +3,7 @@
 import itertools
 import random
 import statistics
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -12,6 +13,7 @@ from hypothesis import strategies as st
 from ratewright.llm import edit_embedding
 from ratewright.llm.edit_classes import near_copy_classes
 from ratewright.llm.edit_embedding import EditEmbedding, edit_distance, outline
+from ratewright.llm.edit_tiles import into_tiles
 from tests.llm.frames import by_id, components, documents, prose, table
 
 
@@ -191,6 +193,75 @@ def test_copies_with_changed_words_are_found_at_every_length(spark, n_words):
     assert statistics.mean(row.others[0].edits is not None for row in compared) >= 0.9
 
 
+def share_a_band(pairs: list[tuple[str, str]]) -> list[bool]:
+    walker = edit_embedding._Walker(EditEmbedding())
+    bands = [set(own) for _, own in walker.describe([[text] for pair in pairs for text in pair])]
+    return [bool(one & other) for one, other in zip(bands[::2], bands[1::2], strict=True)]
+
+
+@pytest.mark.parametrize("n_words", [4, 15, 60, 250, 1_000, 4_000])
+def test_copies_with_a_tenth_of_their_characters_edited_share_a_band_at_every_length(n_words):
+    draws = random.Random(11)
+    # Made-up prose, corrupted on purpose.
+    texts = [prose(draws, n_words) for _ in range(200)]
+    assert statistics.mean(share_a_band([(text, edited(draws, text, len(text) // 10)) for text in texts])) >= 0.9
+
+
+@pytest.mark.parametrize("words_before", [0, 100, 200])
+def test_a_common_passage_of_a_third_of_the_text_seldom_makes_a_candidate(words_before):
+    draws = random.Random(12)
+    passage = prose(draws, 100)
+    texts = [" ".join([prose(draws, words_before), passage, prose(draws, 200 - words_before)]) for _ in range(200)]
+    assert statistics.mean(share_a_band(list(itertools.pairwise(texts)))) < 0.02
+
+
+@settings(max_examples=300, deadline=None, database=None)
+@given(st.text("abcé😀", min_size=20, max_size=120), st.integers(0, 14), st.integers())
+def test_the_counts_of_runs_rule_out_no_near_copy(text, n_edits, seed):
+    other = edited(random.Random(seed), text, n_edits)
+    are_near = EditEmbedding().near_test()
+    expected = full_distance(text, other) <= max(len(text), len(other)) // 10
+    assert are_near(text, other) == are_near(other, text) == expected
+
+
+@pytest.mark.parametrize("n_words", [20, 200, 1_000])
+def test_the_counts_of_runs_spare_unrelated_texts_the_distance(monkeypatch, n_words):
+    monkeypatch.setattr(edit_embedding, "edit_distance", lambda *_: pytest.fail("the distance was worked out"))
+    draws, are_near = random.Random(13), EditEmbedding().near_test()
+    texts = [prose(draws, 2 * n_words)[: 5 * n_words] for _ in range(10)]
+    assert not any(itertools.starmap(are_near, itertools.combinations(texts, 2)))
+
+
+def test_classes_hold_nine_in_ten_of_the_links_among_all_pairs_and_no_others(spark):
+    draws = random.Random(14)
+    # Made-up prose, corrupted on purpose up to the bound and beyond it.
+    originals = [prose(draws, n_words) for n_words in (5, 20, 80, 320, 900) for _ in range(10)]
+    texts = [edited(draws, text, len(text) * percent // 100) for text in originals for percent in (0, 3, 10, 14)]
+    links = [
+        (a, b)
+        for (a, one), (b, other) in itertools.combinations(enumerate(texts), 2)
+        if edit_distance(one, other, max(len(one), len(other)) // 10) is not None
+    ]
+    exact, found = components(range(len(texts)), links), by_id(near_copy_classes(documents(spark, texts)), "class_id")
+    assert all(exact[number] == exact[class_id] for number, class_id in enumerate(found))
+    for _, of_one_length in itertools.groupby(links, lambda link: link[0] // 40):
+        assert statistics.mean(found[a] == found[b] for a, b in of_one_length) >= 0.9
+
+
+def test_rows_go_by_their_text_whatever_their_id(spark):
+    one, copy, other = "a short sample text", "a short simple text", "something else entirely"
+    rows = [(3, one), (3, one), (None, copy), (5, copy), (5, other), (9, other), (None, "alone"), (7, None), (8, "")]
+    found = near_copy_classes(table(spark, rows, "doc_id bigint, text string")).collect()
+    expected = [(3, 3), (3, 3), (None, 3), (5, 3), (5, 5), (9, 5), (None, None), (7, 7), (8, 7)]
+    assert Counter(map(tuple, found)) == Counter(expected)
+
+
+def test_the_pairs_of_a_hub_are_cut_into_tiles_of_a_bounded_size(spark, either_join):
+    pairs = spark.range(1, 30_001).selectExpr("id AS a", "if(id % 3 = 0, 0, id - 1) AS b", "100L AS chars")
+    sizes = [row["count"] for row in into_tiles(pairs, chars_per_tile=10_000).groupBy("tile").count().collect()]
+    assert sum(sizes) == 30_000 and max(sizes) < 150
+
+
 def test_long_copies_with_changed_words_or_a_new_opening_share_a_class(spark):
     draws = random.Random(9)
     originals = [prose(draws, n_words) for n_words in (800, 800, 5_000)]
