@@ -144,6 +144,31 @@ def test_a_small_summary_holds_the_best_cut_whatever_lies_around_its_run(seed, n
     assert best_reduction(cells["n"].to_numpy(), cells["total"].to_numpy()) == pytest.approx(exhaustive, rel=1e-13)
 
 
+def test_leaves_are_tallied_by_row_and_tree_in_whatever_order_the_blocks_arrive(monkeypatch):
+    monkeypatch.setattr(tree_tasks, "RUN_ROWS", 2)
+    roots = trees.roots(range(2), 5, 1)
+    # Two stumps in one part, which cut at 1 and at 3.
+    stumps = {
+        "part": [0] * 6,
+        "node": np.add.outer(roots["node"], [0, 1, 7]).ravel(),
+        "feature": [0, trees.NONE, trees.NONE] * 2,
+        "threshold": [1, 0, 0, 3, 0, 0],
+        "right": [7, trees.NONE, trees.NONE, roots["node"][1] + 7, trees.NONE, trees.NONE],
+        "mean_rating": [3.0, 1.0, 4.5, 3.0, 2.5, 5.0],
+    }
+    nodes = pa.Table.from_batches(tree_tasks.deal_nodes(pa.table(stumps).take([5, 0, 2, 4, 3, 1]).to_batches(2)))
+    points = pa.record_batch({"x": pa.StructArray.from_arrays([np.arange(5)], ["item_id"]), "pos": np.arange(10, 15)})
+    sent = pa.Table.from_batches(tree_tasks.deal_points([points], trees.Router.of(roots), np.zeros(2, int), range(2)))
+    found = tree_tasks.find_leaves(sent.take([1, 0]), nodes, 4)
+    assert found["size"].to_pylist() == [4, 6] and not len(tree_tasks.find_leaves(sent[:0], nodes, 4))
+    tallied = pa.concat_tables(tree_tasks.tally_leaves(found.take([tally]), 2) for tally in range(2))
+    assert tallied.to_pydict() == {
+        "pos": [10, 11, 12, 13, 14],
+        "leaves": [[1, 1], [1, 1], [7, 1], [7, 1], [7, 7]],
+        "votes": [[1.0, 2.5], [1.0, 2.5], [4.5, 2.5], [4.5, 2.5], [4.5, 5.0]],
+    }
+
+
 def test_doubles_keep_their_order_as_integers():
     values = [-np.inf, -2.5, -5e-324, -0.0, 0.0, 5e-324, 1.0, np.nextafter(1, 2), np.inf]
     [ordinals] = trees.ordinals(pa.StructArray.from_arrays([values], ["effect"])).tolist()
@@ -224,6 +249,16 @@ def test_a_hot_leaf_is_searched_exactly_without_pairing_its_rows(spark, no_broad
     assert sum(pairs_met) < 0.15 * n_trees * (n_hot / np.e) ** 2
 
 
+def test_rows_that_share_both_small_and_large_leaves_are_listed_once_and_exactly(spark):
+    generator, leaves_per_tree = np.random.default_rng(3), [1, 2, 3, 40, 40, 40, 40, 200]
+    leaves = generator.integers(0, leaves_per_tree, (120, len(leaves_per_tree)))
+    columns = (np.arange(len(leaves)), generator.poisson(0.3, leaves.shape), leaves)
+    schema = "rating_id bigint, draws array<int>, leaves array<bigint>"
+    rows = literal_table(spark, zip(*(column.tolist() for column in columns), strict=True), schema)
+    found = bag_proximity.out_of_bag_neighbours(rows, "rating_id", 7).drop("draws", "leaves")
+    assert_same_rows(found, neighbours_by_brute_force(rows.collect(), 7))
+
+
 @pytest.mark.parametrize("name", ["forest_full_depth", "forest_full_study", "forest_oob_neighbours"])
 def test_without_ratings_there_are_no_rows(spark, empty_dir, name):
     assert getattr(deep_forests, name)(spark, empty_dir).collect() == []
