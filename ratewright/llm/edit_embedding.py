@@ -17,7 +17,7 @@ import functools
 import hashlib
 import itertools
 import math
-from collections.abc import Callable, Collection, Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -80,17 +80,16 @@ class EditEmbedding:
         """The text's ``fingerprint``, and the hashes of its ``bands``."""
         return self._apply(_Walker.describe, [text], "struct<fingerprint: binary, bands: array<bigint>>")
 
-    def compare(self, text: str | Column, *others: str | Column, likeness_only: Collection[int] = ()) -> Column:
+    def compare(self, text: str | Column, *others: str | Column) -> Column:
         """The text's ``fingerprint``, and in ``others`` a comparison with each further text.
 
         A comparison has the other's ``fingerprint``; their ``likeness``, from 0 to 1, which estimates the share of
         steps at which their walks agree; whether they are a ``candidate`` pair, by sharing a band; and the number of
-        ``edits`` between them if they are and it verifies them as near copies. These last two are costly, and are left
-        null for the positions of ``others`` that ``likeness_only`` names.
+        ``edits`` between them if they are and it verifies them as near copies.
         """
         comparison = "struct<fingerprint: binary, likeness: double, candidate: boolean, edits: int>"
         result = f"struct<fingerprint: binary, others: array<{comparison}>>"
-        return self._apply(functools.partial(_Walker.compare, likeness_only=likeness_only), [text, *others], result)
+        return self._apply(_Walker.compare, [text, *others], result)
 
     def verify(self, text: str | Column, other: str | Column) -> Column:
         """The edit distance of two texts that are near copies, and null for any others."""
@@ -225,14 +224,14 @@ class _Walker:
         prints = self._fingerprints(rows)
         return [(prints[text].tobytes(), self._bands(prints[text], text)) for [text] in rows]
 
-    def compare(self, rows: list[list[str]], likeness_only: Collection[int] = ()) -> list[tuple]:
+    def compare(self, rows: list[list[str]]) -> list[tuple]:
         prints = self._fingerprints(rows)
         bands = functools.lru_cache(lambda text: self._bands(prints[text], text))
         results = []
         for text, *others in rows:
             comparisons = []
-            for position, other in enumerate(others):
-                candidate = None if position in likeness_only else not set(bands(text)).isdisjoint(bands(other))
+            for other in others:
+                candidate = not set(bands(text)).isdisjoint(bands(other))
                 edits = self._edits(text, other) if candidate else None
                 likeness = self._likeness(prints[text], prints[other])
                 comparisons.append((prints[other].tobytes(), likeness, candidate, edits))

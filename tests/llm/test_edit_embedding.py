@@ -270,11 +270,11 @@ def test_long_copies_with_changed_words_or_a_new_opening_share_a_class(spark):
     assert by_id(near_copy_classes(documents(spark, originals + copies)), "class_id") == [0, 1, 2] * 3
 
 
-def test_asking_only_for_the_likeness_changes_nothing_else(spark):
+def test_every_further_text_is_banded_and_verified(spark):
     docs = table(spark, [(0, "a short sample text", "a short simple text")], "doc_id int, text string, copy string")
-    [row] = by_id(docs, EditEmbedding().compare("text", "copy", "copy", likeness_only=[0]))
-    brief, whole = row.others
-    assert brief[:2] == whole[:2] and brief[2:] == (None, None) and whole[2:] == (True, 1)
+    [row] = by_id(docs, EditEmbedding().compare("text", "copy", "copy"))
+    first, second = row.others
+    assert first == second and first[2:] == (True, 1)
 
 
 def test_an_empty_table(spark):
