@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from ratewright.llm.frames import look_up_as, text_of
 from ratewright.operators.joins import lookup
+from ratewright.operators.sizing import measured
 from ratewright.sources.scratch import materialize, materialize_with_totals, release
 
 LEVELS = ("domain", "lang", "source")
@@ -82,31 +83,35 @@ def allot_budgets(supply: DataFrame, mixture: Mixture) -> DataFrame:
 
     budgets = None
     for depth, level in enumerate(LEVELS, 1):
-        nodes = leaves.groupBy(*LEVELS[:depth]).agg(F.sum("capacity").alias("capacity"))
+        nodes = leaves.groupBy(*LEVELS[:depth]).agg(F.sum("capacity").alias("capacity")).where("capacity > 0")
         path = F.array(*LEVELS[:depth])
-        nodes = nodes.select(path.alias("path"), F.slice(path, 1, depth - 1).alias("parent"), "capacity", level)
+        nodes = nodes.withColumns({"path": path, "parent": F.slice(path, 1, depth - 1), "weight": weights[level]})
+        kinds = nodes.groupBy("parent", "capacity", "weight").agg(F.count("*").alias("n_nodes"))
         if budgets is None:
-            nodes = nodes.withColumn("shared", F.lit(float(total)))
+            kinds = kinds.withColumn("shared", F.lit(float(total)))
         else:
-            nodes = nodes.join(budgets.toDF("parent", "shared"), "parent")
-        budgets = _share_among_siblings(nodes.withColumn("weight", weights[level]).where("capacity > 0"))
+            kinds = kinds.join(budgets.toDF("parent", "shared"), "parent")
+        rated = lookup(nodes, measured(_rates(kinds)), "parent", "inner", count="n_nodes", identity=["path"])
+        budgets = rated.selectExpr("path", "least(capacity, rate * weight) AS budget")
 
     allotted = leaves.withColumn("path", F.array(*LEVELS)).join(budgets, "path", "left")
     return allotted.select(*supply.columns, "domain", F.expr("bigint(round(coalesce(budget, 0))) AS budget"))
 
 
-def _share_among_siblings(nodes: DataFrame) -> DataFrame:
-    """Give each node ``min(capacity, rate * weight)``, at the rate that makes siblings use up what is ``shared``.
+def _rates(kinds: DataFrame) -> DataFrame:
+    """For each parent, the ``rate`` at which children that get ``min(capacity, rate * weight)`` use up ``shared``.
 
     Siblings run out in the order of capacity per weight. Each supposes that just those before it have, and the
-    highest rate that any of them arrives at is the right one.
+    highest rate that any of them arrives at is the right one. Siblings of one capacity and weight are one row, so
+    however many there are, those of one weight with n tokens among them make fewer than sqrt(2n) rows to sort.
     """
-    siblings = Window.partitionBy("parent").orderBy(F.col("capacity") / F.col("weight"), "path")
-    spent_before = F.sum("capacity").over(siblings) - F.col("capacity")
+    capacity, weight = (F.col("n_nodes") * F.col(name) for name in ("capacity", "weight"))
+    siblings = Window.partitionBy("parent").orderBy(F.col("capacity") / F.col("weight"), "capacity", "weight")
     everyone = siblings.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    weight_after = F.greatest(F.sum("weight").over(everyone) - F.sum("weight").over(siblings), F.lit(0.0))
-    rated = nodes.withColumn("rate", (F.col("shared") - spent_before) / (weight_after + F.col("weight")))
-    return rated.select("path", F.least("capacity", F.max("rate").over(everyone) * F.col("weight")).alias("budget"))
+    spent_before = F.sum(capacity).over(siblings) - capacity
+    weight_after = F.greatest(F.sum(weight).over(everyone) - F.sum(weight).over(siblings), F.lit(0.0))
+    rated = kinds.withColumn("rate", (F.col("shared") - spent_before) / (weight_after + weight))
+    return rated.groupBy("parent").agg(F.max("rate").alias("rate"), F.sum("n_nodes").alias("n_nodes"))
 
 
 def _place_in_epoch(epoch: Column, seed: int) -> Column:

@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from ratewright.llm import jobs
+from ratewright.llm import jobs, mixing
 from ratewright.llm.mixing import Mixture, allot_budgets, mix, plan_mixture
 from ratewright.sources.tables import literal_table
 from tests.llm.frames import extras_untouched, plan_of, table
@@ -36,6 +36,21 @@ def test_a_shortage_goes_to_siblings_before_ancestors(spark, total, expected):
     assert [row.budget for row in sorted(budgets)] == expected
 
 
+def test_very_many_sources_of_one_language_are_sorted_as_a_few_kinds(spark, no_broadcasts, monkeypatch):
+    sorted_rows = []
+
+    def counted(kinds, rates=mixing._rates):
+        sorted_rows.append(kinds.count())
+        return rates(kinds)
+
+    monkeypatch.setattr(mixing, "_rates", counted)
+    supply = spark.range(30_000).selectExpr("'en' AS lang", "string(id) AS source", "10 + id % 3 * 40 AS tokens")
+    budgets = allot_budgets(supply, Mixture(total_tokens=1_300_000, max_epochs=1))
+    found = budgets.groupBy("tokens", "budget").count().collect()
+    assert sorted(map(tuple, found)) == [(10, 10, 10_000), (50, 50, 10_000), (90, 70, 10_000)]
+    assert sorted_rows == [1, 1, 3]
+
+
 def test_each_leaf_reads_the_shortest_prefix_of_its_epochs(spark, no_broadcasts):
     draws = random.Random(1)
     leaves = [("en", "a")] * 12 + [("en", "b"), ("de", "c"), (None, None), ("en", "off")]
