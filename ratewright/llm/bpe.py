@@ -11,6 +11,7 @@ import json
 import re
 import struct
 from collections.abc import Callable
+from functools import lru_cache, partial
 from pathlib import Path
 
 import numpy as np
@@ -134,7 +135,8 @@ class BpeTokenizer:
             kept = shared.value
             if "codec" not in kept:
                 kept["codec"] = _Codec(kept["definition"])
-            return lambda value: method(kept["codec"], value)
+            # A mixture lists a document's epochs one after another, so remembering one result spares all repeats.
+            return lru_cache(maxsize=1)(partial(method, kept["codec"]))
 
         return map_values(values, prepare, data_type)
 
