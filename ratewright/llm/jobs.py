@@ -17,6 +17,7 @@ from ratewright.llm.pieces import cut_into_pieces
 from ratewright.llm.pii.candidates import KINDS
 from ratewright.llm.pii.model import default_span_model
 from ratewright.llm.pii.redaction import find_personal_data
+from ratewright.llm.popcount_grid import GROUPS_PER_GRID
 from ratewright.llm.quality import QualityModel, fit_quality_model
 from ratewright.llm.search import quantize, top_inner_products
 from ratewright.llm.sharding import assign_shards
@@ -92,9 +93,12 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return mix(materialize(counted), MIXTURE, tokens=F.col("n_tokens"))
 
 
-def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each document its SimHash fingerprint and its group of near duplicates."""
-    groups = near_duplicate_groups(read_table(spark, data_dir, "documents"))
+def simhash_groups(spark: SparkSession, data_dir: str, *, groups_per_grid: int = GROUPS_PER_GRID) -> DataFrame:
+    """Give each document its SimHash fingerprint and its group of near duplicates.
+
+    Beyond a billion documents, 4 or 5 ``groups_per_grid`` give the same result sooner.
+    """
+    groups = near_duplicate_groups(read_table(spark, data_dir, "documents"), groups_per_grid=groups_per_grid)
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
