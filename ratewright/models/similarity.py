@@ -1,13 +1,14 @@
 """Each item's most similar items, by the exact cosine of what the effects leave of its users' ratings.
 
-The items are cut into blocks, and the item-by-item product into tiles of two blocks. A user is sent once to each
-tile in both of whose blocks they rated. A heavy tile's users are shared among tasks, each of which shuffles at most
-one sum for each of its pairs of items. The tile's last task adds those up, and emits only each item's best few.
+The items are dealt into blocks, each of which is stored once with its items' whole vectors. The item-by-item product
+is cut into tiles of two blocks. A task reads both, finishes all their pairs, and emits only each item's best few, so
+no product and no partial sum is ever shuffled or written.
 
 If two items need n users in common, one of those is not among the n - 1 busiest. The busiest users, such as a shared
 account that rates everything, therefore bring up no pairs. They only add to the pairs that others bring up.
 """
 
+import math
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -17,21 +18,17 @@ from pyspark.sql import functions as F
 
 from ratewright.models import tile_products
 from ratewright.models.effects import EffectModel
-from ratewright.models.tile_products import best_in_tile, sum_products
-from ratewright.operators.joins import lookup
-from ratewright.operators.ranking import first_rows, with_position
-from ratewright.operators.sizing import shuffle_partitions
-from ratewright.operators.unions import union_all
-from ratewright.sources.scratch import materialize, release
+from ratewright.models.tile_products import Block, best_in_tile, pack_block
+from ratewright.operators.ranking import first_rows
+from ratewright.sources.scratch import materialize, materialize_with_totals, release
 
 # The module travels with the tasks, so executors don't need this package installed.
 cloudpickle.register_pickle_by_value(tile_products)
 
-BLOCK_ITEMS = 1024
-# A tile is shared among tasks so that each has about this many products to add up.
-PRODUCTS_PER_TASK = 2**25
-# A shorter vector is only rounding noise, and has no direction.
-SHORTEST_VECTOR = 1e-9
+# There are enough blocks that each has at most about so many items and entries, and a tile so many products.
+BLOCK_ITEMS, BLOCK_ENTRIES, PRODUCTS_PER_TASK = 2**16, 2**21, 2**25
+# Every item keeps a place for each of the busiest users. Any further ones bring up their pairs like all others.
+_MOST_BUSY_USERS = 32
 
 
 def most_similar_items(
@@ -43,52 +40,32 @@ def most_similar_items(
     Similarities that agree in nine decimals tie, and go by ascending ``similar_item_id``.
     """
     means = ratings.groupBy("user_id", "item_id").agg(F.avg("rating").alias("rating"))
-    predicted = model.predict(means, origin=ratings)
-    residuals = materialize(predicted.selectExpr("user_id", "item_id", "rating - prediction AS value"))
-    lengths = residuals.groupBy("item_id").agg(F.expr("sqrt(sum(value * value)) AS length"), F.expr("count(*) AS n"))
-    items = with_position(lengths.where(F.col("length") >= SHORTEST_VECTOR), ["item_id"], name="number")
-    items = materialize(items)
-
-    entries = lookup(residuals, items, "item_id", "inner", count="n")
-    entry = f"struct(number % {block_items} AS slot, value / length AS value)"
-    lists = entries.groupBy("user_id", F.expr(f"number div {block_items} AS block"))
-    lists = materialize(lists.agg(F.expr(f"collect_list({entry}) AS entries")))
-    activity = lists.groupBy("user_id").agg(F.expr("sum(size(entries)) AS n"))
-    busiest = [user for user, _ in activity.orderBy(F.desc("n"), "user_id").take(fewest_users - 1)]
-    is_busy = F.col("user_id").isin(busiest)
-    sums = materialize(_tile_sums(lists.where(~is_busy), block_items))
-
-    def search(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from best_in_tile((key[0].as_py(), key[1].as_py()), batches, block_items, k, fewest_users)
-
-    tiles = union_all(sums, _in_tiles_of(lists.where(is_busy), sums)).groupBy("block", "other_block")
-    found = tiles.applyInArrow(search, tile_products.SCHEMA)
-    best = materialize(first_rows(found, [F.desc("rounded"), "other"], k, by=["number"]))
-    release(residuals, lists, sums)
-
-    named = lookup(best, items.selectExpr("number AS other", "item_id AS similar_item_id"), "other", "inner")
-    named = lookup(named, items.select("number", "item_id"), "number", "inner", origin=best)
-    return named.select("item_id", "place", "similar_item_id", "n_users", "similarity")
-
-
-def _tile_sums(lists: DataFrame, block_items: int) -> DataFrame:
-    others = lists.selectExpr("user_id", "block AS other_block", "entries AS other_entries")
-    paired = lookup(lists, others, "user_id", "inner", unique=False).where("block <= other_block")
-    paired = paired.withColumn("tile", F.struct("block", "other_block"))
-    tasks = F.expr(f"ceil(sum(size(entries) * size(other_entries)) / {PRODUCTS_PER_TASK}) AS tasks")
-    heavy = materialize(paired.groupBy("tile").agg(tasks, F.count("*").alias("n")).where("tasks > 1"))
-    shared = lookup(paired, heavy, "tile", count="n").withColumn("task", F.expr("pmod(hash(user_id), nvl(tasks, 1))"))
-
-    def add_up(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from sum_products((key[0].as_py(), key[1].as_py()), batches, block_items)
-
-    keys = ("block", "other_block", "task")
-    dealt = shared.select(*keys, "entries", "other_entries").repartition(shuffle_partitions(shared), *keys)
-    return dealt.groupBy(*keys).applyInArrow(add_up, tile_products.SUMS_SCHEMA)
-
-
-def _in_tiles_of(lists: DataFrame, sums: DataFrame) -> DataFrame:
-    """These users' two lists for each tile that has sums."""
-    met = lookup(sums.select("block", "other_block").distinct(), lists, "block", "inner", unique=False)
-    others = lists.selectExpr("user_id", "block AS other_block", "entries AS other_entries")
-    return met.join(others, ["user_id", "other_block"]).drop("user_id")
+    residuals = model.predict(means, origin=ratings).selectExpr("user_id", "item_id", "rating - prediction AS value")
+    residuals, sizes = materialize_with_totals(residuals, n=F.count("*"), items=F.approx_count_distinct("item_id"))
+    activity = residuals.groupBy("user_id").agg(F.count("*").alias("n"))
+    activity, work = materialize_with_totals(activity, products=F.expr("coalesce(sum(double(n) * n), 0D)"))
+    busiest = dict(activity.orderBy(F.desc("n"), "user_id").take(min(fewest_users - 1, _MOST_BUSY_USERS)))
+    tiles = max(work["products"] - sum(n * n for n in busiest.values()), 1) / PRODUCTS_PER_TASK
+    needed = sizes["n"] / BLOCK_ENTRIES, sizes["items"] / min(block_items, BLOCK_ITEMS), math.sqrt(tiles)
+    blocks = materialize(_blocks(residuals, math.ceil(max(needed)), list(busiest), fewest_users))
+    release(residuals, activity)
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for own, other in zip(*batch.columns, strict=True):
+                yield from best_in_tile(Block.unpack(own), Block.unpack(other), k, fewest_users)
+
+    others = blocks.toDF("other_block", "other_arrays").hint("shuffle_replicate_nl")
+    paired = blocks.join(others, F.expr("block <= other_block")).select("arrays", "other_arrays")
+    found = paired.mapInArrow(search, tile_products.SCHEMA)
+    best = first_rows(found, [F.desc("rounded"), "similar_item_id"], k, by=["item_id"])
+    item, similar = (F.col(name).cast(ratings.schema["item_id"].dataType) for name in ("item_id", "similar_item_id"))
+    best = materialize(best.select(item, "place", similar, "n_users", "similarity"))
+    release(blocks)
+    return best
+
+
+def _blocks(residuals: DataFrame, n_blocks: int, busiest: list[int], fewest_users: int) -> DataFrame:
+    dealt = residuals.selectExpr("*", f"int(pmod(xxhash64(item_id), {n_blocks})) AS block")
+    blocks = dealt.repartitionById(n_blocks, "block").groupBy("block")
+    return blocks.applyInArrow(lambda entries: pack_block(entries, busiest, fewest_users), tile_products.BLOCK_SCHEMA)

@@ -1,76 +1,101 @@
-"""The part of finding similar items that runs inside tasks: one tile of the item-by-item product."""
+"""The part of finding similar items that runs inside tasks: packing a block of items, and multiplying two blocks."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
 
-SUMS_SCHEMA = "block bigint, other_block bigint, sums binary"
-SCHEMA = "number bigint, other bigint, n_users bigint, similarity double, rounded double"
+BLOCK_SCHEMA = "block int, arrays array<binary>"
+SCHEMA = "item_id bigint, similar_item_id bigint, n_users bigint, similarity double, rounded double"
 TIE_DECIMALS = 9
-# A task holds about this many products at once, besides at most one sum for each pair of its tile.
-_PRODUCTS_AT_ONCE = 2**21
-_SUMS_PER_ROW = 2**12
-
-
-def _entries(batch: pa.RecordBatch, side: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The sizes of the users' lists on one side of the tile, and the slots and values of all their entries."""
-    slots, values = batch[side].flatten().flatten()
-    return batch[side].value_lengths().to_numpy().astype(np.int64), slots.to_numpy(), values.to_numpy()
-
-
-def _products(batch: pa.RecordBatch, width: int) -> np.ndarray:
-    """For every two entries of a user, one from each side: their place in the tile, 1, and their product."""
-    sizes, slots, values = _entries(batch, "entries")
-    other_sizes, other_slots, other_values = _entries(batch, "other_entries")
-    partners = other_sizes.repeat(sizes)
-    left = np.arange(len(slots)).repeat(partners)
-    right = np.arange(len(left)) + (np.cumsum(other_sizes).repeat(sizes) - np.cumsum(partners))[left]
-    return np.stack([slots[left] * width + other_slots[right], np.ones(len(left)), values[left] * other_values[right]])
-
-
-def _added_up(parts: list[np.ndarray]) -> np.ndarray:
-    places, counts, products = np.hstack(parts)
-    distinct, which = np.unique(places, return_inverse=True)
-    return np.stack([distinct, np.bincount(which, counts), np.bincount(which, products)])
-
-
-def sum_products(blocks: tuple[int, int], batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
-    """The packed sums of a tile's pairs of items, from a row for each of some users who rated in both its blocks."""
-    sums = np.empty((3, 0))
-    for users in batches:
-        work = np.cumsum(_entries(users, "entries")[0] * _entries(users, "other_entries")[0])
-        _, starts, sizes = np.unique(work // _PRODUCTS_AT_ONCE, return_index=True, return_counts=True)
-        for start, size in zip(starts, sizes, strict=True):
-            sums = _added_up([sums, _products(users.slice(start, size), width)])
-    packed = [sums[:, start : start + _SUMS_PER_ROW].tobytes() for start in range(0, sums.shape[1], _SUMS_PER_ROW)]
-    yield pa.record_batch([*([block] * len(packed) for block in blocks), packed], ["block", "other_block", "sums"])
-
-
-def best_in_tile(
-    blocks: tuple[int, int], batches: Iterator[pa.RecordBatch], width: int, k: int, fewest_users: int
-) -> Iterator[pa.RecordBatch]:
-    """Each item's ``k`` most similar ones in the tile's other block, from its ``sums`` and the busy users' rows."""
-    sums, busy = np.empty((3, 0)), []
-    for batch in batches:
-        busy += [batch.take([row]) for row in np.flatnonzero(batch["sums"].is_null())]
-        parts = (np.frombuffer(packed).reshape(3, -1) for packed in batch["sums"].drop_null().to_pylist())
-        sums = _added_up([sums, *parts])
-
-    (slot, other_slot), n_users, similarity = np.divmod(sums[0].astype(np.int64), width), sums[1], sums[2]
-    for user in busy:
-        vectors = np.full((2, width), np.nan)
-        for vector, side in zip(vectors, ("entries", "other_entries"), strict=True):
-            _, slots, values = _entries(user, side)
-            vector[slots] = values
-        product = vectors[0, slot] * vectors[1, other_slot]
-        n_users += ~np.isnan(product)
-        similarity += np.nan_to_num(product)
-
-    numbers, rounded = (blocks[0] * width + slot, blocks[1] * width + other_slot), similarity.round(TIE_DECIMALS)
-    alike = np.flatnonzero((n_users >= fewest_users) & (rounded > 0) & (numbers[0] < numbers[1]))
-    for number, other in (numbers, numbers[::-1]):
-        ranked = alike[np.lexsort((other[alike], -rounded[alike], number[alike]))]
-        best = ranked[np.arange(len(ranked)) - np.searchsorted(number[ranked], number[ranked]) < k]
-        columns = [each[best] for each in (number, other, n_users.astype(np.int64), similarity, rounded)]
-        yield pa.record_batch(columns, ["number", "other", "n_users", "similarity", "rounded"])
+# A shorter vector is only rounding noise, and has no direction.
+SHORTEST_VECTOR = 1e-9
+# A task holds about this many products at once, and those of one more item: at most one per entry of the other block.
+PRODUCTS_AT_ONCE = 2**17
+_TYPES = (np.int64, np.float64, np.int64, np.int32, np.int32, np.float64, np.int32)
+
+
+class Block(NamedTuple):
+    """The unit vectors of some items, which go by their slots in ``ids``.
+
+    ``busy`` has a row for each item and a column for each of the busiest users, with NaN where unrated. All other
+    entries are listed by user, ``sizes`` of them for each of ``users``; ``by_item`` is their order by slot.
+    """
+
+    ids: np.ndarray
+    busy: np.ndarray
+    users: np.ndarray
+    sizes: np.ndarray
+    slots: np.ndarray
+    values: np.ndarray
+    by_item: np.ndarray
+
+    @classmethod
+    def unpack(cls, arrays: pa.ListScalar) -> Self:
+        """The block whose ``arrays`` :func:`pack_block` gave."""
+        ids, busy, *rest = (np.frombuffer(each.as_buffer(), kind) for each, kind in zip(arrays, _TYPES, strict=True))
+        return cls(ids.copy(), busy.reshape(len(ids), -1).copy(), *map(np.copy, rest))
+
+
+def pack_block(entries: pa.Table, busiest: Sequence[int], fewest_users: int) -> pa.Table:
+    """One row for the ``block`` of these entries, without the items that can't be similar to any; none if all can't."""
+    users, items, values = (entries[name].to_numpy() for name in ("user_id", "item_id", "value"))
+    ids, slots = np.unique(items, return_inverse=True)
+    lengths = np.sqrt(np.bincount(slots, values * values))
+    takes_part = (lengths >= SHORTEST_VECTOR) & (np.bincount(slots) >= fewest_users)
+    kept = np.flatnonzero(takes_part[slots])
+    kept = kept[np.argsort(users[kept])]
+    users, values, slots = users[kept], values[kept] / lengths[slots[kept]], np.cumsum(takes_part)[slots[kept]] - 1
+
+    is_busy, busy = np.isin(users, busiest), np.full((takes_part.sum(), len(busiest)), np.nan)
+    busy[slots[is_busy], np.searchsorted(sorted(busiest), users[is_busy])] = values[is_busy]
+    users, slots, values = users[~is_busy], slots[~is_busy], values[~is_busy]
+    by_item = np.argsort(slots, stable=True)
+    block = Block(ids[takes_part], busy, *np.unique(users, return_counts=True), slots, values, by_item)
+    arrays = [each.astype(kind).tobytes() for each, kind in zip(block, _TYPES, strict=True)]
+    return pa.table({"block": entries["block"][:1], "arrays": [arrays]})[: min(len(users), 1)]
+
+
+def _meetings(block: Block, other: Block) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Every two entries of one user, one from each block, for a few of the first block's items at a time."""
+    at = np.minimum(np.searchsorted(other.users, block.users), len(other.users) - 1)
+    partners = np.where(other.users[at] == block.users, other.sizes[at], 0).repeat(block.sizes)
+    ends = np.cumsum(other.sizes)[at].repeat(block.sizes)
+    entries = block.by_item[partners[block.by_item] > 0].astype(np.int64)
+    item_starts = np.flatnonzero(np.diff(block.slots[entries], prepend=-1))
+    _, firsts = np.unique(np.cumsum(partners[entries])[item_starts] // PRODUCTS_AT_ONCE, return_index=True)
+    for some in np.split(entries, item_starts[firsts])[1:]:
+        counts = partners[some]
+        yield some.repeat(counts), np.arange(counts.sum()) + (ends[some] - np.cumsum(counts)).repeat(counts)
+
+
+def best_in_tile(block: Block, other: Block, k: int, fewest_users: int) -> Iterator[pa.RecordBatch]:
+    """Similar pairs of items, one from each block, among which are every item's ``k`` most similar in the other."""
+    n_busy, other_n_busy = (np.isfinite(each.busy).sum(axis=1) for each in (block, other))
+    slot_bits, is_diagonal = len(other.ids).bit_length(), block.ids[0] == other.ids[0]
+    for own, met in _meetings(block, other):
+        # One sort brings the meetings of each pair together. Only a pair that may have enough users is multiplied out.
+        place_bits = len(own).bit_length()
+        pairs = block.slots[own].astype(np.int64) << slot_bits | other.slots[met]
+        keys = np.sort(pairs << place_bits | np.arange(len(own)))
+        pairs = keys >> place_bits
+        starts = np.flatnonzero(np.r_[True, pairs[1:] != pairs[:-1]])
+        pairs, counts = pairs[starts], np.diff(starts, append=len(keys))
+        slot, other_slot = pairs >> slot_bits, pairs & 2**slot_bits - 1
+        possible = counts + np.minimum(n_busy[slot], other_n_busy[other_slot]) >= fewest_users
+        if is_diagonal:
+            possible &= slot < other_slot
+        places = keys[possible.repeat(counts)] & 2**place_bits - 1
+        slot, other_slot, counts = slot[possible], other_slot[possible], counts[possible]
+
+        products = block.values[own[places]] * other.values[met[places]]
+        of_busy = block.busy[slot] * other.busy[other_slot]
+        similarity = np.add.reduceat(products, np.cumsum(counts) - counts) + np.nansum(of_busy, axis=1)
+        n_users, rounded = counts + np.isfinite(of_busy).sum(axis=1), similarity.round(TIE_DECIMALS)
+        alike, ids = np.flatnonzero((n_users >= fewest_users) & (rounded > 0)), (block.ids[slot], other.ids[other_slot])
+        for item, similar in (ids, ids[::-1]):
+            ranked = alike[np.lexsort((similar[alike], -rounded[alike], item[alike]))]
+            best = ranked[np.arange(len(ranked)) - np.searchsorted(item[ranked], item[ranked]) < k]
+            columns = [each[best] for each in (item, similar, n_users, similarity, rounded)]
+            yield pa.record_batch(columns, ["item_id", "similar_item_id", "n_users", "similarity", "rounded"])
