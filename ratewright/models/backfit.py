@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from ratewright.functions.draws import id_columns
 from ratewright.functions.vectors import sql_double
 from ratewright.models.effects import PENALTY, fit_effects
-from ratewright.operators.joins import RepeatedLookups, lookup
+from ratewright.operators.blocks import Blocks
+from ratewright.operators.joins import lookup
 from ratewright.operators.sizing import measured
 from ratewright.operators.unions import union_labelled
 from ratewright.sources.scratch import materialize, materialize_with_totals, release
@@ -40,8 +41,8 @@ def learning_curve(
 
     rows = union_labelled("part", train=train, test=test).select("part", *id_columns(train), "rating")
     curve = []
-    with RepeatedLookups(rows) as lookups:
-        steps = _Steps(lookups, sql_double(start.mu), sql_double(penalty))
+    with Blocks(rows, "user_id", "item_id", ["part", "rating"]) as blocks:
+        steps = _Steps(blocks, sql_double(start.mu), sql_double(penalty))
         for _ in range(sweeps):
             items, errors = steps.sweep(items)
             curve.append(errors)
@@ -52,7 +53,7 @@ def learning_curve(
 class _Steps:
     """The steps of a sweep over the ratings of both parts. ``mu`` and ``penalty`` are SQL."""
 
-    ratings: RepeatedLookups
+    ratings: Blocks
     mu: str
     penalty: str
 
@@ -69,14 +70,14 @@ class _Steps:
 
     def refit_users(self, items: DataFrame) -> DataFrame:
         """``item_side`` is the sum of an item's own, genre and year effects, averaged over its genres."""
-        rows = self.ratings.join(items.select("item_id", "copies", "item_side"), "item_id").where("part = 'train'")
+        rows = self.ratings.join(item_id=items.select("item_id", "copies", "item_side")).where("part = 'train'")
         effect = f"sum(copies * (rating - {self.mu} - item_side)) / (sum(copies) + {self.penalty})"
         return rows.groupBy("user_id").agg(F.expr(f"{effect} AS user_effect"))
 
     def totals_per_item(self, users: DataFrame) -> DataFrame:
         """For both parts, the count, sum and sum of squares of rating - mu - user effect."""
         left = _for_both_parts(f"if(part = '{{part}}', rating - {self.mu} - user_effect, NULL) AS {{part}}")
-        rows = self.ratings.join(users, "user_id").select("item_id", *left)
+        rows = self.ratings.join(user_id=users).select("item_id", *left)
         totals = ("count({part}) AS {part}_n", "sum({part}) AS {part}_sum", "sum({part} * {part}) AS {part}_squares")
         return rows.groupBy("item_id").agg(*_for_both_parts(*totals))
 

@@ -5,6 +5,7 @@ import pytest
 from ratewright.models.effects import fit_effects
 from ratewright.models.factors import FactorSettings, fit_factors
 from ratewright.operators.blocks import Blocks
+from ratewright.plans import tuning
 from ratewright.sources.tables import read_ratings
 from tests.comparing import assert_same_rows
 from tests.shuffles import shuffled_per_rating, write_ratings
@@ -34,3 +35,7 @@ def test_taste_vectors_travel_in_place_of_partial_equations(spark, data_dir):
         fit_factors(ratings, fit_effects(ratings), FactorSettings(length=8, least_gain=100, patience=1))
 
     assert shuffled_per_rating(spark, fit) < 100
+
+
+def test_the_learning_curve_shuffles_a_few_sums_for_each_key(spark, data_dir):
+    assert shuffled_per_rating(spark, lambda session: tuning.backfit_learning_curve(session, data_dir, sweeps=2)) < 25
