@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ratewright.functions.vectors import sql_double
 from ratewright.models.effects import PENALTY, EffectModel, fit_effects
 from ratewright.models.terms import Term
-from ratewright.operators.joins import RepeatedLookups
+from ratewright.operators.blocks import Blocks
 from ratewright.sources.scratch import materialize, materialize_with_totals, release
 
 
@@ -25,8 +25,8 @@ def fit_jointly(
     The fit ends when no effect is further than ``tolerance`` from its best value given all the others.
     """
     start = fit_effects(ratings, ["item_id"], penalty)
-    with RepeatedLookups(ratings) as lookups:
-        solver = _Solver(lookups, f"rating - {sql_double(start.mu)}", sql_double(penalty))
+    with Blocks(ratings, "user_id", "item_id", ["rating"]) as blocks:
+        solver = _Solver(blocks, f"rating - {sql_double(start.mu)}", sql_double(penalty))
         state, steps = solver.begin(start.term("item_id")), 0
         while state.largest_gap > tolerance:
             if steps == most_steps:
@@ -54,7 +54,7 @@ class _State:
 class _Solver:
     """The steps of the fit. ``centred``, which is the rating less mu, and ``penalty`` are SQL."""
 
-    ratings: RepeatedLookups
+    ratings: Blocks
     centred: str
     penalty: str
 
@@ -84,12 +84,12 @@ class _Solver:
 
     def user_means(self, items: DataFrame, column: str, value: str) -> DataFrame:
         """Each user's shrunken mean of ``value``, which may use one column of ``items``."""
-        rows = self.ratings.join(items.select("item_id", column), "item_id")
+        rows = self.ratings.join(item_id=items.select("item_id", column))
         means = rows.groupBy("user_id").agg(F.expr("count(*) AS user_id_rows"), self._mean("user_id", value))
         return materialize(means)
 
     def _with_item_means(self, items: DataFrame, users: DataFrame, value: str) -> DataFrame:
-        rows = self.ratings.join(users.select("user_id", "user_id_mean"), "user_id")
+        rows = self.ratings.join(user_id=users.select("user_id", "user_id_mean"))
         return rows.groupBy("item_id").agg(self._mean("item_id", value)).join(items, "item_id")
 
     def _mean(self, key: str, value: str) -> Column:

@@ -4,6 +4,7 @@ import pytest
 
 from ratewright.models.effects import fit_effects
 from ratewright.models.factors import FactorSettings, fit_factors
+from ratewright.models.joint import fit_jointly
 from ratewright.operators.blocks import Blocks
 from ratewright.plans import tuning
 from ratewright.sources.tables import read_ratings
@@ -39,3 +40,7 @@ def test_taste_vectors_travel_in_place_of_partial_equations(spark, data_dir):
 
 def test_the_learning_curve_shuffles_a_few_sums_for_each_key(spark, data_dir):
     assert shuffled_per_rating(spark, lambda session: tuning.backfit_learning_curve(session, data_dir, sweeps=2)) < 25
+
+
+def test_the_joint_fit_shuffles_a_few_sums_for_each_key(spark, data_dir):
+    assert shuffled_per_rating(spark, lambda session: fit_jointly(read_ratings(session, data_dir), tolerance=0.1)) < 20
