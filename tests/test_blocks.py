@@ -2,11 +2,12 @@
 
 import pytest
 
-from ratewright.models.effects import fit_effects
+from ratewright.models.effects import FOUR_EFFECTS, fit_effects
 from ratewright.models.factors import FactorSettings, fit_factors
 from ratewright.models.joint import fit_jointly
 from ratewright.operators.blocks import Blocks
 from ratewright.plans import tuning
+from ratewright.plans._shared import read_features
 from ratewright.sources.tables import read_ratings
 from tests.comparing import assert_same_rows
 from tests.shuffles import shuffled_per_rating, write_ratings
@@ -44,3 +45,10 @@ def test_the_learning_curve_shuffles_a_few_sums_for_each_key(spark, data_dir):
 
 def test_the_joint_fit_shuffles_a_few_sums_for_each_key(spark, data_dir):
     assert shuffled_per_rating(spark, lambda session: fit_jointly(read_ratings(session, data_dir), tolerance=0.1)) < 20
+
+
+def test_four_effects_take_one_shuffle_of_the_ratings(spark, data_dir):
+    def fit(session) -> None:
+        fit_effects(read_ratings(session, data_dir), FOUR_EFFECTS, features=read_features(session, data_dir))
+
+    assert shuffled_per_rating(spark, fit) < 17
