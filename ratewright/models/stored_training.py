@@ -4,30 +4,32 @@ Users are the one key whose table grows too large to broadcast, so the rows and
 same buckets. Every later lookup of a user's effect then leaves the rows where they are.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 
 from ratewright.functions.vectors import sql_double
 from ratewright.models.effects import EffectModel
 from ratewright.models.saved import read_model, write_model
-from ratewright.models.terms import join_terms, term_name
+from ratewright.models.terms import ID_KEYS, join_terms, term_name
 from ratewright.operators.colocation import Layout, colocated_lookup
-from ratewright.operators.joins import lookup
+from ratewright.operators.sizing import measured
 from ratewright.session import concurrently
 from ratewright.sources.store import Commit
 
-ROWS_TABLE, USERS_TABLE = "training_rows", "user_effects_by_bucket"
+ROWS_TABLE, USERS_TABLE, FEATURES_TABLE = "training_rows", "user_effects_by_bucket", "item_features"
 
 
 def write_training(commit: Commit, model: EffectModel, ratings: DataFrame, features: DataFrame) -> None:
-    """Add to a commit the model, its ratings with their items' features, and the user effects divided like those."""
-    users, items = model.term("user_id"), model.term("item_id")
+    """Add to a commit the model, the items' features, the ratings, and the user effects divided like those."""
+    users = model.term("user_id")
     layout = Layout.plan(users.table, "user_id", "user_id_rows")
-    described = lookup(ratings, features, "item_id", origin=items.table, count="item_id_rows")
     effects = users.table.selectExpr("user_id", f"{users.effects[0]} AS user_id_effect")
     concurrently(
         commit.spark,
         lambda: write_model(commit, model),
-        lambda: layout.write_rows(commit, ROWS_TABLE, described),
+        lambda: commit.write(FEATURES_TABLE, features),
+        lambda: layout.write_rows(commit, ROWS_TABLE, ratings),
         lambda: layout.write_lookup(commit, USERS_TABLE, effects),
     )
 
@@ -35,7 +37,10 @@ def write_training(commit: Commit, model: EffectModel, ratings: DataFrame, featu
 def staged_residuals(commit: Commit) -> DataFrame:
     """The stored rows, once for each genre, with what is left of the rating ``after_<term>`` for each term in turn."""
     model, rows = read_model(commit), colocated_lookup((commit, ROWS_TABLE), (commit, USERS_TABLE))
-    joined = join_terms(rows, [term for term in model.terms if term.key != "user_id"], False, None)
+    # The features come with the item effects, after the last shuffle, so that no shuffled rating carries them.
+    items = model.term("item_id")
+    items = replace(items, table=measured(items.table.join(commit.read(FEATURES_TABLE), "item_id", "left")))
+    joined = join_terms(rows, [items, *(term for term in model.terms if term.key not in ID_KEYS)], False, None)
     residual, residuals = f"rating - {sql_double(model.mu)}", []
     for term in model.terms:
         residual += f" - {term.effects[0]}"

@@ -39,3 +39,9 @@ def test_the_stored_ratings_meet_their_user_effects_in_place(spark, odd_dir, no_
     assert "hashpartitioning(user_id" not in final_plan(staged_residuals(commit))
     for user in commit.read("user_id_effects").collect():
         assert sum(row.after_user for row in first if row.user_id == user.user_id) == pytest.approx(3.75 * user.effect)
+
+
+def test_stored_ratings_do_not_carry_their_items_features(spark, odd_dir, tmp_path):
+    fitting.store_training_residuals(spark, odd_dir, output=str(tmp_path))
+    stored = Store(spark, str(tmp_path)).latest(ROWS_TABLE)
+    assert stored.columns == ["rating_id", "user_id", "item_id", "rating", "_salt"]
