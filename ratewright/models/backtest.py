@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from ratewright.functions.metrics import rmse
 from ratewright.functions.vectors import pick, sql_double, vector
 from ratewright.models.effects import PENALTY
-from ratewright.operators.joins import lookup
+from ratewright.operators.blocks import Blocks
 from ratewright.sources.scratch import materialize
 from ratewright.sources.tables import literal_table
 
@@ -34,10 +34,11 @@ def backtest_by_year(ratings: DataFrame, penalty: float = PENALTY) -> DataFrame:
     rows = ratings.where("rated_at IS NOT NULL").withColumn("year", F.year("rated_at"))
     years = _calendar(rows)
     scores = {}
-    # The first year has nothing to train on.
-    for start in range(1, len(years), YEARS_PER_FIT):
-        batch = years[start : start + YEARS_PER_FIT]
-        scores |= {year: score for year, *score in _score_years(rows, batch, penalty).collect()}
+    with Blocks(rows, "user_id", "item_id", ["rating", "year"]) as blocks:
+        # The first year has nothing to train on.
+        for start in range(1, len(years), YEARS_PER_FIT):
+            batch = years[start : start + YEARS_PER_FIT]
+            scores |= {year: score for year, *score in _score_years(blocks, batch, penalty).collect()}
     return literal_table(
         ratings.sparkSession,
         ((each.year, each.train_rows, each.year_rows, *scores.get(each.year, (0, None))) for each in years),
@@ -62,17 +63,15 @@ def _effects(rows: DataFrame, key: str, years: Sequence[_Year], residuals: Seque
     return materialize(rows.groupBy(key).agg(vector(means).alias(f"{key}_effects")))
 
 
-def _score_years(rows: DataFrame, years: Sequence[_Year], penalty: float) -> DataFrame:
+def _score_years(ratings: Blocks, years: Sequence[_Year], penalty: float) -> DataFrame:
     """The number of scored rows and their error, for those of the years that have any."""
     centred = [f"rating - {sql_double(each.mu)}" for each in years]
-    with_item = lookup(rows, _effects(rows, "item_id", years, centred, penalty), "item_id", "inner")
+    items = _effects(ratings.join(), "item_id", years, centred, penalty)
     left = [f"{residual} - get(item_id_effects, {slot})" for slot, residual in enumerate(centred)]
-    users = _effects(with_item, "user_id", years, left, penalty)
+    users = _effects(ratings.join(item_id=items), "user_id", years, left, penalty)
 
-    # A row takes its own year's item effect before the next join, so that it doesn't carry those of all years.
     slot = F.array_position(vector(str(each.year) for each in years), F.col("year")).cast("int") - 1
     before_user = pick((each.mu for each in years), "slot") + F.get("item_id_effects", "slot")
-    scored = with_item.withColumn("slot", slot).where("slot >= 0").withColumn("before_user", before_user)
-    scored = lookup(scored, users, "user_id", "inner", origin=rows)
-    scored = scored.withColumn("prediction", F.expr("before_user + get(user_id_effects, slot)"))
+    scored = ratings.join(item_id=items, user_id=users).withColumn("slot", slot).where("slot >= 0")
+    scored = scored.withColumn("prediction", before_user + F.get("user_id_effects", "slot"))
     return scored.where("prediction IS NOT NULL").groupBy("year").agg(F.count("*"), rmse())

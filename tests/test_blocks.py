@@ -6,7 +6,7 @@ from ratewright.models.effects import FOUR_EFFECTS, fit_effects
 from ratewright.models.factors import FactorSettings, fit_factors
 from ratewright.models.joint import fit_jointly
 from ratewright.operators.blocks import Blocks
-from ratewright.plans import tuning
+from ratewright.plans import evaluation, tuning
 from ratewright.plans._shared import read_features
 from ratewright.sources.tables import read_ratings
 from tests.comparing import assert_same_rows
@@ -52,3 +52,7 @@ def test_four_effects_take_one_shuffle_of_the_ratings(spark, data_dir):
         fit_effects(read_ratings(session, data_dir), FOUR_EFFECTS, features=read_features(session, data_dir))
 
     assert shuffled_per_rating(spark, fit) < 17
+
+
+def test_a_backtest_takes_one_shuffle_of_the_ratings(spark, data_dir):
+    assert shuffled_per_rating(spark, lambda session: evaluation.yearly_backtest(session, data_dir)) < 20
