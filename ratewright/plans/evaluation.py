@@ -64,9 +64,11 @@ def split_leakage(spark: SparkSession, data_dir: str, *, seed: int = 2) -> DataF
     ratings = read_ratings(spark, data_dir).drop("rated_at")
     described = materialize(lookup(ratings, read_features(spark, data_dir), "item_id"))
     rows = stratified_draw(explode_genres(described), TEST_SHARE, portable_draw(seed, "rating_id", "genre_pos"))
-    leaked = "NOT bool_and(drawn) OVER (PARTITION BY rating_id) AS leaked"
-    rows = materialize(rows.selectExpr("rating_id", "rating", *FOUR_EFFECTS, "drawn", leaked))
-    predicted = fit_effects(rows.where("NOT drawn"), FOUR_EFFECTS).predict(rows.where("drawn"))
+    rows = materialize(rows.select("rating_id", "rating", *FOUR_EFFECTS, "drawn"))
+    train, test = rows.where("NOT drawn"), rows.where("drawn")
+    trained_on = train.selectExpr("rating_id", "true AS leaked").distinct()
+    predicted = fit_effects(train, FOUR_EFFECTS).predict(test)
+    predicted = lookup(predicted, trained_on, "rating_id", null_safe=True, origin=test).fillna(False, ["leaked"])
     scores = materialize(predicted.groupBy("leaked").agg(F.count("*").alias("scored_rows"), rmse().alias("rmse")))
     release(described, rows)
     return scores

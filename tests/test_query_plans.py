@@ -62,3 +62,15 @@ def test_top_lists_are_cut_before_the_shuffle(spark, small_dir):
 @pytest.mark.parametrize("job", [tuning.baseline_model_ladder, serving.recommend_top_items])
 def test_scoring_needs_neither_python_nor_all_pairs(spark, small_dir, job):
     assert not re.search("Python|Arrow|CartesianProduct|NestedLoop", final_plan(job(spark, small_dir)))
+
+
+def test_leaks_are_found_without_a_window_over_all_rows(spark, odd_dir, monkeypatch):
+    plans, write = [], evaluation.materialize
+
+    def noted(rows):
+        plans.append(rows._jdf.queryExecution().optimizedPlan().toString())
+        return write(rows)
+
+    monkeypatch.setattr(evaluation, "materialize", noted)
+    assert {row.leaked for row in evaluation.split_leakage(spark, odd_dir).collect()} == {False, True}
+    assert not any("windowspecdefinition(rating_id" in plan for plan in plans)
