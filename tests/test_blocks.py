@@ -2,6 +2,7 @@
 
 import pytest
 
+from ratewright.models import factors
 from ratewright.models.effects import FOUR_EFFECTS, fit_effects
 from ratewright.models.factors import FactorSettings, fit_factors
 from ratewright.models.joint import fit_jointly
@@ -56,3 +57,23 @@ def test_four_effects_take_one_shuffle_of_the_ratings(spark, data_dir):
 
 def test_a_backtest_takes_one_shuffle_of_the_ratings(spark, data_dir):
     assert shuffled_per_rating(spark, lambda session: evaluation.yearly_backtest(session, data_dir)) < 20
+
+
+def test_only_the_equations_of_hot_keys_leave_their_block(spark, request, monkeypatch):
+    ids = ("if(id % 2 = 0, 3, id % 397) AS user_id", "if(id % 3 = 0, 4, id % 311) AS item_id")
+    ratings = spark.range(3000).selectExpr("id", *ids, "id * id % 11 / 2 AS rating")
+    base, settings = fit_effects(ratings), FactorSettings(length=2, patience=1, least_gain=1e9)
+    expected, plans, write = fit_factors(ratings, base, settings), [], factors.materialize_with_totals
+
+    def noted(rows, **totals):
+        written = write(rows, **totals)
+        # Spark knows the layout of the blocks only once they are cached.
+        plans.append(rows.select("*")._jdf.queryExecution().executedPlan().toString())
+        return written
+
+    request.getfixturevalue("no_broadcasts")
+    monkeypatch.setattr(factors, "materialize_with_totals", noted)
+    in_blocks = fit_factors(ratings, base, settings)
+    assert "Exchange" not in plans[0].partition("Join")[0]
+    for key in ("user_id", "item_id"):
+        assert_same_rows(*(each.profiles(key).selectExpr(key, "posexplode(vector)") for each in (in_blocks, expected)))
