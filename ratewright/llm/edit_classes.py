@@ -14,7 +14,7 @@ from ratewright.llm.components import connected_components, label_components
 from ratewright.llm.edit_embedding import EditEmbedding, outline
 from ratewright.llm.edit_tiles import verified_links
 from ratewright.llm.frames import text_of, utf8_of
-from ratewright.operators.joins import lookup
+from ratewright.operators.joins import lookup, sieved
 from ratewright.operators.sizing import shuffle_partitions
 from ratewright.operators.unions import union_all
 from ratewright.sources.scratch import materialize, release
@@ -40,7 +40,8 @@ def near_copy_classes(docs: DataFrame, embedding: EditEmbedding = EditEmbedding(
     banded = materialize(texts.select("node", F.explode(embedding.fingerprint()["bands"]).alias("bucket")))
     buckets = banded.groupBy("bucket").agg(F.min("node").alias("leader"), F.count("*").alias("size"))
     buckets = materialize(buckets.where("size > 1"))
-    members = materialize(lookup(banded, buckets, "bucket", "inner", count="size", identity=["node"]))
+    shared = sieved(banded, buckets, "bucket")
+    members = materialize(lookup(shared, buckets, "bucket", "inner", count="size", identity=["node"]))
     release(banded, buckets)
 
     first_pairs = members.groupBy("node").agg(F.max_by("leader", F.struct("size", "leader"))).toDF("a", "b")

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratewright.llm.edit_embedding import EditEmbedding
-from ratewright.operators.joins import lookup
+from ratewright.operators.joins import lookup, sieved
 from ratewright.operators.sizing import shuffle_partitions
 from ratewright.sources.scratch import materialize, materialize_with_totals, release
 
@@ -29,7 +29,7 @@ def verified_links(pairs: DataFrame, texts: DataFrame, embedding: EditEmbedding)
     distinct = materialize(pairs.where("a != b").selectExpr("greatest(a, b) AS a", "least(a, b) AS b").distinct())
     tiled = into_tiles(_within_reach(distinct, texts, embedding))
     needed = materialize(tiled.select("tile", F.explode(F.array("a", "b")).alias("node")).distinct())
-    carried = lookup(needed, texts.select("node", "text"), "node", "inner", identity=["tile"])
+    carried = lookup(needed, sieved(texts.select("node", "text"), needed, "node"), "node", "inner", identity=["tile"])
     # Tiles are few bytes but much work, so Spark must not gather them into few tasks by their size.
     of_pairs, of_texts = (side.repartition(shuffle_partitions(side), "tile") for side in (tiled, carried))
     tiles = of_pairs.groupBy("tile").cogroup(of_texts.groupBy("tile"))
