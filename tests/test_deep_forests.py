@@ -259,6 +259,25 @@ def test_rows_that_share_both_small_and_large_leaves_are_listed_once_and_exactly
     assert_same_rows(found, neighbours_by_brute_force(rows.collect(), 7))
 
 
+@pytest.mark.parametrize("id_type", [int, str])
+def test_only_the_rows_of_large_leaves_are_ranked_pair_by_pair(spark, monkeypatch, id_type):
+    generator, n_hot, ranked, closest = np.random.default_rng(4), 60, set(), bag_proximity._closest
+    leaves = np.vstack([np.zeros((n_hot, 6), int), generator.integers(1, 90, (300, 6))])
+    ids = list(map(id_type, range(len(leaves))))
+    schema = f"rating_id {'bigint' if id_type is int else 'string'}, draws array<int>, leaves array<bigint>"
+    columns = (ids, generator.poisson(0.5, leaves.shape).tolist(), leaves.tolist())
+    rows = literal_table(spark, zip(*columns, strict=True), schema)
+
+    def noted(pairs, k):
+        ranked.update(pair.id for pair in pairs.collect())
+        return closest(pairs, k)
+
+    monkeypatch.setattr(bag_proximity, "_closest", noted)
+    found = bag_proximity.out_of_bag_neighbours(rows, "rating_id", 4).drop("draws", "leaves")
+    assert_same_rows(found, neighbours_by_brute_force(rows.collect(), 4))
+    assert ranked and ranked <= set(ids[:n_hot])
+
+
 @pytest.mark.parametrize("name", ["forest_full_depth", "forest_full_study", "forest_oob_neighbours"])
 def test_without_ratings_there_are_no_rows(spark, empty_dir, name):
     assert getattr(deep_forests, name)(spark, empty_dir).collect() == []
