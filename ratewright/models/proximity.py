@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratewright.operators.joins import lookup
-from ratewright.operators.sizing import measured
 from ratewright.operators.unions import union_all
 from ratewright.sources.scratch import materialize, materialize_with_totals, release
 
@@ -22,15 +21,18 @@ def nearest_neighbours(rows: DataFrame, row_id: str) -> DataFrame:
     """
     rows = materialize(rows)
     groups = materialize(rows.groupBy("leaves").agg(F.min(row_id).alias("group_id"), F.count("*").alias("size")))
-    grouped = lookup(rows, groups.drop("size"), "leaves", "inner")
+    grouped = materialize(lookup(rows, groups.drop("size"), "leaves", "inner", origin=groups, count="size"))
+    release(rows)
 
-    # A group goes by its lowest id, which is the neighbour of its other rows. That row itself needs another.
+    # A group goes by its lowest id, which is the neighbour of its other rows. Only that row itself needs another.
+    is_first = F.coalesce(F.col(row_id) == F.col("group_id"), F.lit(False))
+    firsts, others = grouped.where(is_first), grouped.where(~is_first)
     runners_up = grouped.where(f"{row_id} > group_id").groupBy("group_id").agg(F.min(row_id).alias("other_id"))
     partners = union_all(runners_up.withColumn("share", F.lit(1.0)), _closest_groups(groups))
-    return lookup(grouped, measured(partners), "group_id").selectExpr(
-        *rows.columns,
-        f"if({row_id} = group_id, other_id, group_id) AS neighbour_id",
-        f"if({row_id} = group_id, coalesce(share, 0D), 1D) AS proximity",
+    partnered = firsts.join(partners, "group_id", "left")
+    return union_all(
+        others.selectExpr(*rows.columns, "group_id AS neighbour_id", "1D AS proximity"),
+        partnered.selectExpr(*rows.columns, "other_id AS neighbour_id", "coalesce(share, 0D) AS proximity"),
     )
 
 
