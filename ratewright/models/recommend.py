@@ -1,7 +1,8 @@
 """Each user's best unrated items, without ever pairing every user with every item.
 
 In an additive model all users rank the items alike, so the items are ranked once. A user's recommendations
-are then the first gaps among the ranks of the items they have rated.
+are then the first gaps among the ranks of the items they have rated. Nearly all users find theirs among the leading
+ranks, so the ratings of other items are shuffled only for the few who have rated almost all the leading ones.
 """
 
 import math
@@ -15,9 +16,12 @@ from ratewright.operators.joins import lookup
 from ratewright.operators.ranking import first_rows, with_position, with_tie_group
 from ratewright.operators.sizing import measured
 from ratewright.operators.unions import union_all
+from ratewright.sources.scratch import materialize, materialize_with_totals
 
 # Scores that are this close tie, so that the order of a sum can't decide a place.
 TIE_GAP = 1e-12
+# The leading ranks are this many more than a user is to get.
+SPARE_RANKS = 2**7
 # Ranks are handled in blocks of one bit each in a bigint.
 _BLOCK = 64
 
@@ -29,8 +33,24 @@ def recommend(model: EffectModel, training: DataFrame, k: int = 10) -> DataFrame
     """
     user_term = model.term("user_id")
     users = user_term.seen().selectExpr("user_id", "user_id_rows", f"{user_term.effects[0]} AS user_effect")
-    ranked = _ranked_items(model)
+    ranked, n_leading = _ranked_items(model), k + SPARE_RANKS
+
+    # However large the catalogue, there are only n_leading rows to broadcast.
+    leading = measured(ranked.where(f"rank < {n_leading}"))
+    rated = training.join(F.broadcast(leading.select("item_id")), "item_id", "left_semi")
+    rated = materialize(rated.select("user_id", "item_id").distinct())
+    avid = rated.groupBy("user_id").count().where(F.col("count") > SPARE_RANKS).select("user_id")
+    avid, totals = materialize_with_totals(avid, n=F.count("*"))
+
+    picks = _picks(users, rated, leading, k)
+    if totals["n"]:
+        their_own = (lookup(rows, avid, "user_id", "left_semi") for rows in (users, training))
+        picks = union_all(picks, _picks(*their_own, ranked, k).where(f"rank >= {n_leading}"))
+    return picks.selectExpr("user_id", "int(place) AS place", "item_id", "score + user_effect AS prediction")
+
 
+def _picks(users: DataFrame, training: DataFrame, ranked: DataFrame, k: int) -> DataFrame:
+    """Each user's first ``k`` unrated items among the ``ranked`` ones, whose ranks run from 0 without a gap."""
     rated = lookup(training, ranked.select("item_id", "rank"), "item_id", "inner")
     # A user with n rows finds k gaps among the first n + k ranks, so later ranks can't matter.
     rated = lookup(rated, users, "user_id", "inner", origin=training).where(f"rank < user_id_rows + {k}")
@@ -38,8 +58,7 @@ def recommend(model: EffectModel, training: DataFrame, k: int = 10) -> DataFrame
 
     # Nearly all users end up with some of the first few ranks, which makes those the hot keys.
     likely_ranks = users.selectExpr(f"explode(sequence(0L, {2 * k}L)) AS rank")
-    picks = lookup(gaps, ranked, "rank", "inner", origin=likely_ranks)
-    return picks.selectExpr("user_id", "int(place) AS place", "item_id", "score + user_effect AS prediction")
+    return lookup(gaps, ranked, "rank", "inner", origin=likely_ranks)
 
 
 def _ranked_items(model: EffectModel) -> DataFrame:
